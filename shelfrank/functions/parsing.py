@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 # Quotes are escaped by doubling and white space belongs to the field, on reading and on writing.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "maxColumns": str(2**20),

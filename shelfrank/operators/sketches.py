@@ -69,19 +69,14 @@ def heavy_keys(rows: DataFrame, share: float = 0.002, roles: Roles = BOOKS) -> D
         raise ValueError(f"share must lie between 0.0001 and 1, not {share!r}")
     # A frequent-items sketch that tracks m items is off by at most 3.5 / m of the rows.
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
-    sketches = rows.groupBy(_merge_group()).agg(
-        F.count("*").alias("n_all"),
-        *(F.expr(f"approx_top_k_accumulate(`{key}`, {tracked}) AS {side}") for side, key in roles.sides.items()),
-    )
-    merged = sketches.selectExpr(
-        "sum(n_all) AS n_all",
-        *(
-            f"approx_top_k_estimate(approx_top_k_combine(`{side}`, {tracked}), {reported}) AS {side}"
-            for side in roles.sides
-        ),
-    )
+    sides = [F.col(column).alias(side) for side, column in roles.sides.items()]
+    largest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     return (
-        merged.unpivot("n_all", list(roles.sides), "side", "largest")
+        rows.unpivot([], sides, "side", "id")
+        .groupBy("side", _merge_group())
+        .agg(F.count("*").alias("n_all"), F.expr(f"approx_top_k_accumulate(id, {tracked}) AS sketch"))
+        .groupBy("side")
+        .agg(F.sum("n_all").alias("n_all"), largest.alias("largest"))
         .select("side", "n_all", F.inline("largest"))
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("n_all") * (0.75 * share)))
         .select("side", F.col("item").alias("id"), F.col("count").alias("n_rows"))

@@ -9,7 +9,7 @@ Rows without a user belong to no set and are dropped.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -73,12 +73,14 @@ def alternate(rows: DataFrame, shuffle: bool = False, seed: int = SEED, roles: R
 class HoldOut:
     """One validation set and one test set, each from its own share of the users."""
 
-    train_weight: float = 0.6
-    val_weight: float = 0.2
-    test_weight: float = 0.2
+    weights: Sequence[float] = (0.6, 0.2, 0.2)
     held_fraction: float = 0.5
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if len(_cumulative_shares(*self.weights)) != 3:
+            raise ValueError(f"give one weight each for train, val and test, not {list(self.weights)}")
+
     @property
     def folds(self) -> int:
         """A hold-out split is tuned like a cross-validation with a single fold."""
@@ -93,7 +95,7 @@ class HoldOut:
         return self._choose(None, 0, TEST_FOLD, roles).alias(HELD_FOR)
 
     def _choose(self, train: object, val: object, test: object, roles: Roles) -> Column:
-        train_end, val_end, _ = _cumulative_shares(self.train_weight, self.val_weight, self.test_weight)
+        train_end, val_end, _ = _cumulative_shares(*self.weights)
         chance = draw("split", roles.user, seed=self.seed)
         visible = chance.below(train_end) | ~is_held_out(self.held_fraction, self.seed, roles)
         return F.when(visible, train).when(chance.below(val_end), val).otherwise(test)

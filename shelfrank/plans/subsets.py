@@ -78,15 +78,13 @@ def store_split(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    weights: Sequence[float] = (0.6, 0.2, 0.2),
-    held_fraction: float = 0.5,
+    weights: Sequence[float] = HoldOut.weights,
+    held_fraction: float = HoldOut.held_fraction,
     seed: int = SEED,
 ) -> DataFrame:
     """Store the train, validation and test sets in folders ``split=train``, ``split=val`` and ``split=test``.
 
     Returns the labelled rows as read back.
     """
-    if len(weights) != 3:
-        raise ValueError(f"give one weight each for train, val and test, not {list(weights)}")
-    scheme = HoldOut(*weights, held_fraction=held_fraction, seed=seed)
+    scheme = HoldOut(weights, held_fraction, seed)
     return replace_table(scheme.label(read_table(spark, input_path, BOOKS.pair)), output_path, ["split"])

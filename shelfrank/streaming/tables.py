@@ -6,6 +6,8 @@ up stored, except that a dictionary numbers users in order of arrival.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,10 +44,17 @@ def load_json_lines(
 
 
 def route_splits(
-    spark: SparkSession, changes_path: str, table_path: str, scheme: HoldOut = HoldOut(), pace: Pace = Pace()
+    spark: SparkSession,
+    changes_path: str,
+    table_path: str,
+    weights: Sequence[float] = HoldOut.weights,
+    held_fraction: float = HoldOut.held_fraction,
+    seed: int = HoldOut.seed,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Append each change once to the folder of its ``split``, the same that the batch split gives it."""
-    return append_to_table(scheme.label(read_changes_once(spark, changes_path, pace)), table_path, pace, ["split"])
+    labelled = HoldOut(weights, held_fraction, seed).label(read_changes_once(spark, changes_path, pace))
+    return append_to_table(labelled, table_path, pace, ["split"])
 
 
 def latest_table(spark: SparkSession, path: str) -> KeyedTable:
