@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and NumPy arrays, for use inside tasks."""
+"""Conversions between Arrow data, NumPy arrays and bytes, for use inside tasks."""
 
 from __future__ import annotations
 
@@ -20,3 +20,16 @@ def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """One list per row of a matrix."""
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def to_bytes(table: pa.Table) -> bytes:
+    """A table as one value, which Spark can store and hand to a task without converting its cells."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def from_bytes(value: pa.BinaryScalar) -> pa.Table:
+    """The table that ``to_bytes`` was given."""
+    return pa.ipc.open_stream(value.as_buffer()).read_all()

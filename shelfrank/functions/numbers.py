@@ -37,3 +37,9 @@ def dot(left: str, right: str, length: int) -> Column:
 def norm(name: str, length: int) -> Column:
     """The Euclidean length of an array column."""
     return F.sqrt(dot(name, name, length))
+
+
+def unit_vector(name: str, length: int) -> Column:
+    """A non-zero array column scaled to a Euclidean length of 1, in double precision."""
+    # Inside the lambda, the norm would be computed again for every element.
+    return F.zip_with(name, F.array_repeat(norm(name, length), length), lambda value, scale: value / scale)

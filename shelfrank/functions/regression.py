@@ -19,8 +19,8 @@ def sum_moments(
 ) -> np.ndarray:
     """The moments of each id, whose partners are the consecutive columns from its entry in ``starts``.
 
-    Each partner has a column of ``features``, a number of ratings and their sum ``stars``.
-    ``squares`` holds each id's sum of squared ratings.
+    Each partner has a column of ``features``, a number of ratings, their sum ``stars`` and the sum
+    of their ``squares``.
     """
     rank = len(features)
     moments = np.empty((len(starts), rank + 1, rank + 1))
@@ -28,7 +28,7 @@ def sum_moments(
         products = np.add.reduceat(features[at:] * (features[at] * counts), starts, axis=1).T
         moments[:, at, at:rank] = moments[:, at:rank, at] = products
     moments[:, rank, :rank] = moments[:, :rank, rank] = np.add.reduceat(features * stars, starts, axis=1).T
-    moments[:, rank, rank] = squares
+    moments[:, rank, rank] = np.add.reduceat(squares, starts)
     return moments
 
 

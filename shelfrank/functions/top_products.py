@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +11,12 @@ import pyarrow.compute as pc
 from shelfrank.functions.arrays import to_lists, to_matrix
 
 # Bounds are loosened by this much, so that floating-point error never prunes a true result.
-SLACK = 1e-9
+SLACK = 1e-12
 
-_QUERIES_PER_STEP = 1024
+_QUERIES_PER_STEP = 256
 _ITEMS_PER_STEP = 512
 
 
-class _Candidates(NamedTuple):
-    query: np.ndarray
-    item: np.ndarray
-    score: np.ndarray
-
-
 class ItemBlock:
     """Items, longest vector first. A query stops once |query| · |item| can't beat its k-th score."""
 
@@ -31,10 +24,12 @@ class ItemBlock:
         items = items.sort_by("item")
         vectors = to_matrix(items["features"])
         norms = np.linalg.norm(vectors, axis=1)
-        self._id_order = np.argsort(-norms, kind="stable")
-        self._ids = items["item"].combine_chunks().take(self._id_order)
-        self._columns = np.ascontiguousarray(vectors[self._id_order].T)
-        self._norms = norms[self._id_order]
+        self._ids = items["item"].combine_chunks()
+        self._by_id = np.ascontiguousarray(vectors.T)
+        self._order = np.argsort(-norms, kind="stable")
+        self._turn = np.append(np.argsort(self._order), -1)
+        self._by_norm = self._by_id.take(self._order, axis=1)
+        self._norms = norms[self._order]
 
     def answer(self, requests: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
         """For each request, its ``query`` and the best ``k`` ``items`` and ``scores``, lower id first on ties.
@@ -42,52 +37,81 @@ class ItemBlock:
         A request has ``features``, a list of ``excluded`` items and a ``floor`` below which no score
         is wanted.
         """
+        excluded = requests["excluded"].combine_chunks()
+        barred_query = np.asarray(pc.list_parent_indices(excluded))
+        barred_turn = self._turn[pc.index_in(excluded.flatten(), self._ids).fill_null(-1)]
+        first = 0
         for batch in requests.to_batches(_QUERIES_PER_STEP):
-            found = self._best(to_matrix(batch["features"]), batch["excluded"], np.array(batch["floor"]), k)
-            lengths = np.bincount(found.query, minlength=len(batch))
-            lists = [to_lists(self._ids.take(found.item), lengths), to_lists(found.score, lengths)]
+            queries = to_matrix(batch["features"])
+            barred = slice(*np.searchsorted(barred_query, [first, first + len(batch)]))
+            query, item, score = self._best(
+                queries, barred_query[barred] - first, barred_turn[barred], np.asarray(batch["floor"]), k
+            )
+            lengths = np.bincount(query, minlength=len(batch))
+            lists = [to_lists(self._ids.take(item), lengths), to_lists(score, lengths)]
             yield pa.record_batch([batch["query"], *lists], ["query", "items", "scores"])
+            first += len(batch)
 
-    def _best(self, queries: np.ndarray, excluded: pa.Array, floor: np.ndarray, k: int) -> _Candidates:
-        barred_query = np.asarray(pc.list_parent_indices(excluded))
-        barred_item = np.asarray(pc.index_in(pc.list_flatten(excluded), self._ids).fill_null(-1))
+    def _best(
+        self, queries: np.ndarray, barred_query: np.ndarray, barred_turn: np.ndarray, floor: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Walk the items in steps, raising each query's ``floor`` to the k-th score that it has seen."""
         lengths = np.linalg.norm(queries, axis=1)
         error = SLACK * lengths * self._norms[0]
         floor = np.maximum(floor - error, np.finfo(float).min)
-        best_scores = np.full((len(queries), k), -np.inf)
-        found = _Candidates(np.empty(0, int), np.empty(0, int), np.empty(0))
+        query, item = self._lowest_free_ids(np.flatnonzero((lengths == 0) & (floor <= 0)), barred_query, barred_turn, k)
+        floor[lengths == 0] = np.inf
 
         step = max(_ITEMS_PER_STEP, 4 * k)
+        workspace = np.empty(len(queries) * step)
+        by_turn = np.argsort(barred_turn)
+        barred_query, barred_turn = barred_query[by_turn], barred_turn[by_turn]
         for start in range(0, len(self._ids), step):
             is_open = lengths * self._norms[start] + error >= floor
-            open_queries = np.flatnonzero(is_open)
-            if not open_queries.size:
+            rows = np.flatnonzero(is_open)
+            if not rows.size:
                 break
-            scores = queries[open_queries] @ self._columns[:, start : start + step]
-            here = is_open[barred_query] & (barred_item >= start) & (barred_item < start + step)
-            scores[np.searchsorted(open_queries, barred_query[here]), barred_item[here] - start] = -np.inf
-
-            best = np.partition(np.hstack([best_scores[open_queries], scores]), -k, axis=1)[:, -k:]
-            best_scores[open_queries] = best
-            floor[open_queries] = np.maximum(floor[open_queries], best[:, 0] - error[open_queries])
-            row, column = np.nonzero(scores >= floor[open_queries, None])
-            fresh = (open_queries[row], start + column, scores[row, column])
-            alive = found.score >= floor[found.query]
-            found = _Candidates(*(np.concatenate([old[alive], new]) for old, new in zip(found, fresh)))
-            if len(found.query) > 2 * step * len(queries):
-                found = self._settle(queries, found, k)
-        return self._settle(queries, found, k)
-
-    def _settle(self, queries: np.ndarray, found: _Candidates, k: int) -> _Candidates:
+            columns = self._by_norm[:, start : start + step]
+            scores = workspace[: len(rows) * columns.shape[1]].reshape(len(rows), -1)
+            np.matmul(queries[rows], columns, out=scores)
+            here = np.arange(*np.searchsorted(barred_turn, [start, start + step]))
+            here = here[is_open[barred_query[here]]]
+            scores[np.searchsorted(rows, barred_query[here]), barred_turn[here] - start] = -np.inf
+
+            if start == 0 and scores.shape[1] >= k:
+                floor[rows] = np.maximum(floor[rows], np.partition(scores, -k, axis=1)[:, -k] - error[rows])
+            row, column = np.divmod(np.flatnonzero(scores >= floor[rows, None]), scores.shape[1])
+            query, item = np.append(query, rows[row]), np.append(item, self._order[start + column])
+            if len(query) > 3 * k * len(queries):
+                query, item, score = self._settle(queries, query, item, k)
+                counts = np.bincount(query, minlength=len(queries))
+                full = counts == k
+                floor[full] = np.maximum(floor[full], score[np.cumsum(counts)[full] - 1] - error[full])
+        return self._settle(queries, query, item, k)
+
+    def _lowest_free_ids(
+        self, zero_queries: np.ndarray, barred_query: np.ndarray, barred_turn: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The candidates of zero vectors, which tie with every item and so need no scores."""
+        chosen = []
+        for query in zero_queries:
+            barred = self._order[barred_turn[(barred_query == query) & (barred_turn >= 0)]]
+            chosen.append(np.setdiff1d(np.arange(min(len(self._ids), k + len(barred))), barred))
+        return np.repeat(zero_queries, list(map(len, chosen))), np.concatenate([np.empty(0, int), *chosen])
+
+    def _settle(
+        self, queries: np.ndarray, query: np.ndarray, item: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Keep each query's first ``k`` candidates, in order.
 
         A matrix product may give equal vectors different last digits, so the scores are summed
         again in a fixed order before ties are broken.
         """
-        score = np.zeros(len(found.query))
-        for query_values, item_values in zip(queries.T, self._columns, strict=True):
-            score += query_values[found.query] * item_values[found.item]
-        order = np.lexsort((self._id_order[found.item], -score, found.query))
-        query = found.query[order]
-        kept = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        return _Candidates(found.query[kept], found.item[kept], score[kept])
+        score = np.zeros(len(query))
+        for query_values, item_values in zip(queries.T, self._by_id, strict=True):
+            score += query_values[query] * item_values[item]
+        levels, level = np.unique(-score, return_inverse=True)
+        order = np.argsort((query * len(levels) + level) * len(self._ids) + item)
+        counts = np.bincount(query)
+        kept = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < k]
+        return query[kept], item[kept], score[kept]

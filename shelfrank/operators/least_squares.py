@@ -1,74 +1,76 @@
-"""Solve one side of a factor model exactly, given the other.
-
-Spark's ALS always starts from random factors. Folding in new users, continuing from a saved model
-and refreshing the ids that a batch touches all need this single step instead.
-"""
+"""Solve one side of a factor model exactly, given the other."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.concurrency import map_concurrently
-from shelfrank.functions.arrays import from_matrix, to_matrix
+from shelfrank.functions.arrays import from_bytes, from_matrix, to_bytes, to_matrix
 from shelfrank.functions.regression import fit_nonnegative, sum_moments
 from shelfrank.operators.activity import rows_per_id
-from shelfrank.operators.merging import stack_labelled
-from shelfrank.operators.model import FactorModel, overlay
-from shelfrank.operators.profiling import one_row_each
-from shelfrank.operators.skew import lookup
-from shelfrank.schema import BOOKS, Roles, complete_ratings, require_positive
+from shelfrank.operators.skew import fits_broadcast, lookup
+from shelfrank.schema import BOOKS, Roles, complete_ratings
 from shelfrank.sources.scratch import materialize
 
 _PARTNERS_PER_SHARD = 50_000
-_MIN_PAIRS_PER_BLOCK = 20_000
-# The most values that a task gathers for one block, and holds as moments at a time.
+# The most feature values that one block gathers, and one pack within it.
 _VALUES_PER_BLOCK = 2**23
-_MOMENTS_PER_STEP = 2**21
+_VALUES_PER_PACK = 2**18
+_MAX_SMALL_BLOCKS = 128
+_SUMS = ("n", "stars", "squares")
+
+# A step turns the ids, rating counts and moments of some ids into output rows. A runner applies a
+# step to some packs, given the schema of those rows.
+_Step = Callable[[pa.Array, np.ndarray, np.ndarray], pa.RecordBatch]
+_Runner = Callable[[DataFrame, _Step, str], DataFrame]
 
 
 def pair_sums(ratings: DataFrame, roles: Roles = BOOKS) -> DataFrame:
     """Store, per user and item, all that least squares needs to know about their ratings."""
     rating = F.col(roles.rating).cast("double")
-    pairs = complete_ratings(ratings, roles).groupBy(*roles.pair)
-    return materialize(
-        pairs.agg(F.count("*").alias("n"), F.sum(rating).alias("stars"), F.sum(rating * rating).alias("squares"))
-    )
+    sums = complete_ratings(ratings, roles).groupBy(*roles.pair).agg(F.count("*"), F.sum(rating), F.sum(rating**2))
+    return materialize(sums.toDF(*roles.pair, *_SUMS))
 
 
 class SideSolver:
     """Finds the best non-negative features of every ``key`` for given features of its ``partner``s.
 
-    The ``pair_sums`` are dealt once into blocks of a bounded size. A solve then sends a partner's
-    vector once to each block that needs it, not once per rating. An id with more than
-    ``partners_per_shard`` partners is spread over several blocks, and only its moments are brought
-    together.
+    The ``pair_sums`` are grouped by id once, in blocks of a bounded size, and stored as Arrow packs.
+    An id with more than ``partners_per_shard`` partners is cut into shards, and only their moments
+    are brought together. Partner vectors that are small enough are broadcast. Otherwise a vector is
+    sent once to each block that needs it, not once per rating.
     """
 
     def __init__(
         self, pairs: DataFrame, key: str, partner: str, rank: int, partners_per_shard: int = _PARTNERS_PER_SHARD
     ):
-        self._key, self._partner, self._rank = key, partner, rank
-        large = rows_per_id(pairs, key).where(F.col("n_rows") > partners_per_shard)
-        large = materialize(large.select(key, F.ceil(F.col("n_rows") / partners_per_shard).alias("shards")))
-        self._any_spread = not large.isEmpty()
+        self._key, self._partner = key, partner
+        pairs = pairs.select(key, partner, *_SUMS).toDF("id", "partner", *_SUMS)
+        sizes = materialize(rows_per_id(pairs, "id"))
+        n_pairs, largest = (size or 0 for size in sizes.agg(F.sum("n_rows"), F.max("n_rows")).collect()[0])
+        self._any_cut = largest > partners_per_shard
 
         shard = F.lit(None).cast("long")
-        blocks = _block_count(pairs, rank)
-        if self._any_spread:
-            pairs, shard = lookup(pairs, large, key, "left"), F.pmod(F.xxhash64(partner), "shards")
-        shards = pairs.groupBy(F.col(key).alias("id"), shard.alias("shard")).agg(
-            F.collect_list(F.struct(F.col(partner).alias("partner"), "n", "stars", "squares")).alias("pairs")
+        if self._any_cut:
+            pairs = lookup(pairs, sizes.where(F.col("n_rows") > partners_per_shard), "id", "left")
+            shard = F.pmod(F.xxhash64("partner"), F.ceil(F.col("n_rows") / partners_per_shard))
+        small_blocks = min(_MAX_SMALL_BLOCKS, n_pairs * rank // _VALUES_PER_PACK)
+        blocks = 1 + max(n_pairs * rank // _VALUES_PER_BLOCK, small_blocks)
+        pairs = pairs.withColumn("shard", shard).drop("n_rows")
+        self._pairs = pairs.withColumn("block", F.pmod(F.xxhash64("id", "shard"), blocks))
+        packs = self._pairs.groupBy("block").applyInArrow(
+            lambda block: _pack_block(block, rank), "block long, cut boolean, pack binary"
         )
-        self._shards = materialize(shards.withColumn("block", F.pmod(F.xxhash64("id", "shard"), blocks)))
-        routes = self._shards.select("block", F.explode("pairs.partner").alias("partner"))
-        self._routes = materialize(routes.distinct())
+        self._packs = materialize(packs, wide_rows=True)
 
     def solve(self, partner_factors: DataFrame, reg_param: float) -> DataFrame:
         """Minimise each id's ``squared_error`` plus its ``penalty``, reg_param · n_ratings · |features|².
@@ -77,152 +79,90 @@ class SideSolver:
         """
         if not reg_param > 0:
             raise ValueError(f"reg_param must be positive, not {reg_param!r}")
-        id_field = f"id {self._shards.schema['id'].dataType.simpleString()}, n_ratings long"
-        solved = f"{id_field}, features array<double>, squared_error double, penalty double"
-        finish = _solver(reg_param)
         vectors = partner_factors.select(F.col(self._partner).alias("partner"), "features")
-        delivered = self._routes.join(vectors, "partner").groupBy("block")
-
-        def per_block(condition: str, step: _Step, schema: str) -> DataFrame:
-            blocks = self._shards.where(condition).groupBy("block")
-            return blocks.cogroup(delivered).applyInArrow(_block_reader(step, self._rank), schema)
-
-        result = per_block("shard IS NULL", finish, solved)
-        if self._any_spread:
-            parts = per_block("shard IS NOT NULL", _moments_table, f"{id_field}, moments array<double>")
-            result = result.unionByName(parts.groupBy("id").applyInArrow(_part_adder(finish), solved))
+        run = self._in_place(vectors) if fits_broadcast(vectors) else self._by_block(vectors)
+        id_fields = f"id {self._pairs.schema['id'].dataType.simpleString()}, n_ratings long"
+        solved = f"{id_fields}, features array<double>, squared_error double, penalty double"
+
+        result = run(self._packs.where("NOT cut"), partial(_solutions, reg_param), solved)
+        if self._any_cut:
+            parts = run(self._packs.where("cut"), _moment_rows, f"{id_fields}, moments array<double>")
+            whole = parts.groupBy("id").applyInArrow(lambda table: _solve_parts(table, reg_param), solved)
+            result = result.unionByName(whole)
         return result.withColumnRenamed("id", self._key)
 
+    def _in_place(self, vectors: DataFrame) -> _Runner:
+        shared = vectors.sparkSession.sparkContext.broadcast(vectors.toArrow())
 
-def solve_users(model: FactorModel, ratings: DataFrame, reg_param: float) -> DataFrame:
-    """The best features, given the model's items, of every user in ``ratings``."""
-    solver = SideSolver(pair_sums(ratings, model.roles), model.roles.user, model.roles.item, model.rank)
-    return solver.solve(model.items, reg_param)
-
-
-def solve_items(model: FactorModel, ratings: DataFrame, reg_param: float) -> DataFrame:
-    """The best features, given the model's users, of every item in ``ratings``."""
-    solver = SideSolver(pair_sums(ratings, model.roles), model.roles.item, model.roles.user, model.rank)
-    return solver.solve(model.users, reg_param)
-
-
-def fold_in_users(model: FactorModel, ratings: DataFrame, reg_param: float = 0.1) -> DataFrame:
-    """Features and the ``loss`` that they reach, for the users of ``ratings`` whom the model lacks."""
-    user = model.roles.user
-    solved = solve_users(model, lookup(ratings, model.users.select(user), user, "anti"), reg_param)
-    return solved.select(user, "n_ratings", "features", F.expr("squared_error + penalty AS loss"))
-
-
-def resolve_touched(
-    model: FactorModel, item_ratings: DataFrame, user_ratings: DataFrame, reg_param: float
-) -> FactorModel:
-    """Solve the items of ``item_ratings`` again, then the users of ``user_ratings``.
-
-    Each table holds all ratings of its ids. The returned model has only the new vectors.
-    """
-    user, item = model.roles.pair
-    items = materialize(solve_items(model, item_ratings, reg_param).select(item, "features"))
-    halfway = FactorModel(model.users, overlay(model.items, items, item), model.rank, model.roles)
-    users = materialize(solve_users(halfway, user_ratings, reg_param).select(user, "features"))
-    return FactorModel(users, items, model.rank, model.roles)
-
-
-def continue_training(
-    ratings: DataFrame,
-    user_factors: DataFrame,
-    rank: int,
-    reg_param: float = 0.1,
-    iterations: int = 5,
-    new_user_value: float = 0.1,
-    roles: Roles = BOOKS,
-) -> tuple[FactorModel, DataFrame]:
-    """Alternate between items and users, starting from saved user factors.
-
-    Users without any start with every feature at ``new_user_value``. Returns the new model, and the
-    ``objective`` and ``train_rmse`` after each ``iteration``.
-    """
-    require_positive(rank=rank, iterations=iterations)
-    pairs = pair_sums(ratings, roles)
-    user_solver, item_solver = map_concurrently(
-        ratings.sparkSession, lambda keys: SideSolver(pairs, *keys, rank), [roles.pair, roles.pair[::-1]]
-    )
-    start = F.coalesce(F.col("features").cast("array<double>"), F.array_repeat(F.lit(new_user_value), rank))
-    users = pairs.select(roles.user).distinct().join(user_factors, roles.user, "left")
-    users = users.withColumn("features", start)
-
-    losses = {}
-    for iteration in range(1, iterations + 1):
-        items = materialize(item_solver.solve(users, reg_param))
-        users = materialize(user_solver.solve(items, reg_param))
-        user_losses = users.select("n_ratings", "squared_error", "penalty")
-        losses[iteration] = user_losses.unionByName(items.select("penalty"), allowMissingColumns=True)
-
-    def figures(iteration: int) -> list:
-        error, penalty, count = (
-            F.sum(F.when(F.col("iteration") == iteration, F.col(name)))
-            for name in ("squared_error", "penalty", "n_ratings")
-        )
-        return [(error + penalty).alias("objective"), F.sqrt(error / count).alias("train_rmse")]
-
-    progress = one_row_each(stack_labelled(losses, "iteration"), "iteration", {n: figures(n) for n in losses})
-    model = FactorModel(users.select(roles.user, "features"), items.select(roles.item, "features"), rank, roles)
-    return model, progress
-
-
-def _block_count(pairs: DataFrame, rank: int) -> int:
-    """Enough blocks to bound each one's memory, and to keep every core busy if there is work for it."""
-    size, cores = pairs.count(), pairs.sparkSession.sparkContext.defaultParallelism
-    return max(1, math.ceil(size * rank / _VALUES_PER_BLOCK), min(4 * cores, size // _MIN_PAIRS_PER_BLOCK))
+        def run(packs: DataFrame, step: _Step, schema: str) -> DataFrame:
+            return packs.mapInArrow(lambda batches: _apply_step(step, batches, shared.value), schema)
 
+        return run
 
-# Turns the ids, rating counts and moments of some ids into output rows.
-_Step = Callable[[pa.Array, np.ndarray, np.ndarray], pa.Table]
-
-
-def _moments_table(ids: pa.Array, counts: np.ndarray, moments: np.ndarray) -> pa.Table:
-    return pa.table({"id": ids, "n_ratings": counts, "moments": from_matrix(moments.reshape(len(ids), -1))})
-
+    def _by_block(self, vectors: DataFrame) -> _Runner:
+        delivered = self._routes.join(vectors, "partner").groupBy("block")
 
-def _solver(reg_param: float) -> _Step:
-    def solve(ids: pa.Array, counts: np.ndarray, moments: np.ndarray) -> pa.Table:
-        features, error = fit_nonnegative(moments, reg_param * counts)
-        penalty = reg_param * counts * (features**2).sum(axis=1)
-        columns = [ids, counts, from_matrix(features), error, penalty]
-        return pa.table(columns, ["id", "n_ratings", "features", "squared_error", "penalty"])
+        def run(packs: DataFrame, step: _Step, schema: str) -> DataFrame:
+            def each_block(block: pa.Table, partners: pa.Table) -> pa.Table:
+                batches = list(_apply_step(step, block.to_batches(), partners))
+                return pa.Table.from_batches(batches) if batches else pa.table({})
+
+            return packs.groupBy("block").cogroup(delivered).applyInArrow(each_block, schema)
+
+        return run
+
+    @cached_property
+    def _routes(self) -> DataFrame:
+        """The partners that each block needs."""
+        return materialize(self._pairs.select("block", "partner").distinct())
+
+
+def _pack_block(pairs: pa.Table, rank: int) -> pa.Table:
+    """Turn a block's pairs into packs that have one row of lists for each id or shard."""
+    lists = [(name, "list") for name in ("partner", *_SUMS)]
+    grouped = pairs.group_by(["id", "shard"], use_threads=False).aggregate(lists)
+    rows = []
+    for cut in (False, True):
+        shards = grouped.filter(pc.equal(pc.is_valid(grouped["shard"]), cut))
+        values = rank * np.cumsum(np.asarray(pc.list_value_length(shards["partner_list"])) + rank)
+        firsts = np.flatnonzero(np.diff(values // _VALUES_PER_PACK, prepend=-1))
+        for first, end in pairwise([*firsts, len(shards)]):
+            rows.append({"block": pairs["block"][0].as_py(), "cut": cut, "pack": to_bytes(shards[first:end])})
+    return pa.Table.from_pylist(rows)
+
+
+def _apply_step(step: _Step, packs: Iterable[pa.RecordBatch], partners: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Sum the moments of each pack's ids over the known partners, and pass them to ``step``."""
+    if not len(partners):
+        return
+    positions = pd.Index(np.asarray(partners["partner"]))
+    columns = np.ascontiguousarray(to_matrix(partners["features"]).T)
+    for shards in (from_bytes(pack) for batch in packs for pack in batch["pack"]):
+        position = positions.get_indexer(np.asarray(pc.list_flatten(shards["partner_list"])))
+        usable = position >= 0
+        if not usable.any():
+            continue
+        counts, stars, squares = (np.asarray(pc.list_flatten(shards[f"{name}_list"]))[usable] for name in _SUMS)
+        owner = np.asarray(pc.list_parent_indices(shards["partner_list"]))[usable]
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        moments = sum_moments(starts, columns.take(position[usable], axis=1), counts, stars, squares)
+        yield step(shards["id"].combine_chunks().take(owner[starts]), np.add.reduceat(counts, starts), moments)
 
-    return solve
 
+def _moment_rows(ids: pa.Array, counts: np.ndarray, moments: np.ndarray) -> pa.RecordBatch:
+    flat = from_matrix(moments.reshape(len(ids), -1))
+    return pa.record_batch([ids, counts, flat], ["id", "n_ratings", "moments"])
 
-def _part_adder(step: _Step) -> Callable[[pa.Table], pa.Table]:
-    def add_parts(parts: pa.Table) -> pa.Table:
-        moments = to_matrix(parts["moments"]).sum(axis=0)
-        counts = np.asarray(parts["n_ratings"]).sum(keepdims=True)
-        return step(parts["id"][:1], counts, moments.reshape(1, math.isqrt(moments.size), -1))
 
-    return add_parts
+def _solutions(reg_param: float, ids: pa.Array, counts: np.ndarray, moments: np.ndarray) -> pa.RecordBatch:
+    features, error = fit_nonnegative(moments, reg_param * counts)
+    penalty = reg_param * counts * (features**2).sum(axis=1)
+    names = ["id", "n_ratings", "features", "squared_error", "penalty"]
+    return pa.record_batch([ids, counts, from_matrix(features), error, penalty], names)
 
 
-def _block_reader(step: _Step, rank: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def read_block(shards: pa.Table, partners: pa.Table) -> pa.Table:
-        if not len(shards) or not len(partners):
-            return pa.table({})
-        pairs = pc.list_flatten(shards["pairs"]).combine_chunks()
-        position = np.asarray(pc.index_in(pairs.field("partner"), partners["partner"]).fill_null(-1))
-        usable = position >= 0
-        owner = np.repeat(np.arange(len(shards)), pc.list_value_length(shards["pairs"]))[usable]
-        position = position[usable]
-        counts, stars, squares = (np.asarray(pairs.field(name))[usable] for name in ("n", "stars", "squares"))
-        columns = np.ascontiguousarray(to_matrix(partners["features"]).T)
-
-        bounds = np.append(np.flatnonzero(np.diff(owner, prepend=-1)), len(owner))
-        ids_per_step = max(1, _MOMENTS_PER_STEP // rank**2)
-        results = []
-        for first in range(0, len(bounds) - 1, ids_per_step):
-            edges = bounds[first : first + ids_per_step + 1]
-            span, starts = slice(edges[0], edges[-1]), edges[:-1] - edges[0]
-            features = columns.take(position[span], axis=1)
-            moments = sum_moments(starts, features, counts[span], stars[span], np.add.reduceat(squares[span], starts))
-            results.append(step(shards["id"].take(owner[edges[:-1]]), np.add.reduceat(counts[span], starts), moments))
-        return pa.concat_tables(results) if results else pa.table({})
-
-    return read_block
+def _solve_parts(parts: pa.Table, reg_param: float) -> pa.Table:
+    moments = to_matrix(parts["moments"]).sum(axis=0)
+    moments = moments.reshape(1, math.isqrt(moments.size), -1)
+    counts = np.asarray(parts["n_ratings"]).sum(keepdims=True)
+    return pa.table(_solutions(reg_param, parts["id"][:1].combine_chunks(), counts, moments))

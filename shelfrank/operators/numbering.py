@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.skew import split_hot
+from shelfrank.operators.skew import lookup, split_hot
 from shelfrank.schema import known
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import small_table
@@ -40,6 +40,18 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str] = (
     return numbered.select(*columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
+def number_stored_rows(scan: DataFrame, name: str) -> DataFrame:
+    """Add a column that counts the rows of a Parquet table from 0, in file order.
+
+    ``scan`` must read the whole table, unfiltered. A row's position in its file is already stored, so
+    only one count per file is put in order, and the table is neither shuffled nor copied.
+    """
+    rows = scan.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _position")
+    first = (F.sum("count").over(Window.orderBy("_file")) - F.col("count")).alias("_first")
+    numbered = lookup(rows, materialize(rows.groupBy("_file").count().select("_file", first)), "_file")
+    return numbered.select(*scan.columns, (F.col("_first") + F.col("_position")).alias(name))
+
+
 def number_within(rows: DataFrame, name: str, group: str, order_by: Sequence[Column | str]) -> DataFrame:
     """Add a column that counts the rows of each group from 1. Rows with a null group are dropped.
 

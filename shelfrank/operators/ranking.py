@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import SEED
+from shelfrank.operators.activity import rows_per_id
 from shelfrank.operators.errors import judged_rows
 from shelfrank.operators.merging import collapse_pairs
+from shelfrank.operators.skew import fits_broadcast
 from shelfrank.operators.topk import first_k, top_k_with_ties
 from shelfrank.schema import BOOKS, Roles, require_positive
 from shelfrank.sources.scratch import materialize
@@ -79,12 +81,13 @@ def ranking_metrics(scored: DataFrame, k: int = 10, by: Sequence[str] = (), role
 
 
 def list_metrics(recommended: DataFrame, relevant: DataFrame, k: int, roles: Roles = BOOKS) -> DataFrame:
-    """Judge lists with a ``place`` from 1 against distinct relevant pairs; one row per user with any."""
-    places = recommended.where(F.col("place") <= k).select(*roles.pair, "place")
+    """Judge lists with a ``place`` from 1 against stored, distinct relevant pairs; one row per user with any."""
+    wanted = F.broadcast(relevant) if fits_broadcast(relevant) else relevant
+    hits = recommended.where(F.col("place") <= k).join(wanted, roles.pair, "semi").select(roles.user, "place")
     judged = (
-        relevant.join(places, roles.pair, "left")
+        hits.unionByName(rows_per_id(relevant, roles.user), allowMissingColumns=True)
         .groupBy(roles.user)
-        .agg(F.count("*").alias("n_relevant"), F.sort_array(F.collect_list("place")).alias("hits"))
+        .agg(F.max("n_rows").alias("n_relevant"), F.sort_array(F.collect_list("place")).alias("hits"))
     )
     return judged.withColumn("top_k", F.lit(k)).select(roles.user, "n_relevant", *_metrics_from_hits())
 

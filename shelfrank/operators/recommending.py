@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import SEED
-from shelfrank.functions.numbers import norm
+from shelfrank.functions.numbers import norm, unit_vector
 from shelfrank.operators.activity import user_set
 from shelfrank.operators.model import FactorModel, vector_length
 from shelfrank.operators.numbering import number_rows
@@ -17,7 +17,7 @@ from shelfrank.operators.search import (
     block_capacity,
     exact_search,
     first_unbarred,
-    merged_places,
+    merge_answers,
     places,
     search_block,
     search_blocks,
@@ -39,7 +39,7 @@ def recommend(model: FactorModel, shelved: DataFrame, k: int = 10, block_size: i
     Returns the user, ``place`` from 1, the item and its ``score``. Ties go to the lower id.
     """
     queries, items, barred = _search_tables(model, shelved)
-    return _named(exact_search(queries, items, barred, model.rank, k, block_size), model.roles)
+    return _named(places(exact_search(queries, items, model.rank, k, barred, block_size)), model.roles)
 
 
 def recommend_from_shortlist(
@@ -60,18 +60,17 @@ def recommend_from_shortlist(
     queries, items, barred = _search_tables(model, shelved)
     panel = queries.where(norm("features", model.rank) > 0)
     panel = panel.orderBy(F.xxhash64(F.lit(seed), "query"), "query").limit(panel_size)
-    votes = exact_search(panel, items, barred.limit(0), model.rank, k * _PANEL_DEPTH)
+    votes = places(exact_search(panel, items, model.rank, k * _PANEL_DEPTH))
     support = votes.groupBy("item").agg(F.min("place").alias("best_place"), F.count("*").alias("votes"))
     chosen = support.orderBy("best_place", F.desc("votes"), "item").limit(shortlist_size)
     answers = materialize(search_block(queries, items.join(F.broadcast(chosen), "item", "semi"), k, barred))
 
-    complete = answers.where(F.size("items") == k)
-    found = places(complete)
-    unserved = materialize(queries.join(complete, "query", "anti"))
+    answers = answers.where(F.size("items") == k)
+    unserved = materialize(queries.join(answers, "query", "anti"))
     if not unserved.isEmpty():
         their_items = lookup(barred, unserved.select("query"), "query", "semi")
-        found = found.unionByName(exact_search(unserved, items, their_items, model.rank, k))
-    return _named(found, model.roles)
+        answers = answers.unionByName(exact_search(unserved, items, model.rank, k, their_items))
+    return _named(places(answers), model.roles)
 
 
 def as_single_precision(recommended: DataFrame, roles: Roles = BOOKS) -> DataFrame:
@@ -86,8 +85,8 @@ def popular_items(shelved: DataFrame, k: int = 10, users: DataFrame | None = Non
 
     Lists are made for the listed ``users``, or else for everyone who shelved an item.
     """
-    pairs = materialize(_barred(shelved, roles).distinct())
-    popularity = pairs.groupBy("item").agg(F.count("*").alias("n_users"))
+    pairs = _barred(shelved, roles)
+    popularity = materialize(pairs.groupBy("item").agg(F.count_distinct("query").alias("n_users")))
     ordered = number_rows(popularity, "position", [F.desc("n_users"), "item"])
     if users is None:
         queries = pairs.select("query").distinct()
@@ -103,17 +102,19 @@ def catalogue_metrics(model: FactorModel, shelved: DataFrame, later: DataFrame,
     An item is relevant only if it could have been recommended: the model knows it and the user
     hadn't shelved it before. Only users with a relevant item are searched for and counted.
     """
-    user, item = model.roles.pair
-    added = materialize(known(later, user, item).select(user, item).distinct())
-    repeated = lookup(shelved.select(user, item), added, [user, item], "semi").distinct()
-    relevant = lookup(lookup(added, model.users.select(user), user, "semi"), model.items.select(item), item, "semi")
-    relevant = materialize(relevant.join(repeated, [user, item], "anti"))
-    judged = FactorModel(model.users.join(relevant.select(user).distinct(), user), model.items, model.rank, model.roles)
-    return mean_metrics(list_metrics(recommend(judged, shelved, k), relevant, k, model.roles))
+    queries, items, barred = _search_tables(model, shelved)
+    added = lookup(_barred(later, model.roles), queries.select("query"), "query", "semi")
+    added = materialize(lookup(added, items.select("item"), "item", "semi").distinct())
+    repeated = lookup(barred, added, added.columns, "semi").distinct()
+    relevant = materialize(added.join(repeated, added.columns, "anti"))
+
+    judged = queries.join(relevant.select("query").distinct(), "query")
+    recommended = places(exact_search(judged, items, model.rank, k, barred))
+    return mean_metrics(list_metrics(recommended, relevant, k, Roles("query", "item")))
 
 
 def similar_items(
-    factors: DataFrame, k: int = 10, cell_size: int = 512, probes: int = 8, seed: int = SEED, roles: Roles = BOOKS
+    factors: DataFrame, k: int = 10, cell_size: int = 1024, probes: int = 8, seed: int = SEED, roles: Roles = BOOKS
 ) -> DataFrame:
     """Each item's ``k`` nearest other items by cosine, approximately. Zero vectors are left out.
 
@@ -123,11 +124,8 @@ def similar_items(
     """
     require_positive(k=k, cell_size=cell_size, probes=probes)
     rank = vector_length(factors)
-    queries = (
-        factors.select(F.col(roles.item).alias("query"), "features", norm("features", rank).alias("length"))
-        .where("length > 0")
-        .selectExpr("query", "transform(features, value -> value / length) AS features")
-    )
+    directed = factors.where(norm("features", rank) > 0)
+    queries = materialize(directed.select(roles.item, unit_vector("features", rank)).toDF("query", "features"))
     # Of any number of items with one direction, only the lowest k + 1 ids can be anyone's neighbours.
     direction = F.expr(f"transform(features, value -> bigint(rint(value * 1e{_DIRECTION_DIGITS})))")
     items = queries.select(F.col("query").alias("item"), "features", direction.alias("direction"))
@@ -138,13 +136,13 @@ def similar_items(
     nearest = materialize(search_block(queries, centres, probes).join(queries, "query").drop("scores"))
     members = items.join(nearest.selectExpr("query AS item", "items[0] AS block"), "item")
     requests = nearest.selectExpr("query", "features", "array(query) AS excluded", "explode(items) AS block")
-    found = materialize(merged_places(search_blocks(requests, members, rank, k), k))
+    answers = materialize(merge_answers(search_blocks(requests, members, rank, k), k)).where(F.size("items") == k)
 
-    unserved = materialize(queries.join(found.where(F.col("place") == k), "query", "anti"))
+    unserved = materialize(queries.join(answers, "query", "anti"))
     if not unserved.isEmpty():
         themselves = unserved.selectExpr("query", "query AS item")
-        found = found.join(unserved, "query", "anti").unionByName(exact_search(unserved, items, themselves, rank, k))
-    return found.toDF(roles.item, "place", f"similar_{roles.item}", "similarity")
+        answers = answers.unionByName(exact_search(unserved, items, rank, k, themselves))
+    return places(answers).toDF(roles.item, "place", f"similar_{roles.item}", "similarity")
 
 
 def _barred(shelved: DataFrame, roles: Roles) -> DataFrame:

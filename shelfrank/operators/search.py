@@ -2,7 +2,7 @@
 
 The tables here use fixed column names. Items have ``item`` and ``features``; queries have ``query``
 and ``features``; a barred table lists the ``query`` and ``item`` pairs that may not be returned.
-An answer has one row per query and block searched, with ordered lists of ``items`` and ``scores``.
+An answer is a row with a ``query`` and its ordered lists of ``items`` and ``scores``.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import norm
 from shelfrank.functions.top_products import SLACK, ItemBlock
+from shelfrank.operators.activity import rows_per_id
 from shelfrank.operators.numbering import number_rows
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.skew import lookup, spread
 from shelfrank.operators.topk import first_k
 from shelfrank.schema import require_positive
 from shelfrank.sources.scratch import materialize
@@ -38,6 +39,7 @@ def search_block(queries: DataFrame, items: DataFrame, k: int, barred: DataFrame
     table = items.select("item", "features").toArrow()
     if not len(table):
         return spark.createDataFrame([], _answer_schema(queries, items))
+    queries = spread(queries, "query")
     if barred is not None:
         ids = spark.createDataFrame(table.select(["item"]))
         queries = _with_excluded(queries, barred.join(F.broadcast(ids), "item", "semi"), ["query"])
@@ -67,25 +69,39 @@ def search_blocks(requests: DataFrame, items: DataFrame, rank: int, k: int) -> D
             return pa.table({})
         return pa.Table.from_batches(ItemBlock(block).answer(shard_requests, k))
 
-    tiles = _as_requests(asked, items, "block", "shard").groupBy("block", "shard")
-    return tiles.cogroup(offered.groupBy("block", "shard")).applyInArrow(answer, _answer_schema(requests, items))
+    def tiles(rows: DataFrame) -> GroupedData:
+        return spread(rows, "block", "shard").groupBy("block", "shard")
+
+    both = tiles(_as_requests(asked, items, "block", "shard")).cogroup(tiles(offered))
+    return both.applyInArrow(answer, _answer_schema(requests, items)).where("size(items) > 0")
 
 
 def places(answers: DataFrame) -> DataFrame:
     """One row of ``query``, ``place``, ``item`` and ``score`` per entry of each answer."""
-    entries = answers.select("query", F.posexplode(F.arrays_zip("items", "scores")))
-    return entries.selectExpr("query", "pos + 1 AS place", "col.items AS item", "col.scores AS score")
-
-
-def merged_places(answers: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` ``places`` of each query over its answers from several blocks."""
-    return first_k(places(answers), ["query"], [F.desc("score"), "item"], k)
+    entries = answers.select("query", "scores", F.posexplode("items"))
+    return entries.selectExpr("query", "pos + 1 AS place", "col AS item", "scores[pos] AS score")
+
+
+def merge_answers(answers: DataFrame, k: int) -> DataFrame:
+    """Combine each query's answers from several blocks into one with the best ``k`` items."""
+    entries = "zip_with(flatten(parts.scores), flatten(parts.items), (score, item) -> (-score AS cost, item, score))"
+    return (
+        answers.groupBy("query")
+        .agg(F.collect_list(F.struct("items", "scores")).alias("parts"))
+        .withColumn("best", F.expr(f"CASE WHEN size(parts) > 1 THEN slice(sort_array({entries}), 1, {k}) END"))
+        .selectExpr("query", "coalesce(best.item, parts[0].items) AS items", "coalesce(best.score, parts[0].scores) AS scores")
+    )
 
 
 def exact_search(
-    queries: DataFrame, items: DataFrame, barred: DataFrame, rank: int, k: int, block_size: int | None = None
+    queries: DataFrame,
+    items: DataFrame,
+    rank: int,
+    k: int,
+    barred: DataFrame | None = None,
+    block_size: int | None = None,
 ) -> DataFrame:
-    """The ``places`` of each query's ``k`` best items, lower id first on ties.
+    """Answer each query with its ``k`` best items, lower id first on ties.
 
     Items are cut into blocks by falling length (Teflioudi et al., 2015). The first block gives each
     query a score to beat, and the query visits a later block only if |query| · |item| can reach it.
@@ -93,36 +109,48 @@ def exact_search(
     block_size = block_capacity(rank) if block_size is None else block_size
     require_positive(k=k, block_size=block_size)
     if items.count() <= block_size:
-        return places(search_block(queries, items, k, barred))
+        return search_block(queries, items, k, barred)
 
     length = norm("features", rank)
     ordered = number_rows(items.withColumn("length", length), "position", [F.desc("length"), "item"])
     ordered = ordered.withColumn("block", F.expr(f"position DIV {block_size}"))
     directed = queries.where(length > 0)
-    first = materialize(search_block(directed, ordered.where("block = 0"), k, barred))
-
-    longest = ordered.where(f"block > 0 AND position % {block_size} = 0").select("length").toArrow()
-    floor = F.coalesce(F.get("scores", k - 1), F.lit(float("-inf")))
-    reachable = F.filter(F.lit(np.asarray(longest["length"])), lambda top: top * F.col("reach") >= F.col("floor"))
-    requests = materialize(
-        directed.join(first.select("query", floor.alias("floor")), "query")
-        .withColumn("reach", length * (1 + SLACK))
-        .select("query", "features", "floor", F.posexplode(reachable))
-        .selectExpr("query", "features", "floor", "pos + 1L AS block")
-    )
-    still_open = materialize(requests.where("block = 1").select("query"))
-    barred_later = lookup(barred, still_open, "query", "semi")
-    barred_later = lookup(barred_later, ordered.where("block > 0").select("item", "block"), "item")
-    requests = materialize(_with_excluded(requests, barred_later, ["query", "block"]))
-    found = merged_places(first.unionByName(search_blocks(requests, ordered, rank, k)), k)
-
-    # A zero vector ties with every item, so no bound helps it; the lowest free ids win.
-    undirected = materialize(queries.where(length == 0).select("query"))
-    if undirected.isEmpty():
-        return found
+    answers = materialize(search_block(directed, ordered.where("block = 0"), k, barred))
+
+    floor = F.coalesce(F.get("scores", k - 1), F.lit(float("-inf"))).alias("floor")
+    unsettled = directed.join(answers.select("query", floor), "query")
+    unsettled = unsettled.withColumn("shortest_useful", F.col("floor") / (length * (1 + SLACK)))
+    longest = np.asarray(ordered.where(f"block > 0 AND position % {block_size} = 0").toArrow()["length"])
+    unsettled = materialize(unsettled.where(F.col("shortest_useful") <= float(longest.max())))
+    if not unsettled.isEmpty():
+        requests = _later_requests(unsettled, ordered, longest, barred)
+        answers = merge_answers(answers.unionByName(search_blocks(requests, ordered, rank, k)), k)
+
+    undirected = queries.where(length == 0).select("query")
+    return answers if undirected.isEmpty() else answers.unionByName(_lowest_ids(undirected, items, k, barred))
+
+
+def _later_requests(queries: DataFrame, items: DataFrame, longest: np.ndarray, barred: DataFrame | None) -> DataFrame:
+    """Store a request for each query and later block whose ``longest`` item could improve its answer."""
+    reachable = F.filter(F.lit(longest), lambda length: length >= F.col("shortest_useful"))
+    requests = queries.select("query", "features", "floor", F.posexplode(reachable))
+    requests = requests.selectExpr("query", "features", "floor", "pos + 1L AS block")
+    if barred is not None:
+        barred = lookup(barred, queries.select("query"), "query", "semi")
+        barred = lookup(barred, items.where("block > 0").select("item", "block"), "item")
+        requests = _with_excluded(requests, barred, ["query", "block"])
+    return materialize(requests)
+
+
+def _lowest_ids(queries: DataFrame, items: DataFrame, k: int, barred: DataFrame | None) -> DataFrame:
+    """Answer zero vectors. They tie with every item, so no bound helps and the lowest free ids win."""
+    queries = materialize(queries)
+    if barred is None:
+        barred = queries.unionByName(items.select("item"), allowMissingColumns=True).limit(0)
     by_id = number_rows(items.select("item"), "position", ["item"])
-    lowest = first_unbarred(undirected, by_id, lookup(barred, undirected, "query", "semi"), k)
-    return found.unionByName(lowest.withColumn("score", F.lit(0.0)))
+    lowest = first_unbarred(queries, by_id, lookup(barred, queries, "query", "semi"), k)
+    lists = lowest.groupBy("query").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return lists.withColumn("scores", F.array_repeat(F.lit(0.0), F.size("items")))
 
 
 def first_unbarred(queries: DataFrame, ordered: DataFrame, barred: DataFrame, k: int) -> DataFrame:
@@ -133,7 +161,9 @@ def first_unbarred(queries: DataFrame, ordered: DataFrame, barred: DataFrame, k:
     and these are handled 64 at a time as bit masks.
     """
     require_positive(k=k)
-    taken = lookup(barred, ordered.select("item", "position"), "item").selectExpr(
+    taken = lookup(barred, ordered.select("item", "position"), "item")
+    taken = lookup(taken, materialize(rows_per_id(barred, "query")), "query").where(f"position < n_rows + {k}")
+    taken = taken.selectExpr(
         "query", f"position DIV {_WORD_BITS} AS word", f"shiftleft(1L, int(position % {_WORD_BITS})) AS bits"
     )
     masks = taken.groupBy("query", "word").agg(F.bit_or("bits").alias("bits"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -10,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
+BROADCAST_BYTES_SETTING = "spark.shelfrank.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.shelfrank.hotKeyRows"
 
+_DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _DEFAULT_HOT_KEY_ROWS = 50_000
 # No key outside the thousand largest can hold more than 0.1% of a table.
 _MAX_HOT_KEYS = 1000
@@ -38,13 +39,26 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     return (rows, None) if is_hot is None else (rows.where(~is_hot), rows.where(is_hot))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all shuffle partitions, for work that is heavy although its input is small."""
+    return rows.repartition(_shuffle_partitions(rows.sparkSession), *keys)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table's uncompressed size against ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = _broadcast_limit(table.sparkSession)
-    if limit <= 0:
+    """Whether a table is small enough to send to every executor.
+
+    It is if its files pass the session's own broadcast threshold, or else if its rows measure at
+    most ``spark.shelfrank.broadcastBytes`` uncompressed. It never is if broadcasts are turned off.
+    """
+    spark = table.sparkSession
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if threshold < 0:
         return False
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
+        return True
     widths = [str(_ROW_OVERHEAD_BYTES), *map(_field_bytes, table.schema)]
-    return (table.selectExpr(f"sum({' + '.join(widths)})").collect()[0][0] or 0) <= limit
+    measured = table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()[0][0]
+    return measured <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 class Facts:
@@ -61,7 +75,7 @@ class Facts:
     def lookup(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``table`` (inner, left, semi or anti), keeping the facts' columns first.
 
-        ``table`` is read twice, so it should be stored or materialized. If it measures small enough
+        ``table`` may be read twice, so it should be stored or materialized. If it is small enough
         it is broadcast, and the facts stay where they are. Otherwise both sides are shuffled, with
         the facts of each hot key spread over all partitions.
         """
@@ -77,7 +91,7 @@ class Facts:
         return joined.select(*own, *(name for name in joined.columns if name not in own))
 
     def _salted_join(self, table: DataFrame, how: str) -> DataFrame:
-        salts = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = _shuffle_partitions(self._rows.sparkSession)
         # Unlike a hash of the row, the input partition also separates exact copies. Unlike a random
         # number, it is the same when a lost task runs again.
         salt = F.when(self._is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -97,10 +111,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return Facts(rows, on).lookup(table, how)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _field_bytes(field: StructField) -> str:

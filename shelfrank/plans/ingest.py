@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.indexing import add_indexes, index_name
 from shelfrank.operators.numbering import number_rows
+from shelfrank.operators.skew import lookup
 from shelfrank.operators.topk import first_k
 from shelfrank.schema import BOOKS, INTERACTION_COLUMNS, INTERACTIONS, TEXT_INTERACTIONS, known
 from shelfrank.sources.csv_files import VERDICTS, judge_csv_lines, read_csv, write_csv
@@ -36,14 +37,24 @@ def extract_trial(
 
     Returns the records taken, with their ``line_id`` and ``file_name``.
     """
-    taken = records(parse_json_lines(read_lines(spark, json_path, archived)))
-    if max_records is not None:
-        taken = first_k(taken, ["file_name"], ["line_id"], max_records)
+    lines = read_lines(spark, json_path, archived)
+    taken = records(parse_json_lines(lines)) if max_records is None else _first_records(lines, max_records)
     taken = materialize(taken.select("line_id", "file_name", *INTERACTION_COLUMNS))
     write_csv(taken.select(*INTERACTION_COLUMNS), csv_path)
     return taken
 
 
+def _first_records(lines: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` records of each file. A file is parsed to its end only if its start has too few."""
+
+    def first_among(some_lines: DataFrame) -> DataFrame:
+        return first_k(records(parse_json_lines(some_lines)), ["file_name"], ["line_id"], count)
+
+    enough = first_among(lines.where(F.col("line_no") <= 2 * count)).where(F.col("place") == count)
+    limits = materialize(enough.select("file_name", F.col("line_id").alias("last_id")))
+    return first_among(lookup(lines, limits, "file_name", "left").where("last_id IS NULL OR line_id <= last_id"))
+
+
 def load_csv(spark: SparkSession, csv_path: str, parquet_path: str, text_ids: bool = False) -> DataFrame:
     """Store a CSV export as Parquet, replacing earlier output. Returns the table as read back."""
     return replace_table(read_csv(spark, csv_path, TEXT_INTERACTIONS if text_ids else INTERACTIONS), parquet_path)

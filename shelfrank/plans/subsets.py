@@ -69,8 +69,7 @@ def build_nested_subsets(
     with scratch_scope(spark):
         samples = nested_samples(keep_active(rows, threshold), percents, seed)
         stored = replace_table(samples, output_path, ["sample_pct"])
-    sets = {percent: F.col("stored_pct") == percent for percent in percents}
-    sizes = set_sizes(stored.withColumnRenamed("sample_pct", "stored_pct"), "stored_pct", sets, "sample_pct")
+    sizes = set_sizes(stored, F.col("sample_pct"), {percent: [percent] for percent in percents}, "sample_pct")
     return sizes.select("sample_pct", "n_users", "n_rows", "n_books")
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.concurrency import map_concurrently
-from shelfrank.operators import numbering
 from shelfrank.operators.indexing import add_index, key_dictionary
 from shelfrank.operators.merging import stack_labelled
+from shelfrank.operators.numbering import number_stored_rows
 from shelfrank.plans.ingest import index_json, index_table
 from shelfrank.plans.maintenance import extend_dictionaries
 from shelfrank.queries import sql_parts as sql
@@ -69,7 +69,7 @@ def book_index_keeping_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every interaction with a unique, gap-free ``row_index`` from 0."""
-    return numbering.number_rows(table(spark, data_dir, "interactions"), "row_index")
+    return number_stored_rows(table(spark, data_dir, "interactions"), "row_index")
 
 
 def extend_key_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:

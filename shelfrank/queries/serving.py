@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import recommending
 from shelfrank.operators.errors import top_k_errors
-from shelfrank.operators.least_squares import fold_in_users
 from shelfrank.operators.splitting import HoldOut
+from shelfrank.operators.updating import fold_in_users
 from shelfrank.plans.models import refresh_model, train_model
 from shelfrank.queries import sql_parts as sql
 from shelfrank.queries.catalog import served_model, served_model_path, table, table_path

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.folders import Location
 
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
+
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -62,9 +64,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.file_system.delete(folder.hadoop_path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of that table."""
+def materialize(rows: DataFrame, wide_rows: bool = False) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return a scan of that table.
+
+    ``wide_rows``, of up to megabytes each, get small row groups so that a reader holds few at a time.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**(_SMALL_ROW_GROUPS if wide_rows else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.concurrency import map_concurrently
 from shelfrank.operators.errors import error
-from shelfrank.operators.least_squares import resolve_touched
 from shelfrank.operators.merging import latest_changes, replace_pairs
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.updating import resolve_touched
 from shelfrank.plans.models import SavedModel
 from shelfrank.schema import BOOKS, CHANGES, complete_ratings, known
 from shelfrank.sources.scratch import materialize
@@ -89,13 +87,7 @@ def keep_model_fresh(
         if saved.table.has_tag(tag) or changes.isEmpty():
             return
         latest.upsert(latest_changes(changes), tag)
-
-        def ratings_of_touched(key: str) -> DataFrame:
-            touched = materialize(changes.select(key).distinct())
-            edits = materialize(lookup(latest.read().select(*columns), touched, key, "semi"))
-            return replace_pairs(lookup(stored, touched, key, "semi"), edits)
-
-        user_ratings, item_ratings = map_concurrently(spark, ratings_of_touched, BOOKS.pair)
-        saved.update(resolve_touched(saved.load(), item_ratings, user_ratings, reg_param), tag)
+        ratings = replace_pairs(stored, materialize(latest.read().select(*columns)))
+        saved.update(resolve_touched(saved.load(), ratings, changes, reg_param), tag)
 
     return for_each_batch(known(read_stream(spark, changes_path, CHANGES, pace), *BOOKS.pair), refresh, work_path, pace)

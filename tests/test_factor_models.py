@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 
 from shelfrank.functions.regression import fit_nonnegative
 from shelfrank.operators.factorization import BLOCK_ROWS_SETTING, AlsSettings, fit_factors
-from shelfrank.operators.least_squares import SideSolver, continue_training, pair_sums
+from shelfrank.operators.least_squares import SideSolver, pair_sums
 from shelfrank.operators.model import FactorModel
+from shelfrank.operators.updating import continue_training
 from shelfrank.plans.models import SavedModel, refresh_model
 from shelfrank.queries import serving, training
 from shelfrank.sources.tables import small_table

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators.numbering import number_rows, number_within
-from shelfrank.operators.skew import fits_broadcast, lookup
+from shelfrank.operators.skew import BROADCAST_BYTES_SETTING, fits_broadcast, lookup
 from shelfrank.operators.topk import first_k, top_k_with_ties
 from shelfrank.sources.tables import small_table
 from tests.support import LARGE_CLUSTER, bag, plan_of, settings
@@ -36,7 +36,7 @@ def test_lookup_spreads_exact_copies_over_tasks(spark):
 
 
 def test_broadcast_check_measures_bytes_not_rows(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2kb"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1", BROADCAST_BYTES_SETTING: "2048"}):
         assert fits_broadcast(small_table(spark, [("x",)] * 10, "id string"))
         assert not fits_broadcast(small_table(spark, [("x" * 1000,)] * 10, "id string"))
         assert not fits_broadcast(small_table(spark, [([0.0] * 150,)] * 10, "features array<float>"))
