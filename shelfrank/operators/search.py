@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shelfrank.functions.numbers import norm
 from shelfrank.functions.top_products import SLACK, ItemBlock
@@ -89,7 +90,8 @@ def merge_answers(answers: DataFrame, k: int) -> DataFrame:
         answers.groupBy("query")
         .agg(F.collect_list(F.struct("items", "scores")).alias("parts"))
         .withColumn("best", F.expr(f"CASE WHEN size(parts) > 1 THEN slice(sort_array({entries}), 1, {k}) END"))
-        .selectExpr("query", "coalesce(best.item, parts[0].items) AS items", "coalesce(best.score, parts[0].scores) AS scores")
+        .selectExpr("query", "coalesce(best.item, parts[0].items)", "coalesce(best.score, parts[0].scores)")
+        .toDF("query", "items", "scores")
     )
 
 
@@ -195,8 +197,8 @@ def _as_requests(queries: DataFrame, items: DataFrame, *carried: str) -> DataFra
     present = queries.columns
     excluded = F.col("excluded") if "excluded" in present else F.lit(None)
     floor = F.col("floor") if "floor" in present else F.lit(float("-inf"))
-    item_list = f"array<{items.schema['item'].dataType.simpleString()}>"
-    return queries.select(*carried, "query", "features", excluded.cast(item_list).alias("excluded"), floor.alias("floor"))
+    excluded = excluded.cast(ArrayType(items.schema["item"].dataType))
+    return queries.select(*carried, "query", "features", excluded.alias("excluded"), floor.alias("floor"))
 
 
 def _answer_schema(queries: DataFrame, items: DataFrame) -> str:

@@ -49,7 +49,9 @@ def extend_dictionaries(spark: SparkSession, input_path: str, dictionary_path: s
     return stack_labelled(dict(zip(BOOKS.pair, map_concurrently(spark, extend, BOOKS.pair))), "key_column")
 
 
-def merge_changes(spark: SparkSession, changes_path: str, table_path: str, initial_path: str | None = None) -> DataFrame:
+def merge_changes(
+    spark: SparkSession, changes_path: str, table_path: str, initial_path: str | None = None
+) -> DataFrame:
     """Merge new and edited interactions into a versioned table, the latest change of a pair winning.
 
     A table that doesn't exist yet starts as a copy of the interactions at ``initial_path``. Readers

@@ -10,8 +10,8 @@ from shelfrank.operators.activity import ids_by_side, keep_active
 from shelfrank.operators.errors import error_metrics, top_k_errors
 from shelfrank.operators.factorization import AlsSettings
 from shelfrank.operators.ranking import ranking_metrics
-from shelfrank.operators.splitting import TEST_FOLD, HoldOut, KFold
-from shelfrank.operators.tuning import Grid, Tuning, learning_curve
+from shelfrank.operators.splitting import TEST_FOLD, HoldOut
+from shelfrank.operators.tuning import Tuning, learning_curve
 from shelfrank.plans import experiments, flows
 from shelfrank.plans.maintenance import log_runs
 from shelfrank.plans.models import train_model

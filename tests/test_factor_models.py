@@ -141,7 +141,8 @@ def test_folded_in_users_of_the_supplied_feed_are_optimal(spark, tiny_dir):
     statement = """SELECT user_id, list(features), list(rating)
                    FROM (SELECT DISTINCT * FROM interaction_changes) ANTI JOIN user_factors USING (user_id)
                    JOIN book_factors USING (book_id) WHERE user_id IS NOT NULL AND rating IS NOT NULL GROUP BY 1"""
-    rated = {user: (np.array(books), np.array(stars)) for user, books, stars in database(tiny_dir).sql(statement).fetchall()}
+    newcomers = database(tiny_dir).sql(statement).fetchall()
+    rated = {user: (np.array(books), np.array(stars)) for user, books, stars in newcomers}
     rows = serving.fold_in_new_users(spark, tiny_dir).collect()
     assert rows and sorted(row.user_id for row in rows) == sorted(rated)
     for user, n_ratings, features, reached in rows:

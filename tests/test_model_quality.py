@@ -47,7 +47,8 @@ def test_holdout_experiment(spark, small_dir):
 def test_cross_validated_experiment(spark, small_dir):
     found = training.cross_validated_experiment(spark, small_dir)
     top = "FROM found QUALIFY rank() OVER (PARTITION BY user_id ORDER BY prediction DESC) <= 500"
-    (rmse,) = checked_test_rows(small_dir, "genre_interactions", found).sql(f"SELECT {sql.RMSE} FROM ({top})").fetchall()[0]
+    tables = checked_test_rows(small_dir, "genre_interactions", found)
+    (rmse,) = tables.sql(f"SELECT {sql.RMSE} FROM ({top})").fetchall()[0]
     assert found.first().test_rmse == pytest.approx(rmse)
 
 

@@ -14,7 +14,8 @@ from tests.support import assert_rows_close, bag, best_books, database, vectors
 
 def model_of(spark, users, books, id_type="long"):
     def table(key, entries):
-        return small_table(spark, [(k, v.tolist()) for k, v in entries.items()], f"{key} {id_type}, features array<float>")
+        rows = [(name, vector.tolist()) for name, vector in entries.items()]
+        return small_table(spark, rows, f"{key} {id_type}, features array<float>")
 
     return FactorModel.from_tables(table("user_id", users), table("book_id", books))
 
@@ -47,7 +48,9 @@ def test_a_block_is_searched_exactly_across_steps_and_mass_ties():
     assert answer["items"].flatten().to_pylist() == [book for _, _, book, _ in expected]
 
 
-@pytest.mark.parametrize(("block_size", "name", "id_type"), [(None, str, "string"), (16, int, "long"), (3, str, "string")])
+@pytest.mark.parametrize(
+    ("block_size", "name", "id_type"), [(None, str, "string"), (16, int, "long"), (3, str, "string")]
+)
 def test_recommendations_are_exact_for_any_block_size(spark, either_plan, block_size, name, id_type):
     users, books, shelved = library(name)
     found = recommend(model_of(spark, users, books, id_type), shelves(spark, shelved, id_type), 5, block_size)

@@ -105,7 +105,9 @@ def test_shuffle_depends_on_rows_and_seed_only(spark):
 def test_shuffle_scatters_a_long_run_of_copies(spark):
     shuffled = shuffle_rows(spark.range(300_001).selectExpr("greatest(id, 200000) AS value"))
     copies = shuffled.where("value = 200000").selectExpr("count(*)", "min(place)", "avg(place)", "max(place)").first()
-    assert list(copies) == [200_001, pytest.approx(1, abs=20), pytest.approx(150_000, rel=0.01), pytest.approx(300_001, abs=20)]
+    count, first, middle, last = copies
+    assert count == 200_001 and first <= 21 and last >= 299_981
+    assert middle == pytest.approx(150_000, rel=0.01)
 
 
 def test_shuffle_mixes_the_supplied_rows(spark, small_dir):

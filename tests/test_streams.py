@@ -31,7 +31,12 @@ from tests.support import (
 )
 
 MONDAY, TUESDAY = datetime(2024, 2, 5, 23, 59), datetime(2024, 2, 6)
-FIRST = [(1, TUESDAY, 1, 1, 1, 5, 0), (2, MONDAY, 2, 1, 1, 3, 0), (3, None, 2, 2, 1, 4, 0), (4, MONDAY, None, 1, 1, 1, 0)]
+FIRST = [
+    (1, TUESDAY, 1, 1, 1, 5, 0),
+    (2, MONDAY, 2, 1, 1, 3, 0),
+    (3, None, 2, 2, 1, 4, 0),
+    (4, MONDAY, None, 1, 1, 1, 0),
+]
 # A redelivery, a late change, a change at the same instant and a user whom the model lacks.
 SECOND = [FIRST[0], (5, MONDAY, 1, 1, 0, 0, 0), (6, MONDAY, 2, 1, 1, None, 1), (7, MONDAY, 9, 2, 1, 2, 0)]
 USERS, BOOKS = {1: [1.0, 1.0], 2: [2.0, 0.0], 3: [0.5, 1.0]}, {1: [1.0, 2.0], 2: [0.5, 0.0], 3: [1.0, 1.0]}
