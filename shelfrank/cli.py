@@ -58,8 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfrank")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        text = inspect.getdoc(job).replace("``", "").replace("%", "%%")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        text = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter, hints[parameter.name])

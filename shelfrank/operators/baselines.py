@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.errors import error_sums, pooled_errors
 from shelfrank.operators.merging import stack_labelled
-from shelfrank.operators.skew import Facts, lookup
+from shelfrank.operators.skew import Facts
 from shelfrank.schema import BOOKS, Roles, complete_ratings, require_positive
 from shelfrank.sources.scratch import materialize
 
 
-def score_by_damped_mean(train: DataFrame, rows: DataFrame, damping: float = 1, roles: Roles = BOOKS) -> DataFrame:
-    """Predict each item's summed training ratings over their count plus ``damping``.
+def damped_mean_errors(labelled: DataFrame, damping: float = 1, roles: Roles = BOOKS) -> DataFrame:
+    """The errors, on each ``split`` but 'train', of predicting an item's damped mean training rating.
 
-    Rows whose item has no training rating are dropped.
+    That is the sum of its ratings over their count plus ``damping``. Rows whose item has no training
+    rating aren't scored. The table is scanned once, down to a count per item, split and rating.
     """
-    mean = (F.sum(roles.rating) / (F.count("*") + damping)).alias(roles.prediction)
-    return lookup(rows, materialize(complete_ratings(train, roles).groupBy(roles.item).agg(mean)), roles.item)
+    counts = materialize(complete_ratings(labelled, roles).groupBy(roles.item, "split", roles.rating).count())
+    copies, in_training = F.col("count"), F.col("split") == "train"
+    damped_mean = F.sum(copies * F.col(roles.rating)) / (F.sum(copies) + damping)
+    means = counts.where(in_training).groupBy(roles.item).agg(damped_mean.alias(roles.prediction))
+    scored = counts.where(~in_training).join(means, roles.item)
+    sums = scored.groupBy("split").agg(F.sum(copies).alias("n_rows"), *error_sums(roles, copies))
+    return sums.groupBy("split").agg(*pooled_errors())
 
 
 def fit_biases(ratings: DataFrame, iterations: int = 5, damping: float = 1, roles: Roles = BOOKS) -> DataFrame:

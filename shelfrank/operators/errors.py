@@ -29,13 +29,31 @@ def error(roles: Roles = BOOKS) -> Column:
     return F.col(roles.rating).cast("double") - F.col(roles.prediction).cast("double")
 
 
-def error_metrics(roles: Roles = BOOKS) -> list[Column]:
-    """Aggregates: ``rmse``, ``mae`` and ``r2`` over all rows of a group."""
-    mean_square = F.avg(error(roles) ** 2)
+def root_mean_square(values: Column) -> Column:
+    """Aggregate: the RMSE, when given errors."""
+    return F.sqrt(F.avg(values**2))
+
+
+def error_sums(roles: Roles = BOOKS, copies: Column | int = 1) -> list[Column]:
+    """Aggregates that summarise some rows, each standing for so many ``copies``, for ``pooled_errors``."""
+    rating = F.col(roles.rating).cast("double")
+    terms = {"squared": error(roles) ** 2, "absolute": F.abs(error(roles)), "stars": rating, "squares": rating**2}
+    sums = [F.sum(term * copies).alias(name) for name, term in terms.items()]
+    return [*sums, F.min(rating).alias("lowest"), F.max(rating).alias("highest")]
+
+
+def pooled_errors() -> list[Column]:
+    """Aggregates: ``n_rows``, ``rmse``, ``mae`` and ``r2`` from rows that hold ``n_rows`` and ``error_sums``."""
+
+    def mean(name: str) -> Column:
+        return F.sum(name) / F.sum("n_rows")
+
+    variance = F.when(F.min("lowest") < F.max("highest"), mean("squares") - mean("stars") ** 2)
     return [
-        F.sqrt(mean_square).alias("rmse"),
-        F.avg(F.abs(error(roles))).alias("mae"),
-        (1 - F.try_divide(mean_square, F.var_pop(roles.rating))).alias("r2"),
+        total("n_rows").alias("n_rows"),
+        F.sqrt(mean("squared")).alias("rmse"),
+        mean("absolute").alias("mae"),
+        (1 - F.try_divide(mean("squared"), variance)).alias("r2"),
     ]
 
 
@@ -44,27 +62,13 @@ def top_k_errors(scored: DataFrame, k: int = 10, by: Sequence[str] = (), roles:
 
     ``n_users`` and ``n_rows`` count what was pooled. There is one row per value of ``by``.
     """
-    rating = F.col(roles.rating).cast("double")
-    terms = {"squared": error(roles) ** 2, "absolute": F.abs(error(roles)), "stars": rating, "squares": rating**2}
-    summaries = [F.sum(term).alias(name) for name, term in terms.items()]
-    summaries += [F.min(rating).alias("lowest"), F.max(rating).alias("highest")]
-    levels = top_levels(judged_rows(scored, roles), [*by, roles.user], roles.prediction, k, summaries)
-
-    mean = {name: F.sum(name) / F.sum("n_rows") for name in terms}
-    variance = F.when(F.min("lowest") < F.max("highest"), mean["squares"] - mean["stars"] ** 2)
-    return levels.groupBy(*by).agg(
-        F.count_if(F.col("rank") == 1).alias("n_users"),
-        total("n_rows").alias("n_rows"),
-        F.sqrt(mean["squared"]).alias("rmse"),
-        mean["absolute"].alias("mae"),
-        (1 - F.try_divide(mean["squared"], variance)).alias("r2"),
-    )
+    levels = top_levels(judged_rows(scored, roles), [*by, roles.user], roles.prediction, k, error_sums(roles))
+    return levels.groupBy(*by).agg(F.count_if(F.col("rank") == 1).alias("n_users"), *pooled_errors())
 
 
 def errors_by_rating(scored: DataFrame, by: Sequence[str] = (), roles: Roles = BOOKS) -> DataFrame:
     """For every true rating: its rows, those predicted above the scale, the mean prediction and RMSE."""
     prediction = F.col(roles.prediction).cast("double")
-    rmse, _, _ = error_metrics(roles)
     return (
         judged_rows(scored, roles)
         .groupBy(*by, roles.rating)
@@ -72,7 +76,7 @@ def errors_by_rating(scored: DataFrame, by: Sequence[str] = (), roles: Roles = B
             F.count("*").alias("n_rows"),
             F.count_if(prediction > MAX_RATING).alias("n_above_scale"),
             F.avg(prediction).alias("mean_prediction"),
-            rmse,
+            root_mean_square(error(roles)).alias("rmse"),
         )
     )
 
@@ -88,26 +92,17 @@ def errors_by_activity(
     if not thresholds:
         raise ValueError("give at least one threshold")
     thresholds = sorted(thresholds)
-    activity = F.coalesce("n_rows", F.lit(0))
+    activity = F.coalesce("activity", F.lit(0))
     band = F.when(activity < thresholds[0], f"under_{thresholds[0]}")
     for low, high in pairwise(thresholds):
         band = band.when(activity < high, f"{low}_to_{high - 1}")
 
-    per_user = judged_rows(scored, roles).groupBy(*by, roles.user)
-    per_user = per_user.agg(
-        F.count("*").alias("judged"),
-        F.sum(error(roles) ** 2).alias("squared"),
-        F.sum(F.abs(error(roles))).alias("absolute"),
-    )
+    per_user = judged_rows(scored, roles).groupBy(*by, roles.user).agg(F.count("*").alias("n_rows"), *error_sums(roles))
     return (
-        per_user.join(rows_per_id(interactions, roles.user), roles.user, "left")
+        per_user.join(rows_per_id(interactions, roles.user).toDF(roles.user, "activity"), roles.user, "left")
         .groupBy(*by, band.otherwise(f"{thresholds[-1]}_plus").alias("activity_band"))
-        .agg(
-            F.count("*").alias("n_users"),
-            F.sum("judged").alias("n_rows"),
-            F.sqrt(F.sum("squared") / F.sum("judged")).alias("rmse"),
-            (F.sum("absolute") / F.sum("judged")).alias("mae"),
-        )
+        .agg(F.count("*").alias("n_users"), *pooled_errors())
+        .drop("r2")
     )
 
 

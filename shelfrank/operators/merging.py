@@ -33,14 +33,12 @@ def difference(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The distinct ``rows`` that don't occur in ``others``, with null equal to null.
 
     ``subtract`` would shuffle every copy of a repeated row to one task; grouping merges copies
-    first. When ``rows`` is a small delivery, its hashes also screen ``others`` during the scan.
+    first. When ``rows`` is a small delivery, it also screens ``others`` during the scan.
     """
     columns = rows.columns
-    row_hash = F.xxhash64(*columns).alias("_hash")
-    others = others.select(*columns)
-    hashes = rows.select(row_hash)
-    if others.dtypes == rows.dtypes and fits_broadcast(hashes):
-        others = others.select("*", row_hash).join(F.broadcast(hashes), "_hash", "semi").drop("_hash")
+    rows, others = materialize(rows.distinct()), others.select(*columns)
+    if fits_broadcast(rows):
+        others = others.join(F.broadcast(rows), [others[name].eqNullSafe(rows[name]) for name in columns], "semi")
     seen = stack_labelled({False: rows, True: others}, "_other").groupBy(*columns)
     return seen.agg(F.max("_other").alias("_other")).where(~F.col("_other")).drop("_other")
 

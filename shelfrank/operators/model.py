@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,11 @@ class FactorModel:
         prediction = dot("_user", "_item", self.rank).cast(data_type)
         return rows.withColumn(self.roles.prediction, prediction).drop("_user", "_item")
 
+    def transposed(self) -> FactorModel:
+        """The same model with the sides swapped, so that whatever is done for users can be done for items."""
+        roles = replace(self.roles, user=self.roles.item, item=self.roles.user)
+        return FactorModel(self.items, self.users, self.rank, roles)
+
     def by_side(self) -> DataFrame:
         """Both tables as one, with ``side``, ``id`` and ``features``."""
         user_rows, item_rows = (

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import SEED
-from shelfrank.functions.numbers import norm, unit_vector
+from shelfrank.functions.numbers import norm, total, unit_vector
 from shelfrank.operators.activity import user_set
+from shelfrank.operators.merging import stack_labelled
 from shelfrank.operators.model import FactorModel, vector_length
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.ranking import list_metrics, mean_metrics
@@ -96,6 +98,41 @@ def popular_items(shelved: DataFrame, k: int = 10, users: DataFrame | None = Non
     return _named(first_unbarred(queries, ordered, pairs, k), roles)
 
 
+def recommend_or_popular(model: FactorModel, shelved: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+    """A list for every one of the ``users``, with its ``basis``: 'model' or 'popularity'.
+
+    The most popular items stand in where the model knows nothing of a user's taste, because it has
+    no vector for them or only a zero one.
+    """
+    user, item = model.roles.pair
+    users = user_set(users, model.roles)
+    tastes = materialize(model.users.where(norm("features", model.rank) > 0).join(users, user, "semi"))
+    lists = {
+        "model": recommend(replace(model, users=tastes), shelved, k),
+        "popularity": popular_items(shelved, k, users.join(tastes, user, "anti"), model.roles),
+    }
+    both = stack_labelled({basis: rows.select(user, "place", item) for basis, rows in lists.items()}, "basis")
+    return both.select(user, "place", item, "basis")
+
+
+def exposure_by_popularity(model: FactorModel, shelved: DataFrame, k: int = 10) -> DataFrame:
+    """How the model's top ``k`` lists spread over the catalogue, from obscure items to popular ones.
+
+    Items are banded by their distinct users: ``min_users`` is 0, 1, 10, 100 and so on. Each band has
+    its ``n_books``, how many of them are ever recommended, and the list places that they fill.
+    """
+    user, item = model.roles.pair
+    popularity = known(shelved, user, item).groupBy(item).agg(F.count_distinct(user).alias("n_users"))
+    exposure = recommend(model, shelved, k).groupBy(item).count()
+    band = F.coalesce(F.pow(10, F.floor(F.log10("n_users"))).cast("long"), F.lit(0)).alias("min_users")
+    return (
+        model.items.join(popularity, item, "left")
+        .join(exposure, item, "left")
+        .groupBy(band)
+        .agg(F.count("*").alias("n_books"), F.count("count").alias("n_recommended"), total("count").alias("n_places"))
+    )
+
+
 def catalogue_metrics(model: FactorModel, shelved: DataFrame, later: DataFrame, k: int = 500) -> DataFrame:
     """Judge ``recommend`` by the items that users shelved ``later``; one row of mean ranking metrics.
 

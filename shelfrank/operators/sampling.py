@@ -32,12 +32,12 @@ def sample_listed(
     return keep_users(rows, sample_users(users, fraction, seed, roles), roles)
 
 
-def nested_samples(rows: DataFrame, percents: Sequence[int], seed: int = SEED, roles: Roles = BOOKS) -> DataFrame:
-    """Take several samples in one scan. A row appears once for each ``sample_pct`` that holds its user."""
+def samples_holding(percents: Sequence[int], seed: int = SEED, roles: Roles = BOOKS) -> Column:
+    """The sample sizes among ``percents`` whose sample holds the row's user, in ascending order."""
     if not percents:
         raise ValueError("give at least one sample size")
-    samples = F.array(*(F.when(is_sampled(pct / 100, seed, roles), pct) for pct in sorted(set(percents))))
-    return known(rows, roles.user).withColumn("sample_pct", F.explode(samples)).where("sample_pct IS NOT NULL")
+    held = (F.when(is_sampled(percent / 100, seed, roles), percent) for percent in sorted(set(percents)))
+    return F.array_compact(F.array(*held))
 
 
 def shuffle_rows(rows: DataFrame, seed: int = SEED, name: str = "place") -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import SEED
 from shelfrank.functions.numbers import percentage, total
-from shelfrank.operators.activity import keep_active, rows_per_id
+from shelfrank.operators.activity import active_users, rows_per_id
 from shelfrank.operators.profiling import set_sizes
-from shelfrank.operators.sampling import is_sampled, nested_samples
+from shelfrank.operators.sampling import is_sampled, samples_holding
 from shelfrank.operators.skew import lookup
 from shelfrank.operators.splitting import HoldOut
 from shelfrank.schema import BOOKS, INTERACTION_COLUMNS
@@ -67,7 +67,8 @@ def build_nested_subsets(
     """
     rows = read_table(spark, input_path, INTERACTION_COLUMNS)
     with scratch_scope(spark):
-        samples = nested_samples(keep_active(rows, threshold), percents, seed)
+        members = active_users(rows, threshold).select(BOOKS.user, samples_holding(percents, seed).alias("sample_pct"))
+        samples = lookup(rows, materialize(members), BOOKS.user).withColumn("sample_pct", F.explode("sample_pct"))
         stored = replace_table(samples, output_path, ["sample_pct"])
     sizes = set_sizes(stored, F.col("sample_pct"), {percent: [percent] for percent in percents}, "sample_pct")
     return sizes.select("sample_pct", "n_users", "n_rows", "n_books")

@@ -108,6 +108,42 @@ QUALIFY place <= 10
 """
 
 
+def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten books for every stored user: the model's best, or the most popular where it knows no taste."""
+    shelved = table(spark, data_dir, "interactions")
+    return recommending.recommend_or_popular(served_model(spark, data_dir), shelved, users=shelved, k=10)
+
+
+RECOMMEND_WITH_FALLBACK_SQL = f"""
+WITH users AS {sql.ACTIVITY},
+tastes AS (SELECT user_id FROM users JOIN user_factors USING (user_id) WHERE list_max(features) > 0),
+books AS (SELECT book_id, count(DISTINCT user_id) AS n_users FROM interactions WHERE {sql.HAS_PAIR} GROUP BY book_id)
+SELECT user_id, place, book_id, 'model' AS basis FROM ({RECOMMEND_TOP_BOOKS_SQL}) SEMI JOIN tastes USING (user_id)
+UNION ALL
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY n_users DESC, book_id))::INT AS place,
+       book_id, 'popularity'
+FROM (FROM (FROM users ANTI JOIN tastes USING (user_id)), books) ANTI JOIN interactions USING (user_id, book_id)
+QUALIFY place <= 10
+"""
+
+
+def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the catalogue the top-ten lists reach, by book popularity, to spot a narrow model."""
+    shelved = table(spark, data_dir, "interactions")
+    return recommending.exposure_by_popularity(served_model(spark, data_dir), shelved, k=10)
+
+
+RECOMMENDATION_EXPOSURE_SQL = f"""
+SELECT CASE WHEN n_users > 0 THEN rpad('1', length(n_users::VARCHAR)::INT, '0')::BIGINT ELSE 0 END AS min_users,
+       count(DISTINCT book_id) AS n_books, count(DISTINCT book_id) FILTER (place > 0) AS n_recommended,
+       count(place) AS n_places
+FROM book_factors
+LEFT JOIN (SELECT book_id, count(DISTINCT user_id) AS n_users FROM interactions GROUP BY book_id) USING (book_id)
+LEFT JOIN ({RECOMMEND_TOP_BOOKS_SQL}) USING (book_id)
+GROUP BY min_users
+"""
+
+
 def recommend_for_text_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a rank-5 model of the genre extract; each user's ten best new books, under text ids."""
     path = table_path(data_dir, "genre_interactions")
@@ -118,8 +154,17 @@ def recommend_for_text_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features for the feed's users whom the model doesn't know, without retraining."""
-    ratings = table(spark, data_dir, "interaction_changes").select("change_id", "user_id", "book_id", "rating")
-    return fold_in_users(served_model(spark, data_dir), ratings.distinct(), reg_param=0.1)
+    return fold_in_users(served_model(spark, data_dir), _delivered_ratings(spark, data_dir), reg_param=0.1)
+
+
+def fold_in_new_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features for the feed's books that the model doesn't know, so they can be recommended at once."""
+    books_as_users = served_model(spark, data_dir).transposed()
+    return fold_in_users(books_as_users, _delivered_ratings(spark, data_dir), reg_param=0.1)
+
+
+def _delivered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "interaction_changes").select("change_id", "user_id", "book_id", "rating").distinct()
 
 
 def refresh_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import baselines, selection
 from shelfrank.operators.activity import ids_by_side, keep_active
-from shelfrank.operators.errors import error_metrics, top_k_errors
+from shelfrank.operators.errors import top_k_errors
 from shelfrank.operators.factorization import AlsSettings
 from shelfrank.operators.ranking import ranking_metrics
 from shelfrank.operators.splitting import TEST_FOLD, HoldOut
@@ -118,9 +118,7 @@ def json_to_cross_validated_model(spark: SparkSession, data_dir: str) -> DataFra
 
 def damped_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation and test errors of each book's damped mean rating, which a factor model must beat."""
-    labelled = HoldOut().label(complete_ratings(table(spark, data_dir, "interactions")))
-    scored = baselines.score_by_damped_mean(labelled.where("split = 'train'"), labelled.where("split != 'train'"))
-    return scored.groupBy("split").agg(F.count("*").alias("n_rows"), *error_metrics())
+    return baselines.damped_mean_errors(HoldOut().label(table(spark, data_dir, "interactions")), damping=1)
 
 
 DAMPED_MEAN_BASELINE_SQL = f"""

@@ -43,7 +43,7 @@ def parse_csv_lines(lines: DataFrame, schema: StructType = INTERACTIONS) -> Data
 
 
 def unpack_csv(lines: DataFrame, path: str, schema: StructType = INTERACTIONS) -> None:
-    """Write archived lines as a folder of CSV files that ``read_csv`` reads without losing a row."""
+    """Write archived lines as a new folder of CSV files that ``read_csv`` reads without losing a row."""
     # Spark's reader would take a line of tabs for blank, though it holds one unreadable field.
     visible = F.regexp_replace("raw_line", r"\A([\x00-\x20]+)\z", '"$1"')
     write_text(data_lines(lines).withColumn("raw_line", visible), path, header=",".join(schema.names))

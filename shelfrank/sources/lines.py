@@ -49,7 +49,7 @@ def read_lines(spark: SparkSession, path: str, archived: bool = False) -> DataFr
 
 
 def write_text(lines: DataFrame, path: str, header: str | None = None, ordered: bool = False) -> None:
-    """Write ``raw_line`` to a folder of text files, each starting with ``header`` if one is given.
+    """Write ``raw_line`` to a new folder of text files, each starting with ``header`` if one is given.
 
     Every task writes its own file, however large the file that the lines once came from. If
     ``ordered``, reading the files by name gives the lines in ``line_id`` order.
@@ -60,4 +60,4 @@ def write_text(lines: DataFrame, path: str, header: str | None = None, ordered:
     if header is not None:
         first_of_task = F.monotonically_increasing_id() % 2**33 == 0
         text = F.concat(F.when(first_of_task, f"{header}\n").otherwise(""), text)
-    lines.select(text).write.option("maxRecordsPerFile", 0).mode("overwrite").text(path)
+    lines.select(text).write.option("maxRecordsPerFile", 0).text(path)

@@ -38,10 +38,12 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def create_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Return the table at ``path``, building and writing it only if there is none yet."""
-    if not table_exists(spark, path):
+    """Return the table at ``path``, building and writing it only if nothing is there yet."""
+    if not Location(spark, path).exists():
         with scratch_scope(spark):
-            return replace_table(build(), path)
+            build().write.parquet(path, mode="ignore")
+    elif not table_exists(spark, path):
+        raise FileExistsError(f"{path} exists but holds no table; was an earlier run stopped while writing it?")
     return read_table(spark, path)
 
 

@@ -58,9 +58,14 @@ class VersionedTable:
         self._write(rows, _ADDED, tag)
 
     def superseded(self) -> list[str]:
-        """The folders that a later full version has replaced, for a retention job to clear."""
-        history = self._history()
-        return [self._folder(version.number).path for version in history[: -len(self._live())]]
+        """The folders from before the last full version, for a retention job to clear."""
+        oldest_live = self._live()[0].number
+        return [self._folder(number).path for number in self._begun() if number < oldest_live]
+
+    def _begun(self) -> list[int]:
+        """The numbers of all version folders, finished or not."""
+        prefix = f"{_VERSION}="
+        return sorted(int(name.removeprefix(prefix)) for name in self._root.names() if name.startswith(prefix))
 
     def _history(self) -> list[_Version]:
         markers = (name.split("-", 2) for name in (self._root / "_versions").names())
@@ -85,8 +90,8 @@ class VersionedTable:
             raise ValueError(f"a versioned table can't have a column named {_VERSION!r}")
         if self.has_tag(tag):
             return
-        number = max((version.number for version in self._history()), default=-1) + 1
-        rows.write.parquet(self._folder(number).path, mode="overwrite")
+        number = max(self._begun(), default=-1) + 1
+        rows.write.parquet(self._folder(number).path)
         (self._root / "_versions" / f"{number}-{kind}-{tag}").create_marker()
 
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -50,7 +51,14 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace)
 
 def read_changes_once(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """The change feed without its redeliveries, however late they come."""
-    return read_stream(spark, path, CHANGES, pace).dropDuplicates(["change_id"])
+    # A stream's dropDuplicates has no step before the shuffle, so a flood of copies would go to one task.
+    thinned = read_stream(spark, path, CHANGES, pace).mapInArrow(_distinct_within_batches, CHANGES)
+    return thinned.dropDuplicates(["change_id"])
+
+
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
 def append_to_table(rows: DataFrame, path: str, pace: Pace, partition_by: Sequence[str] = ()) -> StreamingQuery:

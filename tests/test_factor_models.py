@@ -137,17 +137,22 @@ def test_factors_of_the_supplied_rows_are_optimal_and_fit_well(spark, tiny_dir):
     assert (error / len(ratings)) ** 0.5 < 0.75 * ratings.rating.std()
 
 
-def test_folded_in_users_of_the_supplied_feed_are_optimal(spark, tiny_dir):
-    statement = """SELECT user_id, list(features), list(rating)
-                   FROM (SELECT DISTINCT * FROM interaction_changes) ANTI JOIN user_factors USING (user_id)
-                   JOIN book_factors USING (book_id) WHERE user_id IS NOT NULL AND rating IS NOT NULL GROUP BY 1"""
+@pytest.mark.parametrize(
+    ("query", "side", "other"),
+    [(serving.fold_in_new_users, "user", "book"), (serving.fold_in_new_books, "book", "user")],
+)
+def test_ids_folded_in_from_the_supplied_feed_are_optimal(spark, tiny_dir, query, side, other):
+    statement = f"""SELECT {side}_id, list(features), list(rating)
+                    FROM (SELECT DISTINCT * FROM interaction_changes)
+                    ANTI JOIN {side}_factors USING ({side}_id) JOIN {other}_factors USING ({other}_id)
+                    WHERE {side}_id IS NOT NULL AND rating IS NOT NULL GROUP BY 1"""
     newcomers = database(tiny_dir).sql(statement).fetchall()
-    rated = {user: (np.array(books), np.array(stars)) for user, books, stars in newcomers}
-    rows = serving.fold_in_new_users(spark, tiny_dir).collect()
-    assert rows and sorted(row.user_id for row in rows) == sorted(rated)
-    for user, n_ratings, features, reached in rows:
-        assert_optimal(np.array(features), *rated[user], 0.1, 1e-9)
-        assert (n_ratings, reached) == (len(rated[user][1]), pytest.approx(loss(np.array(features), *rated[user], 0.1)))
+    rated = {key: (np.array(partners), np.array(stars)) for key, partners, stars in newcomers}
+    rows = query(spark, tiny_dir).collect()
+    assert rows and sorted(row[f"{side}_id"] for row in rows) == sorted(rated)
+    for key, n_ratings, features, reached in rows:
+        assert_optimal(np.array(features), *rated[key], 0.1, 1e-9)
+        assert (n_ratings, reached) == (len(rated[key][1]), pytest.approx(loss(np.array(features), *rated[key], 0.1)))
 
 
 def test_refreshing_the_supplied_model_lowers_the_objective(spark, tiny_dir):

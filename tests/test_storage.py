@@ -99,9 +99,12 @@ def test_history_keeps_earlier_records_and_adds_no_run_twice(spark, tmp_path):
     assert bag(history) == {(1, 0.5): 1, (2, 0.7): 1}
 
 
-def test_indexing_finishes_what_a_stopped_run_began(spark, tmp_path):
+def test_indexing_neither_takes_a_stopped_write_for_a_table_nor_removes_it(spark, tmp_path):
     source = store(spark, tmp_path / "in", [(7, 9, 5), (3, 9, 4)], RATINGS)
-    (tmp_path / "out" / "_temporary").mkdir(parents=True)
+    (tmp_path / "stopped" / "_temporary").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        ingest.index_table(spark, source, str(tmp_path / "stopped"))
+    assert (tmp_path / "stopped" / "_temporary").exists()
     assert set(bag(ingest.index_table(spark, source, str(tmp_path / "out")))) == {(7, 9, 5, 1, 0), (3, 9, 4, 0, 0)}
 
 

@@ -7,6 +7,7 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
+from shelfrank import schema
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.splitting import HoldOut
 from shelfrank.plans.models import SavedModel
@@ -15,7 +16,7 @@ from shelfrank.queries.catalog import served_model
 from shelfrank.sources.tables import small_table
 from shelfrank.sources.versions import VersionedTable
 from shelfrank.streaming import serving, tables
-from shelfrank.streaming.runner import Pace
+from shelfrank.streaming.runner import Pace, for_each_batch, read_stream
 from tests.support import (
     CHANGES,
     INTERACTIONS,
@@ -51,8 +52,8 @@ def out(tmp_path):
 def deliver(spark, tmp_path):
     """Deliver rows and let a job catch up, as if it had crashed just before committing the batch."""
 
-    def run(start, rows, schema=CHANGES):
-        folder = store(spark, tmp_path / "in", rows, schema)
+    def run(start, rows, columns=CHANGES):
+        folder = store(spark, tmp_path / "in", rows, columns)
         start(folder).awaitTermination()
         commits = tmp_path / "out" / "_checkpoint" / "commits"
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
@@ -156,6 +157,21 @@ def test_a_stream_with_an_interval_runs_until_stopped_and_leaves_the_session_alo
     assert tables.latest_table(spark, out).read().count() == 4
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state_store(spark, out, tmp_path):
+    query = tables.route_splits(spark, store(spark, tmp_path / "in", FIRST[:1] * 30_000, CHANGES), out)
+    query.awaitTermination()
+    state = query.lastProgress.stateOperators[0].customMetrics
+    assert state["numDroppedDuplicateRows"] < 10 and "rocksdbGetCount" in state
+    assert spark.read.parquet(out).count() == 1
+
+
+def test_batches_of_different_streams_have_different_tags(spark, out, tmp_path):
+    tags, changes = [], read_stream(spark, store(spark, tmp_path / "in", FIRST, CHANGES), schema.CHANGES, Pace())
+    query = for_each_batch(changes, lambda _, tag: tags.append(tag), out, Pace())
+    query.awaitTermination()
+    assert tags == [f"{query.id}-0"]
+
+
 def test_dictionary_of_the_supplied_users(spark, tiny_dir):
     users, indexes = zip(*streams.stream_user_dictionary(spark, tiny_dir).collect())
     expected = database(tiny_dir).sql("SELECT DISTINCT user_id FROM genre_interactions WHERE user_id IS NOT NULL")
