@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.errors import error_sums, pooled_errors
+from shelfrank.operators.least_squares import pair_sums
 from shelfrank.operators.merging import stack_labelled
 from shelfrank.operators.skew import Facts
 from shelfrank.schema import BOOKS, Roles, complete_ratings, require_positive
@@ -30,23 +31,23 @@ def damped_mean_errors(labelled: DataFrame, damping: float = 1, roles: Roles = B
 def fit_biases(ratings: DataFrame, iterations: int = 5, damping: float = 1, roles: Roles = BOOKS) -> DataFrame:
     """Fit rating ≈ mean + user bias + item bias, setting items and users in turn from biases of 0.
 
-    Returns ``side``, ``id``, ``n_ratings`` and ``bias``. Each step looks the other side's biases up
-    and sums within tasks, so only one partial sum per id and task is shuffled.
+    Returns ``side``, ``id``, ``n_ratings`` and ``bias``. Repeats of a user and item are merged once.
+    Each step then looks the other side's biases up and sums within tasks before it shuffles.
     """
     require_positive(iterations=iterations)
-    ratings = complete_ratings(ratings, roles).select(*roles.pair, roles.rating)
-    mean = ratings.agg(F.avg(roles.rating)).collect()[0][0] or 0.0
-    facts = {key: Facts(ratings, key) for key in roles.pair}
+    pairs = pair_sums(ratings, roles)
+    mean = pairs.agg(F.sum("stars") / F.sum("n")).collect()[0][0] or 0.0
+    facts = {key: Facts(pairs, key) for key in roles.pair}
 
     def solve(key: str, rows: DataFrame) -> DataFrame:
-        bias = F.sum(F.col(roles.rating) - mean - F.col("bias")) / (F.count("*") + damping)
-        return materialize(rows.groupBy(key).agg(F.count("*").alias("n_ratings"), bias.alias("bias")))
+        bias = F.sum(F.col("stars") - F.col("n") * (mean + F.col("bias"))) / (F.sum("n") + damping)
+        return materialize(rows.groupBy(key).agg(F.sum("n").alias("n_ratings"), bias.alias("bias")))
 
-    rows = ratings.withColumn("bias", F.lit(0.0))
-    for left in reversed(range(iterations)):
+    rows = pairs.withColumn("bias", F.lit(0.0))
+    for iteration in range(1, iterations + 1):
         items = solve(roles.item, rows)
         users = solve(roles.user, facts[roles.item].lookup(items.drop("n_ratings")))
-        if left:
+        if iteration < iterations:
             rows = facts[roles.user].lookup(users.drop("n_ratings"))
     sides = zip(roles.sides.items(), (users, items))
     return stack_labelled({side: table.withColumnRenamed(key, "id") for (side, key), table in sides}, "side")

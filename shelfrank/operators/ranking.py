@@ -28,7 +28,7 @@ from shelfrank.sources.scratch import materialize
 def user_metrics(
     scored: DataFrame, cutoffs: Sequence[int] = (10,), by: Sequence[str] = (), roles: Roles = BOOKS
 ) -> DataFrame:
-    """One row per user and cut-off ``top_k``, with ``n_books``, ``n_relevant`` and the three metrics.
+    """One row per user and cut-off ``top_k``, with ``n_books``, ``n_relevant``, ``n_hits`` and the three metrics.
 
     Repeats of a user and item collapse to their highest rating and prediction. However many items a
     user has, a task sees only their best-predicted ones and one count per distinct rating.
@@ -64,11 +64,12 @@ def user_metrics(
 
 
 def mean_metrics(per_user: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
-    """``n_users`` and the unweighted means ``precision_at_k``, ``map_at_k`` and ``ndcg_at_k``."""
+    """``n_users`` and their unweighted means ``precision_at_k``, ``map_at_k`` and ``ndcg_at_k``, at one cut-off."""
     return per_user.groupBy(*by).agg(
         F.count("*").alias("n_users"),
         *extra,
-        F.avg("precision_at_k").alias("precision_at_k"),
+        # From whole numbers, so that two models with as many hits tie exactly.
+        F.try_divide(F.sum("n_hits"), F.sum("top_k")).alias("precision_at_k"),
         F.avg("average_precision").alias("map_at_k"),
         F.avg("ndcg_at_k").alias("ndcg_at_k"),
     )
@@ -149,6 +150,7 @@ def _metrics_from_hits() -> list[Column]:
     gain = add_up("transform(hits, place -> 1 / ln(place + 1))")
     ideal_gain = add_up(f"transform(sequence(1, {attainable}), place -> 1 / ln(place + 1))")
     return [
+        F.expr("size(hits) AS n_hits"),
         F.expr("size(hits) / top_k AS precision_at_k"),
         F.expr(f"{precisions} / {attainable} AS average_precision"),
         F.expr(f"{gain} / {ideal_gain} AS ndcg_at_k"),

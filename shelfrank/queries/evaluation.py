@@ -118,7 +118,7 @@ FROM {_USER_METRICS} WHERE top_k = 10 GROUP BY model_path
 
 def ranking_metrics_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, average precision and NDCG at 10 for every user, to find whom a model serves badly."""
-    return ranking.user_metrics(table(spark, data_dir, "predictions"), [10], _MODEL).drop("top_k")
+    return ranking.user_metrics(table(spark, data_dir, "predictions"), [10], _MODEL).drop("top_k", "n_hits")
 
 
 RANKING_METRICS_PER_USER_SQL = f"SELECT * EXCLUDE (top_k) FROM {_USER_METRICS} WHERE top_k = 10"

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.operators import recommending
 from shelfrank.operators.errors import top_k_errors
 from shelfrank.operators.splitting import HoldOut
-from shelfrank.operators.updating import fold_in_users
-from shelfrank.plans.models import refresh_model, train_model
+from shelfrank.operators.updating import continue_training, fold_in_users
+from shelfrank.plans.models import SavedModel, train_model
 from shelfrank.queries import sql_parts as sql
-from shelfrank.queries.catalog import served_model, served_model_path, table, table_path
+from shelfrank.queries.catalog import served_model, table, table_path
 from shelfrank.schema import complete_ratings
 from shelfrank.sources.scratch import materialize, scratch_folder
 
@@ -169,12 +169,7 @@ def _delivered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five more iterations from the served user factors, saved as a new model; the error after each."""
-    progress = refresh_model(
-        spark,
-        table_path(data_dir, "interactions"),
-        served_model_path(spark, data_dir),
-        f"{scratch_folder(spark)}/model",
-        reg_param=0.1,
-        iterations=5,
-    )
+    ratings, users = table(spark, data_dir, "interactions"), table(spark, data_dir, "user_factors")
+    model, progress = continue_training(ratings, users, rank=10, reg_param=0.1, iterations=5)
+    SavedModel(spark, f"{scratch_folder(spark)}/model").save(model)
     return progress.withColumnRenamed("iteration", "round_no")
