@@ -1,4 +1,7 @@
-"""The highest dot products between a batch of queries and one bounded block of items, inside a task."""
+"""The highest dot products between a batch of queries and one bounded block of items, inside a task.
+
+Candidates are two parallel arrays: the row of a query and the position of an item.
+"""
 
 from __future__ import annotations
 
@@ -16,6 +19,8 @@ SLACK = 1e-12
 _QUERIES_PER_STEP = 256
 _ITEMS_PER_STEP = 512
 
+_Pairs = tuple[np.ndarray, np.ndarray]
+
 
 class ItemBlock:
     """Items, longest vector first. A query stops once |query| · |item| can't beat its k-th score."""
@@ -24,12 +29,15 @@ class ItemBlock:
         items = items.sort_by("item")
         vectors = to_matrix(items["features"])
         norms = np.linalg.norm(vectors, axis=1)
-        self._ids = items["item"].combine_chunks()
-        self._by_id = np.ascontiguousarray(vectors.T)
-        self._order = np.argsort(-norms, kind="stable")
-        self._turn = np.append(np.argsort(self._order), -1)
-        self._by_norm = self._by_id.take(self._order, axis=1)
-        self._norms = norms[self._order]
+        self._id_rank = np.argsort(-norms, kind="stable")
+        self._in_id_order = np.argsort(self._id_rank)
+        self._ids = items["item"].combine_chunks().take(self._id_rank)
+        self._norms = norms[self._id_rank]
+        self._columns = np.ascontiguousarray(vectors[self._id_rank].T)
+
+        position = np.arange(len(items))
+        starts_run = np.diff(self._columns, prepend=np.inf).any(axis=0)
+        self._copies_before = position - np.maximum.accumulate(position * starts_run)
 
     def answer(self, requests: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
         """For each request, its ``query`` and the best ``k`` ``items`` and ``scores``, lower id first on ties.
@@ -38,80 +46,84 @@ class ItemBlock:
         is wanted.
         """
         excluded = requests["excluded"].combine_chunks()
-        barred_query = np.asarray(pc.list_parent_indices(excluded))
-        barred_turn = self._turn[pc.index_in(excluded.flatten(), self._ids).fill_null(-1)]
+        position = np.asarray(pc.index_in(excluded.flatten(), self._ids).fill_null(-1))
+        barred_row, barred_item = np.asarray(pc.list_parent_indices(excluded))[position >= 0], position[position >= 0]
         first = 0
         for batch in requests.to_batches(_QUERIES_PER_STEP):
-            queries = to_matrix(batch["features"])
-            barred = slice(*np.searchsorted(barred_query, [first, first + len(batch)]))
-            query, item, score = self._best(
-                queries, barred_query[barred] - first, barred_turn[barred], np.asarray(batch["floor"]), k
-            )
-            lengths = np.bincount(query, minlength=len(batch))
+            span = slice(*np.searchsorted(barred_row, [first, first + len(batch)]))
+            queries, barred = to_matrix(batch["features"]), (barred_row[span] - first, barred_item[span])
+            found = self._candidates(queries, barred, np.asarray(batch["floor"]), k)
+            (row, item), score = self._first_k(queries, found, k)
+            lengths = np.bincount(row, minlength=len(batch))
             lists = [to_lists(self._ids.take(item), lengths), to_lists(score, lengths)]
             yield pa.record_batch([batch["query"], *lists], ["query", "items", "scores"])
             first += len(batch)
 
-    def _best(
-        self, queries: np.ndarray, barred_query: np.ndarray, barred_turn: np.ndarray, floor: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _candidates(self, queries: np.ndarray, barred: _Pairs, floor: np.ndarray, k: int) -> _Pairs:
         """Walk the items in steps, raising each query's ``floor`` to the k-th score that it has seen."""
         lengths = np.linalg.norm(queries, axis=1)
         error = SLACK * lengths * self._norms[0]
         floor = np.maximum(floor - error, np.finfo(float).min)
-        query, item = self._lowest_free_ids(np.flatnonzero((lengths == 0) & (floor <= 0)), barred_query, barred_turn, k)
+        # Among items that tie, a query can never need more than this many of the lowest ids.
+        depth = k + np.bincount(barred[0], minlength=len(queries))
+        row, item = self._lowest_free_ids(np.where((lengths == 0) & (floor <= 0), depth, 0), barred)
         floor[lengths == 0] = np.inf
 
         step = max(_ITEMS_PER_STEP, 4 * k)
-        workspace = np.empty(len(queries) * step)
-        by_turn = np.argsort(barred_turn)
-        barred_query, barred_turn = barred_query[by_turn], barred_turn[by_turn]
         for start in range(0, len(self._ids), step):
-            is_open = lengths * self._norms[start] + error >= floor
-            rows = np.flatnonzero(is_open)
-            if not rows.size:
+            in_reach = lengths * self._norms[start] + error >= floor
+            if not in_reach.any():
                 break
-            columns = self._by_norm[:, start : start + step]
-            scores = workspace[: len(rows) * columns.shape[1]].reshape(len(rows), -1)
-            np.matmul(queries[rows], columns, out=scores)
-            here = np.arange(*np.searchsorted(barred_turn, [start, start + step]))
-            here = here[is_open[barred_query[here]]]
-            scores[np.searchsorted(rows, barred_query[here]), barred_turn[here] - start] = -np.inf
-
+            rows = np.flatnonzero(in_reach & (depth > self._copies_before[start : start + step].min()))
+            scores = self._scores(queries, rows, slice(start, start + step), barred)
             if start == 0 and scores.shape[1] >= k:
                 floor[rows] = np.maximum(floor[rows], np.partition(scores, -k, axis=1)[:, -k] - error[rows])
-            row, column = np.divmod(np.flatnonzero(scores >= floor[rows, None]), scores.shape[1])
-            query, item = np.append(query, rows[row]), np.append(item, self._order[start + column])
-            if len(query) > 3 * k * len(queries):
-                query, item, score = self._settle(queries, query, item, k)
-                counts = np.bincount(query, minlength=len(queries))
-                full = counts == k
-                floor[full] = np.maximum(floor[full], score[np.cumsum(counts)[full] - 1] - error[full])
-        return self._settle(queries, query, item, k)
-
-    def _lowest_free_ids(
-        self, zero_queries: np.ndarray, barred_query: np.ndarray, barred_turn: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The candidates of zero vectors, which tie with every item and so need no scores."""
-        chosen = []
-        for query in zero_queries:
-            barred = self._order[barred_turn[(barred_query == query) & (barred_turn >= 0)]]
-            chosen.append(np.setdiff1d(np.arange(min(len(self._ids), k + len(barred))), barred))
-        return np.repeat(zero_queries, list(map(len, chosen))), np.concatenate([np.empty(0, int), *chosen])
-
-    def _settle(
-        self, queries: np.ndarray, query: np.ndarray, item: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Keep each query's first ``k`` candidates, in order.
+            at, column = np.divmod(np.flatnonzero(scores >= floor[rows, None]), scores.shape[1])
+            row, item = np.append(row, rows[at]), np.append(item, start + column)
+            if len(row) > 3 * k * len(queries):
+                (row, item), score = self._first_k(queries, (row, item), k)
+                last = _count_within(row) == k - 1
+                floor[row[last]] = np.maximum(floor[row[last]], score[last] - error[row[last]])
+        return row, item
+
+    def _scores(self, queries: np.ndarray, rows: np.ndarray, items: slice, barred: _Pairs) -> np.ndarray:
+        """The scores of some queries for a range of items, with minus infinity where an item is barred."""
+        scores = queries[rows] @ self._columns[:, items]
+        line = np.full(len(queries), -1)
+        line[rows] = np.arange(len(rows))
+        row, item = barred
+        here = np.flatnonzero((item >= items.start) & (item < items.stop))
+        here = here[line[row[here]] >= 0]
+        scores[line[row[here]], item[here] - items.start] = -np.inf
+        return scores
+
+    def _lowest_free_ids(self, depth: np.ndarray, barred: _Pairs) -> _Pairs:
+        """The unbarred among each query's ``depth`` lowest ids: all that a zero vector, which always ties, needs."""
+        size = len(self._ids)
+        row = np.repeat(np.arange(len(depth)), np.minimum(depth, size))
+        item = self._in_id_order[_count_within(row)]
+        concerned = depth[barred[0]] > 0
+        free = ~np.isin(row * size + item, barred[0][concerned] * size + barred[1][concerned])
+        return row[free], item[free]
+
+    def _first_k(self, queries: np.ndarray, candidates: _Pairs, k: int) -> tuple[_Pairs, np.ndarray]:
+        """Each query's first ``k`` candidates, in order, and their scores.
 
         A matrix product may give equal vectors different last digits, so the scores are summed
         again in a fixed order before ties are broken.
         """
-        score = np.zeros(len(query))
-        for query_values, item_values in zip(queries.T, self._by_id, strict=True):
-            score += query_values[query] * item_values[item]
+        row, item = candidates
+        score = np.zeros(len(row))
+        for query_values, item_values in zip(queries.T, self._columns, strict=True):
+            score += query_values[row] * item_values[item]
+        # Sorting one combined integer is several times faster than sorting by three keys.
         levels, level = np.unique(-score, return_inverse=True)
-        order = np.argsort((query * len(levels) + level) * len(self._ids) + item)
-        counts = np.bincount(query)
-        kept = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < k]
-        return query[kept], item[kept], score[kept]
+        order = np.argsort((row * len(levels) + level) * len(self._ids) + self._id_rank[item])
+        kept = order[_count_within(row[order]) < k]
+        return (row[kept], item[kept]), score[kept]
+
+
+def _count_within(sorted_rows: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... along each run of equal values."""
+    counts = np.bincount(sorted_rows)
+    return np.arange(len(sorted_rows)) - np.repeat(np.cumsum(counts) - counts, counts)

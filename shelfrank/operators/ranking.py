@@ -90,7 +90,7 @@ def list_metrics(recommended: DataFrame, relevant: DataFrame, k: int, roles: Rol
         .groupBy(roles.user)
         .agg(F.max("n_rows").alias("n_relevant"), F.sort_array(F.collect_list("place")).alias("hits"))
     )
-    return judged.withColumn("top_k", F.lit(k)).select(roles.user, "n_relevant", *_metrics_from_hits())
+    return judged.withColumn("top_k", F.lit(k)).select(roles.user, "top_k", "n_relevant", *_metrics_from_hits())
 
 
 def paired_lists(scored: DataFrame, k: int = 10, by: Sequence[str] = (), roles: Roles = BOOKS) -> DataFrame:

@@ -65,9 +65,9 @@ def recommend_from_shortlist(
     votes = places(exact_search(panel, items, model.rank, k * _PANEL_DEPTH))
     support = votes.groupBy("item").agg(F.min("place").alias("best_place"), F.count("*").alias("votes"))
     chosen = support.orderBy("best_place", F.desc("votes"), "item").limit(shortlist_size)
-    answers = materialize(search_block(queries, items.join(F.broadcast(chosen), "item", "semi"), k, barred))
+    shortlist = materialize(items.join(F.broadcast(chosen), "item", "semi"))
+    answers = materialize(search_block(queries, shortlist, k, barred)).where(F.size("items") == k)
 
-    answers = answers.where(F.size("items") == k)
     unserved = materialize(queries.join(answers, "query", "anti"))
     if not unserved.isEmpty():
         their_items = lookup(barred, unserved.select("query"), "query", "semi")

@@ -23,6 +23,7 @@ from shelfrank.operators.skew import lookup, spread
 from shelfrank.operators.topk import first_k
 from shelfrank.schema import require_positive
 from shelfrank.sources.scratch import materialize
+from shelfrank.sources.tables import small_table
 
 _VALUES_PER_BLOCK = 2**19
 _QUERY_VALUES_PER_TASK = 2**18
@@ -39,11 +40,10 @@ def search_block(queries: DataFrame, items: DataFrame, k: int, barred: DataFrame
     spark = queries.sparkSession
     table = items.select("item", "features").toArrow()
     if not len(table):
-        return spark.createDataFrame([], _answer_schema(queries, items))
+        return small_table(spark, [], _answer_schema(queries, items))
     queries = spread(queries, "query")
     if barred is not None:
-        ids = spark.createDataFrame(table.select(["item"]))
-        queries = _with_excluded(queries, barred.join(F.broadcast(ids), "item", "semi"), ["query"])
+        queries = _with_excluded(queries, barred.join(F.broadcast(items.select("item")), "item", "semi"), ["query"])
     block = spark.sparkContext.broadcast(table)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

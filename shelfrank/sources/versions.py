@@ -58,7 +58,7 @@ class VersionedTable:
         self._write(rows, _ADDED, tag)
 
     def superseded(self) -> list[str]:
-        """The folders from before the last full version, for a retention job to clear."""
+        """The folders, finished or not, from before the last full version, for a retention job to clear."""
         oldest_live = self._live()[0].number
         return [self._folder(number).path for number in self._begun() if number < oldest_live]
 

@@ -1,9 +1,10 @@
 """Helpers to build small tables, compare results and state answers by brute force."""
 
+import io
 import itertools
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -53,9 +54,10 @@ def bag(table):
     return Counter(map(tuple, table.collect()))
 
 
-def plan_of(table, capsys):
-    table.explain()
-    return capsys.readouterr().out
+def plan_of(table):
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
 
 
 def database(data_dir):

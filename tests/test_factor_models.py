@@ -5,13 +5,14 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.ml.recommendation import ALS
 
 from shelfrank.functions.regression import fit_nonnegative
 from shelfrank.operators.factorization import BLOCK_ROWS_SETTING, AlsSettings, fit_factors
 from shelfrank.operators.least_squares import SideSolver, pair_sums
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.updating import continue_training
-from shelfrank.plans.models import SavedModel, refresh_model
+from shelfrank.plans.models import SavedModel, import_model, refresh_model
 from shelfrank.queries import serving, training
 from shelfrank.sources.tables import small_table
 from tests.support import (
@@ -100,6 +101,26 @@ def test_fit_learns_tastes_and_solves_users_last_even_with_hot_ids(spark, block_
     assert np.sqrt(np.mean(np.square(errors))) < 0.5 * np.std([rating for *_, rating in planted])
 
 
+def test_a_fit_is_repeatable_and_is_rebuilt_when_cached_blocks_are_lost(spark):
+    rows = planted_ratings(30, 10)
+    model = fit_factors(small_table(spark, rows, RATINGS))
+    users = vectors(model.users)
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_vectors_close(vectors(model.users), users, 1e-5)
+    reordered = small_table(spark, rows[::-1], RATINGS).repartition(3)
+    assert_vectors_close(vectors(fit_factors(reordered).users), users, 1e-5)
+
+
+def test_a_model_saved_by_sparks_als_can_be_imported(spark, tmp_path):
+    ratings = small_table(spark, [row for row in planted_ratings(20, 8) if row[0] < 2**31], RATINGS)
+    theirs = ALS(rank=2, maxIter=1, userCol="user_id", itemCol="book_id").setNumBlocks(1).fit(ratings)
+    theirs.save(str(tmp_path / "als"))
+    import_model(spark, f"{tmp_path}/als/userFactors", f"{tmp_path}/als/itemFactors", str(tmp_path / "model"))
+    ours = SavedModel(spark, str(tmp_path / "model")).load().score(ratings)
+    np.testing.assert_allclose(sorted(ours.collect()), sorted(theirs.transform(ratings).collect()), atol=1e-5)
+
+
 def test_fit_without_ratings_gives_an_empty_model(spark):
     rows = small_table(spark, INCOMPLETE, RATINGS)
     assert fit_factors(rows).score(rows).collect() == []

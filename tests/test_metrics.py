@@ -63,10 +63,10 @@ def test_undefined_metrics_are_null(spark):
     assert (constant.rmse, constant.r2) == (1, None)
 
 
-def test_metrics_run_no_python_in_tasks(spark, capsys):
+def test_metrics_run_no_python_in_tasks(spark):
     scored = small_table(spark, WORKED_EXAMPLE, SCORED)
     for report in (ranking_metrics(scored), top_k_errors(scored)):
-        plan = plan_of(report, capsys)
+        plan = plan_of(report)
         assert "Python" not in plan and "Arrow" not in plan
 
 

@@ -2,40 +2,62 @@
 
 import importlib
 import pkgutil
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfrank import queries
+from shelfrank.queries.evaluation import ndcg_at_k
+from shelfrank.queries.profiling import frequent_users
 from tests.awkward_tables import write_awkward_tables
-from tests.support import LARGE_CLUSTER, assert_rows_close, database, settings
+from tests.support import LARGE_CLUSTER, assert_rows_close, database, plan_of, settings
 
 
 def stated_queries():
     for found in pkgutil.iter_modules(queries.__path__):
         module = importlib.import_module(f"{queries.__name__}.{found.name}")
-        for name, statement in vars(module).items():
-            if name.endswith("_SQL"):
-                query = getattr(module, name.removesuffix("_SQL").lower())
-                yield pytest.param(query, statement, id=query.__name__)
+        for constant, statement in vars(module).items():
+            if constant.endswith("_SQL"):
+                name = constant.removesuffix("_SQL").lower()
+                yield name, (getattr(module, name), statement)
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    return write_awkward_tables(spark, tmp_path_factory.mktemp("awkward"))
+STATED = dict(stated_queries())
 
 
-def check(spark, data_dir, query, statement):
-    actual, expected = query(spark, data_dir), database(data_dir).sql(statement)
-    assert actual.columns == expected.columns
-    assert_rows_close(actual.collect(), expected.fetchall())
+@pytest.fixture(scope="module", params=["supplied tables", "awkward tables on a large cluster"])
+def outcomes(request, spark, tiny_dir, tmp_path_factory):
+    """The folder of the tables, and each query's finished future. Small jobs run far faster side by side."""
+    data_dir, overrides = tiny_dir, {}
+    if request.param != "supplied tables":
+        data_dir = write_awkward_tables(spark, tmp_path_factory.mktemp("awkward"))
+        overrides = {**LARGE_CLUSTER, "spark.sql.session.timeZone": "America/Los_Angeles"}
 
+    def run(query):
+        result = query(spark, data_dir)
+        return result.columns, result.collect(), result
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_on_the_supplied_tables(spark, tiny_dir, query, statement):
-    check(spark, tiny_dir, query, statement)
+    with settings(spark, overrides), ThreadPoolExecutor(6) as pool:
+        return data_dir, {name: pool.submit(run, query) for name, (query, _) in STATED.items()}
 
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_on_awkward_tables_with_the_plans_of_a_large_cluster(spark, awkward_dir, query, statement):
-    with settings(spark, {**LARGE_CLUSTER, "spark.sql.session.timeZone": "America/Los_Angeles"}):
-        check(spark, awkward_dir, query, statement)
+@pytest.mark.parametrize("name", STATED)
+def test_query_returns_what_its_statement_does(outcomes, name):
+    data_dir, futures = outcomes
+    columns, rows, result = futures[name].result()
+    expected = database(data_dir).sql(STATED[name][1])
+    assert columns == expected.columns
+    assert_rows_close(rows, expected.fetchall())
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+def test_filters_and_column_choice_reach_the_scan(spark, tiny_dir):
+    plan = plan_of(frequent_users(spark, tiny_dir))
+    assert "PushedFilters: [IsNotNull(user_id)]" in plan and "ReadSchema: struct<user_id:bigint>" in plan
+
+
+def test_ranking_metrics_shuffle_the_predictions_once(spark, tiny_dir):
+    metrics = ndcg_at_k(spark, tiny_dir)
+    metrics.collect()
+    assert "ReusedExchange" in plan_of(metrics)

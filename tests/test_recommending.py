@@ -3,6 +3,9 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 
 from shelfrank.functions.top_products import ItemBlock
 from shelfrank.operators.model import FactorModel
@@ -36,16 +39,20 @@ def shelves(spark, shelved, id_type="long"):
     return small_table(spark, [*shelved, *shelved, (None, None)], f"user_id {id_type}, book_id {id_type}")
 
 
-def test_a_block_is_searched_exactly_across_steps_and_mass_ties():
-    random = np.random.default_rng(2)
-    books, users = random.normal(size=(3000, 3)).astype("float32"), random.normal(size=(6, 3)).astype("float32")
-    books[500:2500], users[0] = [2, 2, 2], 0
-    excluded = [random.choice(3000, 400).tolist() for _ in users]
-    requests = pa.table({"query": range(6), "features": list(users), "excluded": excluded, "floor": [-np.inf] * 6})
-    (answer,) = ItemBlock(pa.table({"item": range(3000), "features": list(books)})).answer(requests, 7)
+@hypothesis_settings(max_examples=40, deadline=None, database=None, derandomize=True)
+@given(st.sampled_from([(300, 1), (300, 40), (6, 3000)]), st.sampled_from([1, 7, 200]), st.integers(0, 999))
+def test_a_block_is_searched_exactly_across_steps_and_mass_ties(sizes, k, seed):
+    random = np.random.default_rng(seed)
+    users, books = (random.normal(size=(size, 3)).astype("float32").astype(float) for size in sizes)
+    books[random.random(len(books)) < 0.6], users[::5] = [2, 2, 2], 0
+    excluded = [random.choice(len(books) + 5, random.choice([0, 9, len(books)])).tolist() for _ in users]
+    requests = {"query": range(len(users)), "features": list(users), "floor": np.full(len(users), -np.inf)}
+    requests["excluded"] = pa.array([barred or None for barred in excluded], pa.list_(pa.int64()))
+    block = ItemBlock(pa.table({"item": range(len(books)), "features": list(books)}))
+    answers = pa.Table.from_batches(block.answer(pa.table(requests), k)).to_pylist()
     shelved = {(user, book) for user, barred in enumerate(excluded) for book in barred}
-    expected = best_books(dict(enumerate(users.astype(float))), dict(enumerate(books.astype(float))), shelved, 7)
-    assert answer["items"].flatten().to_pylist() == [book for _, _, book, _ in expected]
+    expected = best_books(dict(enumerate(users)), dict(enumerate(books)), shelved, k)
+    assert [(row["query"], book) for row in answers for book in row["items"]] == [(row[0], row[2]) for row in expected]
 
 
 @pytest.mark.parametrize(

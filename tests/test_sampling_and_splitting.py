@@ -77,9 +77,9 @@ def test_the_sets_of_a_fold_divide_the_rows(ratings, scheme):
         assert not {row[0] for row in val} & {row[0] for row in test}
 
 
-def test_sampling_and_labelling_shuffle_nothing(ratings, capsys):
+def test_sampling_and_labelling_shuffle_nothing(ratings):
     for table in (sample_users(ratings), HoldOut().label(ratings), KFold().label(ratings)):
-        assert "Exchange" not in plan_of(table, capsys)
+        assert "Exchange" not in plan_of(table)
 
 
 def test_columns_can_have_other_names(ratings):

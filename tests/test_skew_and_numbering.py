@@ -76,9 +76,9 @@ def test_ties_at_the_cut_are_all_kept(spark, either_plan):
     assert bag(top) == {(1, 9, 1): 1, (1, 5, 2): 60, (2, 3, 1): 2}
 
 
-def test_first_k_cuts_groups_before_the_shuffle(spark, capsys):
+def test_first_k_cuts_groups_before_the_shuffle(spark):
     rows = spark.range(0, 100, numPartitions=4).selectExpr("id % 2 AS key", "id")
-    assert "row_number(), 3, Partial" in plan_of(first_k(rows, ["key"], ["id"], 3), capsys)
+    assert "row_number(), 3, Partial" in plan_of(first_k(rows, ["key"], ["id"], 3))
 
 
 def test_first_k_beyond_the_limit_that_spark_handles(spark):

@@ -60,7 +60,7 @@ def test_a_stopped_write_leaves_the_earlier_version(spark, tmp_path):
 
     table.replace(table.read().where("id > 0"))
     assert (before.count(), table.read().count()) == (3, 2)
-    assert table.superseded() == [f"{tmp_path}/version=0"]
+    assert table.superseded() == [f"{tmp_path}/version=0", f"{tmp_path}/version=1"]
 
 
 def test_a_tagged_write_happens_once(spark, tmp_path):
