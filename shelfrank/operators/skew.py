@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
@@ -17,26 +19,40 @@ _DEFAULT_HOT_KEY_ROWS = 50_000
 # No key outside the thousand largest can hold more than 0.1% of a table.
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_SHARES_PER_PARTITION = 8
 _ROW_OVERHEAD_BYTES = 16
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the keys with very many rows, or ``None`` if there are no such keys.
+class HotKeys(NamedTuple):
+    """Whether a row's key is hot, and into how many ``shares`` its rows should be dealt (1 if it isn't)."""
 
-    The keys are found on a sample. They only decide how work is divided, never what is returned.
+    is_hot: Column
+    shares: Column
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys with very many rows, or ``None`` if there are no such keys.
+
+    They are found on a sample, which only decides how work is divided, never what is returned.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    spark = rows.sparkSession
+    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
     key_hash = F.xxhash64(*keys)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
-    largest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return key_hash.isin([row.key_hash for row in largest]) if largest else None
+    counts = rows.select(*keys).sample(sampled_rows / hot_rows, seed=0).groupBy(key_hash).count()
+    largest = counts.where(F.col("count") >= sampled_rows).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    if not largest:
+        return None
+    hashes, sizes = np.array(largest, dtype=np.int64).T
+    shares = _SHARES_PER_PARTITION * np.minimum(sizes // sampled_rows, _shuffle_partitions(spark))
+    is_hot = key_hash.isin(hashes.tolist())
+    return HotKeys(is_hot, F.when(is_hot, F.map_from_arrays(F.lit(hashes), F.lit(shares))[key_hash]).otherwise(1))
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Return the rows of ordinary keys, and those of at most a thousand hot keys if there are any."""
-    is_hot = hot_key_test(rows, keys)
-    return (rows, None) if is_hot is None else (rows.where(~is_hot), rows.where(is_hot))
+    hot = find_hot_keys(rows, keys)
+    return (rows, None) if hot is None else (rows.where(~hot.is_hot), rows.where(hot.is_hot))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -69,21 +85,21 @@ class Facts:
         self._keys = [on] if isinstance(on, str) else list(on)
 
     @cached_property
-    def _is_hot(self) -> Column | None:
-        return hot_key_test(self._rows, self._keys)
+    def _hot(self) -> HotKeys | None:
+        return find_hot_keys(self._rows, self._keys)
 
     def lookup(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``table`` (inner, left, semi or anti), keeping the facts' columns first.
 
         ``table`` may be read twice, so it should be stored or materialized. If it is small enough
         it is broadcast, and the facts stay where they are. Otherwise both sides are shuffled, with
-        the facts of each hot key spread over all partitions.
+        the facts of each hot key dealt over many partitions.
         """
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"unsupported join type {how!r}")
         if fits_broadcast(table):
             joined = self._rows.join(F.broadcast(table), self._keys, how)
-        elif self._is_hot is None:
+        elif self._hot is None:
             joined = self._rows.join(table, self._keys, how)
         else:
             joined = self._salted_join(table, how)
@@ -91,16 +107,16 @@ class Facts:
         return joined.select(*own, *(name for name in joined.columns if name not in own))
 
     def _salted_join(self, table: DataFrame, how: str) -> DataFrame:
-        salts = _shuffle_partitions(self._rows.sparkSession)
-        # Unlike a hash of the row, the input partition also separates exact copies. Unlike a random
-        # number, it is the same when a lost task runs again.
-        salt = F.when(self._is_hot, F.spark_partition_id() % salts).otherwise(0)
-        copies = F.sequence(F.lit(0), F.when(self._is_hot, salts - 1).otherwise(0))
-        # Equal keys hash alike only if they have the same type.
         schema = self._rows.schema
+        values = [field.name for field in schema if isinstance(field.dataType, NumericType | StringType)]
+        # The input partition separates exact copies too. Unlike a random number, it is the same when
+        # a lost task runs again.
+        salt = F.when(self._hot.is_hot, F.pmod(F.xxhash64(F.spark_partition_id(), *values), self._hot.shares))
+        copies = F.sequence(F.lit(0), self._hot.shares - 1)
+        # Equal keys hash alike only if they have the same type.
         table = table.withColumns({key: F.col(key).try_cast(schema[key].dataType) for key in self._keys})
         return (
-            self._rows.withColumn("_salt", salt)
+            self._rows.withColumn("_salt", salt.otherwise(0))
             .join(table.withColumn("_salt", F.explode(copies)), [*self._keys, "_salt"], how)
             .drop("_salt")
         )

@@ -26,8 +26,9 @@ def test_lookup_rejects_joins_that_salting_would_break(spark):
         lookup(spark.range(1), spark.range(1), "id", "full")
 
 
-def test_lookup_spreads_exact_copies_over_tasks(spark):
-    facts = spark.range(0, 6400, numPartitions=32).select(F.lit(1).cast("long").alias("id"))
+@pytest.mark.parametrize(("value", "partitions"), [("0", 32), ("id", 1)], ids=["exact copies", "one input file"])
+def test_lookup_spreads_a_hot_key_over_tasks(spark, value, partitions):
+    facts = spark.range(0, 6400, numPartitions=partitions).selectExpr(f"{value} AS value", "1L AS id")
     with settings(spark, LARGE_CLUSTER):
         joined = lookup(facts, spark.range(10), "id")
         loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
