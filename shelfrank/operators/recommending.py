@@ -16,6 +16,7 @@ from shelfrank.operators.model import FactorModel, vector_length
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.ranking import list_metrics, mean_metrics
 from shelfrank.operators.search import (
+    barred_for,
     block_capacity,
     exact_search,
     first_unbarred,
@@ -90,12 +91,9 @@ def popular_items(shelved: DataFrame, k: int = 10, users: DataFrame | None = Non
     pairs = _barred(shelved, roles)
     popularity = materialize(pairs.groupBy("item").agg(F.count_distinct("query").alias("n_users")))
     ordered = number_rows(popularity, "position", [F.desc("n_users"), "item"])
-    if users is None:
-        queries = pairs.select("query").distinct()
-    else:
-        queries = user_set(users, roles).toDF("query")
-        pairs = lookup(pairs, queries, "query", "semi")
-    return _named(first_unbarred(queries, ordered, pairs, k), roles)
+    if users is not None:
+        pairs = materialize(barred_for(user_set(users, roles).toDF("query"), pairs))
+    return _named(first_unbarred(pairs, ordered, k), roles)
 
 
 def recommend_or_popular(model: FactorModel, shelved: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:

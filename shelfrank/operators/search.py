@@ -17,7 +17,6 @@ from pyspark.sql.types import ArrayType
 
 from shelfrank.functions.numbers import norm
 from shelfrank.functions.top_products import SLACK, ItemBlock
-from shelfrank.operators.activity import rows_per_id
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.skew import lookup, spread
 from shelfrank.operators.topk import first_k
@@ -146,46 +145,48 @@ def _later_requests(queries: DataFrame, items: DataFrame, longest: np.ndarray, b
 
 def _lowest_ids(queries: DataFrame, items: DataFrame, k: int, barred: DataFrame | None) -> DataFrame:
     """Answer zero vectors. They tie with every item, so no bound helps and the lowest free ids win."""
-    queries = materialize(queries)
     if barred is None:
-        barred = queries.unionByName(items.select("item"), allowMissingColumns=True).limit(0)
-    by_id = number_rows(items.select("item"), "position", ["item"])
-    lowest = first_unbarred(queries, by_id, lookup(barred, queries, "query", "semi"), k)
+        barred = queries.withColumn("item", F.lit(None).cast(items.schema["item"].dataType))
+    else:
+        barred = materialize(barred_for(materialize(queries), barred))
+    lowest = first_unbarred(barred, number_rows(items.select("item"), "position", ["item"]), k)
     lists = lowest.groupBy("query").agg(F.sort_array(F.collect_list("item")).alias("items"))
     return lists.withColumn("scores", F.array_repeat(F.lit(0.0), F.size("items")))
 
 
-def first_unbarred(queries: DataFrame, ordered: DataFrame, barred: DataFrame, k: int) -> DataFrame:
+def first_unbarred(barred: DataFrame, ordered: DataFrame, k: int) -> DataFrame:
     """The first ``k`` items that aren't barred for each query, in one order shared by all queries.
 
-    ``ordered`` is a stored table of items with a ``position`` from 0; its other columns are returned
+    Every query of ``barred`` is answered; one that bars nothing needs a row with a null item.
+    ``ordered`` is a stored table of items with a ``position`` from 0, whose other columns are returned
     with ``query`` and ``place``. A query with n barred items needs only the first n + k positions,
     and these are handled 64 at a time as bit masks.
     """
     require_positive(k=k)
-    taken = lookup(barred, ordered.select("item", "position"), "item")
-    taken = lookup(taken, materialize(rows_per_id(barred, "query")), "query").where(f"position < n_rows + {k}")
-    taken = taken.selectExpr(
-        "query", f"position DIV {_WORD_BITS} AS word", f"shiftleft(1L, int(position % {_WORD_BITS})) AS bits"
+    depth = F.least(F.count("item") + k, F.lit(ordered.count())).alias("depth")
+    depths = materialize(barred.groupBy("query").agg(depth))
+    words = depths.selectExpr("query", f"explode(sequence(0L, depth DIV {_WORD_BITS})) AS word", "0L AS taken")
+    taken = lookup(lookup(barred, ordered.select("item", "position"), "item"), depths, "query")
+    taken = taken.where("position < depth").selectExpr(
+        "query", f"position DIV {_WORD_BITS} AS word", f"shiftleft(1L, int(position % {_WORD_BITS})) AS taken"
     )
-    masks = taken.groupBy("query", "word").agg(F.bit_or("bits").alias("bits"))
-    counts = masks.groupBy("query").agg(F.sum(F.bit_count("bits")).alias("n_barred"))
-    words = queries.select("query").join(counts, "query", "left")
-    words = words.selectExpr(
-        "query", f"explode(sequence(0L, (coalesce(n_barred, 0) + {k - 1}) DIV {_WORD_BITS})) AS word"
-    )
-    words = words.join(masks, ["query", "word"], "left").selectExpr("query", "word", "~coalesce(bits, 0L) AS free")
+    masks = words.unionByName(taken).groupBy("query", "word").agg(F.bitwise_not(F.bit_or("taken")).alias("free"))
 
     free_so_far = F.sum(F.bit_count("free")).over(Window.partitionBy("query").orderBy("word"))
     free_bits = f"filter(sequence(0, {_WORD_BITS - 1}), bit -> getbit(free, bit) = 1)"
     chosen = (
-        first_k(words.where("free != 0"), ["query"], ["word"], k)
+        first_k(masks.where("free != 0"), ["query"], ["word"], k)
         .withColumn("before", (free_so_far - F.bit_count("free")).cast("int"))
         .where(F.col("before") < k)
         .selectExpr("query", "word", "before", f"posexplode(slice({free_bits}, 1, {k} - before)) AS (at, bit)")
         .selectExpr("query", "before + at + 1 AS place", f"word * {_WORD_BITS} + bit AS position")
     )
-    return lookup(chosen, ordered, "position").drop("position")
+    return lookup(materialize(chosen), ordered, "position").drop("position")
+
+
+def barred_for(queries: DataFrame, barred: DataFrame) -> DataFrame:
+    """The barred pairs of some stored queries, and a row with a null item for each of these queries."""
+    return lookup(barred, queries, "query", "semi").unionByName(queries, allowMissingColumns=True)
 
 
 def _with_excluded(requests: DataFrame, barred: DataFrame, keys: list[str]) -> DataFrame:

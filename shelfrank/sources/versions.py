@@ -111,9 +111,14 @@ class KeyedTable(VersionedTable):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = self._live()
-        rows = self._scan(live)
-        return rows.drop(_VERSION) if len(live) == 1 else self._current(rows)
+        base, *additions = self._live()
+        if not additions:
+            return self._scan([base]).drop(_VERSION)
+        if _VERSION not in self._newest_by:
+            return self._current(self._scan([base, *additions]))
+        # Additions always win here, so a few of them don't force a shuffle of the whole table.
+        old, new = self._scan([base]).drop(_VERSION), self._current(self._scan(additions))
+        return old.join(new, [old[name].eqNullSafe(new[name]) for name in self._key], "anti").unionByName(new)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Insert or update ``rows``, which hold each key at most once.

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import write_awkward_tables
 from tests.support import LARGE_CLUSTER, settings
 
 
@@ -35,6 +36,17 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_awkward_tables(spark, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["tiny_dir", "awkward_dir"])
+def any_dir(request):
+    """Run a test on the supplied tables, and again on the hostile ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_plan(request, spark):
     """Run a test with the plans for small tables, and again with those for large, skewed ones."""

@@ -30,6 +30,11 @@ def true_activity(data_dir, side):
     return dict(database(data_dir).sql(statement).fetchall())
 
 
+@pytest.fixture(params=["small_dir", "awkward_dir"])
+def sketched_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def test_threshold_counts_rows_and_ignores_null_users(spark):
     rows = small_table(spark, [(user, None, None) for user in (1, 2, 2, 3, 3, 3, None, None, None)], RATINGS)
     assert dict(activity.active_users(rows, 2).collect()) == {2: 2, 3: 3}
@@ -54,9 +59,9 @@ def test_dense_core_equals_repeated_filtering(spark, either_plan, thresholds):
     assert bag(activity.dense_core(small_table(spark, rows, RATINGS), *thresholds)) == peel(rows, *thresholds)
 
 
-def test_dense_core_of_the_supplied_rows(spark, tiny_dir):
-    rows = database(tiny_dir).sql("FROM interactions").fetchall()
-    assert bag(reports.dense_core_filter(spark, tiny_dir)) == peel(rows, 20, 20)
+def test_dense_core_of_whole_tables(spark, any_dir):
+    rows = database(any_dir).sql("FROM interactions").fetchall()
+    assert bag(reports.dense_core_filter(spark, any_dir)) == peel(rows, 20, 20)
 
 
 def test_reports_keep_their_rows_on_an_empty_table(spark):
@@ -74,18 +79,18 @@ def test_reports_keep_their_rows_on_an_empty_table(spark):
     ("query", "key", "kept"),
     [(indexes.dense_user_index, 0, "user_id IS NOT NULL"), (indexes.book_index_keeping_nulls, 1, "true")],
 )
-def test_an_unordered_index_is_a_dense_bijection(spark, either_plan, tiny_dir, query, key, kept):
-    rows = query(spark, tiny_dir).collect()
-    expected = database(tiny_dir).sql(f"FROM genre_interactions WHERE {kept}").fetchall()
+def test_an_unordered_index_is_a_dense_bijection(spark, either_plan, any_dir, query, key, kept):
+    rows = query(spark, any_dir).collect()
+    expected = database(any_dir).sql(f"FROM genre_interactions WHERE {kept}").fetchall()
     assert Counter(row[:5] for row in rows) == Counter(expected)
     assert all((row[key] is None) == (row[5] is None) for row in rows)
     entries = {(row[key], row[5]) for row in rows if row[key] is not None}
     assert sorted(index for _, index in entries) == list(range(1, len(dict(entries)) + 1))
 
 
-def test_row_index_has_no_gaps(spark, tiny_dir):
-    rows = indexes.number_rows(spark, tiny_dir).collect()
-    assert Counter(row[:5] for row in rows) == Counter(database(tiny_dir).sql("FROM interactions").fetchall())
+def test_row_index_has_no_gaps(spark, any_dir):
+    rows = indexes.number_rows(spark, any_dir).collect()
+    assert Counter(row[:5] for row in rows) == Counter(database(any_dir).sql("FROM interactions").fetchall())
     assert sorted(row.row_index for row in rows) == list(range(len(rows)))
 
 
@@ -94,31 +99,31 @@ def test_an_index_never_wraps(spark):
         key_dictionary(spark.range(2), "id", start=INT32_MAX).collect()
 
 
-def test_estimated_sizes_are_within_five_percent(spark, small_dir):
+def test_estimated_sizes_are_within_five_percent(spark, sketched_dir):
     pairs = {name: f"SELECT user_id, book_id FROM {name}" for name in ("interactions", "interaction_changes")}
     pairs["both"] = " UNION ALL ".join(pairs.values())
-    estimates = {row[0]: row[1:] for row in reports.approx_matrix_size(spark, small_dir).collect()}
+    estimates = {row[0]: row[1:] for row in reports.approx_matrix_size(spark, sketched_dir).collect()}
     assert estimates.keys() == pairs.keys()
     for name, rows in pairs.items():
         counts = "count(*), count(DISTINCT user_id), count(DISTINCT book_id), count(DISTINCT user_id || ':' || book_id)"
-        n_rows, *distinct = database(small_dir).sql(f"SELECT {counts} FROM ({rows})").fetchall()[0]
+        n_rows, *distinct = database(sketched_dir).sql(f"SELECT {counts} FROM ({rows})").fetchall()[0]
         assert estimates[name] == (n_rows, *(pytest.approx(count, rel=0.05) for count in distinct))
 
 
-def test_estimated_quantiles_are_values_near_their_rank(spark, small_dir):
-    rows = reports.approx_activity_quantiles(spark, small_dir).collect()
+def test_estimated_quantiles_are_values_near_their_rank(spark, sketched_dir):
+    rows = reports.approx_activity_quantiles(spark, sketched_dir).collect()
     assert len(rows) == 12
     for row in rows:
-        values = sorted(true_activity(small_dir, row.side).values())
+        values = sorted(true_activity(sketched_dir, row.side).values())
         target, margin = len(values) * row.pct / 100, 0.005 * len(values) + 1
         assert row.n_ids == len(values)
         assert row.activity in {value for rank, value in enumerate(values, 1) if abs(rank - target) <= margin}
 
 
-def test_heavy_keys_of_the_supplied_rows(spark, small_dir):
-    found = {row[:2]: row.n_rows for row in reports.approx_heavy_keys(spark, small_dir).collect()}
-    counts = {(side, key): n for side in ("user", "book") for key, n in true_activity(small_dir, side).items()}
-    (size,) = database(small_dir).sql("SELECT count(*) FROM interactions").fetchall()[0]
+def test_heavy_keys_are_all_found_and_light_ones_never(spark, sketched_dir):
+    found = {row[:2]: row.n_rows for row in reports.approx_heavy_keys(spark, sketched_dir).collect()}
+    counts = {(side, key): n for side in ("user", "book") for key, n in true_activity(sketched_dir, side).items()}
+    (size,) = database(sketched_dir).sql("SELECT count(*) FROM interactions").fetchall()[0]
     assert {key for key, n in counts.items() if n >= 0.002 * size} <= found.keys()
     assert all(counts[key] >= 0.001 * size >= abs(n - counts[key]) for key, n in found.items())
 

@@ -162,14 +162,14 @@ def test_factors_of_the_supplied_rows_are_optimal_and_fit_well(spark, tiny_dir):
     ("query", "side", "other"),
     [(serving.fold_in_new_users, "user", "book"), (serving.fold_in_new_books, "book", "user")],
 )
-def test_ids_folded_in_from_the_supplied_feed_are_optimal(spark, tiny_dir, query, side, other):
+def test_ids_folded_in_from_the_feed_are_optimal(spark, any_dir, query, side, other):
     statement = f"""SELECT {side}_id, list(features), list(rating)
                     FROM (SELECT DISTINCT * FROM interaction_changes)
                     ANTI JOIN {side}_factors USING ({side}_id) JOIN {other}_factors USING ({other}_id)
                     WHERE {side}_id IS NOT NULL AND rating IS NOT NULL GROUP BY 1"""
-    newcomers = database(tiny_dir).sql(statement).fetchall()
+    newcomers = database(any_dir).sql(statement).fetchall()
     rated = {key: (np.array(partners), np.array(stars)) for key, partners, stars in newcomers}
-    rows = query(spark, tiny_dir).collect()
+    rows = query(spark, any_dir).collect()
     assert rows and sorted(row[f"{side}_id"] for row in rows) == sorted(rated)
     for key, n_ratings, features, reached in rows:
         assert_optimal(np.array(features), *rated[key], 0.1, 1e-9)

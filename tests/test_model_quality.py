@@ -1,6 +1,7 @@
 """Models tuned on the supplied tables score the right rows and beat the mean on held-out ratings."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +10,24 @@ from shelfrank.queries import sql_parts as sql
 from tests.support import database
 
 IS_TEST = f"{sql.SPLIT} = 'test'"
+QUERIES = (
+    training.cross_validated_experiment,
+    training.cross_validated_grid_search,
+    training.json_to_cross_validated_model,
+    training.holdout_experiment,
+    training.csv_to_saved_model,
+    training.holdout_grid_search,
+    training.refit_and_test,
+    training.learning_curve_by_sample,
+    training.active_user_ranking_quality,
+)
+
+
+@pytest.fixture(scope="module")
+def results(spark, small_dir):
+    """Each query's finished future. They run side by side to save time."""
+    with ThreadPoolExecutor(3) as pool:
+        return {query: pool.submit(query, spark, small_dir) for query in QUERIES}
 
 
 def scorable(table, held_out, fitted):
@@ -38,22 +57,22 @@ def checked_test_rows(data_dir, table, found):
     return tables
 
 
-def test_holdout_experiment(spark, small_dir):
-    found = training.holdout_experiment(spark, small_dir)
+def test_holdout_experiment(results, small_dir):
+    found = results[training.holdout_experiment].result()
     precision = checked_test_rows(small_dir, "interactions", found).sql(evaluation.PRECISION_AT_K_SQL).fetchall()[0][-1]
     assert found.first().test_precision == pytest.approx(precision)
 
 
-def test_cross_validated_experiment(spark, small_dir):
-    found = training.cross_validated_experiment(spark, small_dir)
+def test_cross_validated_experiment(results, small_dir):
+    found = results[training.cross_validated_experiment].result()
     top = "FROM found QUALIFY rank() OVER (PARTITION BY user_id ORDER BY prediction DESC) <= 500"
     tables = checked_test_rows(small_dir, "genre_interactions", found)
     (rmse,) = tables.sql(f"SELECT {sql.RMSE} FROM ({top})").fetchall()[0]
     assert found.first().test_rmse == pytest.approx(rmse)
 
 
-def test_holdout_grid_search(spark, small_dir):
-    rows = sorted(training.holdout_grid_search(spark, small_dir).collect())
+def test_holdout_grid_search(results, small_dir):
+    rows = sorted(results[training.holdout_grid_search].result().collect())
     n_scored, _, mae = baseline(small_dir, scorable("interactions", f"{sql.SPLIT} = 'val'", f"{sql.SPLIT} = 'train'"))
     grid = enumerate((rank, reg_param) for rank in (5, 10, 15) for reg_param in (0.01, 0.1))
     assert [row[:5] for row in rows] == [(n, *point, n_scored, pytest.approx(mae)) for n, point in grid]
@@ -61,8 +80,8 @@ def test_holdout_grid_search(spark, small_dir):
     assert best.val_mae == min(row.val_mae for row in rows) < 0.8 * mae
 
 
-def test_cross_validated_grid_search(spark, small_dir):
-    rows = training.cross_validated_grid_search(spark, small_dir).collect()
+def test_cross_validated_grid_search(results, small_dir):
+    rows = results[training.cross_validated_grid_search].result().collect()
     best = sorted(row for row in rows if row.is_best)
     assert len(rows) == 24 and [row.fold_no for row in best] == [0, 1, 2, 3]
     assert best[0].mean_ndcg == max(row.mean_ndcg for row in rows) > 0.85
@@ -73,18 +92,47 @@ def test_cross_validated_grid_search(spark, small_dir):
         assert row.n_scored == baseline(small_dir, held)[0]
 
 
-def test_refit_and_learning_curve_agree_on_all_users(spark, small_dir):
+def test_refit_and_learning_curve_agree_on_all_users(results, small_dir):
     n_scored, rmse, _ = baseline(small_dir, scorable("interactions", IS_TEST, f"NOT {IS_TEST}"))
     sizes = f"SELECT count_if(NOT {IS_TEST}), count_if({IS_TEST}) FROM interactions WHERE {sql.IS_RATING}"
-    (refit,) = training.refit_and_test(spark, small_dir).collect()
+    (refit,) = results[training.refit_and_test].result().collect()
     assert refit[:4] == (*database(small_dir).sql(sizes).fetchall()[0], n_scored, pytest.approx(rmse))
     assert refit.mae <= refit.rmse < 0.8 * rmse and refit.r2 > 0
 
-    few, some, everyone = sorted(training.learning_curve_by_sample(spark, small_dir).collect())
+    few, some, everyone = sorted(results[training.learning_curve_by_sample].result().collect())
     assert few.n_users < some.n_users < everyone.n_users
     assert everyone[2:5] == (refit.n_fit, n_scored, pytest.approx(rmse)) and everyone.rmse < 0.8 * rmse
 
 
-def test_active_users_books_are_ranked_well(spark, small_dir):
-    quality = training.active_user_ranking_quality(spark, small_dir).first()
+def test_active_users_books_are_ranked_well(results, small_dir):
+    quality = results[training.active_user_ranking_quality].result().first()
     assert quality.n_short_users < 0.1 * quality.n_users and quality.ndcg_at_k > 0.6
+
+
+def stage_sizes(data_dir, stages):
+    count = "SELECT count(*), count(DISTINCT user_id) FROM ({})"
+    return {stage: database(data_dir).sql(count.format(rows)).fetchall()[0] for stage, rows in stages.items()}
+
+
+def test_stages_from_csv_to_a_model(results, small_dir):
+    active = "count(user_id) OVER (PARTITION BY user_id) >= 20"
+    subset = f"FROM {sql.CSV_ROWS} QUALIFY {active} AND {sql.SAMPLE_DRAW} < 0.25"
+    stages = {"loaded": f"FROM {sql.CSV_ROWS}", "subset": subset}
+    for name in ("train", "val", "test"):
+        stages[name] = f"FROM ({subset}) WHERE {sql.IS_RATING} AND {sql.SPLIT} = '{name}'"
+    rows = results[training.csv_to_saved_model].result().collect()
+    assert {row.stage: (row.n_rows, row.n_users) for row in rows} == stage_sizes(small_dir, stages)
+    assert {row.stage for row in rows if row.rmse} == {"val", "test"}
+
+
+def test_stages_from_json_to_a_model(results, small_dir):
+    loaded = f"FROM {sql.JSON_RECORDS}"
+    stages = {
+        "loaded": loaded,
+        "indexed": f"{loaded} WHERE {sql.HAS_PAIR}",
+        "folds": f"{loaded} WHERE {sql.IS_RATING} AND NOT {IS_TEST}",
+        "test": f"{loaded} WHERE {sql.IS_RATING} AND {IS_TEST}",
+    }
+    rows = results[training.json_to_cross_validated_model].result().collect()
+    assert {row.stage: (row.n_rows, row.n_users) for row in rows} == stage_sizes(small_dir, stages)
+    assert {row.stage for row in rows if row.rmse} == {"folds", "test"}

@@ -10,7 +10,6 @@ import pytest
 from shelfrank import queries
 from shelfrank.queries.evaluation import ndcg_at_k
 from shelfrank.queries.profiling import frequent_users
-from tests.awkward_tables import write_awkward_tables
 from tests.support import LARGE_CLUSTER, assert_rows_close, database, plan_of, settings
 
 
@@ -27,12 +26,11 @@ STATED = dict(stated_queries())
 
 
 @pytest.fixture(scope="module", params=["supplied tables", "awkward tables on a large cluster"])
-def outcomes(request, spark, tiny_dir, tmp_path_factory):
+def outcomes(request, spark, tiny_dir, awkward_dir):
     """The folder of the tables, and each query's finished future. Small jobs run far faster side by side."""
     data_dir, overrides = tiny_dir, {}
     if request.param != "supplied tables":
-        data_dir = write_awkward_tables(spark, tmp_path_factory.mktemp("awkward"))
-        overrides = {**LARGE_CLUSTER, "spark.sql.session.timeZone": "America/Los_Angeles"}
+        data_dir, overrides = awkward_dir, {**LARGE_CLUSTER, "spark.sql.session.timeZone": "America/Los_Angeles"}
 
     def run(query):
         result = query(spark, data_dir)

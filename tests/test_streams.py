@@ -1,4 +1,7 @@
-"""Streaming jobs give the batch answer across batches, restarts and replayed batches."""
+"""Streaming jobs give the batch answer across batches, restarts and replayed batches.
+
+The delivered rows, damaged lines included, are made up for the tests.
+"""
 
 import json
 from collections import Counter
@@ -172,9 +175,9 @@ def test_batches_of_different_streams_have_different_tags(spark, out, tmp_path):
     assert tags == [f"{query.id}-0"]
 
 
-def test_dictionary_of_the_supplied_users(spark, tiny_dir):
-    users, indexes = zip(*streams.stream_user_dictionary(spark, tiny_dir).collect())
-    expected = database(tiny_dir).sql("SELECT DISTINCT user_id FROM genre_interactions WHERE user_id IS NOT NULL")
+def test_dictionary_of_a_whole_table(spark, any_dir):
+    users, indexes = zip(*streams.stream_user_dictionary(spark, any_dir).collect())
+    expected = database(any_dir).sql("SELECT DISTINCT user_id FROM genre_interactions WHERE user_id IS NOT NULL")
     assert sorted(users) == sorted(user for (user,) in expected.fetchall())
     assert sorted(indexes) == list(range(len(users)))
 
