@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.plans import experiments, flows, ingest, maintenance, models, subsets
+from shelfrank.queries.registry import QUERIES, run_query
 from shelfrank.streaming import serving, tables
 from shelfrank.streaming.runner import Pace
 
@@ -48,6 +49,7 @@ JOBS: dict[str, Callable] = {
     "stream-scores": serving.score_changes,
     "stream-daily-error": serving.track_daily_error,
     "stream-model-refresh": serving.keep_model_fresh,
+    "query": run_query,
 }
 
 _SHOWN_ROWS = 50
@@ -58,11 +60,16 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfrank")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
+        command = commands.add_parser(
+            name,
+            help=_summary(job).replace("%", "%%"),
+            description=_description(job),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter, hints[parameter.name])
+    commands.choices["query"].epilog = "\n".join(f"{name}: {_summary(query)}" for name, query in QUERIES.items())
     return parser
 
 
@@ -85,6 +92,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(_SHOWN_ROWS)
 
 
+def _description(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")
+
+
+def _summary(function: Callable) -> str:
+    return _description(function).splitlines()[0]
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: type) -> None:
     if hint is Pace:
         command.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")

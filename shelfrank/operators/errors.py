@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import is_finite, total
 from shelfrank.operators.activity import rows_per_id
 from shelfrank.operators.merging import collapse_pairs
-from shelfrank.operators.topk import top_levels
+from shelfrank.operators.topk import first_k, top_levels
 from shelfrank.schema import BOOKS, MAX_RATING, Roles, complete_ratings, require_columns
 
 
@@ -57,12 +57,18 @@ def pooled_errors() -> list[Column]:
     ]
 
 
-def top_k_errors(scored: DataFrame, k: int = 10, by: Sequence[str] = (), roles: Roles = BOOKS) -> DataFrame:
-    """``rmse``, ``mae`` and ``r2`` over each user's ``k`` best-predicted rows, ties kept.
+def top_k_errors(
+    scored: DataFrame, k: int = 10, by: Sequence[str] = (), keep_ties: bool = True, roles: Roles = BOOKS
+) -> DataFrame:
+    """``rmse``, ``mae`` and ``r2`` over each user's ``k`` best-predicted rows.
 
-    ``n_users`` and ``n_rows`` count what was pooled. There is one row per value of ``by``.
+    Ties at the cut are all kept, or without ``keep_ties`` go to the lower item. ``n_users`` and
+    ``n_rows`` count what was pooled. There is one row per value of ``by``.
     """
-    levels = top_levels(judged_rows(scored, roles), [*by, roles.user], roles.prediction, k, error_sums(roles))
+    rows, user = judged_rows(scored, roles), [*by, roles.user]
+    if not keep_ties:
+        rows = first_k(rows, user, [F.col(roles.prediction).desc(), roles.item, roles.rating], k)
+    levels = top_levels(rows, user, roles.prediction, k, error_sums(roles))
     return levels.groupBy(*by).agg(F.count_if(F.col("rank") == 1).alias("n_users"), *pooled_errors())
 
 

@@ -26,18 +26,25 @@ from shelfrank.sources.scratch import materialize
 
 
 def user_metrics(
-    scored: DataFrame, cutoffs: Sequence[int] = (10,), by: Sequence[str] = (), roles: Roles = BOOKS
+    scored: DataFrame,
+    cutoffs: Sequence[int] = (10,),
+    by: Sequence[str] = (),
+    keep_ties: bool = True,
+    roles: Roles = BOOKS,
 ) -> DataFrame:
     """One row per user and cut-off ``top_k``, with ``n_books``, ``n_relevant``, ``n_hits`` and the three metrics.
 
     Repeats of a user and item collapse to their highest rating and prediction. However many items a
-    user has, a task sees only their best-predicted ones and one count per distinct rating.
+    user has, a task sees only their best-predicted ones and one count per distinct rating. Without
+    ``keep_ties``, only k items are relevant, and equal ratings go to the lower id.
     """
     if not cutoffs:
         raise ValueError("give at least one cut-off")
     require_positive(k=min(cutoffs))
     user = [*by, roles.user]
     books = _distinct_books(scored, by, roles)
+    if not keep_ties:
+        books = _without_tied_ratings(books, user, max(cutoffs), roles)
 
     placed = first_k(books, user, [F.col(roles.prediction).desc(), roles.item], max(cutoffs))
     lists = placed.groupBy(*user).agg(
@@ -75,10 +82,12 @@ def mean_metrics(per_user: DataFrame, by: Sequence[str] = (), extra: Sequence[Co
     )
 
 
-def ranking_metrics(scored: DataFrame, k: int = 10, by: Sequence[str] = (), roles: Roles = BOOKS) -> DataFrame:
+def ranking_metrics(
+    scored: DataFrame, k: int = 10, by: Sequence[str] = (), keep_ties: bool = True, roles: Roles = BOOKS
+) -> DataFrame:
     """The ``mean_metrics`` at one cut-off, and ``n_short_users``, on whom all models score alike."""
     short = F.count_if(F.col("n_books") <= k).alias("n_short_users")
-    return mean_metrics(user_metrics(scored, [k], by, roles), by, [short])
+    return mean_metrics(user_metrics(scored, [k], by, keep_ties, roles), by, [short])
 
 
 def list_metrics(recommended: DataFrame, relevant: DataFrame, k: int, roles: Roles = BOOKS) -> DataFrame:
@@ -139,6 +148,13 @@ def _distinct_books(scored: DataFrame, by: Sequence[str], roles: Roles) -> DataF
     return collapse_pairs(judged_rows(scored, roles), [roles.rating, roles.prediction], by, roles).drop("n_rows")
 
 
+def _without_tied_ratings(books: DataFrame, user: Sequence[str], k: int, roles: Roles) -> DataFrame:
+    """Regrade each user's ``k`` best-rated items from ``k`` down to 1, and all others as 0."""
+    best = first_k(books, user, [F.col(roles.rating).desc(), roles.item], k).select(*user, roles.item, "place")
+    graded = books.join(best, [*user, roles.item], "left")
+    return graded.withColumn(roles.rating, F.coalesce(k + 1 - F.col("place"), F.lit(0))).drop("place")
+
+
 def _metrics_from_hits() -> list[Column]:
     """The metrics of a row with ``top_k``, ``n_relevant`` and ``hits``, the ascending places of its hits."""
 

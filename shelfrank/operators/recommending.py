@@ -67,7 +67,7 @@ def recommend_from_shortlist(
     support = votes.groupBy("item").agg(F.min("place").alias("best_place"), F.count("*").alias("votes"))
     chosen = support.orderBy("best_place", F.desc("votes"), "item").limit(shortlist_size)
     shortlist = materialize(items.join(F.broadcast(chosen), "item", "semi"))
-    answers = materialize(search_block(queries, shortlist, k, barred)).where(F.size("items") == k)
+    answers = materialize(search_block(queries, shortlist, shortlist_size, k, barred)).where(F.size("items") == k)
 
     unserved = materialize(queries.join(answers, "query", "anti"))
     if not unserved.isEmpty():
@@ -168,7 +168,7 @@ def similar_items(
 
     n_cells = min(math.ceil(items.count() / cell_size), block_capacity(rank))
     centres = items.orderBy(F.xxhash64(F.lit(seed), "item"), "item").limit(n_cells)
-    nearest = materialize(search_block(queries, centres, probes).join(queries, "query").drop("scores"))
+    nearest = materialize(search_block(queries, centres, n_cells, probes).join(queries, "query").drop("scores"))
     members = items.join(nearest.selectExpr("query AS item", "items[0] AS block"), "item")
     requests = nearest.selectExpr("query", "features", "array(query) AS excluded", "explode(items) AS block")
     answers = materialize(merge_answers(search_blocks(requests, members, rank, k), k)).where(F.size("items") == k)

@@ -34,15 +34,19 @@ def block_capacity(rank: int) -> int:
     return max(1, _VALUES_PER_BLOCK // rank)
 
 
-def search_block(queries: DataFrame, items: DataFrame, k: int, barred: DataFrame | None = None) -> DataFrame:
-    """Answer all queries from one block, which is broadcast. The caller bounds its number of items."""
+def search_block(
+    queries: DataFrame, items: DataFrame, max_items: int, k: int, barred: DataFrame | None = None
+) -> DataFrame:
+    """Answer all queries from one block of at most ``max_items`` items, which is broadcast."""
     spark = queries.sparkSession
-    table = items.select("item", "features").toArrow()
+    table = items.select("item", "features").limit(max_items + 1).toArrow()
+    if len(table) > max_items:
+        raise ValueError(f"a block may hold at most {max_items} items")
     if not len(table):
         return small_table(spark, [], _answer_schema(queries, items))
     queries = spread(queries, "query")
     if barred is not None:
-        queries = _with_excluded(queries, barred.join(F.broadcast(items.select("item")), "item", "semi"), ["query"])
+        queries = _with_excluded(queries, lookup(barred, items.select("item"), "item", "semi"), ["query"])
     block = spark.sparkContext.broadcast(table)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,13 +114,13 @@ def exact_search(
     block_size = block_capacity(rank) if block_size is None else block_size
     require_positive(k=k, block_size=block_size)
     if items.count() <= block_size:
-        return search_block(queries, items, k, barred)
+        return search_block(queries, items, block_size, k, barred)
 
     length = norm("features", rank)
     ordered = number_rows(items.withColumn("length", length), "position", [F.desc("length"), "item"])
     ordered = ordered.withColumn("block", F.expr(f"position DIV {block_size}"))
     directed = queries.where(length > 0)
-    answers = materialize(search_block(directed, ordered.where("block = 0"), k, barred))
+    answers = materialize(search_block(directed, ordered.where("block = 0"), block_size, k, barred))
 
     floor = F.coalesce(F.get("scores", k - 1), F.lit(float("-inf"))).alias("floor")
     unsettled = directed.join(answers.select("query", floor), "query")

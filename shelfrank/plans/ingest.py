@@ -27,7 +27,7 @@ def json_to_csv(spark: SparkSession, json_path: str, csv_path: str, quarantine_p
         parsed = materialize(parse_json_lines(scan_text(spark, json_path).drop(*FILE_ORDER)))
         write_csv(records(parsed).select(*INTERACTION_COLUMNS), csv_path)
         replace_table(unreadable_lines(parsed, "file_name"), quarantine_path or f"{csv_path}/_quarantine")
-    return read_csv(spark, csv_path, TEXT_INTERACTIONS)
+    return read_csv(spark, csv_path, TEXT_INTERACTIONS, multi_line=True)
 
 
 def extract_trial(
@@ -55,9 +55,21 @@ def _first_records(lines: DataFrame, count: int) -> DataFrame:
     return first_among(lookup(lines, limits, "file_name", "left").where("last_id IS NULL OR line_id <= last_id"))
 
 
-def load_csv(spark: SparkSession, csv_path: str, parquet_path: str, text_ids: bool = False) -> DataFrame:
-    """Store a CSV export as Parquet, replacing earlier output. Returns the table as read back."""
-    return replace_table(read_csv(spark, csv_path, TEXT_INTERACTIONS if text_ids else INTERACTIONS), parquet_path)
+def load_csv(
+    spark: SparkSession,
+    csv_path: str,
+    parquet_path: str,
+    text_ids: bool = False,
+    strict: bool = False,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Store a CSV export as Parquet, replacing earlier output.
+
+    A malformed field becomes null, or fails the job if ``strict``. Text ids that hold line breaks
+    need ``multi_line``. Returns the table as read back.
+    """
+    schema = TEXT_INTERACTIONS if text_ids else INTERACTIONS
+    return replace_table(read_csv(spark, csv_path, schema, strict, multi_line), parquet_path)
 
 
 def audit_csv(spark: SparkSession, csv_path: str, quarantine_path: str, archived: bool = False) -> DataFrame:

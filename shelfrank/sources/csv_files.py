@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructField, StructType
 
 from shelfrank.functions.parsing import CSV_DIALECT, as_text, csv_fields, csv_width, is_blank, typed_field
 from shelfrank.schema import INTERACTIONS
@@ -14,16 +14,25 @@ from shelfrank.sources.lines import write_text
 VERDICTS = ("blank", "wrong_width", "bad_value", "incomplete", "clean")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType = INTERACTIONS) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType = INTERACTIONS, strict: bool = False, multi_line: bool = False
+) -> DataFrame:
     """Read CSV files, skipping each one's header, whatever it says, and blank lines.
 
-    A missing or malformed field is null and extra fields are ignored. Text ids may hold quoted line
-    breaks, so with those a file isn't split between tasks.
+    A missing or malformed field is null and extra fields are ignored; if ``strict``, they fail the
+    job. ``multi_line`` allows quoted line breaks in text ids, but keeps each file in one task.
     """
-    reader = spark.read.schema(as_text(schema)).options(header=True, **CSV_DIALECT)
-    if any(isinstance(field.dataType, StringType) for field in schema):
-        reader = reader.options(multiLine=True)
-    return reader.csv(path).select(*(typed_field(F.col(field.name), field) for field in schema))
+
+    def value(field: StructField) -> Column:
+        text = F.col(field.name)
+        typed = typed_field(text, field)
+        if not strict:
+            return typed
+        complaint = F.raise_error(F.concat(F.lit(f"malformed {field.name}: "), text))
+        return F.coalesce(typed, F.when(text.isNotNull(), complaint)).alias(field.name)
+
+    options = {"header": True, "multiLine": multi_line, "mode": "FAILFAST" if strict else "PERMISSIVE"}
+    return spark.read.schema(as_text(schema)).options(**options, **CSV_DIALECT).csv(path).select(*map(value, schema))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

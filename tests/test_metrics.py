@@ -37,6 +37,13 @@ def test_all_six_metrics_on_a_worked_example(spark, k, expected):
     assert [metric.measure(scored, k, roles) for metric in METRICS] == pytest.approx(expected, abs=1e-6)
 
 
+def test_ties_can_go_to_the_lower_book(spark):
+    scored = small_table(spark, WORKED_EXAMPLE, SCORED)
+    assert ranking_metrics(scored, 2, keep_ties=False).first()[2:] == pytest.approx([0.375, 0.4375, 0.5])
+    errors = top_k_errors(scored, 2, keep_ties=False).first()
+    assert errors[1:] == pytest.approx([7, 1.752549, 1.571429, 0.059375], abs=1e-6)
+
+
 def test_metrics_agree_with_sparks_evaluators(spark):
     chance = random.Random(1)
     rows = [

@@ -1,28 +1,21 @@
 """Every query that has a DuckDB statement returns what the statement returns."""
 
-import importlib
-import pkgutil
+import inspect
 import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from shelfrank import queries
 from shelfrank.queries.evaluation import ndcg_at_k
 from shelfrank.queries.profiling import frequent_users
+from shelfrank.queries.registry import QUERIES
 from tests.support import LARGE_CLUSTER, assert_rows_close, database, plan_of, settings
 
-
-def stated_queries():
-    for found in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{found.name}")
-        for constant, statement in vars(module).items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                yield name, (getattr(module, name), statement)
-
-
-STATED = dict(stated_queries())
+STATED = {
+    name: (query, statement)
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 
 
 @pytest.fixture(scope="module", params=["supplied tables", "awkward tables on a large cluster"])

@@ -4,6 +4,7 @@ import gzip
 import json
 from collections import Counter
 
+import pytest
 from hypothesis import example, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
@@ -75,6 +76,15 @@ def test_csv_is_bound_by_position_and_a_rerun_adds_nothing(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("line", ["1,2,1,4.5,0", "1,2", "1,2,1,4,0,extra"])
+def test_a_strict_read_accepts_empty_fields_but_no_malformed_line(spark, tmp_path, line):
+    (tmp_path / "good.csv").write_text("a,b,c,d,e\n1,2,1,,0\n")
+    assert read_csv(spark, str(tmp_path), strict=True).collect() == [(1, 2, 1, None, 0)]
+    (tmp_path / "bad.csv").write_text(f"a,b,c,d,e\n{line}\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_csv(spark, str(tmp_path), strict=True).collect()
+
+
 def test_audit_quarantines_malformed_lines_with_their_place(spark, tmp_path):
     (tmp_path / "export.csv").write_text(CSV)
     report = ingest.audit_csv(spark, str(tmp_path / "export.csv"), str(tmp_path / "quarantine"))
@@ -93,7 +103,7 @@ def test_text_ids_survive_a_csv_file(spark, ids):
     rows = [(user, book, None, 5, 0) for user, book in zip(ids, [None, *ids])]
     path = f"{scratch_folder(spark)}/csv"
     write_csv(small_table(spark, rows, TEXT_INTERACTIONS.toDDL()), path)
-    assert bag(read_csv(spark, path, TEXT_INTERACTIONS)) == Counter(rows)
+    assert bag(read_csv(spark, path, TEXT_INTERACTIONS, multi_line=True)) == Counter(rows)
 
 
 def test_json_fields_must_have_the_right_type(spark):
