@@ -18,6 +18,8 @@ from shelfrank.streaming import serving, tables
 from shelfrank.streaming.runner import Pace
 
 JOBS: dict[str, Callable] = {
+    "unpack-csv": ingest.unpack_csv_archive,
+    "unpack-json": ingest.unpack_json_archive,
     "json-to-csv": ingest.json_to_csv,
     "extract-trial": ingest.extract_trial,
     "audit-csv": ingest.audit_csv,

@@ -15,6 +15,7 @@ from shelfrank.concurrency import map_concurrently
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.skew import lookup
 from shelfrank.schema import INT32_MAX, known
+from shelfrank.sources.scratch import materialize
 
 
 def index_name(key: str) -> str:
@@ -46,9 +47,10 @@ def next_index(dictionary: DataFrame, key: str) -> int:
 
 def dictionary_additions(dictionary: DataFrame, rows: DataFrame, key: str, start: int) -> DataFrame:
     """Number the keys of ``rows`` that a dictionary lacks, in key order from ``start``."""
-    # An anti join would be moved below the ``distinct``, and shuffle every row of a hot key.
-    matched = known(rows, key).select(key).distinct().join(dictionary, key, "left")
-    return number_keys(matched.where(F.col(index_name(key)).isNull()).select(key), key, start)
+    keys = materialize(known(rows, key).select(key).distinct())
+    # Looking the keys up first lets a small delivery pass a large dictionary without shuffling it.
+    present = lookup(dictionary.select(key), keys, key, "semi")
+    return number_keys(keys.join(present, key, "anti"), key, start)
 
 
 def add_index(

@@ -10,13 +10,26 @@ from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.skew import lookup
 from shelfrank.operators.topk import first_k
 from shelfrank.schema import BOOKS, INTERACTION_COLUMNS, INTERACTIONS, TEXT_INTERACTIONS, known
-from shelfrank.sources.csv_files import VERDICTS, judge_csv_lines, read_csv, write_csv
+from shelfrank.sources.csv_files import VERDICTS, judge_csv_lines, read_csv, unpack_csv, write_csv
 from shelfrank.sources.json_files import parse_json_lines, records, unreadable_lines
-from shelfrank.sources.lines import FILE_ORDER, read_lines, scan_text
+from shelfrank.sources.lines import FILE_ORDER, read_lines, scan_text, write_text
 from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.tables import create_table, read_table, replace_table
 
 
+def unpack_csv_archive(spark: SparkSession, archive_path: str, csv_path: str) -> None:
+    """Restore an archived table of CSV lines as a new folder of CSV files, to load it again."""
+    unpack_csv(read_lines(spark, archive_path, archived=True), csv_path)
+
+
+def unpack_json_archive(spark: SparkSession, archive_path: str, json_path: str, ordered: bool = False) -> None:
+    """Restore an archived table of JSON lines as a new folder of files, to load it again.
+
+    Keeping the lines ``ordered`` costs a sort, and matters only for numbering rows.
+    """
+    write_text(read_lines(spark, archive_path, archived=True), json_path, ordered=ordered)
+
+
 def json_to_csv(spark: SparkSession, json_path: str, csv_path: str, quarantine_path: str | None = None) -> DataFrame:
     """Turn JSON-lines dumps into the five-column CSV, replacing earlier output.
 

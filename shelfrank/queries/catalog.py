@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.model import FactorModel
+from shelfrank.plans.ingest import unpack_csv_archive, unpack_json_archive
 from shelfrank.plans.models import import_model
-from shelfrank.sources.csv_files import unpack_csv
-from shelfrank.sources.lines import write_text
 from shelfrank.sources.scratch import scratch_folder
 from shelfrank.sources.tables import read_table
 
@@ -37,12 +36,12 @@ def served_model_path(spark: SparkSession, data_dir: str) -> str:
 def csv_export_path(spark: SparkSession, data_dir: str) -> str:
     """Unpack the archive ``csv_lines`` into CSV files, and return their folder."""
     path = f"{scratch_folder(spark)}/export"
-    unpack_csv(table(spark, data_dir, "csv_lines"), path)
+    unpack_csv_archive(spark, table_path(data_dir, "csv_lines"), path)
     return path
 
 
 def json_dumps_path(spark: SparkSession, data_dir: str, ordered: bool = False) -> str:
     """Unpack the archive ``json_lines`` into JSON-lines files, and return their folder."""
     path = f"{scratch_folder(spark)}/dumps"
-    write_text(table(spark, data_dir, "json_lines"), path, ordered=ordered)
+    unpack_json_archive(spark, table_path(data_dir, "json_lines"), path, ordered)
     return path

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,12 +20,12 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     @cached_property
-    def hadoop_path(self):
+    def hadoop_path(self) -> JavaObject:
         """The path as Hadoop's file system API takes it."""
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def file_system(self):
+    def file_system(self) -> JavaObject:
         """The Hadoop file system that holds the path."""
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators.activity import rows_per_id
 from shelfrank.operators.merging import CHANGE_ORDER, latest_changes
+from shelfrank.operators.skew import lookup
 from shelfrank.operators.splitting import HoldOut
 from shelfrank.plans.maintenance import extend_dictionary
 from shelfrank.schema import BOOKS, CHANGES, INTERACTION_COLUMNS, LINES, TEXT_INTERACTIONS
@@ -99,7 +100,7 @@ def track_newly_active(
     )
 
     def store(totals: DataFrame, tag: str) -> None:
-        users = totals.join(stored, BOOKS.user, "left")
+        users = totals.join(lookup(stored, totals.select(BOOKS.user), BOOKS.user, "semi"), BOOKS.user, "left")
         users = users.select(BOOKS.user, F.coalesce("n_rows", F.lit(0)).alias("n_stored"), "n_changes")
         reached = (F.col("n_stored") < threshold) & (F.col("n_stored") + F.col("n_changes") >= threshold)
         table.upsert(users.where(reached), tag)
