@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 _MAX_UNROLLED_TERMS = 32
 
 
+def constant(value: float | None) -> Column:
+    """A literal that is a double even when it is null."""
+    return F.lit(value).cast("double")
+
+
 def is_finite(name: str) -> Column:
     """True unless the value is null, NaN or infinite. Spark orders NaN above infinity."""
     return (F.col(name) > float("-inf")) & (F.col(name) < float("inf"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numbers import constant
 from shelfrank.operators import baselines, selection
 from shelfrank.operators.activity import ids_by_side, keep_active
 from shelfrank.operators.errors import top_k_errors
@@ -20,8 +21,7 @@ from shelfrank.queries.catalog import csv_export_path, json_dumps_path, table, t
 from shelfrank.schema import complete_ratings
 from shelfrank.sources.scratch import scratch_folder
 
-_RANKS = (5, 10, 15)
-_REG_PARAMS = (0.01, 0.1)
+_GRID = {"ranks": (5, 10, 15), "reg_params": (0.01, 0.1)}
 _CHOSEN = AlsSettings(rank=5, reg_param=0.1)
 
 
@@ -41,16 +41,14 @@ def fit_rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every configuration's top-10 validation MAE beside that of the mean rating, with the best marked."""
-    trials = experiments.search_grid(spark, table_path(data_dir, "interactions"), _RANKS, _REG_PARAMS, "mae", k=10)
+    trials = experiments.search_grid(spark, table_path(data_dir, "interactions"), **_GRID, metric="mae", k=10)
     return trials.selectExpr(*selection.CONFIGURATION, "n_scored", "baseline_mae", "score AS val_mae", "is_best")
 
 
 def cross_validated_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every configuration's NDCG at 10 on each of four folds, with the best mean marked. Resumable."""
-    path = table_path(data_dir, "genre_interactions")
-    trials = experiments.search_grid(
-        spark, path, _RANKS, _REG_PARAMS, "ndcg", k=10, folds=4, work_path=scratch_folder(spark)
-    )
+    path, work_path = table_path(data_dir, "genre_interactions"), scratch_folder(spark)
+    trials = experiments.search_grid(spark, path, **_GRID, metric="ndcg", k=10, folds=4, work_path=work_path)
     return trials.selectExpr(
         "als_rank", "reg_param", "fold_no", "n_scored", "score AS ndcg_at_k", "mean_score AS mean_ndcg", "is_best"
     )
@@ -60,10 +58,9 @@ def refit_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-500 test errors of a rank-5 model fitted on train plus validation, beside the mean's."""
     tuning = Tuning(table(spark, data_dir, "interactions"), HoldOut())
     _, scored = tuning.refit(_CHOSEN)
-    test_errors = top_k_errors(scored, k=500).withColumn("fold_no", F.lit(TEST_FOLD))
-    report = tuning.coverage([TEST_FOLD]).unionByName(test_errors, allowMissingColumns=True)
-    names = ("n_fit", "n_held", "n_scored", "baseline_rmse", "rmse", "mae", "r2")
-    return report.agg(*(F.max(name).alias(name) for name in names)).withColumnRenamed("n_held", "n_test")
+    errors = top_k_errors(scored, k=500).first()
+    counts = tuning.coverage([TEST_FOLD]).selectExpr("n_fit", "n_held AS n_test", "n_scored", "baseline_rmse")
+    return counts.withColumns({name: constant(errors[name]) for name in ("rmse", "mae", "r2")})
 
 
 def learning_curve_by_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,49 +70,49 @@ def learning_curve_by_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored test rows of a model tuned by validation precision at 500, then saved and logged."""
-    path, out = table_path(data_dir, "interactions"), scratch_folder(spark)
-    found = experiments.holdout_experiment(
-        spark, path, f"{out}/model", f"{out}/history", _RANKS, _REG_PARAMS, "precision", k=500
-    )
+    path = table_path(data_dir, "interactions")
+    found = experiments.holdout_experiment(spark, path, **_outputs(spark), **_GRID, metric="precision", k=500)
     return _test_rows(found, "test_precision")
 
 
 def cross_validated_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored test rows of a genre model tuned by 4-fold top-500 RMSE, then saved and logged."""
-    path, out = table_path(data_dir, "genre_interactions"), scratch_folder(spark)
     found = experiments.cross_validated_experiment(
-        spark, path, f"{out}/model", f"{out}/history", 4, _RANKS, _REG_PARAMS, "rmse", k=500
+        spark, table_path(data_dir, "genre_interactions"), **_outputs(spark), folds=4, **_GRID, metric="rmse", k=500
     )
     return _test_rows(found, "test_rmse")
 
 
-def _test_rows(found: experiments.Experiment, score_name: str) -> DataFrame:
-    return found.predictions.select(
-        "*",
-        F.lit(found.best.rank).alias("best_rank"),
-        F.lit(found.best.reg_param).alias("best_reg_param"),
-        F.lit(found.test_score).cast("double").alias(score_name),
-    )
-
-
 def csv_to_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the CSV export through Parquet and a user subset to a tuned, saved model; one row per stage."""
-    export, out = csv_export_path(spark, data_dir), scratch_folder(spark)
+    csv_path, work_path = csv_export_path(spark, data_dir), scratch_folder(spark)
     stages = flows.csv_to_model(
-        spark, export, f"{out}/work", f"{out}/model", f"{out}/history", 20, 0.25, _RANKS, _REG_PARAMS, "rmse", 500
+        spark, csv_path, work_path, **_outputs(spark), threshold=20, fraction=0.25, **_GRID, metric="rmse", k=500
     )
     return stages.withColumnRenamed("score", "rmse")
 
 
 def json_to_cross_validated_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """From JSON lines through CSV, Parquet and indexing to a cross-validated model; one row per stage."""
-    dumps, out = json_dumps_path(spark, data_dir), scratch_folder(spark)
-    stages = flows.json_to_model(
-        spark, dumps, f"{out}/work", f"{out}/model", f"{out}/history", 4, _RANKS, _REG_PARAMS, "rmse", 500
-    )
+    json_path, work_path = json_dumps_path(spark, data_dir), scratch_folder(spark)
+    stages = flows.json_to_model(spark, json_path, work_path, **_outputs(spark), folds=4, **_GRID, metric="rmse", k=500)
     return stages.withColumnRenamed("score", "rmse")
 
 
+def _outputs(spark: SparkSession) -> dict[str, str]:
+    folder = scratch_folder(spark)
+    return {"model_path": f"{folder}/model", "history_path": f"{folder}/history"}
+
+
+def _test_rows(found: experiments.Experiment, score_name: str) -> DataFrame:
+    return found.predictions.select(
+        "*",
+        F.lit(found.best.rank).alias("best_rank"),
+        F.lit(found.best.reg_param).alias("best_reg_param"),
+        constant(found.test_score).alias(score_name),
+    )
+
+
 def damped_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation and test errors of each book's damped mean rating, which a factor model must beat."""
     return baselines.damped_mean_errors(HoldOut().label(table(spark, data_dir, "interactions")), damping=1)
