@@ -44,7 +44,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if not largest:
         return None
     hashes, sizes = np.array(largest, dtype=np.int64).T
-    shares = _SHARES_PER_PARTITION * np.minimum(sizes // sampled_rows, _shuffle_partitions(spark))
+    shares = _SHARES_PER_PARTITION * np.minimum(sizes // sampled_rows, shuffle_partitions(spark))
     is_hot = key_hash.isin(hashes.tolist())
     return HotKeys(is_hot, F.when(is_hot, F.map_from_arrays(F.lit(hashes), F.lit(shares))[key_hash]).otherwise(1))
 
@@ -57,7 +57,7 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions, for work that is heavy although its input is small."""
-    return rows.repartition(_shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -127,7 +127,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return Facts(rows, on).lookup(table, how)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

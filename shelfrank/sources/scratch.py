@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.sources.folders import Location
 
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
@@ -73,3 +74,26 @@ def materialize(rows: DataFrame, wide_rows: bool = False) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.options(**(_SMALL_ROW_GROUPS if wide_rows else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_scoped(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove every scratch table that it made on the way."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when the query ends, not at some later garbage collection.
+
+    A job of several steps that each store their result then needs the disk of its largest step only.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
