@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfrank.operators.skew import lookup
-from shelfrank.schema import known, require_columns, require_integers
+from shelfrank.schema import known, require_columns, require_integers, require_positive
 from shelfrank.sources.scratch import materialize
 
 CHUNK_BYTES = 2**20
@@ -40,8 +40,23 @@ def unique_documents(documents: DataFrame) -> DataFrame:
     repeated = materialize(repeated)
     rows = lookup(documents.select("doc_id", "text", F.struct("*").alias("row")), repeated, "doc_id", "semi")
     chosen = rows.groupBy("doc_id").agg(F.max_by("row", F.struct("text", F.to_json("row"))).alias("row"))
-    single = lookup(documents.select("doc_id", F.struct("*").alias("row")), repeated, "doc_id", "anti")
-    return single.unionByName(chosen).select("row.*")
+    return without(documents, repeated).union(chosen.select("row.*"))
+
+
+def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``doc_id`` isn't in ``unwanted``."""
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    return lookup(rows, materialize(unwanted.select("doc_id").distinct()), "doc_id", "anti").select("row.*")
+
+
+def bounded_sample(rows: DataFrame, max_rows: int, seed: int, *keys: str) -> DataFrame:
+    """A sample of at most ``max_rows`` rows, chosen by a hash of their ``keys`` and so the same in any layout.
+
+    Nearly all rows are dropped where they are read, so the final choice is among few.
+    """
+    require_positive(max_rows=max_rows)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1)
+    return rows.where(draw <= 2.0**64 * max_rows / max(1, rows.count())).orderBy(draw).limit(max_rows)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:

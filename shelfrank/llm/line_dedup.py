@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.components import find_roots
 from shelfrank.llm.documents import id_and_text, unique_documents
+from shelfrank.llm.expressions import HAS_WORD, let
 from shelfrank.schema import require_positive
 from shelfrank.sources.scratch import materialize, materialize_scoped, releasing_shuffles
 
-_HAS_WORD = r"[^\x20\x09-\x0D]"
 _BYTES_PER_CHARACTER = 4
 _SKETCH_WORDS = 16
 _MEMBERS_PER_TILE = 256
@@ -80,7 +80,7 @@ def _distinct_lines(documents: DataFrame) -> DataFrame:
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     digest = F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low")
     return (
-        lines.where(F.col("line").rlike(_HAS_WORD))
+        lines.where(F.col("line").rlike(HAS_WORD))
         .groupBy(*digest)
         .agg(F.min(F.struct("doc_id", "line_no", "line")).alias("first"), F.count("*").alias("copies"))
         .select("high", "low", "first.*", "copies")
@@ -151,7 +151,7 @@ def _shingle_set(line: str, shingle: int) -> Column:
     def of(characters: Column) -> Column:
         return F.transform(_shingle_starts(characters, shingle), lambda at: _shingle_hash(characters, at, shingle))
 
-    return F.array_distinct(F.transform(F.array(_characters(line)), of)[0])
+    return F.array_distinct(let(_characters(line), of))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -160,11 +160,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
 
     def is_similar(sets: Column) -> Column:
         total = F.size(sets["left"]) + F.size(sets["right"])
-        common = F.array(F.size(F.array_intersect(sets["left"], sets["right"])))
-        return F.exists(common, lambda n: n / (total - n) >= similarity.threshold)
+        common = F.size(F.array_intersect(sets["left"], sets["right"]))
+        return let(common, lambda n: n / (total - n) >= similarity.threshold)
 
     sets = F.struct(*(_shingle_set(side, similarity.shingle).alias(side) for side in ("left", "right")))
-    return both.where(F.exists(F.array(sets), is_similar)).select("a", "b")
+    return both.where(let(sets, is_similar)).select("a", "b")
 
 
 def _matched_lines(stars: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -219,7 +219,7 @@ def _sketches(texts: DataFrame, shingle: int) -> DataFrame:
 def _rebuild(documents: DataFrame) -> DataFrame:
     """Join each text again from its blank lines and those whose numbers are ``kept``."""
     lines = F.col("lines")
-    blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(_HAS_WORD), at)))
+    blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(HAS_WORD), at)))
     staying = F.sort_array(F.concat(F.coalesce("kept", F.array().cast("array<int>")), blank))
     split = documents.select("doc_id", "kept", F.split("text", "\n").alias("lines")).withColumn("kept", staying)
     return split.select(

@@ -5,16 +5,65 @@ They report on every document, with digests in place of whole texts where those
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.llm import quality
+from shelfrank.llm.decontamination import flag_contaminated
+from shelfrank.llm.documents import id_and_text
+from shelfrank.llm.language_id import identify_languages, learn_languages
 from shelfrank.llm.line_dedup import remove_repeated_lines
+from shelfrank.llm.packing import cut_into_pieces, pack_pieces
+from shelfrank.llm.pii import Tagger, find_personal_data
+from shelfrank.llm.pii_examples import label_excerpts
+from shelfrank.llm.pii_patterns import KINDS
 from shelfrank.llm.simhash import near_duplicate_groups
 from shelfrank.llm.substring_dedup import remove_repeated_passages
 from shelfrank.llm.suffix_dedup import remove_repeated_bytes
 from shelfrank.queries.catalog import table
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the pattern matches, and all spans."""
+    documents = table(spark, data_dir, "documents")
+    found = find_personal_data(documents, Tagger.train(label_excerpts(documents)))
+    matched = F.filter("spans", lambda span: span["by_pattern"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size(found["spans"]) - F.size(matched)).cast("long").alias("n_added"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic measures, and whether it passes them and the cascade of style rules."""
+    documents, text, words = id_and_text(table(spark, data_dir, "documents")), F.col("text"), F.col("words")
+    measures = {
+        "n_words": F.size(words),
+        "word_chars": quality.word_characters(words),
+        "n_symbols": quality.count_symbols(text),
+        "n_dup_lines": quality.count_duplicate_lines(text),
+        "n_repeat_words": quality.count_repeated_words(words),
+    }
+    failure = quality.first_failure(text, quality.plan_cascade(documents, quality.STYLE_RULES), quality.STYLE_RULES)
+    return (
+        documents.withColumn("words", quality.words(text))
+        .withColumns({name: measure.cast("long") for name, measure in measures.items()})
+        .withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
+        .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(failure.isNull()))
+        .drop("text", "words")
+    )
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document goes when strings of 50 bytes that an earlier document has are removed."""
     cleaned = remove_repeated_bytes(table(spark, data_dir, "documents"), length=50)
@@ -38,3 +87,22 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are equal or nearly equal to an earlier line of the corpus."""
     return remove_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of the documents is ``held_out`` from learning."""
+    documents = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    predicted = identify_languages(documents, learn_languages(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document overlaps an item of the benchmark, and its longest overlap."""
+    return flag_contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes when all are packed into sequences of 2048 tokens."""
+    pieces = cut_into_pieces(table(spark, data_dir, "documents"), capacity=2048)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
