@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import percentage, total
-from shelfrank.operators.skew import Facts, lookup
+from shelfrank.operators.skew import lookup, lookup_each
 from shelfrank.schema import BOOKS, Roles, known
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import RollingTable, materialize
 
 
 def rows_per_id(rows: DataFrame, key: str) -> DataFrame:
@@ -111,27 +111,18 @@ def dense_core(
 ) -> DataFrame:
     """Keep the largest set of rows in which every user and every item reaches its threshold.
 
-    Users and items are removed in turns until neither side loses any. A turn looks only for the
-    rows of the ids that it removes and rewrites only the other side's counts, never the table.
+    The rows are collapsed to one count per pair. Users and items are then removed in turns until
+    neither side loses any. A turn reads only the pairs that the turn before it left, and frees them.
     """
-    rows = known(rows, *roles.pair)
-    facts = {key: Facts(rows.select(*roles.pair), key) for key in roles.pair}
-    counts = {key: materialize(rows_per_id(rows, key)) for key in roles.pair}
-    enough = {roles.user: F.col("n_rows") >= user_threshold, roles.item: F.col("n_rows") >= item_threshold}
-
-    unchecked = list(roles.pair)
-    while unchecked:
-        key = unchecked.pop(0)
-        other = roles.item if key == roles.user else roles.user
-        removed = counts[key].where(~enough[key]).select(key)
-        if removed.isEmpty():
-            continue
-        lost = facts[key].lookup(removed, "semi").select(other, F.lit(-1).alias("n_rows"))
-        left = counts[other].unionByName(lost).groupBy(other).agg(F.sum("n_rows").alias("n_rows"))
-        # Ids that an earlier turn removed come out negative, and must not be removed twice.
-        counts = {key: counts[key].where(enough[key]), other: materialize(left.where("n_rows > 0"))}
-        unchecked = [other]
-
-    for key in roles.pair:
-        rows = lookup(rows, counts[key].select(key), key, "semi")
-    return rows
+    spark, rows = rows.sparkSession, known(rows, *roles.pair)
+    thresholds = {roles.user: user_threshold, roles.item: item_threshold}
+    with RollingTable(spark) as survivors, RollingTable(spark) as losers:
+        pairs, unchecked = survivors.store(rows.groupBy(*roles.pair).count()), list(roles.pair)
+        while unchecked:
+            key = unchecked.pop(0)
+            sizes = pairs.groupBy(key).agg(F.sum("count").alias("n_rows"))
+            removed = losers.store(sizes.where(F.col("n_rows") < thresholds[key]).select(key))
+            if not removed.isEmpty():
+                pairs = survivors.advance(lambda: lookup(pairs, removed, key, "anti"))
+                unchecked = [other for other in roles.pair if other != key]
+        return lookup_each(rows, {key: materialize(pairs.select(key).distinct()) for key in roles.pair}, "semi")

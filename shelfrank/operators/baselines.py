@@ -37,7 +37,7 @@ def fit_biases(ratings: DataFrame, iterations: int = 5, damping: float = 1, role
     require_positive(iterations=iterations)
     pairs = pair_sums(ratings, roles)
     mean = pairs.agg(F.sum("stars") / F.sum("n")).collect()[0][0] or 0.0
-    facts = {key: Facts(pairs, key) for key in roles.pair}
+    facts = Facts(pairs, *roles.pair)
 
     def solve(key: str, rows: DataFrame) -> DataFrame:
         bias = F.sum(F.col("stars") - F.col("n") * (mean + F.col("bias"))) / (F.sum("n") + damping)
@@ -46,8 +46,8 @@ def fit_biases(ratings: DataFrame, iterations: int = 5, damping: float = 1, role
     rows = pairs.withColumn("bias", F.lit(0.0))
     for iteration in range(1, iterations + 1):
         items = solve(roles.item, rows)
-        users = solve(roles.user, facts[roles.item].lookup(items.drop("n_ratings")))
+        users = solve(roles.user, facts.lookup({roles.item: items.drop("n_ratings")}))
         if iteration < iterations:
-            rows = facts[roles.user].lookup(users.drop("n_ratings"))
+            rows = facts.lookup({roles.user: users.drop("n_ratings")})
     sides = zip(roles.sides.items(), (users, items))
     return stack_labelled({side: table.withColumnRenamed(key, "id") for (side, key), table in sides}, "side")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.concurrency import map_concurrently
 from shelfrank.operators.numbering import number_rows
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.skew import lookup, lookup_each
 from shelfrank.schema import INT32_MAX, known
 from shelfrank.sources.scratch import materialize
 
@@ -70,7 +70,5 @@ def add_indexes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     def dictionary(position: int) -> DataFrame:
         return key_dictionary(known(rows, *keys[: position + 1]), keys[position])
 
-    indexed = rows
-    for key, table in zip(keys, map_concurrently(rows.sparkSession, dictionary, range(len(keys)))):
-        indexed = lookup(indexed, table, key)
-    return indexed
+    dictionaries = map_concurrently(rows.sparkSession, dictionary, range(len(keys)))
+    return lookup_each(rows, dict(zip(keys, dictionaries)))

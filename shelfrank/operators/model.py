@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import dot
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.skew import lookup_each
 from shelfrank.schema import BOOKS, Roles, require_columns
 
 
@@ -39,11 +39,16 @@ class FactorModel:
 
         Rows whose user or item the model doesn't know are dropped, or get null if ``keep_cold``.
         """
-        how = "left" if keep_cold else "inner"
-        rows = lookup(rows, self.users.withColumnRenamed("features", "_user"), self.roles.user, how)
-        rows = lookup(rows, self.items.withColumnRenamed("features", "_item"), self.roles.item, how)
         prediction = dot("_user", "_item", self.rank).cast(data_type)
-        return rows.withColumn(self.roles.prediction, prediction).drop("_user", "_item")
+        return self.with_features(rows, keep_cold).withColumn(self.roles.prediction, prediction).drop("_user", "_item")
+
+    def with_features(self, rows: DataFrame, keep_cold: bool = False) -> DataFrame:
+        """Add the vectors of each row's user and item, as ``_user`` and ``_item``."""
+        vectors = {
+            self.roles.user: self.users.withColumnRenamed("features", "_user"),
+            self.roles.item: self.items.withColumnRenamed("features", "_item"),
+        }
+        return lookup_each(rows, vectors, "left" if keep_cold else "inner")
 
     def transposed(self) -> FactorModel:
         """The same model with the sides swapped, so that whatever is done for users can be done for items."""

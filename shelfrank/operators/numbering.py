@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.skew import lookup, split_hot
+from shelfrank.operators.skew import Facts, lookup
 from shelfrank.schema import known
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import small_table
@@ -57,7 +57,7 @@ def number_within(rows: DataFrame, name: str, group: str, order_by: Sequence[Col
 
     Ordinary groups take one window. Hot groups are sorted across many tasks instead.
     """
-    ordinary, hot = split_hot(known(rows, group), [group])
+    ordinary, hot = Facts(known(rows, group), group).split_hot(group)
     window = Window.partitionBy(group).orderBy(*order_by)
     numbered = ordinary.withColumn(name, F.row_number().over(window).cast("long"))
     if hot is None:

@@ -2,57 +2,115 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cached_property
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
+from shelfrank.sources.scratch import materialize
+
 BROADCAST_BYTES_SETTING = "spark.shelfrank.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.shelfrank.hotKeyRows"
 
+# A key is one column, or a tuple of columns.
+Key = str | tuple[str, ...]
+
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _DEFAULT_HOT_KEY_ROWS = 50_000
-# No key outside the thousand largest can hold more than 0.1% of a table.
-_MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# A key that would fill less than one such slice of an even partition does no harm.
+_SLICES_PER_PARTITION = 32
 _SHARES_PER_PARTITION = 8
 _ROW_OVERHEAD_BYTES = 16
 
 
-class HotKeys(NamedTuple):
-    """Whether a row's key is hot, and into how many ``shares`` its rows should be dealt (1 if it isn't)."""
+class Facts:
+    """A large table whose rows are matched, by each of some ``keys``, against tables with one row per key.
 
-    is_hot: Column
-    shares: Column
+    If a join needs them, the hot values of all keys are found in one pass over a sample, which only
+    decides how work is divided, never what is returned.
+    """
 
+    def __init__(self, rows: DataFrame, *keys: Key):
+        self._rows = rows
+        self._keys = [_columns(key) for key in keys]
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys with very many rows, or ``None`` if there are no such keys.
+    def lookup(self, tables: Mapping[Key, DataFrame], how: str = "inner") -> DataFrame:
+        """Join with the table of each key (inner, left, semi or anti), keeping the facts' columns first.
 
-    They are found on a sample, which only decides how work is divided, never what is returned.
-    """
-    spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
-    key_hash = F.xxhash64(*keys)
-    counts = rows.select(*keys).sample(sampled_rows / hot_rows, seed=0).groupBy(key_hash).count()
-    largest = counts.where(F.col("count") >= sampled_rows).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    if not largest:
-        return None
-    hashes, sizes = np.array(largest, dtype=np.int64).T
-    shares = _SHARES_PER_PARTITION * np.minimum(sizes // sampled_rows, shuffle_partitions(spark))
-    is_hot = key_hash.isin(hashes.tolist())
-    return HotKeys(is_hot, F.when(is_hot, F.map_from_arrays(F.lit(hashes), F.lit(shares))[key_hash]).otherwise(1))
-
-
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Return the rows of ordinary keys, and those of at most a thousand hot keys if there are any."""
-    hot = find_hot_keys(rows, keys)
-    return (rows, None) if hot is None else (rows.where(~hot.is_hot), rows.where(hot.is_hot))
+        A table may be read twice, so it should be stored or materialized. If it is small enough
+        it is broadcast, and the facts stay where they are. Otherwise both sides are shuffled, with
+        the facts of each hot key dealt over many partitions.
+        """
+        if how not in ("inner", "left", "semi", "anti"):
+            raise ValueError(f"unsupported join type {how!r}")
+        joined, own = self._rows, self._rows.columns
+        for key, table in tables.items():
+            key = _columns(key)
+            if fits_broadcast(table):
+                joined = joined.join(F.broadcast(table), key, how)
+            elif self._keys.index(key) in self._hot:
+                joined = self._salted_join(joined, table, key, how)
+            else:
+                joined = joined.join(table, key, how)
+        return joined.select(*own, *(name for name in joined.columns if name not in own))
+
+    def split_hot(self, key: Key) -> tuple[DataFrame, DataFrame | None]:
+        """The rows with an ordinary value of the key, and those with a hot one if there are any."""
+        if self._keys.index(_columns(key)) not in self._hot:
+            return self._rows, None
+        rows = self._with_shares(self._rows, _columns(key))
+        return rows.where("_shares IS NULL").drop("_shares"), rows.where("_shares IS NOT NULL").drop("_shares")
+
+    @cached_property
+    def _hot(self) -> dict[int, DataFrame]:
+        """By a key's number, a table with the ``_hash`` of each hot value and the ``_shares`` to deal it into.
+
+        A hot value fills a slice of a partition, so a table has at most 32 rows per shuffle partition.
+        """
+        spark = self._rows.sparkSession
+        hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+        sampled_rows, partitions = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY), shuffle_partitions(spark)
+        sample = self._rows.select(*{name for key in self._keys for name in key}).sample(sampled_rows / hot_rows, 0)
+        hashes = sample.select(F.posexplode(F.array(*(F.xxhash64(*key) for key in self._keys))).alias("key", "_hash"))
+        large = materialize(hashes.groupBy("key", "_hash").count().where(F.col("count") >= sampled_rows))
+        shares = _SHARES_PER_PARTITION * F.least(F.floor(F.col("count") / sampled_rows), F.lit(partitions))
+        return {
+            key: large.where(f"key = {key} AND count * {_SLICES_PER_PARTITION * partitions} >= {total}").select(
+                "_hash", shares.alias("_shares")
+            )
+            for key, total in large.groupBy("key").sum("count").collect()
+        }
+
+    def _with_shares(self, rows: DataFrame, key: list[str]) -> DataFrame:
+        hot = F.broadcast(self._hot[self._keys.index(key)])
+        return rows.withColumn("_hash", F.xxhash64(*key)).join(hot, "_hash", "left").drop("_hash")
+
+    def _salted_join(self, rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+        schema = self._rows.schema
+        values = [field.name for field in schema if isinstance(field.dataType, NumericType | StringType)]
+        # The input partition separates exact copies too. Unlike a random number, it is the same when
+        # a lost task runs again.
+        salt = F.coalesce(F.pmod(F.xxhash64(F.spark_partition_id(), *values), "_shares"), F.lit(0))
+        # Equal keys hash alike only if they have the same type.
+        table = table.withColumns({name: F.col(name).try_cast(schema[name].dataType) for name in key})
+        dealt = self._with_shares(rows, key).withColumn("_salt", salt)
+        copied = self._with_shares(table, key).withColumn("_salt", F.expr("explode(sequence(0, nvl(_shares, 1) - 1))"))
+        return dealt.drop("_shares").join(copied.drop("_shares"), [*key, "_salt"], how).drop("_salt")
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` once with a stored table that has one row per key. See ``Facts.lookup``."""
+    return lookup_each(rows, {tuple(_columns(on)): table}, how)
+
+
+def lookup_each(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with one stored table per key. Chained ``lookup`` calls would run the earlier joins again."""
+    return Facts(rows, *tables).lookup(tables, how)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -60,6 +118,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most uncompressed bytes to send to every executor, or -1 if broadcasts are turned off."""
+    if _own_threshold(spark) < 0:
+        return -1
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is small enough to send to every executor.
 
@@ -67,69 +137,34 @@ def fits_broadcast(table: DataFrame) -> bool:
     most ``spark.shelfrank.broadcastBytes`` uncompressed. It never is if broadcasts are turned off.
     """
     spark = table.sparkSession
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold < 0:
+    if (limit := broadcast_limit(spark)) < 0:
         return False
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _own_threshold(spark):
         return True
-    widths = [str(_ROW_OVERHEAD_BYTES), *map(_field_bytes, table.schema)]
-    measured = table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()[0][0]
-    return measured <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-
+    return table.selectExpr(f"coalesce(sum({row_bytes(table)}), 0)").collect()[0][0] <= limit
 
-class Facts:
-    """A large table whose rows are matched, by key, against tables with one row per key."""
-
-    def __init__(self, rows: DataFrame, on: str | Sequence[str]):
-        self._rows = rows
-        self._keys = [on] if isinstance(on, str) else list(on)
 
-    @cached_property
-    def _hot(self) -> HotKeys | None:
-        return find_hot_keys(self._rows, self._keys)
+def row_bytes(table: DataFrame) -> str:
+    """A SQL expression for the uncompressed size of a row."""
+    return " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_field_bytes, table.schema)])
 
-    def lookup(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join with ``table`` (inner, left, semi or anti), keeping the facts' columns first.
-
-        ``table`` may be read twice, so it should be stored or materialized. If it is small enough
-        it is broadcast, and the facts stay where they are. Otherwise both sides are shuffled, with
-        the facts of each hot key dealt over many partitions.
-        """
-        if how not in ("inner", "left", "semi", "anti"):
-            raise ValueError(f"unsupported join type {how!r}")
-        if fits_broadcast(table):
-            joined = self._rows.join(F.broadcast(table), self._keys, how)
-        elif self._hot is None:
-            joined = self._rows.join(table, self._keys, how)
-        else:
-            joined = self._salted_join(table, how)
-        own = self._rows.columns
-        return joined.select(*own, *(name for name in joined.columns if name not in own))
 
-    def _salted_join(self, table: DataFrame, how: str) -> DataFrame:
-        schema = self._rows.schema
-        values = [field.name for field in schema if isinstance(field.dataType, NumericType | StringType)]
-        # The input partition separates exact copies too. Unlike a random number, it is the same when
-        # a lost task runs again.
-        salt = F.when(self._hot.is_hot, F.pmod(F.xxhash64(F.spark_partition_id(), *values), self._hot.shares))
-        copies = F.sequence(F.lit(0), self._hot.shares - 1)
-        # Equal keys hash alike only if they have the same type.
-        table = table.withColumns({key: F.col(key).try_cast(schema[key].dataType) for key in self._keys})
-        return (
-            self._rows.withColumn("_salt", salt.otherwise(0))
-            .join(table.withColumn("_salt", F.explode(copies)), [*self._keys, "_salt"], how)
-            .drop("_salt")
-        )
+@contextmanager
+def broadcast_value(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Send a value of a checked size to the executors, and release it when the block ends."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` once with a stored table that has one row per key. See ``Facts.lookup``."""
-    return Facts(rows, on).lookup(table, how)
+def _columns(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _own_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _field_bytes(field: StructField) -> str:

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.skew import split_hot
+from shelfrank.operators.skew import lookup
 from shelfrank.schema import known, require_positive
+from shelfrank.sources.scratch import materialize
 
 
 def first_k(
@@ -51,16 +52,10 @@ def top_levels(
 def top_k_with_ties(rows: DataFrame, group: Sequence[str], score: str, k: int, name: str = "rank") -> DataFrame:
     """Keep the rows that fewer than ``k`` rows of their group exceed in ``score``, with their rank.
 
-    Ties share a rank and leave a gap, so a group can keep far more than ``k`` rows. The rows of a
-    hot group therefore stay where they are and are matched against its best ``k`` scores. Rows with
-    a null group or score are dropped.
+    Ties share a rank and leave a gap, so a group can keep far more than ``k`` rows. The rows are
+    therefore never sorted, but matched against their group's best ``k`` scores. Rows with a null
+    group or score are dropped.
     """
-    require_positive(k=k)
-    ordinary, hot = split_hot(known(rows, *group, score), group)
-    rank = F.rank().over(Window.partitionBy(*group).orderBy(F.col(score).desc()))
-    top = ordinary.withColumn(name, rank).where(F.col(name) <= k)
-    if hot is None:
-        return top
-    levels = top_levels(hot, group, score, k)
-    k_per_hot_group = levels.select(*group, score, F.col("rank").cast("int").alias(name))
-    return top.unionByName(hot.join(F.broadcast(k_per_hot_group), [*group, score]))
+    rows = known(rows, *group, score)
+    levels = top_levels(rows, group, score, k).select(*group, score, F.col("rank").cast("int").alias(name))
+    return lookup(rows.drop(name), materialize(levels), [*group, score])

@@ -78,13 +78,46 @@ def materialize(rows: DataFrame, wide_rows: bool = False) -> DataFrame:
 
 def materialize_scoped(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``build`` returns, and remove every scratch table that it made on the way."""
-    path = f"{scratch_folder(spark)}/rows"
+    return _write_scoped(spark, build, f"{scratch_folder(spark)}/rows")
+
+
+def _write_scoped(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
     with scratch_scope(spark):
         rows = build()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class RollingTable:
+    """Scratch space for a loop. Only the last ``keep`` tables stored here exist, and none after the block."""
+
+    def __init__(self, spark: SparkSession, keep: int = 1):
+        self._spark, self._keep = spark, keep
+        self._folders: list[Location] = []
+
+    def __enter__(self) -> RollingTable:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._shrink(0)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. ``rows`` may be derived from the table that this one displaces."""
+        return self.advance(lambda: rows)
+
+    def advance(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """Like ``materialize_scoped``, for a turn of the loop that needs scratch tables of its own."""
+        self._folders.append(_fresh_folder(self._spark))
+        stored = _write_scoped(self._spark, build, (self._folders[-1] / "rows").path)
+        self._shrink(self._keep)
+        return stored
+
+    def _shrink(self, size: int) -> None:
+        while len(self._folders) > size:
+            oldest = self._folders.pop(0)
+            oldest.file_system.delete(oldest.hadoop_path, True)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files when the query ends, not at some later garbage collection.

@@ -1,10 +1,13 @@
 """The Spark session and the test tables."""
 
 import os
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfrank.sources.scratch import scratch_folder, scratch_scope
 from tests.awkward_tables import write_awkward_tables
 from tests.support import LARGE_CLUSTER, settings
 
@@ -27,13 +30,28 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tiny_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture
+def scratch_tables(spark):
+    """Sends scratch tables to a folder of their own, and gives a function that counts those that exist."""
+    with scratch_scope(spark):
+        folder = Path(urlparse(scratch_folder(spark)).path).parent
+        yield lambda: len(list(folder.rglob("_SUCCESS")))
 
 
 @pytest.fixture(scope="session")

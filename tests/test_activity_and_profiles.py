@@ -59,6 +59,18 @@ def test_dense_core_equals_repeated_filtering(spark, either_plan, thresholds):
     assert bag(activity.dense_core(small_table(spark, rows, RATINGS), *thresholds)) == peel(rows, *thresholds)
 
 
+def test_late_turns_of_the_dense_core_read_only_survivors_and_free_earlier_ones(spark, monkeypatch, scratch_tables):
+    chain, turns, lookup = [(n, n + step, 3) for n in range(6) for step in (0, 1)], [], activity.lookup
+
+    def watched(pairs, *others):
+        turns.append((pairs.count(), scratch_tables()))
+        return lookup(pairs, *others)
+
+    monkeypatch.setattr(activity, "lookup", watched)
+    assert activity.dense_core(small_table(spark, chain, RATINGS), 2, 2).isEmpty()
+    assert turns == [(n_pairs, 2) for n_pairs in (12, 10, 8, 6, 4, 2)]
+
+
 def test_dense_core_of_whole_tables(spark, any_dir):
     rows = database(any_dir).sql("FROM interactions").fetchall()
     assert bag(reports.dense_core_filter(spark, any_dir)) == peel(rows, 20, 20)

@@ -5,8 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.operators import skew
+from shelfrank.operators.indexing import add_indexes
+from shelfrank.operators.model import FactorModel
 from shelfrank.operators.numbering import number_rows, number_within
-from shelfrank.operators.skew import BROADCAST_BYTES_SETTING, fits_broadcast, lookup
+from shelfrank.operators.skew import BROADCAST_BYTES_SETTING, Facts, fits_broadcast, lookup
 from shelfrank.operators.topk import first_k, top_k_with_ties
 from shelfrank.sources.tables import small_table
 from tests.support import LARGE_CLUSTER, bag, plan_of, settings
@@ -36,6 +39,25 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, value, partitions):
     assert max(loads) <= 6400 / 2
 
 
+def test_thousands_of_hot_keys_are_split(spark):
+    facts = spark.range(1500 * 40 + 100).selectExpr("if(id < 100, -id - 1, id % 1500) AS key")
+    with settings(spark, {skew.HOT_KEY_ROWS_SETTING: "30", "spark.sql.shuffle.partitions": "64"}):
+        ordinary, hot = Facts(facts, "key").split_hot("key")
+        assert (ordinary.count(), hot.distinct().count()) == (100, 1500)
+
+
+@pytest.mark.parametrize("job", ["score", "index"])
+def test_both_sides_hot_keys_come_from_one_pass_that_runs_no_join(spark, monkeypatch, job):
+    rows = spark.range(600).selectExpr("if(id % 3 = 0, 0, id) AS user_id", "if(id % 3 = 1, 0, id) AS book_id")
+    users, books = (spark.range(600).selectExpr(f"id AS {key}", "array(1F) AS features") for key in rows.columns)
+    samples, materialize = [], skew.materialize
+    monkeypatch.setattr(skew, "materialize", lambda sample: samples.append(plan_of(sample)) or materialize(sample))
+    with settings(spark, LARGE_CLUSTER):
+        result = FactorModel(users, books, 1).score(rows) if job == "score" else add_indexes(rows, rows.columns)
+        assert result.count() == 600 and plan_of(result).count("SortMergeJoin") == 2
+    assert len(samples) == 1 and "Join" not in samples[0]
+
+
 def test_broadcast_check_measures_bytes_not_rows(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1", BROADCAST_BYTES_SETTING: "2048"}):
         assert fits_broadcast(small_table(spark, [("x",)] * 10, "id string"))
