@@ -2,78 +2,37 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.draws import SEED
 from shelfrank.functions.numbers import norm, total, unit_vector
 from shelfrank.operators.activity import user_set
 from shelfrank.operators.merging import stack_labelled
 from shelfrank.operators.model import FactorModel, vector_length
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.ranking import list_metrics, mean_metrics
-from shelfrank.operators.search import (
-    barred_for,
-    block_capacity,
-    exact_search,
-    first_unbarred,
-    merge_answers,
-    places,
-    search_block,
-    search_blocks,
-)
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.search import barred_for, first_unbarred, places, search
+from shelfrank.operators.skew import lookup, lookup_each
 from shelfrank.operators.topk import first_k
-from shelfrank.schema import BOOKS, Roles, known, require_positive
+from shelfrank.schema import BOOKS, Roles, known
 from shelfrank.sources.scratch import materialize
 
-# Lists drawn up for the panel run this much deeper than k, to leave room for books already shelved.
-_PANEL_DEPTH = 10
-# Stored features carry about seven digits, so directions that agree this far are the same.
-_DIRECTION_DIGITS = 6
+# Approximate searches aim this high, so that they stay above 90% whatever their panel happens to hold.
+APPROXIMATE_RECALL = 0.95
 
 
-def recommend(model: FactorModel, shelved: DataFrame, k: int = 10, block_size: int | None = None) -> DataFrame:
-    """Each user's ``k`` best-scored items among those they haven't ``shelved``, exactly.
-
-    Returns the user, ``place`` from 1, the item and its ``score``. Ties go to the lower id.
-    """
-    queries, items, barred = _search_tables(model, shelved)
-    return _named(places(exact_search(queries, items, model.rank, k, barred, block_size)), model.roles)
-
-
-def recommend_from_shortlist(
-    model: FactorModel,
-    shelved: DataFrame,
-    k: int = 10,
-    shortlist_size: int = 4096,
-    panel_size: int = 1024,
-    seed: int = SEED,
+def recommend(
+    model: FactorModel, shelved: DataFrame, k: int = 10, cell_size: int | None = None, recall: float = 1
 ) -> DataFrame:
-    """Like ``recommend``, but approximate, at a cost per user that doesn't grow with the catalogue.
+    """Each user's ``k`` best-scored items among those they haven't ``shelved``.
 
-    A random panel of users searches the whole catalogue, and the items that they place highest form
-    the shortlist for everyone. Scores are true. A user for whom the shortlist holds fewer than
-    ``k`` new items gets an exact search instead, so no list is cut short.
+    Returns the user, ``place`` from 1, the item and its ``score``. Ties go to the lower id. The
+    lists are exact, or with a ``recall`` below 1 hold about that share of the exact lists' items.
     """
-    require_positive(k=k, shortlist_size=shortlist_size, panel_size=panel_size)
     queries, items, barred = _search_tables(model, shelved)
-    panel = queries.where(norm("features", model.rank) > 0)
-    panel = panel.orderBy(F.xxhash64(F.lit(seed), "query"), "query").limit(panel_size)
-    votes = places(exact_search(panel, items, model.rank, k * _PANEL_DEPTH))
-    support = votes.groupBy("item").agg(F.min("place").alias("best_place"), F.count("*").alias("votes"))
-    chosen = support.orderBy("best_place", F.desc("votes"), "item").limit(shortlist_size)
-    shortlist = materialize(items.join(F.broadcast(chosen), "item", "semi"))
-    answers = materialize(search_block(queries, shortlist, shortlist_size, k, barred)).where(F.size("items") == k)
-
-    unserved = materialize(queries.join(answers, "query", "anti"))
-    if not unserved.isEmpty():
-        their_items = lookup(barred, unserved.select("query"), "query", "semi")
-        answers = answers.unionByName(exact_search(unserved, items, model.rank, k, their_items))
-    return _named(places(answers), model.roles)
+    return _named(places(search(queries, items, model.rank, k, barred, cell_size, recall)), model.roles)
 
 
 def as_single_precision(recommended: DataFrame, roles: Roles = BOOKS) -> DataFrame:
@@ -138,45 +97,33 @@ def catalogue_metrics(model: FactorModel, shelved: DataFrame, later: DataFrame,
     hadn't shelved it before. Only users with a relevant item are searched for and counted.
     """
     queries, items, barred = _search_tables(model, shelved)
-    added = lookup(_barred(later, model.roles), queries.select("query"), "query", "semi")
-    added = materialize(lookup(added, items.select("item"), "item", "semi").distinct())
+    in_model = {"query": queries.select("query"), "item": items.select("item")}
+    added = materialize(lookup_each(_barred(later, model.roles), in_model, "semi").distinct())
     repeated = lookup(barred, added, added.columns, "semi").distinct()
     relevant = materialize(added.join(repeated, added.columns, "anti"))
 
     judged = queries.join(relevant.select("query").distinct(), "query")
-    recommended = places(exact_search(judged, items, model.rank, k, barred))
+    recommended = places(search(judged, items, model.rank, k, barred))
     return mean_metrics(list_metrics(recommended, relevant, k, Roles("query", "item")))
 
 
 def similar_items(
-    factors: DataFrame, k: int = 10, cell_size: int = 1024, probes: int = 8, seed: int = SEED, roles: Roles = BOOKS
+    factors: DataFrame,
+    k: int = 10,
+    cell_size: int | None = None,
+    recall: float = APPROXIMATE_RECALL,
+    roles: Roles = BOOKS,
 ) -> DataFrame:
-    """Each item's ``k`` nearest other items by cosine, approximately. Zero vectors are left out.
+    """Each item's ``k`` nearest other items by cosine. Zero vectors are left out.
 
-    Random items serve as the centres of cells with about ``cell_size`` members, and an item is
-    compared only with the members of its ``probes`` nearest cells. Every ``similarity`` is true. An
-    item that finds fewer than ``k`` neighbours that way gets an exact search.
+    The lists hold at least about the share ``recall`` of the exact ones. Every ``similarity`` is true.
     """
-    require_positive(k=k, cell_size=cell_size, probes=probes)
     rank = vector_length(factors)
     directed = factors.where(norm("features", rank) > 0)
     queries = materialize(directed.select(roles.item, unit_vector("features", rank)).toDF("query", "features"))
-    # Of any number of items with one direction, only the lowest k + 1 ids can be anyone's neighbours.
-    direction = F.expr(f"transform(features, value -> bigint(rint(value * 1e{_DIRECTION_DIGITS})))")
-    items = queries.select(F.col("query").alias("item"), "features", direction.alias("direction"))
-    items = materialize(first_k(items, ["direction"], ["item"], k + 1).select("item", "features"))
-
-    n_cells = min(math.ceil(items.count() / cell_size), block_capacity(rank))
-    centres = items.orderBy(F.xxhash64(F.lit(seed), "item"), "item").limit(n_cells)
-    nearest = materialize(search_block(queries, centres, n_cells, probes).join(queries, "query").drop("scores"))
-    members = items.join(nearest.selectExpr("query AS item", "items[0] AS block"), "item")
-    requests = nearest.selectExpr("query", "features", "array(query) AS excluded", "explode(items) AS block")
-    answers = materialize(merge_answers(search_blocks(requests, members, rank, k), k)).where(F.size("items") == k)
-
-    unserved = materialize(queries.join(answers, "query", "anti"))
-    if not unserved.isEmpty():
-        themselves = unserved.selectExpr("query", "query AS item")
-        answers = answers.unionByName(exact_search(unserved, items, rank, k, themselves))
+    # Of any number of items with exactly one direction, only the lowest k + 1 ids can be anyone's neighbours.
+    items = materialize(first_k(queries.toDF("item", "features"), ["features"], ["item"], k + 1).drop("place"))
+    answers = search(queries, items, rank, k, queries.selectExpr("query", "query AS item"), cell_size, recall)
     return places(answers).toDF(roles.item, "place", f"similar_{roles.item}", "similarity")
 
 

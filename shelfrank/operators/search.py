@@ -8,6 +8,7 @@ An answer is a row with a ``query`` and its ordered lists of ``items`` and ``sco
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,56 +16,148 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from shelfrank.functions.arrays import to_matrix
+from shelfrank.functions.boxes import directions_and_lengths
 from shelfrank.functions.numbers import norm
 from shelfrank.functions.top_products import SLACK, ItemBlock
+from shelfrank.operators.cells import CellIndex, Page, bounded_sample
 from shelfrank.operators.numbering import number_rows
-from shelfrank.operators.skew import lookup, spread
+from shelfrank.operators.skew import broadcast_value, lookup, lookup_each, spread
 from shelfrank.operators.topk import first_k
 from shelfrank.schema import require_positive
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import RollingTable, materialize, materialize_scoped
 from shelfrank.sources.tables import small_table
 
-_VALUES_PER_BLOCK = 2**19
+# A catalogue of up to about 4 MB of vectors is sent to the queries whole.
+_BROADCAST_VALUES = 2**19
+_ITEMS_PER_CELL = 2048
 _QUERY_VALUES_PER_TASK = 2**18
+_WAVE_GROWTH = 8
+_MOST_CELLS_PER_WAVE = 256
+_PANEL_QUERIES = 512
 _WORD_BITS = 64
 
 
-def block_capacity(rank: int) -> int:
-    """The most items that one task searches, or that are broadcast: about 4 MB of vectors."""
-    return max(1, _VALUES_PER_BLOCK // rank)
+def search(
+    queries: DataFrame,
+    items: DataFrame,
+    rank: int,
+    k: int,
+    barred: DataFrame,
+    cell_size: int | None = None,
+    recall: float = 1,
+) -> DataFrame:
+    """Answer each query with its ``k`` best items, lower id first on ties.
 
+    A catalogue that is too large to broadcast is cut into cells by direction and length. Each query
+    visits its most promising cells first, in waves, until no cell can beat its k-th score.
 
-def search_block(
-    queries: DataFrame, items: DataFrame, max_items: int, k: int, barred: DataFrame | None = None
-) -> DataFrame:
-    """Answer all queries from one block of at most ``max_items`` items, which is broadcast."""
-    spark = queries.sparkSession
-    table = items.select("item", "features").limit(max_items + 1).toArrow()
-    if len(table) > max_items:
-        raise ValueError(f"a block may hold at most {max_items} items")
+    With a ``recall`` below 1, cells are also skipped on an estimate. A panel of queries is searched
+    exactly to learn how bold that may be while finding this share of the true answers. Lists stay
+    whole and scores true either way.
+    """
+    require_positive(k=k, cell_size=1 if cell_size is None else cell_size)
+    if not 0 < recall <= 1:
+        raise ValueError(f"recall must be above 0 and at most 1, not {recall!r}")
+    n_items = items.count()
+    if n_items <= (cell_size or _BROADCAST_VALUES // rank):
+        return _search_whole(queries, items, k, barred)
+
+    def by_cells() -> DataFrame:
+        cells = _CellSearch(CellIndex(items, n_items, rank, cell_size or _ITEMS_PER_CELL), rank, k, barred)
+        directed = queries.where(norm("features", rank) > 0)
+        undirected = queries.where(norm("features", rank) == 0).select("query")
+        answers = cells.answer(directed, 1 if recall == 1 else cells.boldest_stretch(directed, recall))
+        return answers if undirected.isEmpty() else answers.unionByName(_lowest_ids(undirected, items, k, barred))
+
+    return materialize_scoped(queries.sparkSession, by_cells)
+
+
+class _CellSearch:
+    """The search of one index for ``k`` items per query."""
+
+    def __init__(self, index: CellIndex, rank: int, k: int, barred: DataFrame):
+        self._spark, self._index, self._rank, self._k = barred.sparkSession, index, rank, k
+        by_cell = lookup(barred, index.members.select("item", "block"), "item").groupBy("query", "block")
+        self._excluded = materialize(by_cell.agg(F.collect_set("item").alias("excluded")))
+
+    def answer(self, queries: DataFrame, stretch: float) -> DataFrame:
+        """Answer non-zero queries, taking the cells to lie ``stretch`` times as far away as they can."""
+        answers = small_table(self._spark, [], _answer_schema(queries, self._index.members))
+        with RollingTable(self._spark) as best, RollingTable(self._spark) as asked:
+            for page in self._index.pages():
+                wave = slice(0, 1)
+                while wave.start < len(page.blocks):
+                    requests = self._requests(queries, answers, page, wave, stretch, asked)
+                    if requests.isEmpty():
+                        break
+                    answers = best.advance(partial(self._improve, answers, requests))
+                    wave = slice(wave.stop, min(_WAVE_GROWTH * wave.stop, wave.stop + _MOST_CELLS_PER_WAVE))
+            return materialize(answers)
+
+    def boldest_stretch(self, queries: DataFrame, recall: float) -> float:
+        """The largest stretch at which a panel of queries still visits that share of its true answers."""
+        panel = materialize(bounded_sample(queries, queries.count(), _PANEL_QUERIES))
+        found = self.answer(panel, 1).selectExpr("query", "explode(items) AS item", "array_min(scores) AS floor")
+        needs = found.join(self._index.members.select("item", "block"), "item").groupBy("query", "floor")
+        needs = needs.agg(F.collect_list("block").alias("blocks")).join(panel, "query").toArrow()
+        if not len(needs):
+            return 1
+        directions, lengths = directions_and_lengths(to_matrix(needs["features"]))
+        floors, limits = np.asarray(needs["floor"]) / lengths, []
+        for blocks, boxes in self._index.pages():
+            for direction, floor, needed in zip(directions, floors, needs["blocks"].to_numpy()):
+                cells = np.searchsorted(blocks, needed[np.isin(needed, blocks)])
+                leeway = 1 - max(floor, 0) / np.maximum(boxes.longest[cells], SLACK)
+                limits.append(leeway / np.maximum(boxes.gaps(direction[None])[0, cells], SLACK))
+        return max(1, np.quantile(np.concatenate(limits), 1 - recall, method="lower"))
+
+    def _requests(
+        self, queries: DataFrame, answers: DataFrame, page: Page, wave: slice, stretch: float, asked: RollingTable
+    ) -> DataFrame:
+        """Store a request for each query and each cell of this wave that could improve its answer."""
+        floor = F.coalesce(F.get("scores", self._k - 1), F.lit(float("-inf"))).alias("floor")
+        floors = spread(queries, "query").join(answers, "query", "left").select("query", "features", floor)
+        with broadcast_value(self._spark, page) as shared:
+
+            def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    yield from shared.value.visits(batch, wave, stretch)
+
+            return asked.store(floors.mapInArrow(visits, f"{floors.schema.toDDL()}, block long"))
+
+    def _improve(self, answers: DataFrame, requests: DataFrame) -> DataFrame:
+        found = search_blocks(requests, self._excluded, self._index.members, self._rank, self._k)
+        return merge_answers(answers.unionByName(found), self._k)
+
+
+def _search_whole(queries: DataFrame, items: DataFrame, k: int, barred: DataFrame) -> DataFrame:
+    spark, table = queries.sparkSession, items.select("item", "features").toArrow()
     if not len(table):
         return small_table(spark, [], _answer_schema(queries, items))
-    queries = spread(queries, "query")
-    if barred is not None:
-        queries = _with_excluded(queries, lookup(barred, items.select("item"), "item", "semi"), ["query"])
-    block = spark.sparkContext.broadcast(table)
+    # A set of excluded items can't outgrow the catalogue.
+    excluded = lookup(barred, items.select("item"), "item", "semi").groupBy("query").agg(F.collect_set("item"))
+    requests = spread(queries, "query").join(excluded.toDF("query", "excluded"), "query", "left")
+    requests = _as_requests(requests.withColumn("floor", F.lit(float("-inf"))), items)
+    with broadcast_value(spark, table) as block:
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searched = ItemBlock(block.value)
-        for batch in batches:
-            yield from searched.answer(pa.Table.from_batches([batch]), k)
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            searched = ItemBlock(block.value)
+            for batch in batches:
+                yield from searched.answer(pa.Table.from_batches([batch]), k)
 
-    return _as_requests(queries, items).mapInArrow(answer, _answer_schema(queries, items))
+        return materialize(requests.mapInArrow(answer, _answer_schema(queries, items)))
 
 
-def search_blocks(requests: DataFrame, items: DataFrame, rank: int, k: int) -> DataFrame:
-    """Answer each stored request from the items that share its ``block``.
+def search_blocks(requests: DataFrame, excluded: DataFrame, items: DataFrame, rank: int, k: int) -> DataFrame:
+    """Answer each stored request from the items that share its ``block`` and aren't ``excluded`` there.
 
     A block that many queries ask for is copied to as many tasks as they need.
     """
     shards = F.ceil(F.count("*") * rank / _QUERY_VALUES_PER_TASK).alias("shards")
     demand = materialize(requests.groupBy("block").agg(shards))
     asked = lookup(requests, demand, "block").withColumn("shard", F.pmod(F.xxhash64("query"), "shards"))
+    asked = asked.join(excluded, ["query", "block"], "left")
     offered = items.select("block", "item", "features").join(demand, "block")
     offered = offered.selectExpr("block", "explode(sequence(0L, shards - 1)) AS shard", "item", "features")
 
@@ -98,61 +191,9 @@ def merge_answers(answers: DataFrame, k: int) -> DataFrame:
     )
 
 
-def exact_search(
-    queries: DataFrame,
-    items: DataFrame,
-    rank: int,
-    k: int,
-    barred: DataFrame | None = None,
-    block_size: int | None = None,
-) -> DataFrame:
-    """Answer each query with its ``k`` best items, lower id first on ties.
-
-    Items are cut into blocks by falling length (Teflioudi et al., 2015). The first block gives each
-    query a score to beat, and the query visits a later block only if |query| · |item| can reach it.
-    """
-    block_size = block_capacity(rank) if block_size is None else block_size
-    require_positive(k=k, block_size=block_size)
-    if items.count() <= block_size:
-        return search_block(queries, items, block_size, k, barred)
-
-    length = norm("features", rank)
-    ordered = number_rows(items.withColumn("length", length), "position", [F.desc("length"), "item"])
-    ordered = ordered.withColumn("block", F.expr(f"position DIV {block_size}"))
-    directed = queries.where(length > 0)
-    answers = materialize(search_block(directed, ordered.where("block = 0"), block_size, k, barred))
-
-    floor = F.coalesce(F.get("scores", k - 1), F.lit(float("-inf"))).alias("floor")
-    unsettled = directed.join(answers.select("query", floor), "query")
-    unsettled = unsettled.withColumn("shortest_useful", F.col("floor") / (length * (1 + SLACK)))
-    longest = np.asarray(ordered.where(f"block > 0 AND position % {block_size} = 0").toArrow()["length"])
-    unsettled = materialize(unsettled.where(F.col("shortest_useful") <= float(longest.max())))
-    if not unsettled.isEmpty():
-        requests = _later_requests(unsettled, ordered, longest, barred)
-        answers = merge_answers(answers.unionByName(search_blocks(requests, ordered, rank, k)), k)
-
-    undirected = queries.where(length == 0).select("query")
-    return answers if undirected.isEmpty() else answers.unionByName(_lowest_ids(undirected, items, k, barred))
-
-
-def _later_requests(queries: DataFrame, items: DataFrame, longest: np.ndarray, barred: DataFrame | None) -> DataFrame:
-    """Store a request for each query and later block whose ``longest`` item could improve its answer."""
-    reachable = F.filter(F.lit(longest), lambda length: length >= F.col("shortest_useful"))
-    requests = queries.select("query", "features", "floor", F.posexplode(reachable))
-    requests = requests.selectExpr("query", "features", "floor", "pos + 1L AS block")
-    if barred is not None:
-        barred = lookup(barred, queries.select("query"), "query", "semi")
-        barred = lookup(barred, items.where("block > 0").select("item", "block"), "item")
-        requests = _with_excluded(requests, barred, ["query", "block"])
-    return materialize(requests)
-
-
-def _lowest_ids(queries: DataFrame, items: DataFrame, k: int, barred: DataFrame | None) -> DataFrame:
+def _lowest_ids(queries: DataFrame, items: DataFrame, k: int, barred: DataFrame) -> DataFrame:
     """Answer zero vectors. They tie with every item, so no bound helps and the lowest free ids win."""
-    if barred is None:
-        barred = queries.withColumn("item", F.lit(None).cast(items.schema["item"].dataType))
-    else:
-        barred = materialize(barred_for(materialize(queries), barred))
+    barred = materialize(barred_for(materialize(queries), barred))
     lowest = first_unbarred(barred, number_rows(items.select("item"), "position", ["item"]), k)
     lists = lowest.groupBy("query").agg(F.sort_array(F.collect_list("item")).alias("items"))
     return lists.withColumn("scores", F.array_repeat(F.lit(0.0), F.size("items")))
@@ -170,7 +211,7 @@ def first_unbarred(barred: DataFrame, ordered: DataFrame, k: int) -> DataFrame:
     depth = F.least(F.count("item") + k, F.lit(ordered.count())).alias("depth")
     depths = materialize(barred.groupBy("query").agg(depth))
     words = depths.selectExpr("query", f"explode(sequence(0L, depth DIV {_WORD_BITS})) AS word", "0L AS taken")
-    taken = lookup(lookup(barred, ordered.select("item", "position"), "item"), depths, "query")
+    taken = lookup_each(barred, {"item": ordered.select("item", "position"), "query": depths})
     taken = taken.where("position < depth").selectExpr(
         "query", f"position DIV {_WORD_BITS} AS word", f"shiftleft(1L, int(position % {_WORD_BITS})) AS taken"
     )
@@ -193,17 +234,9 @@ def barred_for(queries: DataFrame, barred: DataFrame) -> DataFrame:
     return lookup(barred, queries, "query", "semi").unionByName(queries, allowMissingColumns=True)
 
 
-def _with_excluded(requests: DataFrame, barred: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach the barred items of each request's block. A set can't outgrow the block."""
-    return requests.join(barred.groupBy(*keys).agg(F.collect_set("item").alias("excluded")), keys, "left")
-
-
 def _as_requests(queries: DataFrame, items: DataFrame, *carried: str) -> DataFrame:
-    present = queries.columns
-    excluded = F.col("excluded") if "excluded" in present else F.lit(None)
-    floor = F.col("floor") if "floor" in present else F.lit(float("-inf"))
-    excluded = excluded.cast(ArrayType(items.schema["item"].dataType))
-    return queries.select(*carried, "query", "features", excluded.alias("excluded"), floor.alias("floor"))
+    excluded = F.col("excluded").cast(ArrayType(items.schema["item"].dataType))
+    return queries.select(*carried, "query", "features", excluded, "floor")
 
 
 def _answer_schema(queries: DataFrame, items: DataFrame) -> str:

@@ -7,10 +7,13 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from shelfrank.functions.arrays import from_matrix
 from shelfrank.functions.top_products import ItemBlock
+from shelfrank.operators import cells, search
 from shelfrank.operators.model import FactorModel
-from shelfrank.operators.recommending import popular_items, recommend, recommend_from_shortlist, similar_items
+from shelfrank.operators.recommending import APPROXIMATE_RECALL, popular_items, recommend, similar_items
 from shelfrank.queries import serving
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import small_table
 from tests.support import assert_rows_close, bag, best_books, database, vectors
 
@@ -67,17 +70,57 @@ def test_recommendations_are_exact_for_any_block_size(spark, either_plan, block_
 def test_nothing_is_recommended_from_an_empty_catalogue(spark):
     model = model_of(spark, {1: np.ones(2)}, {})
     assert recommend(model, shelves(spark, [])).collect() == []
-    assert recommend_from_shortlist(model, shelves(spark, [])).collect() == []
+    assert recommend(model, shelves(spark, []), recall=0.9).collect() == []
     assert similar_items(model.items).collect() == []
 
 
-def test_users_who_exhaust_the_shortlist_get_an_exact_search(spark):
+def test_lists_stay_whole_however_low_the_recall_and_over_several_pages(spark, monkeypatch):
+    monkeypatch.setattr(cells, "_VALUES_PER_PAGE", 20)
     users, books, shelved = library()
-    found = recommend_from_shortlist(model_of(spark, users, books), shelves(spark, shelved), 5, shortlist_size=4)
-    assert_rows_close(found.collect(), best_books(users, books, shelved, 5))
+    found = recommend(model_of(spark, users, books), shelves(spark, shelved), 5, cell_size=30, recall=0.1).collect()
+    assert sorted(row[:2] for row in found) == sorted(row[:2] for row in best_books(users, books, shelved, 5))
+    assert all((u, b) not in shelved and score == pytest.approx(users[u] @ books[b]) for u, _, b, score in found)
+
+
+def large_model(spark, n_books, rank, length_spread):
+    """A model of 2,000 users, and each user's tenth-best score."""
+    random = np.random.default_rng(4)
+    users, books = (random.gamma(1, 1, (size, rank)) for size in (2000, n_books))
+    books *= random.lognormal(0, length_spread, (n_books, 1)) / np.linalg.norm(books, axis=1, keepdims=True)
+    tables = (
+        materialize(spark.createDataFrame(pa.table({key: np.arange(len(side)), "features": from_matrix(side)})))
+        for key, side in (("user_id", users), ("book_id", books))
+    )
+    tenth = [np.partition(some @ books.T, -10)[:, -10].copy() for some in np.split(users, 20)]
+    return FactorModel(*tables, rank), np.concatenate(tenth)
+
+
+def share_reaching(found, tenth):
+    found = found.toArrow()
+    assert len(found) == 10 * len(tenth)
+    return np.mean(np.asarray(found["score"]) >= tenth[found["user_id"]] - 1e-9)
+
+
+@pytest.mark.parametrize(("rank", "length_spread"), [(10, 0), (10, 0.3), (50, 0)])
+def test_approximate_search_keeps_its_recall_on_a_large_catalogue(spark, rank, length_spread):
+    model, tenth = large_model(spark, 100_000, rank, length_spread)
+    assert share_reaching(recommend(model, shelves(spark, []), recall=APPROXIMATE_RECALL), tenth) >= 0.9
+
+
+def test_exact_search_skips_most_cells_when_all_books_are_equally_long(spark, monkeypatch):
+    stored, search_blocks = [], search.search_blocks
+
+    def counted(requests, *others):
+        stored.append(requests.count())
+        return search_blocks(requests, *others)
+
+    monkeypatch.setattr(search, "search_blocks", counted)
+    model, tenth = large_model(spark, 100_000, 10, 0)
+    assert share_reaching(recommend(model, shelves(spark, []), cell_size=500), tenth) == 1
+    assert sum(stored) < 0.35 * len(tenth) * 100_000 / 500
 
 
-def test_shortlist_finds_nearly_all_of_the_best_books(spark, small_dir):
+def test_approximate_search_finds_nearly_all_of_the_best_books(spark, small_dir):
     found = serving.approx_recommend_top_books(spark, small_dir).collect()
     exact = database(small_dir).sql(serving.RECOMMEND_TOP_BOOKS_SQL).fetchall()
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in exact)
@@ -107,10 +150,10 @@ def test_similar_books_of_the_supplied_model(spark, small_dir):
     assert neighbour_recall(vectors(factors), similar_items(factors, cell_size=40).collect(), 10) >= 0.9
 
 
-@pytest.mark.parametrize(("k", "cell_size", "probes"), [(5, 500, 1), (200, 4, 1)])
-def test_similar_books_with_copies_and_cells_too_small(spark, k, cell_size, probes):
+@pytest.mark.parametrize(("k", "cell_size"), [(5, 500), (200, 4)])
+def test_similar_books_with_copies_and_cells_too_small(spark, k, cell_size):
     users, books, _ = library()
-    rows = similar_items(model_of(spark, users, books).items, k, cell_size, probes).collect()
+    rows = similar_items(model_of(spark, users, books).items, k, cell_size).collect()
     assert neighbour_recall(books, rows, k) == 1
 
 
