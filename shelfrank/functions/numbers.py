@@ -31,11 +31,12 @@ def percentage(part: str, whole: str) -> Column:
     return F.round(exact, 2).cast("double")
 
 
-def dot(left: str, right: str, length: int) -> Column:
-    """The dot product of two array columns of a known length, summed in order in double precision."""
+def dot(left: str, right: str, length: int, start: int = 0) -> Column:
+    """The dot product of ``length`` values of two array columns, summed in order in double precision."""
     if length <= _MAX_UNROLLED_TERMS:
-        return F.expr(" + ".join(f"double(`{left}`[{at}]) * `{right}`[{at}]" for at in range(length)))
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
+        return F.expr(" + ".join(f"double(`{left}`[{at}]) * `{right}`[{at}]" for at in range(start, start + length)))
+    sides = (F.slice(side, start + 1, length) for side in (left, right))
+    products = F.zip_with(*sides, lambda a, b: a.cast("double") * b)
     return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
 
 

@@ -14,21 +14,17 @@ import numpy as np
 _FULL_EXCHANGES = 3
 
 
-def sum_moments(
-    starts: np.ndarray, features: np.ndarray, counts: np.ndarray, stars: np.ndarray, squares: np.ndarray
-) -> np.ndarray:
-    """The moments of each id, whose partners are the consecutive columns from its entry in ``starts``.
+def sum_moments(features: np.ndarray, counts: np.ndarray, stars: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """The moments of some ids, given one row per id and one column per partner.
 
-    Each partner has a column of ``features``, a number of ratings, their sum ``stars`` and the sum
-    of their ``squares``.
+    Each partner has ``features``, a number of ratings, their sum ``stars`` and the sum of their
+    ``squares``. Rows are padded with partners that have no ratings.
     """
-    rank = len(features)
-    moments = np.empty((len(starts), rank + 1, rank + 1))
-    for at in range(rank):
-        products = np.add.reduceat(features[at:] * (features[at] * counts), starts, axis=1).T
-        moments[:, at, at:rank] = moments[:, at:rank, at] = products
-    moments[:, rank, :rank] = moments[:, :rank, rank] = np.add.reduceat(features * stars, starts, axis=1).T
-    moments[:, rank, rank] = np.add.reduceat(squares, starts)
+    size, _, rank = features.shape
+    moments = np.empty((size, rank + 1, rank + 1))
+    moments[:, :rank, :rank] = (features * counts[:, :, None]).mT @ features
+    moments[:, rank, :rank] = moments[:, :rank, rank] = (stars[:, None] @ features)[:, 0]
+    moments[:, rank, rank] = squares.sum(axis=1)
     return moments
 
 

@@ -1,14 +1,13 @@
-"""Solve one side of a factor model exactly, given the other."""
+"""Solve one side of a factor model exactly, given the other; for several models in one pass if wanted."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -17,99 +16,139 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import from_bytes, from_matrix, to_bytes, to_matrix
 from shelfrank.functions.regression import fit_nonnegative, sum_moments
 from shelfrank.operators.activity import rows_per_id
-from shelfrank.operators.skew import fits_broadcast, lookup
+from shelfrank.operators.skew import broadcast_limit, broadcast_value, fits_broadcast, lookup, row_bytes, spread
 from shelfrank.schema import BOOKS, Roles, complete_ratings
 from shelfrank.sources.scratch import materialize
 
-_PARTNERS_PER_SHARD = 50_000
-# The most feature values that one block gathers, and one pack within it.
-_VALUES_PER_BLOCK = 2**23
-_VALUES_PER_PACK = 2**18
-_MAX_SMALL_BLOCKS = 128
+PARTNERS_PER_SHARD = 50_000
+
+# The feature values that the pairs of a block may need, and the fewest that are worth a task.
+_MOST_VALUES_PER_BLOCK = 2**23
+_FEWEST_VALUES_PER_BLOCK = 2**18
+_MOMENTS_AT_ONCE = 2**18
 _SUMS = ("n", "stars", "squares")
 
-# A step turns the ids, rating counts and moments of some ids into output rows. A runner applies a
-# step to some packs, given the schema of those rows.
-_Step = Callable[[pa.Array, np.ndarray, np.ndarray], pa.RecordBatch]
-_Runner = Callable[[DataFrame, _Step, str], DataFrame]
+# Ids with ``features``: a stored table, or an Arrow table that is known to be small.
+Vectors = DataFrame | pa.Table
+
+
+class Problem(NamedTuple):
+    """One model's ``rank`` and ``reg_param``, and the ``parts`` of the ratings that it learns from."""
+
+    rank: int
+    reg_param: float
+    parts: Collection[int] = (0,)
+
+
+class _Moments(NamedTuple):
+    """For some ``ids``, a column of rating ``counts`` and a stack of moment ``matrices`` per problem."""
+
+    ids: pa.Array
+    counts: np.ndarray
+    matrices: list[np.ndarray]
+
+
+_Step = Callable[[_Moments], pa.RecordBatch]
 
 
-def pair_sums(ratings: DataFrame, roles: Roles = BOOKS) -> DataFrame:
-    """Store, per user and item, all that least squares needs to know about their ratings."""
+def pair_sums(ratings: DataFrame, roles: Roles = BOOKS, part: str | None = None) -> DataFrame:
+    """Store, per user, item and numbered ``part``, all that least squares needs to know about their ratings."""
     rating = F.col(roles.rating).cast("double")
-    sums = complete_ratings(ratings, roles).groupBy(*roles.pair).agg(F.count("*"), F.sum(rating), F.sum(rating**2))
-    return materialize(sums.toDF(*roles.pair, *_SUMS))
+    pairs = complete_ratings(ratings, roles).groupBy(*roles.pair, (F.col(part) if part else F.lit(0)).alias("part"))
+    sums = pairs.agg(F.count("*"), F.sum(rating), F.sum(rating**2))
+    return materialize(sums.toDF(*roles.pair, "part", *_SUMS))
 
 
 class SideSolver:
     """Finds the best non-negative features of every ``key`` for given features of its ``partner``s.
 
-    The ``pair_sums`` are grouped by id once, in blocks of a bounded size, and stored as Arrow packs.
-    An id with more than ``partners_per_shard`` partners is cut into shards, and only their moments
-    are brought together. Partner vectors that are small enough are broadcast. Otherwise a vector is
-    sent once to each block that needs it, not once per rating.
+    The ``pair_sums`` are grouped by id once, in blocks that are bounded for vectors of ``width``
+    values, and stored as Arrow packs. An id with more than ``partners_per_shard`` partners is cut
+    into shards, whose moments add up. Partner vectors that are small enough are broadcast. Otherwise
+    a vector is sent once to each block that needs it. None of this affects the solution.
     """
 
     def __init__(
-        self, pairs: DataFrame, key: str, partner: str, rank: int, partners_per_shard: int = _PARTNERS_PER_SHARD
+        self, pairs: DataFrame, key: str, partner: str, width: int, partners_per_shard: int = PARTNERS_PER_SHARD
     ):
-        self._key, self._partner = key, partner
-        pairs = pairs.select(key, partner, *_SUMS).toDF("id", "partner", *_SUMS)
+        self._spark, self._key, self._partner, self.width = pairs.sparkSession, key, partner, width
+        pairs = pairs.select(key, partner, "part", *_SUMS).toDF("id", "partner", "part", *_SUMS)
         sizes = materialize(rows_per_id(pairs, "id"))
-        n_pairs, largest = (size or 0 for size in sizes.agg(F.sum("n_rows"), F.max("n_rows")).collect()[0])
+        totals = sizes.selectExpr("count(*)", f"sum({row_bytes(sizes)})", "sum(n_rows)", "max(n_rows)").collect()[0]
+        self._n_ids, self._id_bytes, n_pairs, largest = (total or 0 for total in totals)
         self._any_cut = largest > partners_per_shard
+        self.ids = sizes.select(F.col("id").alias(key))
 
         shard = F.lit(None).cast("long")
         if self._any_cut:
             pairs = lookup(pairs, sizes.where(F.col("n_rows") > partners_per_shard), "id", "left")
             shard = F.pmod(F.xxhash64("partner"), F.ceil(F.col("n_rows") / partners_per_shard))
-        small_blocks = min(_MAX_SMALL_BLOCKS, n_pairs * rank // _VALUES_PER_PACK)
-        blocks = 1 + max(n_pairs * rank // _VALUES_PER_BLOCK, small_blocks)
-        pairs = pairs.withColumn("shard", shard).drop("n_rows")
-        self._pairs = pairs.withColumn("block", F.pmod(F.xxhash64("id", "shard"), blocks))
-        packs = self._pairs.groupBy("block").applyInArrow(
-            lambda block: _pack_block(block, rank), "block long, cut boolean, pack binary"
-        )
-        self._packs = materialize(packs, wide_rows=True)
+        to_fill_cores = min(self._spark.sparkContext.defaultParallelism, n_pairs * width // _FEWEST_VALUES_PER_BLOCK)
+        n_blocks = max(1 + n_pairs * width // _MOST_VALUES_PER_BLOCK, to_fill_cores)
+        block = F.pmod(F.xxhash64("id", shard), n_blocks).cast("int")
+        self._pairs = pairs.withColumns({"block": block, "cut": shard.isNotNull()}).drop("n_rows")
+        blocks = self._pairs.repartitionById(n_blocks, "block").groupBy("block", "cut")
+        self._packs = materialize(blocks.applyInArrow(_pack, "block int, cut boolean, pack binary"), wide_rows=True)
+
+    def is_small(self, width: int) -> bool:
+        """Whether this side's vectors of ``width`` values would be small enough to broadcast."""
+        return self._id_bytes + 8 * width * self._n_ids <= broadcast_limit(self._spark)
 
     def solve(self, partner_factors: DataFrame, reg_param: float) -> DataFrame:
         """Minimise each id's ``squared_error`` plus its ``penalty``, reg_param · n_ratings · |features|².
 
         Ratings whose partner has no features are left out, as are ids with no other ratings.
         """
-        if not reg_param > 0:
-            raise ValueError(f"reg_param must be positive, not {reg_param!r}")
-        vectors = partner_factors.select(F.col(self._partner).alias("partner"), "features")
-        run = self._in_place(vectors) if fits_broadcast(vectors) else self._by_block(vectors)
-        id_fields = f"id {self._pairs.schema['id'].dataType.simpleString()}, n_ratings long"
-        solved = f"{id_fields}, features array<double>, squared_error double, penalty double"
-
-        result = run(self._packs.where("NOT cut"), partial(_solutions, reg_param), solved)
-        if self._any_cut:
-            parts = run(self._packs.where("cut"), _moment_rows, f"{id_fields}, moments array<double>")
-            whole = parts.groupBy("id").applyInArrow(lambda table: _solve_parts(table, reg_param), solved)
-            result = result.unionByName(whole)
-        return result.withColumnRenamed("id", self._key)
+        solved = self.solve_all(partner_factors, [Problem(self.width, reg_param)])
+        n_ratings, error, penalty = (F.col(name)[0].alias(name) for name in ("n_ratings", "squared_error", "penalty"))
+        return solved.select(self._key, n_ratings, "features", error, penalty)
 
-    def _in_place(self, vectors: DataFrame) -> _Runner:
-        shared = vectors.sparkSession.sparkContext.broadcast(vectors.toArrow())
+    def solve_all(
+        self, partners: Vectors, problems: Sequence[Problem], keep: Callable[[DataFrame], Vectors] = materialize
+    ) -> Vectors:
+        """Solve several problems in one pass, and return what ``keep`` makes of the result.
+
+        ``features`` hold the problems' vectors one after another. ``n_ratings``, ``squared_error`` and
+        ``penalty`` are lists with a value per problem. Where an id has no ratings, its vector is zero.
+        """
+        if not all(problem.reg_param > 0 for problem in problems):
+            raise ValueError(f"reg_param must be positive, not as in {problems}")
+        if isinstance(partners, DataFrame):
+            partners = partners.select(self._partner, "features")
+            if not fits_broadcast(partners):
+                return keep(self._solutions(partial(self._by_block, partners, problems), problems))
+            partners = partners.toArrow()
 
-        def run(packs: DataFrame, step: _Step, schema: str) -> DataFrame:
-            return packs.mapInArrow(lambda batches: _apply_step(step, batches, shared.value), schema)
+        with broadcast_value(self._spark, partners.rename_columns(["partner", "features"])) as shared:
 
-        return run
+            def in_place(packs: DataFrame, step: _Step, schema: str) -> DataFrame:
+                return packs.mapInArrow(lambda batches: map(step, _moments(batches, shared.value, problems)), schema)
 
-    def _by_block(self, vectors: DataFrame) -> _Runner:
-        delivered = self._routes.join(vectors, "partner").groupBy("block")
+            return keep(self._solutions(in_place, problems))
 
-        def run(packs: DataFrame, step: _Step, schema: str) -> DataFrame:
-            def each_block(block: pa.Table, partners: pa.Table) -> pa.Table:
-                batches = list(_apply_step(step, block.to_batches(), partners))
-                return pa.Table.from_batches(batches) if batches else pa.table({})
+    def _solutions(self, run: Callable[[DataFrame, _Step, str], DataFrame], problems: Sequence[Problem]) -> DataFrame:
+        id_fields = f"id {self.ids.schema[0].dataType.simpleString()}, n_ratings array<long>"
+        solved = f"{id_fields}, features array<double>, squared_error array<double>, penalty array<double>"
+
+        def from_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _solve(problems, _add_shards(batches, problems))
+
+        result = run(self._packs.where("NOT cut"), partial(_solve, problems), solved)
+        if self._any_cut:
+            shards = run(self._packs.where("cut"), _moment_rows, f"{id_fields}, moments array<double>")
+            result = result.unionByName(shards.groupBy("id").applyInArrow(from_shards, solved))
+        return result.withColumnRenamed("id", self._key)
 
-            return packs.groupBy("block").cogroup(delivered).applyInArrow(each_block, schema)
+    def _by_block(
+        self, partners: DataFrame, problems: Sequence[Problem], packs: DataFrame, step: _Step, schema: str
+    ) -> DataFrame:
+        def each_block(block: pa.Table, delivered: pa.Table) -> pa.Table:
+            batches = list(map(step, _moments(block.to_batches(), delivered, problems)))
+            return pa.Table.from_batches(batches) if batches else pa.table({})
 
-        return run
+        deliveries = self._routes.join(partners.toDF("partner", "features"), "partner")
+        blocks, deliveries = (spread(side, "block").groupBy("block") for side in (packs, deliveries))
+        return blocks.cogroup(deliveries).applyInArrow(each_block, schema)
 
     @cached_property
     def _routes(self) -> DataFrame:
@@ -117,52 +156,69 @@ class SideSolver:
         return materialize(self._pairs.select("block", "partner").distinct())
 
 
-def _pack_block(pairs: pa.Table, rank: int) -> pa.Table:
-    """Turn a block's pairs into packs that have one row of lists for each id or shard."""
-    lists = [(name, "list") for name in ("partner", *_SUMS)]
-    grouped = pairs.group_by(["id", "shard"], use_threads=False).aggregate(lists)
-    rows = []
-    for cut in (False, True):
-        shards = grouped.filter(pc.equal(pc.is_valid(grouped["shard"]), cut))
-        values = rank * np.cumsum(np.asarray(pc.list_value_length(shards["partner_list"])) + rank)
-        firsts = np.flatnonzero(np.diff(values // _VALUES_PER_PACK, prepend=-1))
-        for first, end in pairwise([*firsts, len(shards)]):
-            rows.append({"block": pairs["block"][0].as_py(), "cut": cut, "pack": to_bytes(shards[first:end])})
-    return pa.Table.from_pylist(rows)
-
-
-def _apply_step(step: _Step, packs: Iterable[pa.RecordBatch], partners: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Sum the moments of each pack's ids over the known partners, and pass them to ``step``."""
-    if not len(partners):
-        return
-    positions = pd.Index(np.asarray(partners["partner"]))
-    columns = np.ascontiguousarray(to_matrix(partners["features"]).T)
-    for shards in (from_bytes(pack) for batch in packs for pack in batch["pack"]):
-        position = positions.get_indexer(np.asarray(pc.list_flatten(shards["partner_list"])))
-        usable = position >= 0
-        if not usable.any():
-            continue
-        counts, stars, squares = (np.asarray(pc.list_flatten(shards[f"{name}_list"]))[usable] for name in _SUMS)
-        owner = np.asarray(pc.list_parent_indices(shards["partner_list"]))[usable]
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        moments = sum_moments(starts, columns.take(position[usable], axis=1), counts, stars, squares)
-        yield step(shards["id"].combine_chunks().take(owner[starts]), np.add.reduceat(counts, starts), moments)
-
-
-def _moment_rows(ids: pa.Array, counts: np.ndarray, moments: np.ndarray) -> pa.RecordBatch:
-    flat = from_matrix(moments.reshape(len(ids), -1))
-    return pa.record_batch([ids, counts, flat], ["id", "n_ratings", "moments"])
-
-
-def _solutions(reg_param: float, ids: pa.Array, counts: np.ndarray, moments: np.ndarray) -> pa.RecordBatch:
-    features, error = fit_nonnegative(moments, reg_param * counts)
-    penalty = reg_param * counts * (features**2).sum(axis=1)
-    names = ["id", "n_ratings", "features", "squared_error", "penalty"]
-    return pa.record_batch([ids, counts, from_matrix(features), error, penalty], names)
-
-
-def _solve_parts(parts: pa.Table, reg_param: float) -> pa.Table:
-    moments = to_matrix(parts["moments"]).sum(axis=0)
-    moments = moments.reshape(1, math.isqrt(moments.size), -1)
-    counts = np.asarray(parts["n_ratings"]).sum(keepdims=True)
-    return pa.table(_solutions(reg_param, parts["id"][:1].combine_chunks(), counts, moments))
+def _pack(pairs: pa.Table) -> pa.Table:
+    """Order a block's pairs by id, ids with few partners first, and number both kinds of id."""
+    owner = np.asarray(pairs["id"].combine_chunks().dictionary_encode().indices)
+    ordered = pairs.take(np.argsort(np.bincount(owner)[owner] * len(owner) + owner)).combine_chunks()
+    numbered = {name: ordered[name].dictionary_encode() for name in ("id", "partner")}
+    pack = to_bytes(pa.table(numbered | {name: ordered[name] for name in ("part", *_SUMS)}))
+    return pa.table({"block": pairs["block"][:1], "cut": pairs["cut"][:1], "pack": [pack]})
+
+
+def _moments(packs: Iterable[pa.RecordBatch], partners: pa.Table, problems: Sequence[Problem]) -> Iterator[_Moments]:
+    """Sum the moments of the packs' ids over the known partners, for a bounded number of ids at a time."""
+    ranks = [problem.rank for problem in problems]
+    known = to_matrix(partners["features"]) if len(partners) else np.zeros((1, sum(ranks)))
+    vectors = [np.ascontiguousarray(known[:, first:end]) for first, end in pairwise(accumulate(ranks, initial=0))]
+    step = max(1, _MOMENTS_AT_ONCE // (max(ranks) + 1) ** 2)
+    for pairs in (from_bytes(pack) for batch in packs for pack in batch["pack"]):
+        ids, partner = pairs["id"].chunk(0), pairs["partner"].chunk(0)
+        position = np.asarray(pc.index_in(partner.dictionary, partners["partner"]).fill_null(-1).take(partner.indices))
+        sums = np.array([pairs[name] for name in _SUMS], dtype=np.float64) * (position >= 0)
+        part, offsets = np.asarray(pairs["part"]), np.append(0, np.cumsum(np.bincount(ids.indices)))
+        for first in range(0, len(ids.dictionary), step):
+            tiles = [(position[at], part[at], sums[:, at] * real) for at, real in _tiles(offsets[first:][: step + 1])]
+            counts, matrices = zip(*(_sum_tiles(tiles, own, problem.parts) for own, problem in zip(vectors, problems)))
+            yield _Moments(ids.dictionary[first : first + step], np.column_stack(counts), list(matrices))
+
+
+def _tiles(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each run of ids with about as many pairs, a row of pair numbers per id, and which aren't padding."""
+    sizes = np.diff(offsets)
+    firsts = np.flatnonzero(np.diff(np.floor(2 * np.log2(sizes)), prepend=-1))
+    for first, end in pairwise([*firsts, len(sizes)]):
+        at = offsets[first:end, None] + np.arange(sizes[end - 1])
+        yield at, at < offsets[first + 1 : end + 1, None]
+
+
+def _sum_tiles(tiles: list[tuple], vectors: np.ndarray, parts: Collection[int]) -> tuple[np.ndarray, np.ndarray]:
+    counts, moments = [], []
+    for position, part, sums in tiles:
+        sums = sums * np.isin(part, list(parts), kind="sort")
+        counts.append(sums[0].sum(axis=1).astype(np.int64))
+        moments.append(sum_moments(vectors.take(position, axis=0), *sums))
+    return np.concatenate(counts), np.concatenate(moments)
+
+
+def _solve(problems: Sequence[Problem], moments: _Moments) -> pa.RecordBatch:
+    ridges = np.maximum(moments.counts, 1) * [problem.reg_param for problem in problems]
+    features, errors = zip(*map(fit_nonnegative, moments.matrices, ridges.T))
+    penalties = ridges * np.column_stack([(vectors**2).sum(axis=1) for vectors in features])
+    lists = map(from_matrix, [moments.counts, np.hstack(features), np.column_stack(errors), penalties])
+    solved = pa.record_batch([moments.ids, *lists], ["id", "n_ratings", "features", "squared_error", "penalty"])
+    return solved.filter(moments.counts.any(axis=1))
+
+
+def _moment_rows(moments: _Moments) -> pa.RecordBatch:
+    flat = np.hstack([stack.reshape(len(stack), -1) for stack in moments.matrices])
+    return pa.record_batch([moments.ids, *map(from_matrix, [moments.counts, flat])], ["id", "n_ratings", "moments"])
+
+
+def _add_shards(batches: Iterable[pa.RecordBatch], problems: Sequence[Problem]) -> _Moments:
+    counts = flat = 0
+    for batch in batches:
+        counts += to_matrix(batch["n_ratings"]).sum(axis=0)
+        flat += to_matrix(batch["moments"]).sum(axis=0)
+    sides = [problem.rank + 1 for problem in problems]
+    matrices = [own.reshape(1, side, side) for own, side in zip(np.split(flat, np.cumsum(np.square(sides))), sides)]
+    return _Moments(batch["id"][:1], counts[None].astype(np.int64), matrices)

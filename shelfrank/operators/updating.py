@@ -1,7 +1,7 @@
 """Bring a factor model up to date without fitting it from scratch.
 
-Spark's ALS always starts from random factors. Folding in new users, continuing from a saved model
-and refreshing the ids that a batch touches are built from exact solves of one side instead.
+Folding in new users, continuing from a saved model and refreshing the ids that a batch touches are
+all built from exact solves of one side.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from shelfrank.operators.least_squares import SideSolver, pair_sums
 from shelfrank.operators.merging import stack_labelled
 from shelfrank.operators.model import FactorModel, overlay
 from shelfrank.operators.profiling import one_row_each
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.skew import lookup, lookup_each
 from shelfrank.schema import BOOKS, Roles, require_positive
 from shelfrank.sources.scratch import materialize
 
@@ -25,12 +25,6 @@ def solve_users(model: FactorModel, ratings: DataFrame, reg_param: float) -> Dat
     return solver.solve(model.items, reg_param)
 
 
-def solve_items(model: FactorModel, ratings: DataFrame, reg_param: float) -> DataFrame:
-    """The best features, given the model's users, of every item in ``ratings``."""
-    solver = SideSolver(pair_sums(ratings, model.roles), model.roles.item, model.roles.user, model.rank)
-    return solver.solve(model.users, reg_param)
-
-
 def fold_in_users(model: FactorModel, ratings: DataFrame, reg_param: float = 0.1) -> DataFrame:
     """Features and the ``loss`` that they reach, for the users of ``ratings`` whom the model lacks."""
     user = model.roles.user
@@ -38,22 +32,31 @@ def fold_in_users(model: FactorModel, ratings: DataFrame, reg_param: float = 0.1
     return solved.select(user, "n_ratings", "features", F.expr("squared_error + penalty AS loss"))
 
 
-def resolve_touched(model: FactorModel, ratings: DataFrame, touched: DataFrame, reg_param: float) -> FactorModel:
-    """Solve the items that occur in ``touched`` again from all their ``ratings``, then its users.
+class Touched:
+    """The distinct users and items of a batch of changes, as stored tables of ``ids``."""
+
+    def __init__(self, changes: DataFrame, roles: Roles = BOOKS):
+        self.ids = {key: materialize(changes.select(key).distinct()) for key in roles.pair}
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows whose user or item is among these."""
+        flags = {key: table.withColumn(f"_{key}_touched", F.lit(True)) for key, table in self.ids.items()}
+        flagged = lookup_each(rows, flags, "left")
+        return flagged.where(F.coalesce(*(f"_{key}_touched" for key in flags))).select(*rows.columns)
+
+
+def resolve_touched(model: FactorModel, ratings: DataFrame, touched: Touched, reg_param: float) -> FactorModel:
+    """Solve the ``touched`` items again from all their ``ratings``, then the touched users.
 
-    The returned model has only the new vectors.
+    Other ratings are ignored, and are best left out. The returned model has only the new vectors.
     """
-    roles = model.roles
-    ids = {key: materialize(touched.select(key).distinct()) for key in roles.pair}
-    for key, table in ids.items():
-        ratings = lookup(ratings, table.withColumn(f"_{key}_touched", F.lit(True)), key, "left")
-    pairs = pair_sums(ratings.where(F.coalesce(*(f"_{key}_touched" for key in ids))), roles)
+    roles, pairs = model.roles, pair_sums(ratings, model.roles)
     user_solver, item_solver = map_concurrently(
         ratings.sparkSession,
-        lambda keys: SideSolver(lookup(pairs, ids[keys[0]], keys[0], "semi"), *keys, model.rank),
+        lambda keys: SideSolver(lookup(pairs, touched.ids[keys[0]], keys[0], "semi"), *keys, model.rank),
         [roles.pair, roles.pair[::-1]],
     )
-    items = materialize(item_solver.solve(model.users, reg_param).select(roles.item, "features"))
+    items = item_solver.solve(model.users, reg_param).select(roles.item, "features")
     users = user_solver.solve(materialize(overlay(model.items, items, roles.item)), reg_param)
     return FactorModel(users.select(roles.user, "features"), items, model.rank, roles)
 
@@ -83,8 +86,8 @@ def continue_training(
 
     losses = {}
     for iteration in range(1, iterations + 1):
-        items = materialize(item_solver.solve(users, reg_param))
-        users = materialize(user_solver.solve(items, reg_param))
+        items = item_solver.solve(users, reg_param)
+        users = user_solver.solve(items, reg_param)
         user_losses = users.select("n_ratings", "squared_error", "penalty")
         losses[iteration] = user_losses.unionByName(items.select("penalty"), allowMissingColumns=True)
 

@@ -28,7 +28,7 @@ _CHOSEN = AlsSettings(rank=5, reg_param=0.1)
 def active_user_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a rank-5 model orders the validation books of users with at least 20 rows, at cut-off 5."""
     tuning = Tuning(keep_active(table(spark, data_dir, "interactions"), threshold=20), HoldOut())
-    return ranking_metrics(tuning.training_set(0).fit(_CHOSEN).score(tuning.held_out(0)), k=5)
+    return ranking_metrics(tuning.fit(_CHOSEN, fold=0).score(tuning.held_out(0)), k=5)
 
 
 def fit_rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +57,7 @@ def cross_validated_grid_search(spark: SparkSession, data_dir: str) -> DataFrame
 def refit_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-500 test errors of a rank-5 model fitted on train plus validation, beside the mean's."""
     tuning = Tuning(table(spark, data_dir, "interactions"), HoldOut())
-    _, scored = tuning.refit(_CHOSEN)
-    errors = top_k_errors(scored, k=500).first()
+    errors = top_k_errors(tuning.fit(_CHOSEN).score(tuning.held_out()), k=500).first()
     counts = tuning.coverage([TEST_FOLD]).selectExpr("n_fit", "n_held AS n_test", "n_scored", "baseline_rmse")
     return counts.withColumns({name: constant(errors[name]) for name in ("rmse", "mae", "r2")})
 

@@ -7,7 +7,7 @@ disturbed. A table takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,11 @@ class VersionedTable:
         """Whether a write with this tag has finished."""
         return bool(tag) and any(version.tag == tag for version in self._history())
 
+    def last_tag(self) -> str:
+        """The tag of the newest finished write; empty if it has none, or if there is no such write."""
+        history = self._history()
+        return history[-1].tag if history else ""
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned DataFrame."""
         return self._scan(self._live()).drop(_VERSION)
@@ -109,15 +114,15 @@ class KeyedTable(VersionedTable):
         self._key = key
         self._newest_by = newest_by
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key. ``narrow`` may drop keys before their versions are compared."""
         base, *additions = self._live()
         if not additions:
-            return self._scan([base]).drop(_VERSION)
+            return narrow(self._scan([base])).drop(_VERSION)
         if _VERSION not in self._newest_by:
-            return self._current(self._scan([base, *additions]))
+            return self._current(narrow(self._scan([base, *additions])))
         # Additions always win here, so a few of them don't force a shuffle of the whole table.
-        old, new = self._scan([base]).drop(_VERSION), self._current(self._scan(additions))
+        old, new = narrow(self._scan([base])).drop(_VERSION), self._current(narrow(self._scan(additions)))
         return old.join(new, [old[name].eqNullSafe(new[name]) for name in self._key], "anti").unionByName(new)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:

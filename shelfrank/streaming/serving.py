@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators.errors import error
 from shelfrank.operators.merging import latest_changes, replace_pairs
-from shelfrank.operators.updating import resolve_touched
+from shelfrank.operators.updating import Touched, resolve_touched
 from shelfrank.plans.models import SavedModel
 from shelfrank.schema import BOOKS, CHANGES, complete_ratings, known
 from shelfrank.sources.scratch import materialize
@@ -87,7 +87,8 @@ def keep_model_fresh(
         if saved.table.has_tag(tag) or changes.isEmpty():
             return
         latest.upsert(latest_changes(changes), tag)
-        ratings = replace_pairs(stored, materialize(latest.read().select(*columns)))
-        saved.update(resolve_touched(saved.load(), ratings, changes, reg_param), tag)
+        touched = Touched(changes)
+        ratings = replace_pairs(touched.narrow(stored), materialize(latest.read(touched.narrow).select(*columns)))
+        saved.update(resolve_touched(saved.load(), ratings, touched, reg_param), tag)
 
     return for_each_batch(known(read_stream(spark, changes_path, CHANGES, pace), *BOOKS.pair), refresh, work_path, pace)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.ml.recommendation import ALS
 
 from shelfrank.functions.regression import fit_nonnegative
-from shelfrank.operators.factorization import BLOCK_ROWS_SETTING, AlsSettings, fit_factors
+from shelfrank.operators.factorization import AlsSettings, Fit, RatingMatrix, fit_factors
 from shelfrank.operators.least_squares import SideSolver, pair_sums
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.updating import continue_training
@@ -16,7 +16,10 @@ from shelfrank.plans.models import SavedModel, import_model, refresh_model
 from shelfrank.queries import serving, training
 from shelfrank.sources.tables import small_table
 from tests.support import (
+    BOOK_FACTORS,
+    LARGE_CLUSTER,
     RATINGS,
+    USER_FACTORS,
     assert_vectors_close,
     bag,
     by_book,
@@ -29,7 +32,6 @@ from tests.support import (
     vectors,
 )
 
-USER_FACTORS, BOOK_FACTORS = "user_id long, features array<float>", "book_id long, features array<float>"
 INCOMPLETE = [(None, 1, 5), (1, None, 5), (999, 999, None)]
 
 
@@ -88,12 +90,10 @@ def test_refreshing_without_ratings_reports_nulls(spark, tmp_path):
     assert SavedModel(spark, str(tmp_path / "new")).load().by_side().collect() == []
 
 
-@pytest.mark.parametrize("block_rows", ["1000000", "1200"])
-def test_fit_learns_tastes_and_solves_users_last_even_with_hot_ids(spark, block_rows):
+def test_fit_learns_tastes_and_solves_users_last_even_with_hot_ids(spark):
     planted = planted_ratings()
     rows = planted + planted[:1] * 1700
-    with settings(spark, {BLOCK_ROWS_SETTING: block_rows}):
-        model = fit_factors(small_table(spark, rows + INCOMPLETE, RATINGS), AlsSettings(rank=2, reg_param=0.05))
+    model = fit_factors(small_table(spark, rows + INCOMPLETE, RATINGS), AlsSettings(rank=2, reg_param=0.05))
     users, books = vectors(model.users), vectors(model.items)
     assert books.keys() == {book for _, book, _ in rows}
     assert_vectors_close(users, solve_side(rows, books, 0.05), 1e-4)
@@ -112,6 +112,27 @@ def test_a_fit_is_repeatable_and_is_rebuilt_when_cached_blocks_are_lost(spark):
     assert_vectors_close(vectors(fit_factors(reordered).users), users, 1e-5)
 
 
+def test_predictions_depend_neither_on_the_layout_nor_on_how_hot_ids_are_split(spark):
+    rows = planted_ratings(30, 10) + [(0, 100 + n, n % 6) for n in range(300)] + [(100 + n, 0, 4) for n in range(300)]
+    ratings, fit = small_table(spark, rows, RATINGS), Fit(AlsSettings(rank=3, iterations=2))
+    expected = sorted(RatingMatrix(ratings).fit([fit]).model().score(ratings).collect())
+    with settings(spark, LARGE_CLUSTER):
+        matrix = RatingMatrix(small_table(spark, rows[::-1], RATINGS).repartition(3), partners_per_shard=40)
+        found = sorted(matrix.fit([fit]).model().score(ratings).collect())
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-5)
+
+
+def test_models_fitted_side_by_side_equal_those_fitted_alone(spark):
+    ratings = small_table(spark, planted_ratings(20, 9), RATINGS).selectExpr("*", "int(book_id % 3) AS third")
+    fits = [Fit(AlsSettings(2, 0, iterations=2), [0, 1]), Fit(AlsSettings(150, 0.1, iterations=2, seed=7), [2])]
+    together = RatingMatrix(ratings, part="third").fit(fits)
+    for number, (own_settings, parts) in enumerate(fits):
+        alone = fit_factors(ratings.where(ratings.third.isin(parts)), own_settings)
+        assert_vectors_close(vectors(together.model(number).items), vectors(alone.items), 1e-5)
+        scored = together.score(ratings, number, 1).drop("model_no")
+        np.testing.assert_allclose(sorted(scored.collect()), sorted(alone.score(ratings).collect()), rtol=0, atol=1e-5)
+
+
 def test_a_model_saved_by_sparks_als_can_be_imported(spark, tmp_path):
     ratings = small_table(spark, [row for row in planted_ratings(20, 8) if row[0] < 2**31], RATINGS)
     theirs = ALS(rank=2, maxIter=1, userCol="user_id", itemCol="book_id").setNumBlocks(1).fit(ratings)
