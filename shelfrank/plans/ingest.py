@@ -12,7 +12,7 @@ from shelfrank.operators.topk import first_k
 from shelfrank.schema import BOOKS, INTERACTION_COLUMNS, INTERACTIONS, TEXT_INTERACTIONS, known
 from shelfrank.sources.csv_files import VERDICTS, judge_csv_lines, read_csv, unpack_csv, write_csv
 from shelfrank.sources.json_files import parse_json_lines, records, unreadable_lines
-from shelfrank.sources.lines import FILE_ORDER, read_lines, scan_text, write_text
+from shelfrank.sources.lines import FILE_ORDER, number_lines, read_lines, restore_files, scan_text, write_text
 from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.tables import create_table, read_table, replace_table
 
@@ -25,21 +25,27 @@ def unpack_csv_archive(spark: SparkSession, archive_path: str, csv_path: str) ->
 def unpack_json_archive(spark: SparkSession, archive_path: str, json_path: str, ordered: bool = False) -> None:
     """Restore an archived table of JSON lines as a new folder of files, to load it again.
 
-    Keeping the lines ``ordered`` costs a sort, and matters only for numbering rows.
+    Each dump keeps its name and the order of its lines. If ``ordered``, all form one dump in the
+    order of the archive instead, which matters for numbering rows.
     """
-    write_text(read_lines(spark, archive_path, archived=True), json_path, ordered=ordered)
+    lines = read_lines(spark, archive_path, archived=True)
+    if ordered:
+        write_text(lines, json_path, ordered=True)
+    else:
+        restore_files(lines, json_path)
 
 
 def json_to_csv(spark: SparkSession, json_path: str, csv_path: str, quarantine_path: str | None = None) -> DataFrame:
     """Turn JSON-lines dumps into the five-column CSV, replacing earlier output.
 
-    Lines that aren't a JSON object are set aside in a Parquet table, by default in ``_quarantine``
-    inside the CSV folder, where readers ignore it. Returns the CSV as read back.
+    Lines that aren't a JSON object are set aside with their file and line number in a Parquet table,
+    by default ``_quarantine`` inside the CSV folder, where readers ignore it. Returns the CSV as read back.
     """
     with scratch_scope(spark):
-        parsed = materialize(parse_json_lines(scan_text(spark, json_path).drop(*FILE_ORDER)))
+        parsed = materialize(parse_json_lines(scan_text(spark, json_path), keep_blank=True))
         write_csv(records(parsed).select(*INTERACTION_COLUMNS), csv_path)
-        replace_table(unreadable_lines(parsed, "file_name"), quarantine_path or f"{csv_path}/_quarantine")
+        set_aside = unreadable_lines(number_lines(parsed), "file_name", "line_no")
+        replace_table(set_aside, quarantine_path or f"{csv_path}/_quarantine")
     return read_csv(spark, csv_path, TEXT_INTERACTIONS, multi_line=True)
 
 

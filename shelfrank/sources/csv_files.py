@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from shelfrank.functions.parsing import CSV_DIALECT, as_text, csv_fields, csv_width, is_blank, typed_field
 from shelfrank.schema import INTERACTIONS
-from shelfrank.sources.lines import write_text
+from shelfrank.sources.lines import scan_after_headers, write_text
 
 # A data line gets the first of these verdicts that fits.
 VERDICTS = ("blank", "wrong_width", "bad_value", "incomplete", "clean")
@@ -17,10 +17,11 @@ VERDICTS = ("blank", "wrong_width", "bad_value", "incomplete", "clean")
 def read_csv(
     spark: SparkSession, path: str, schema: StructType = INTERACTIONS, strict: bool = False, multi_line: bool = False
 ) -> DataFrame:
-    """Read CSV files, skipping each one's header, whatever it says, and blank lines.
+    """Read CSV files, skipping each one's first line, whatever it holds, and lines of nothing but spaces.
 
     A missing or malformed field is null and extra fields are ignored; if ``strict``, they fail the
-    job. ``multi_line`` allows quoted line breaks in text ids, but keeps each file in one task.
+    job. ``multi_line`` allows quoted line breaks in text ids. It leaves the lines to Spark's reader,
+    which keeps each file in one task and takes its first line that isn't empty for the header.
     """
 
     def value(field: StructField) -> Column:
@@ -31,8 +32,17 @@ def read_csv(
         complaint = F.raise_error(F.concat(F.lit(f"malformed {field.name}: "), text))
         return F.coalesce(typed, F.when(text.isNotNull(), complaint)).alias(field.name)
 
-    options = {"header": True, "multiLine": multi_line, "mode": "FAILFAST" if strict else "PERMISSIVE"}
-    return spark.read.schema(as_text(schema)).options(**options, **CSV_DIALECT).csv(path).select(*map(value, schema))
+    if multi_line:
+        options = {"header": True, "multiLine": True, "mode": "FAILFAST" if strict else "PERMISSIVE", **CSV_DIALECT}
+        return spark.read.schema(as_text(schema)).options(**options).csv(path).select(*map(value, schema))
+
+    line = F.col("raw_line")
+    fields = csv_fields(line, schema)
+    if strict:
+        complaint = F.raise_error(F.concat(F.lit("malformed line: "), line))
+        fields = F.when(csv_width(line) == len(schema), fields).otherwise(complaint)
+    lines = scan_after_headers(spark, path).where(~is_blank(line))
+    return lines.select(F.inline(F.array(fields))).select(*map(value, schema))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -52,10 +62,8 @@ def parse_csv_lines(lines: DataFrame, schema: StructType = INTERACTIONS) -> Data
 
 
 def unpack_csv(lines: DataFrame, path: str, schema: StructType = INTERACTIONS) -> None:
-    """Write archived lines as a new folder of CSV files that ``read_csv`` reads without losing a row."""
-    # Spark's reader would take a line of tabs for blank, though it holds one unreadable field.
-    visible = F.regexp_replace("raw_line", r"\A([\x00-\x20]+)\z", '"$1"')
-    write_text(data_lines(lines).withColumn("raw_line", visible), path, header=",".join(schema.names))
+    """Write the archived lines after each header, unchanged, as a new folder of CSV files with a header each."""
+    write_text(lines.where(F.col("line_no") != 1), path, header=",".join(schema.names))
 
 
 def judge_csv_lines(lines: DataFrame, schema: StructType = INTERACTIONS) -> DataFrame:

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from shelfrank.functions.parsing import is_blank, json_interaction, json_record
 
 
-def parse_json_lines(lines: DataFrame) -> DataFrame:
+def parse_json_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     """Replace ``raw_line`` by the five interaction columns and ``unreadable``; skip blank lines.
 
     ``unreadable`` keeps the text of a line that isn't one JSON object, and is null for a record.
+    With ``keep_blank``, blank lines stay so that lines can be counted, but are neither records nor
+    unreadable lines.
     """
     line = F.col("raw_line")
     # Behind a generator, the line is parsed once rather than again in every later filter.
-    parsed = lines.where(~is_blank(line)).withColumn("_record", F.explode(F.array(json_record(line))))
+    parsed = lines.where(F.lit(keep_blank) | ~is_blank(line)).withColumn("_record", F.explode(F.array(json_record(line))))
     record = F.col("_record")
     unreadable = F.when(record.isNull(), line).alias("unreadable")
     return parsed.select(*lines.drop("raw_line").columns, *json_interaction(record, line), unreadable)
@@ -28,4 +30,4 @@ def records(parsed: DataFrame) -> DataFrame:
 
 def unreadable_lines(parsed: DataFrame, *carried: str) -> DataFrame:
     """The ``raw_line`` of the rows of ``parse_json_lines`` that weren't."""
-    return parsed.where("unreadable IS NOT NULL").select(*carried, F.col("unreadable").alias("raw_line"))
+    return parsed.where(~is_blank(F.col("unreadable"))).select(*carried, F.col("unreadable").alias("raw_line"))

@@ -6,6 +6,10 @@ file order), ``file_name``, ``line_no`` (from 1 in each file) and ``raw_line``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,34 +22,59 @@ FILE_ORDER = ("_file", "_offset", "_sequence")
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``raw_line`` of the text files at ``path``, with ``file_name`` and the ``FILE_ORDER`` columns."""
-    return spark.read.text(path).selectExpr(
+    """Every ``raw_line`` of the text files at ``path``, with ``file_name``, ``_source`` and the ``FILE_ORDER`` columns.
+
+    The parts in a folder ``file_name=...``, as ``restore_files`` writes them, count as that one source.
+    """
+    text = spark.read.text(path)
+    is_restored = "file_name" in text.columns
+    return text.selectExpr(
         "_metadata.file_path AS _file",
         "_metadata.file_block_start AS _offset",
         "monotonically_increasing_id() AS _sequence",
-        "_metadata.file_name AS file_name",
+        f"string({'file_name' if is_restored else '_metadata.file_path'}) AS _source",
+        f"string({'file_name' if is_restored else '_metadata.file_name'}) AS file_name",
         "value AS raw_line",
     )
 
 
-def read_lines(spark: SparkSession, path: str, archived: bool = False) -> DataFrame:
-    """Numbered lines, from text files or, if ``archived``, from a Parquet table of lines.
+def scan_after_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``raw_line`` but the first of each file, even if that is blank. Files are still read in splits."""
+
+    def drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in batches:
+            opening = np.asarray(batch["opening"])
+            yield batch.select(["raw_line"]).filter((opening == 0) | (np.diff(opening, prepend=previous) == 0))
+            previous = opening[-1]
+
+    # Non-zero only in the first split of a file, and different for each file that a task reads.
+    opening = "if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS opening"
+    return spark.read.text(path).selectExpr("value AS raw_line", opening).mapInArrow(drop_headers, "raw_line string")
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Add ``line_id`` and ``line_no`` to a stored table with one row for each of ``scan_text``.
 
-    A large file is still read in many splits. Only one row per split is put in order.
+    Only one row per split of a file is put in order.
     """
-    if archived:
-        return conform(read_table(spark, path), LINES)
-    lines = materialize(scan_text(spark, path))
-    splits = lines.groupBy("_file", "_offset").agg(F.count("*").alias("size"), F.max("_sequence").alias("last"))
-    shifts = splits.select(
-        "_file",
-        "_offset",
-        (F.sum("size").over(Window.orderBy("_file", "_offset")) - F.col("last")).alias("to_id"),
-        (F.sum("size").over(Window.partitionBy("_file").orderBy("_offset")) - F.col("last")).alias("to_no"),
-    )
-    return lines.join(materialize(shifts), ["_file", "_offset"]).selectExpr(
-        "_sequence + to_id AS line_id", "file_name", "_sequence + to_no AS line_no", "raw_line"
-    )
+    split = ["_source", "_file", "_offset"]
+    splits = scanned.groupBy(*split).agg(F.count("*").alias("size"), F.max("_sequence").alias("last"))
+    orders = {"line_id": Window.orderBy(*split), "line_no": Window.partitionBy("_source").orderBy("_file", "_offset")}
+    shifts = splits.withColumns({name: F.sum("size").over(order) - F.col("last") for name, order in orders.items()})
+    shifted = scanned.join(materialize(shifts.select(*split, *orders)), split)
+    return shifted.withColumns({name: F.col(name) + F.col("_sequence") for name in orders})
+
+
+def read_lines(spark: SparkSession, path: str, archived: bool = False) -> DataFrame:
+    """Numbered lines, from text files or, if ``archived``, from a Parquet table of lines."""
+    return conform(read_table(spark, path) if archived else number_lines(materialize(scan_text(spark, path))), LINES)
+
+
+def restore_files(lines: DataFrame, path: str) -> None:
+    """Write archived lines to a new folder, each file as a folder of parts that keep its lines in order."""
+    ordered = lines.repartitionByRange("file_name", "line_id").sortWithinPartitions("file_name", "line_id")
+    ordered.select("file_name", "raw_line").write.partitionBy("file_name").text(path)
 
 
 def write_text(lines: DataFrame, path: str, header: str | None = None, ordered: bool = False) -> None:

@@ -16,7 +16,7 @@ from shelfrank.sources.json_files import parse_json_lines
 from shelfrank.sources.lines import read_lines
 from shelfrank.sources.scratch import scratch_folder
 from shelfrank.sources.tables import small_table
-from tests.support import bag, settings
+from tests.support import LINES, bag, settings, store
 
 CSV = """user_id,book_id,is_read,rating,is_review
 1,10,1,5,1
@@ -119,7 +119,25 @@ def test_lines_that_are_not_one_json_object_are_set_aside(spark, tmp_path):
         rows = ingest.json_to_csv(spark, str(tmp_path / "in"), str(tmp_path / "csv"))
     assert bag(rows) == Counter(RECORDS.values())
     quarantine = spark.read.parquet(str(tmp_path / "csv" / "_quarantine"))
-    assert bag(quarantine) == Counter(("poems.json", line) for line in UNREADABLE)
+    assert bag(quarantine) == Counter(("poems.json", n, line) for n, line in enumerate(UNREADABLE, 1))
+
+
+def test_quarantine_of_an_unpacked_archive_names_the_original_file_and_line(spark, tmp_path, either_plan):
+    places = [(name, line_no) for name in ("b.json", "a/b: é.json") for line_no in range(1, 91)]
+    lines = [(n, name, line_no, ["{}", "", f"junk {n}"][n % 3]) for n, (name, line_no) in enumerate(places)]
+    ingest.unpack_json_archive(spark, store(spark, tmp_path / "archive", lines[::-1], LINES), f"{tmp_path}/in")
+    assert ingest.json_to_csv(spark, f"{tmp_path}/in", f"{tmp_path}/csv", f"{tmp_path}/bad").count() == 60
+    assert bag(spark.read.parquet(f"{tmp_path}/bad")) == Counter(line[1:] for line in lines[2::3])
+
+
+@pytest.mark.parametrize("split_bytes", ["16", "1000"])
+def test_only_the_first_line_is_a_header_and_only_spaces_are_blank(spark, tmp_path, split_bytes):
+    write_dump(tmp_path / "in" / "a.csv", "", "1,2,1,5,0", "3,4,1,5,0")
+    write_dump(tmp_path / "in" / "b.csv", "9,9,1,5,0", "\t", "  ", "9,9,1,5,0")
+    write_dump(tmp_path / "in" / "c.csv", "only a header")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "1"}):
+        loaded = ingest.load_csv(spark, f"{tmp_path}/in", f"{tmp_path}/table")
+    assert bag(loaded) == Counter([(1, 2, 1, 5, 0), (3, 4, 1, 5, 0), (None,) * 5, (9, 9, 1, 5, 0)])
 
 
 def test_lines_are_numbered_across_splits_and_compressed_files(spark, tmp_path):
