@@ -12,8 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.plans import experiments, flows, ingest, maintenance, models, subsets
+from shelfrank.plans import experiments, exports, flows, ingest, maintenance, models, promotion, subsets
 from shelfrank.queries.registry import QUERIES, run_query
+from shelfrank.schema import BOOKS, Roles
 from shelfrank.streaming import serving, tables
 from shelfrank.streaming.runner import Pace
 
@@ -40,6 +41,8 @@ JOBS: dict[str, Callable] = {
     "train-model": models.train_model,
     "import-model": models.import_model,
     "refresh-model": models.refresh_model,
+    "export-model": exports.export_model,
+    "retrain-and-promote": promotion.retrain_and_promote,
     "score": models.score_table,
     "recommend": models.recommend_books,
     "stream-csv": tables.load_csv_lines,
@@ -55,6 +58,7 @@ JOBS: dict[str, Callable] = {
 }
 
 _SHOWN_ROWS = 50
+_NAMED_ROLES = ("user", "item", "rating")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -81,6 +85,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[options.pop("job")]
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
+    if "user_column" in options:
+        options["roles"] = Roles(*(options.pop(f"{role}_column") for role in _NAMED_ROLES))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfrank").setLevel(logging.INFO)
 
@@ -107,6 +113,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         command.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")
         command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
         return
+    if hint is Roles:
+        for role in _NAMED_ROLES:
+            command.add_argument(f"--{role}-column", default=getattr(BOOKS, role), help="default: %(default)s")
+        return
     if isinstance(hint, types.UnionType):
         hint = typing.get_args(hint)[0]
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import recommending
+from shelfrank.operators.cooccurrence import also_liked
 from shelfrank.operators.errors import top_k_errors
 from shelfrank.operators.splitting import HoldOut
 from shelfrank.operators.updating import continue_training, fold_in_users
+from shelfrank.plans import exports, promotion
 from shelfrank.plans.models import SavedModel, train_model
 from shelfrank.queries import sql_parts as sql
-from shelfrank.queries.catalog import served_model, table, table_path
+from shelfrank.queries.catalog import served_model, served_model_path, table, table_path
 from shelfrank.schema import complete_ratings
 from shelfrank.sources.scratch import materialize, scratch_folder
 
@@ -61,9 +63,9 @@ RECOMMEND_TOP_BOOKS_SQL = f"SELECT * FROM {_PLACED_CANDIDATES} WHERE place <= 10
 
 
 def approx_recommend_top_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unshelved books per user from a shortlist, for when the exact search costs too much."""
-    shelved = table(spark, data_dir, "interactions")
-    return recommending.recommend_from_shortlist(served_model(spark, data_dir), shelved, k=10)
+    """Ten unshelved books per user, nearly all among their best, for when the exact search costs too much."""
+    model, shelved = served_model(spark, data_dir), table(spark, data_dir, "interactions")
+    return recommending.recommend(model, shelved, k=10, recall=recommending.APPROXIMATE_RECALL)
 
 
 def approx_similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +73,28 @@ def approx_similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommending.similar_items(table(spark, data_dir, "book_factors"), k=10)
 
 
+def also_liked_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each book, the ten whose fans, who gave four or five stars, overlap most with its own."""
+    return also_liked(table(spark, data_dir, "interactions").where("rating IN (4, 5)"), k=10, min_shared=2)
+
+
+ALSO_LIKED_BOOKS_SQL = f"""
+WITH likes AS (
+    SELECT *, count(*) OVER (PARTITION BY book_id) AS n_fans
+    FROM (SELECT DISTINCT user_id, book_id FROM interactions WHERE {sql.HAS_PAIR} AND rating IN (4, 5))
+),
+pairs AS (
+    SELECT a.book_id, b.book_id AS other_book_id, count(*) AS n_shared,
+           count(*) / (a.n_fans + b.n_fans - count(*)) AS similarity
+    FROM likes AS a JOIN likes AS b ON a.user_id = b.user_id AND a.book_id <> b.book_id
+    GROUP BY a.book_id, b.book_id, a.n_fans, b.n_fans HAVING count(*) >= 2
+)
+SELECT book_id, (row_number() OVER (PARTITION BY book_id ORDER BY similarity DESC, other_book_id))::INT AS place,
+       other_book_id, n_shared, similarity
+FROM pairs QUALIFY place <= 10
+"""
+
+
 def catalogue_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, MAP and NDCG of the model's top 500 of the catalogue, against the books shelved later."""
     shelved, later = table(spark, data_dir, "interactions"), table(spark, data_dir, "interaction_changes")
@@ -173,3 +197,22 @@ def refresh_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model, progress = continue_training(ratings, users, rank=10, reg_param=0.1, iterations=5)
     SavedModel(spark, f"{scratch_folder(spark)}/model").save(model)
     return progress.withColumnRenamed("iteration", "round_no")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the served model and a retrained one predict the changes from 18 March 2024, and which one stays."""
+    inputs = table_path(data_dir, "interactions"), table_path(data_dir, "interaction_changes")
+    outputs = served_model_path(spark, data_dir), f"{scratch_folder(spark)}/history"
+    return promotion.retrain_and_promote(spark, *inputs, *outputs, cut_off="2024-03-18", rank=10, reg_param=0.1)
+
+
+def export_standard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served model as Spark's own recommender loads it from an export, mapped back to the original ids."""
+    return exports.export_model(spark, served_model_path(spark, data_dir), f"{scratch_folder(spark)}/export")
+
+
+EXPORT_STANDARD_MODEL_SQL = """
+SELECT side, id, (row_number() OVER (PARTITION BY side ORDER BY id) - 1)::INT AS model_index, features
+FROM (SELECT 'user' AS side, user_id AS id, features FROM user_factors
+      UNION ALL SELECT 'book', book_id, features FROM book_factors)
+"""
