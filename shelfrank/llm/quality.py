@@ -61,7 +61,8 @@ def count_repeated_words(found: Column) -> Column:
     def of(found: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(found) - _WINDOW_WORDS)
         joined = F.transform(starts, lambda at: F.concat_ws(" ", *(found[at + n] for n in range(_WINDOW_WORDS))))
-        return F.when(F.size(found) > _WINDOW_WORDS, let(F.sort_array(F.arrays_zip(joined, starts)), among)).otherwise(0)
+        windows = F.sort_array(F.arrays_zip(joined, starts))
+        return F.when(F.size(found) > _WINDOW_WORDS, let(windows, among)).otherwise(0)
 
     return let(found, of)
 
@@ -119,11 +120,14 @@ def plan_cascade(
     def clock() -> Column:
         return F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
-    # Each rule is bound on its own, or Spark would compute what they share before the clock starts.
-    timed = [F.struct(clock().alias("a"), let(text, rule).alias("rejects"), clock().alias("b")) for rule in rules.values()]
-    trials = sample.select(*timed).toDF(*(f"trial{n}" for n in range(len(rules))))
-    costs = F.array(*(F.expr(f"sum({trial}.b - {trial}.a)") for trial in trials.columns))
-    outcomes = trials.groupBy(F.array(*(f"{trial}.rejects" for trial in trials.columns))).agg(F.count("*"), costs).collect()
+    def trial(rule: Rule) -> Column:
+        """Binding the text anew keeps Spark from computing what rules share before the clock starts."""
+        return F.struct(clock().alias("began"), let(text, rule).alias("rejects"), clock().alias("ended"))
+
+    names = [f"trial{number}" for number in range(len(rules))]
+    trials = sample.select(*map(trial, rules.values())).toDF(*names)
+    costs = F.array(*(F.expr(f"sum({name}.ended - {name}.began)") for name in names))
+    outcomes = trials.groupBy(F.array(*(f"{name}.rejects" for name in names))).agg(F.count("*"), costs).collect()
 
     n_sampled = max(1, sum(count for _, count, _ in outcomes))
     nanoseconds = {rule: sum(spent[n] for _, _, spent in outcomes) / n_sampled for n, rule in enumerate(rules)}

@@ -57,7 +57,8 @@ class TextEncoder:
         distinct = parts.dictionary.to_numpy(zero_copy_only=False)
         encoded = pa.array([self._remembered.get(part) or self._encode(part) for part in distinct], pa.large_binary())
         ids = utf8_bytes(encoded.take(parts.indices))
-        return Ragged(ids.values.view(TOKEN_TYPE), ids.offsets[np.searchsorted(cuts, data.offsets)] // TOKEN_TYPE.itemsize)
+        byte_offsets = ids.offsets[np.searchsorted(cuts, data.offsets)]
+        return Ragged(ids.values.view(TOKEN_TYPE), byte_offsets // TOKEN_TYPE.itemsize)
 
     def _encode(self, part: bytes) -> bytes:
         text = part.decode()
@@ -76,7 +77,7 @@ class TextEncoder:
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
-        (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
         and not definition["normalizer"]
         and not definition["model"].get("dropout")
         and all(token["special"] for token in definition["added_tokens"])

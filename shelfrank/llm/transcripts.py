@@ -72,15 +72,17 @@ class TranscriptModel:
 
 
 def learn_transcripts(labelled: DataFrame) -> TranscriptModel:
-    """Count states and features over all transcripts with ``openings``: the ``line``, from 0, and ``role`` of each turn.
+    """Count the states and features of all lines of some labelled transcripts.
 
-    Lines before the first opening, and turns whose role is null or unknown, teach nothing.
+    Their ``openings`` list the first ``line``, from 0, and the ``role`` of each turn. Lines before the
+    first opening, and turns whose role is null or unknown, teach nothing.
     """
 
     def count(chunk: pa.RecordBatch) -> list:
         counts = np.zeros(_COUNTS_SHAPE, np.int64)
         for text, openings in zip(chunk["text"].to_pylist(), chunk["openings"].to_pylist()):
-            _count_transcript(counts, _read_lines(text), {turn["line"]: turn["role"] for turn in openings or [] if turn})
+            roles = {turn["line"]: turn["role"] for turn in openings or [] if turn}
+            _count_transcript(counts, _read_lines(text), roles)
         return [np.arange(counts.size), counts.ravel()]
 
     cells = map_chunks(id_and_text(labelled, "openings"), count, "cell long, n long").groupBy("cell").sum("n")

@@ -41,7 +41,9 @@ def personal_data(text):
         luhn = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
         if kind == "ip":
             return all(float(part) <= 255 for part in value.split("."))
-        return {"email": True, "card": 12 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     matches = ((kind, match) for kind, pattern in zip(KINDS, PATTERNS) for match in re.finditer(pattern, text or ""))
     spans = [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]

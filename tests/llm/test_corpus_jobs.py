@@ -40,7 +40,7 @@ def test_personal_data(spark, tiny_dir, texts):
 
 def test_document_quality(spark, tiny_dir, texts):
     found = by_id(queries.document_quality(spark, tiny_dir))
-    assert {key: row[1:6] for key, row in found.items()} == {key: brute_force.text_measures(t) for key, t in texts.items()}
+    assert [found[doc_id][1:6] for doc_id in texts] == list(map(brute_force.text_measures, texts.values()))
     for label in table(spark, tiny_dir, "labels").collect():
         assert found[label.doc_id].kept == (label.quality == 1 and not found[label.doc_id].base_failed)
 

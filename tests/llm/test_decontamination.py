@@ -42,8 +42,9 @@ def test_every_document_gets_a_verdict(spark):
 
 
 def test_empty_tables(spark):
-    assert flag_contaminated(documents(spark, []), documents(spark, [(1, prose(20, 1))], ITEMS)).collect() == []
-    assert not flag_contaminated(documents(spark, [(1, prose(20, 1))]), documents(spark, [], ITEMS)).first().contaminated
+    rows = [(1, prose(20, 1))]
+    assert flag_contaminated(documents(spark, []), documents(spark, rows, ITEMS)).collect() == []
+    assert not flag_contaminated(documents(spark, rows), documents(spark, [], ITEMS)).first().contaminated
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

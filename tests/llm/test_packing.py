@@ -14,8 +14,9 @@ from shelfrank.llm.packing import assemble_sequences, cut_into_pieces, pack_piec
 from shelfrank.llm.tokenization import TextEncoder, read_tokenizer
 from tests.llm.corpora import documents, prose, standing, with_odd_rows
 
-PIECES = [" ", "  ", "\n", "\t", "\xa0", "\x85", " ", "　", "\x1c", "a", "The", "é", "×", "字", "'s", "'", "l", "12", "."]
-TEXTS = st.lists(st.sampled_from([*PIECES, "<|endoftext|>"]) | st.text(max_size=2), max_size=20).map("".join)
+SPACES = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\u2003", "\u3000", "\x1c"]
+PIECES = [*SPACES, "a", "The", "é", "×", "字", "'s", "'", "l", "12", ".", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=20).map("".join)
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -64,9 +65,10 @@ def test_plan_stays_small_for_a_trillion_pieces():
 
 
 def test_sequences_hold_every_document_whole(spark, either_plan):
-    rows = with_odd_rows({n: prose(n % 9 * 5, n % 18) for n in range(1, 90)} | {95: "a " * 63 + "a", 96: prose(9000, 0)})
+    texts = {n: prose(n % 9 * 5, n % 18) for n in range(1, 90)}
+    rows = with_odd_rows(texts | {95: "a " * 63 + "a", 96: prose(9000, 0)})
     packed = pack_pieces(cut_into_pieces(documents(spark, rows), capacity=64), capacity=64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {key: np.frombuffer(ids, "<u4").tolist() for key, ids, *_ in assemble_sequences(packed).collect()}
     pieces, restored = sorted(packed.collect()), {}
     for piece in pieces:
         ids = restored.setdefault(piece.doc_id, [])

@@ -20,8 +20,8 @@ CASES = {
         ("assistant", "Three."),
         ("user", "Four."),
     ],
-    "Q: Parse this\n```\nA: inside\n```\nA: Done.": [("user", "Parse this\n```\nA: inside\n```"), ("assistant", "Done.")],
-    "[user] Hi\n[agent] You said\n> user: Hi\nbefore.": [("user", "Hi"), ("assistant", "You said\n> user: Hi\nbefore.")],
+    "Q: Parse\n```\nA: inside\n```\nA: Done.": [("user", "Parse\n```\nA: inside\n```"), ("assistant", "Done.")],
+    "[user] Hi\n[agent] Quote\n> user: Hi\nbefore.": [("user", "Hi"), ("assistant", "Quote\n> user: Hi\nbefore.")],
     "Any news?\nAssistant: None.": [("user", "Any news?"), ("assistant", "None.")],
     "User:\nAssistant: Yes?": [("user", ""), ("assistant", "Yes?")],
     "just text": [("user", "just text")],
@@ -61,7 +61,8 @@ def test_learned_line_features_recover_turns_without_any_marker(spark):
         truth.append(turns)
     odd = [(None, None, None), (1, "a\nb\nc", [(1, None), (2, "tool"), (9, "user"), (None, "user"), None])]
     model = learn_transcripts(documents(spark, rows[:100] + odd, LABELLED))
-    assert [row.turns for row in parse_transcripts(documents(spark, rows[100:], LABELLED), model).collect()] == truth[100:]
+    parsed = parse_transcripts(documents(spark, rows[100:], LABELLED), model)
+    assert [row.turns for row in parsed.collect()] == truth[100:]
 
 
 def test_empty_table(spark):
