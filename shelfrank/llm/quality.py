@@ -20,6 +20,7 @@ Rule = Callable[[Column], Column]
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_MIN_WORDS = 50
 
 
 def words(text: Column) -> Column:
@@ -92,7 +93,7 @@ STYLE_RULES: dict[str, Rule] = {
     "word_length": lambda text: let(words(text), lambda found: F.abs(_mean_word_length(found) - 7) > 5),
 }
 STANDARD_RULES: dict[str, Rule] = {
-    "few_words": lambda text: F.size(words(text)) < 50,
+    "few_words": lambda text: F.size(words(text)) < _MIN_WORDS,
     "repeated_words": lambda text: let(words(text), lambda found: count_repeated_words(found) > F.size(found) / 2),
     **STYLE_RULES,
 }
@@ -173,3 +174,28 @@ def judge_quality(
     failure = first_failure(F.col("text"), plan_cascade(documents, rules, sample_rows), rules)
     judged = id_and_text(documents).select("doc_id", failure.alias("rejected_by"))
     return judged.select("doc_id", F.col("rejected_by").isNull().alias("kept"), "rejected_by")
+
+
+def quality_report(documents: DataFrame, rules: Mapping[str, Rule] = STYLE_RULES, sample_rows: int = 2000) -> DataFrame:
+    """Like ``judge_quality``, but with the five basic measures of every text, all 0 for a null or empty one.
+
+    ``base_failed`` says whether they show too few words, or more than half in repeated windows. Only
+    the other texts go through the cascade of ``rules``, so nothing is measured twice.
+    """
+    text, found = F.col("text"), F.col("words")
+    measures = {
+        "n_words": F.size(found),
+        "word_chars": word_characters(found),
+        "n_symbols": count_symbols(text),
+        "n_dup_lines": count_duplicate_lines(text),
+        "n_repeat_words": count_repeated_words(found),
+    }
+    failure = first_failure(text, plan_cascade(documents, rules, sample_rows), rules)
+    return (
+        id_and_text(documents)
+        .withColumn("words", words(text))
+        .withColumns({name: measure.cast("long") for name, measure in measures.items()})
+        .withColumn("base_failed", F.expr(f"n_words < {_MIN_WORDS} OR 2 * n_repeat_words > n_words"))
+        .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(failure.isNull()))
+        .drop("text", "words")
+    )

@@ -8,15 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import quality
 from shelfrank.llm.decontamination import flag_contaminated
-from shelfrank.llm.documents import id_and_text
 from shelfrank.llm.language_id import identify_languages, learn_languages
 from shelfrank.llm.line_dedup import remove_repeated_lines
 from shelfrank.llm.packing import cut_into_pieces, pack_pieces
 from shelfrank.llm.pii import Tagger, find_personal_data
 from shelfrank.llm.pii_examples import label_excerpts
 from shelfrank.llm.pii_patterns import KINDS
+from shelfrank.llm.quality import quality_report
 from shelfrank.llm.simhash import near_duplicate_groups
 from shelfrank.llm.substring_dedup import remove_repeated_passages
 from shelfrank.llm.suffix_dedup import remove_repeated_bytes
@@ -46,22 +45,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, and whether it passes them and the cascade of style rules."""
-    documents, text, words = id_and_text(table(spark, data_dir, "documents")), F.col("text"), F.col("words")
-    measures = {
-        "n_words": F.size(words),
-        "word_chars": quality.word_characters(words),
-        "n_symbols": quality.count_symbols(text),
-        "n_dup_lines": quality.count_duplicate_lines(text),
-        "n_repeat_words": quality.count_repeated_words(words),
-    }
-    failure = quality.first_failure(text, quality.plan_cascade(documents, quality.STYLE_RULES), quality.STYLE_RULES)
-    return (
-        documents.withColumn("words", quality.words(text))
-        .withColumns({name: measure.cast("long") for name, measure in measures.items()})
-        .withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
-        .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(failure.isNull()))
-        .drop("text", "words")
-    )
+    return quality_report(table(spark, data_dir, "documents"))
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,9 @@ SPOILT = {
 def test_measures_are_those_of_brute_force(spark):
     texts = ["a b c", "a a a a", "a b c x a b c", "a b\nc a b c a", "#a|\n#a|\n \n \n#a| \n\U0001f600 b"]
     rows = with_odd_rows(dict(enumerate([*texts, prose(60_000, "long"), "a b " * 30_000])))
-    text = F.coalesce("text", F.lit(""))
-    words = quality.words(text)
-    counts = quality.count_symbols(text), quality.count_duplicate_lines(text), quality.count_repeated_words(words)
-    found = documents(spark, rows).select(F.size(words), quality.word_characters(words), *counts).collect()
-    assert found == [text_measures(text) for _, text in rows]
+    found = quality.quality_report(documents(spark, rows)).collect()
+    assert [row[:6] for row in found] == [(doc_id, *text_measures(text)) for doc_id, text in rows]
+    assert [row.doc_id for row in found if row.kept or not row.base_failed] == [5]
 
 
 @pytest.mark.parametrize("sample_rows", [1, 1000])
