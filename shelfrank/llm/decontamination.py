@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import from_matrix
 from shelfrank.llm.documents import id_and_text, map_chunks, unique_documents
+from shelfrank.llm.expressions import barrier
 from shelfrank.llm.hashing import GOLDEN_GAMMA, hash_slices, mix
 from shelfrank.llm.ragged import Ragged, find_words, rows_at, utf8_bytes
 from shelfrank.operators.skew import fits_broadcast
@@ -157,9 +158,8 @@ def _verify(hits: DataFrame, matching: Matching) -> DataFrame:
     accepted = (F.when(F.bit_count(window) >= enough, window).otherwise(0) for window in windows)
     found = F.expr(f"filter(sequence(0, {places[-1]}), place -> getbit(accepted, place) = 1)")
     first = F.col("position") - matching.reach
-    # Exploding one value keeps Spark from copying the comparisons into every test of the filter.
     return (
-        hits.select("*", F.explode(F.array(agreeing)).alias("agreeing"))
+        hits.withColumn("agreeing", barrier(agreeing))
         .withColumn("accepted", reduce(lambda a, b: a.bitwiseOR(b), accepted))
         .where("accepted != 0")
         .withColumns({"start": first + F.array_min(found), "end": first + F.array_max(found) + 1})

@@ -14,3 +14,8 @@ WORD = f"{HAS_WORD}+"
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body, or a loop in it, uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def barrier(value: Column) -> Column:
+    """``value`` as a column of its own, which Spark computes once rather than copying it into later steps."""
+    return F.explode(F.array(value))

@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.components import find_roots
 from shelfrank.llm.documents import id_and_text, unique_documents
-from shelfrank.llm.expressions import HAS_WORD, let
+from shelfrank.llm.expressions import HAS_WORD, barrier, let
 from shelfrank.schema import require_positive
 from shelfrank.sources.scratch import materialize, materialize_scoped, releasing_shuffles
 
-_BYTES_PER_CHARACTER = 4
+_BYTES_PER_CHARACTER = 2
+_BANDS_PER_PART = 2
+# A bin's least hash is among its five smallest expected ones 99.3% of the time.
+_CONTENDERS_PER_BIN = 5
+_HASHED_AT_ONCE = 8
 _SKETCH_WORDS = 16
 _MEMBERS_PER_TILE = 256
 
@@ -34,7 +38,7 @@ _MEMBERS_PER_TILE = 256
 class LineSimilarity:
     """When two lines count as the same, and how hard such pairs are looked for.
 
-    Lines match if the Jaccard similarity of their sets of ``shingle`` characters is at least
+    Lines match if the Jaccard similarity of their sets of ``shingle`` UTF-16 characters is at least
     ``threshold``. A pair of similarity s is found with a chance of about 1 - (1 - s^rows)^bands: by
     default 99.5% at 0.8, 99.94% at 0.85 and 99.998% at 0.9.
     """
@@ -46,7 +50,7 @@ class LineSimilarity:
 
     def __post_init__(self) -> None:
         require_positive(shingle=self.shingle, bands=self.bands, rows=self.rows)
-        if not 0 < self.threshold <= 1 or self.bands % 2 or self.bands > 64:
+        if not 0 < self.threshold <= 1 or self.bands % _BANDS_PER_PART or self.bands > 64:
             raise ValueError(f"threshold must be in (0, 1] and bands an even number up to 64, not as in {self}")
 
 
@@ -67,8 +71,8 @@ def remove_repeated_lines(documents: DataFrame, similarity: LineSimilarity = Lin
         matched = _matched_lines(stars, materialize(_texts_of(stars, documents)), similarity).select("node.*")
         firsts = signatures.select("doc_id", "line_no", F.lit(True).alias("is_first"))
         both = firsts.unionByName(matched.withColumn("is_first", F.lit(False))).repartition("doc_id")
-        kept = F.expr("array_except(collect_list(if(is_first, line_no, null)), collect_list(if(is_first, null, line_no)))")
-        return both.groupBy("doc_id").agg(kept.alias("kept"))
+        numbers = (F.collect_list(F.when(F.col("is_first") == side, F.col("line_no"))) for side in (True, False))
+        return both.groupBy("doc_id").agg(F.array_except(*numbers).alias("kept"))
 
     with releasing_shuffles(spark):
         kept_lines = materialize_scoped(spark, survivors)
@@ -89,37 +93,55 @@ def _distinct_lines(documents: DataFrame) -> DataFrame:
 
 def _characters(line: str) -> Column:
     """A line at a fixed width per character, so that a shingle is found without walking the line."""
-    return F.encode(line, "UTF-32")
+    return F.encode(line, "UTF-16BE")
 
 
-def _shingle_starts(characters: Column, shingle: int) -> Column:
-    last = F.greatest(F.length(characters) - _BYTES_PER_CHARACTER * shingle + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_BYTES_PER_CHARACTER))
+def _last_start(characters: Column, shingle: int) -> Column:
+    return F.greatest(F.length(characters) - _BYTES_PER_CHARACTER * shingle + 1, F.lit(1))
+
+
+def _shingle_starts(characters: Column, shingle: int, step: int = 1) -> Column:
+    return F.sequence(F.lit(1), _last_start(characters, shingle), F.lit(_BYTES_PER_CHARACTER * step))
 
 
 def _shingle_hash(characters: Column, start: Column, shingle: int) -> Column:
     return F.xxhash64(F.substring(characters, start, _BYTES_PER_CHARACTER * shingle))
 
 
+def _with_shingle_rows(lines: DataFrame, shingle: int) -> DataFrame:
+    """A row with the ``hash`` of each shingle of ``characters``, the last maybe repeated, all in generated code."""
+    characters, last = F.col("characters"), _last_start(F.col("characters"), shingle)
+    starts = (F.least(F.col("start") + _BYTES_PER_CHARACTER * n, last) for n in range(_HASHED_AT_ONCE))
+    blocks = lines.withColumn("start", F.explode(_shingle_starts(characters, shingle, _HASHED_AT_ONCE)))
+    return blocks.withColumn("hash", F.explode(F.array(*(_shingle_hash(characters, at, shingle) for at in starts))))
+
+
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``buckets`` of each distinct line, in one row per ``half``.
+    """The ``buckets`` of each distinct line, in one row per ``part`` of its signature.
 
-    One bit of a shingle's hash assigns it to one half of the bands, which halves the work and does
-    not lower the recall. The digest stays in the key, so the shingles are never shuffled.
+    This is MinHash with one permutation (Li, Owen and Zhang, 2012): a shingle's hash also picks the
+    one bin, or row of a band, for whose minimum it competes. An empty bin takes the least shingle of
+    its part under a permutation of its own. Hashes far too large to be a minimum aren't aggregated.
+    The digest stays in the key, so the shingles are never shuffled.
     """
-    keys, characters = ["high", "low", "doc_id", "line_no", "copies"], F.col("characters")
+    n_parts, n_bins = similarity.bands // _BANDS_PER_PART, _BANDS_PER_PART * similarity.rows
+    carried, characters = ["doc_id", "line_no", "copies"], F.col("characters")
+    contenders = _CONTENDERS_PER_BIN * n_parts * n_bins
+    lines = lines.select("high", "low", *carried, barrier(_characters("line")).alias("characters"))
     shingles = (
-        lines.select(*keys, _characters("line").alias("characters"))
-        .select("*", F.explode_outer(_shingle_starts(characters, similarity.shingle)).alias("start"))
-        .select(*keys, _shingle_hash(characters, F.col("start"), similarity.shingle).alias("hash"))
-        .selectExpr(*keys, "int(hash & 1) AS half", "shiftrightunsigned(hash, 32) AS value")
+        _with_shingle_rows(lines, similarity.shingle)
+        .withColumn("value", F.shiftrightunsigned("hash", 32))
+        .where(F.col("value") * F.length(characters) < contenders * _BYTES_PER_CHARACTER * 2**32)
+        .selectExpr("*", f"int(hash & 65535) % {n_parts} AS part", f"int(hash & 65535) DIV {n_parts} % {n_bins} AS bin")
     )
     # Multiplying by an odd number permutes the 32-bit values.
-    draw, n_values = random.Random(0), similarity.bands // 2 * similarity.rows
-    minima = [F.min((F.col("value") * (draw.getrandbits(31) | 1)).bitwiseAND(2**32 - 1)) for _ in range(n_values)]
-    bands = [minima[first : first + similarity.rows] for first in range(0, n_values, similarity.rows)]
-    buckets = F.array(*(F.xxhash64("half", F.lit(number), *band) for number, band in enumerate(bands)))
-    return shingles.groupBy(*keys, "half").agg(buckets.alias("buckets")).drop("high", "low")
+    draw = random.Random(0)
+    fallbacks = (f"value * {draw.getrandbits(31) | 1} & {2**32 - 1} | {2**32}" for _ in range(n_bins))
+    minima = [F.expr(f"min(if(bin = {number}, value, {fallback}))") for number, fallback in enumerate(fallbacks)]
+    bands = [minima[first : first + similarity.rows] for first in range(0, n_bins, similarity.rows)]
+    buckets = F.array(*(F.xxhash64("part", F.lit(number), *band) for number, band in enumerate(bands)))
+    parts = shingles.groupBy("high", "low", "part")
+    return parts.agg(*(F.first(name).alias(name) for name in carried), buckets.alias("buckets")).drop("high", "low")
 
 
 def _stars(signatures: DataFrame) -> DataFrame:
@@ -128,7 +150,10 @@ def _stars(signatures: DataFrame) -> DataFrame:
     shared = materialize(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
     members = materialize(
         entries.join(shared.hint("shuffle_hash"), "bucket", "semi").selectExpr(
-            "bucket", "struct(doc_id, line_no) AS node", "copies", "shiftleft(1L, 2 * band + half) AS band"
+            "bucket",
+            "struct(doc_id, line_no) AS node",
+            "copies",
+            f"shiftleft(1L, {_BANDS_PER_PART} * part + band) AS band",
         )
     )
     pivots = members.groupBy("bucket").agg(F.expr("min(struct(-copies, node)).node").alias("pivot"))
@@ -145,26 +170,22 @@ def _texts_of(stars: DataFrame, documents: DataFrame) -> DataFrame:
     return chosen.selectExpr("struct(doc_id, line_no) AS node", "line")
 
 
-def _shingle_set(line: str, shingle: int) -> Column:
-    """The distinct shingles of a line, by their 64-bit hashes."""
+def _shingles(line: str, shingle: int) -> Column:
+    """All shingles of a line, by their 64-bit hashes."""
 
     def of(characters: Column) -> Column:
         return F.transform(_shingle_starts(characters, shingle), lambda at: _shingle_hash(characters, at, shingle))
 
-    return F.array_distinct(let(_characters(line), of))
+    return let(_characters(line), of)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs of nodes whose whole sets of shingles are similar enough."""
     both = pairs.toDF("a", "b").join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-
-    def is_similar(sets: Column) -> Column:
-        total = F.size(sets["left"]) + F.size(sets["right"])
-        common = F.size(F.array_intersect(sets["left"], sets["right"]))
-        return let(common, lambda n: n / (total - n) >= similarity.threshold)
-
-    sets = F.struct(*(_shingle_set(side, similarity.shingle).alias(side) for side in ("left", "right")))
-    return both.where(let(sets, is_similar)).select("a", "b")
+    for side in ("left", "right"):
+        both = both.withColumn(side, barrier(_shingles(side, similarity.shingle)))
+    jaccard = F.size(F.array_intersect("left", "right")) / F.size(F.array_union("left", "right"))
+    return both.where(jaccard >= similarity.threshold).select("a", "b")
 
 
 def _matched_lines(stars: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -207,9 +228,10 @@ def _open_pairs(members: DataFrame, texts: DataFrame, similarity: LineSimilarity
 
 def _sketches(texts: DataFrame, shingle: int) -> DataFrame:
     """The ``size`` of each line's set of shingles, and a bitmap in which every shingle flips one bit."""
-    hashes = texts.select("node", F.explode_outer(_shingle_set("line", shingle)).alias("hash"))
+    shingled = texts.select("node", barrier(_shingles("line", shingle)).alias("shingles"))
+    hashes = shingled.select("node", F.explode_outer(F.array_distinct("shingles")).alias("hash"))
     flips = hashes.selectExpr(
-        "node.*", f"pmod(hash >> 6, {_SKETCH_WORDS}) AS word", "shiftleft(1L, int(hash & 63)) AS bit"
+        "node.*", f"pmod(shiftright(hash, 6), {_SKETCH_WORDS}) AS word", "shiftleft(1L, int(hash & 63)) AS bit"
     )
     words = (F.expr(f"bit_xor(if(word = {n}, bit, 0)) AS bits{n}") for n in range(_SKETCH_WORDS))
     sketches = flips.groupBy("doc_id", "line_no").agg(F.count("*").alias("size"), *words)
