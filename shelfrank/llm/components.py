@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.llm.expressions import per_key
 from shelfrank.sources.scratch import materialize, materialize_scoped
 
+_EDGES_PER_FILE = 2**18
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """The ``root``, the least node of its component, of every linked ``node`` that isn't a root itself.
@@ -20,8 +23,10 @@ def find_roots(links: DataFrame) -> DataFrame:
     def flatten() -> DataFrame:
         edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
         edges = materialize(edges.distinct())
+        # A round never adds edges.
+        n_files = 1 + edges.count() // _EDGES_PER_FILE
         while not _is_flat(edges):
-            edges = materialize(_hook_smaller(_hook_larger(edges)))
+            edges = materialize(_hook_smaller(_hook_larger(edges)).coalesce(n_files))
         return edges
 
     return materialize_scoped(links.sparkSession, flatten)
@@ -34,22 +39,16 @@ def _is_flat(edges: DataFrame) -> bool:
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    return per_key(edges, "node", F.min("root").alias("least"))
 
 
 def _hook_larger(edges: DataFrame) -> DataFrame:
     """Hang each node's children under its least parent."""
     grandparents = _least_parents(edges).withColumnRenamed("node", "root")
-    return _join_split(edges, grandparents, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    return edges.join(grandparents, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _hook_smaller(edges: DataFrame) -> DataFrame:
     """Hang each node and its other parents under its least parent."""
-    edges = materialize(edges)
-    hooked = _join_split(edges, _least_parents(edges), "node", "inner")
+    hooked = edges.join(_least_parents(edges), "node")
     return hooked.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
-
-
-def _join_split(edges: DataFrame, parents: DataFrame, key: str, how: str) -> DataFrame:
-    """Spark splits the skewed partitions of a join only between plain shuffles, so the aggregate is stored first."""
-    return edges.join(materialize(parents), key, how)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HAS_WORD = r"[^\x20\x09-\x0D]"
@@ -19,3 +19,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def barrier(value: Column) -> Column:
     """``value`` as a column of its own, which Spark computes once rather than copying it into later steps."""
     return F.explode(F.array(value))
+
+
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregate by ``key``, to be joined back to rows in which a key may be hot.
+
+    Spark splits the skewed partitions of a join only if both sides come straight from a shuffle.
+    Returning the key as an aggregate of itself gives this side a shuffle of its own.
+    """
+    return rows.groupBy(F.col(key).alias("_group")).agg(F.first(key).alias(key), *aggregates).drop("_group")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.components import find_roots
 from shelfrank.llm.documents import id_and_text, unique_documents
-from shelfrank.llm.expressions import HAS_WORD, barrier, let
+from shelfrank.llm.expressions import HAS_WORD, barrier, let, per_key
 from shelfrank.schema import require_positive
 from shelfrank.sources.scratch import materialize, materialize_scoped, releasing_shuffles
 
@@ -147,7 +147,7 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _stars(signatures: DataFrame) -> DataFrame:
     """One row per ``pivot`` and other ``node`` in its buckets, with a mask of the ``bands`` in which they meet."""
     entries = signatures.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    shared = materialize(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
+    shared = per_key(entries, "bucket", F.count("*").alias("size")).where("size > 1")
     members = materialize(
         entries.join(shared.hint("shuffle_hash"), "bucket", "semi").selectExpr(
             "bucket",
@@ -156,8 +156,8 @@ def _stars(signatures: DataFrame) -> DataFrame:
             f"shiftleft(1L, {_BANDS_PER_PART} * part + band) AS band",
         )
     )
-    pivots = members.groupBy("bucket").agg(F.expr("min(struct(-copies, node)).node").alias("pivot"))
-    pairs = members.join(materialize(pivots), "bucket").where("node != pivot")
+    pivots = per_key(members, "bucket", F.expr("min(struct(-copies, node)).node").alias("pivot"))
+    pairs = members.join(pivots, "bucket").where("node != pivot")
     return pairs.groupBy("pivot", "node").agg(F.bit_or("band").alias("bands"))
 
 
@@ -208,9 +208,9 @@ def _open_pairs(members: DataFrame, texts: DataFrame, similarity: LineSimilarity
     Stars are cut into tiles, so that a large one is spread over tasks. Sketches rule out pairs
     without ever losing one: each bit in which they differ takes a shingle that only one line has.
     """
-    sizes = members.groupBy("pivot").agg(F.count("*").alias("n"), F.expr("any(is_apart)").alias("is_open"))
+    sizes = per_key(members, "pivot", F.count("*").alias("n"), F.expr("any(is_apart)").alias("is_open"))
     sizes = sizes.where("is_open AND n > 1").select("pivot", F.ceil(F.col("n") / _MEMBERS_PER_TILE).alias("n_tiles"))
-    members = members.join(materialize(sizes), "pivot")
+    members = members.join(sizes, "pivot")
     sketches = _sketches(texts.join(members, "node", "semi"), similarity.shingle)
     members = materialize(members.join(sketches, "node"))
 
