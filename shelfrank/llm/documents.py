@@ -72,11 +72,18 @@ def map_chunks(
     rows: DataFrame, work: Callable[[pa.RecordBatch], list], schema: str, size: int = CHUNK_BYTES
 ) -> DataFrame:
     """Apply ``work`` to ``chunks`` of rows with a ``text``. It returns one array per field of ``schema``."""
+    return flat_map_chunks(rows, lambda chunk: [work(chunk)], schema, size)
+
+
+def flat_map_chunks(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[list]], schema: str, size: int = CHUNK_BYTES
+) -> DataFrame:
+    """Like ``map_chunks``, for ``work`` whose result may be large and so comes in several parts."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, size):
-            yield pa.record_batch(work(chunk), schema=arrow_schema)
+            yield from (pa.record_batch(columns, schema=arrow_schema) for columns in work(chunk))
 
     return rows.mapInArrow(each_chunk, struct)

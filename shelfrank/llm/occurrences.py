@@ -31,7 +31,7 @@ class Occurrences(NamedTuple):
 
 
 def count_occurrences(documents: DataFrame, find: Callable[[Ragged], Occurrences]) -> DataFrame:
-    """The windows that ``find`` reports more than once in the corpus, one row per occurrence.
+    """The windows that ``find`` reports in more than one document, one row per occurrence.
 
     Rows have ``doc_id``, ``position``, ``hash``, whether the window ``is_repeat`` of one in a document
     with a smaller id, and its ``total`` count. The total is 0 on the occurrences that were already
@@ -48,9 +48,11 @@ def count_occurrences(documents: DataFrame, find: Callable[[Ragged], Occurrences
         "bucket", F.inline(F.arrays_zip("hash", "doc_id", "position", "weight"))
     )
     equal = Window.partitionBy("hash", "bucket")
-    is_repeat = (F.col("weight") == 0) | (F.col("doc_id") > F.min("doc_id").over(equal))
-    counted = rows.withColumns({"is_repeat": is_repeat, "total": F.sum("weight").over(equal)})
-    return counted.where("is_repeat OR total > 1").drop("bucket", "weight")
+    # A weight above 1 stands for later documents too.
+    figures = {"first": "min(doc_id)", "last": f"max(if(weight > 1, {2**63 - 1}, doc_id))", "total": "sum(weight)"}
+    counted = rows.withColumns({name: F.expr(figure).over(equal) for name, figure in figures.items()})
+    shared = counted.where("weight = 0 OR first < last")
+    return shared.selectExpr("doc_id", "position", "hash", "weight = 0 OR doc_id > first AS is_repeat", "total")
 
 
 def marks_by_document(marks: DataFrame) -> DataFrame:

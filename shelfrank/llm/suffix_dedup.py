@@ -5,12 +5,13 @@ dealt out first, in a way that keeps equal strings together:
 
 1. The *anchor* of a string is the least hash among its substrings of about half its length. Equal
    strings have equal anchors, and neighbouring strings mostly do too; such a run is a *fragment*.
-2. Spark counts the anchors. A fragment whose anchor is unique can't hold a repeat and stays at home.
+2. Spark counts the anchors, taking each set of identical documents once. A fragment whose anchor no
+   other document has can't hold a repeat, and stays at home.
 3. The other fragments are shuffled by anchor. Where an anchor is crowded, each of its strings
    travels alone, under a hash of all its bytes.
 4. Tasks sort the suffixes of a bounded shard of fragments at a time, and compare neighbours.
 
-Hashes only decide where bytes go. Whether two strings are equal is always read from the bytes.
+Anchors only decide where bytes go. Whether two strings are equal is always read from the bytes.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.documents import chunks, id_and_text, map_chunks, unique_documents
+from shelfrank.llm.documents import chunks, flat_map_chunks, id_and_text, map_chunks, unique_documents, without
+from shelfrank.llm.expressions import per_key
 from shelfrank.llm.hashing import GOLDEN_GAMMA, eight_bytes, hash_slices, mix, sliding_minimum
 from shelfrank.llm.occurrences import Occurrences, count_occurrences, marked_positions, marks_by_document
 from shelfrank.llm.ragged import Ragged, changes, covered, offsets_of, ranges, row_numbers, rows_at, utf8_bytes
@@ -35,10 +37,12 @@ from shelfrank.operators.skew import lookup
 from shelfrank.schema import require_positive
 from shelfrank.sources.scratch import materialize, materialize_scoped, releasing_shuffles
 
+_FRAGMENTS = "route long, doc_id long, start long, size long, content binary"
 _HASHED_AT_ONCE = 2**15
 _SUFFIXES_PER_BUCKET = 2**15
-# Small, because a text of nothing but crowded anchors grows by the length of a string.
-_FRAGMENTED_AT_ONCE = 2**17
+# A periodic text is one endless fragment, which travels in parts.
+_MOST_STRINGS_PER_ROW = 128
+_ROWS_AT_ONCE = 2**13
 
 
 class _Fragments(NamedTuple):
@@ -67,10 +71,13 @@ def remove_repeated_bytes(
     documents = unique_documents(id_and_text(documents))
 
     def removals() -> DataFrame:
-        fragments = _shared_fragments(documents, length, crowded)
+        copies = materialize(_later_copies(documents, length))
+        marks = materialize_scoped(spark, lambda: _mark_shared_fragments(without(documents, copies), length, crowded))
+        fragments = flat_map_chunks(documents.join(marks, "doc_id"), partial(_cut_fragments, length), _FRAGMENTS)
         ordered = fragments.repartition("route").sortWithinPartitions("route", "doc_id")
         spans = ordered.mapInArrow(partial(_search_shards, length, shard_bytes), "doc_id long, start long, end long")
-        return spans.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        by_document = spans.unionByName(copies).repartition("doc_id").groupBy("doc_id")
+        return by_document.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     with releasing_shuffles(spark):
         removed = materialize_scoped(spark, removals)
@@ -78,15 +85,21 @@ def remove_repeated_bytes(
     return map_chunks(documents.join(removed, "doc_id", "left"), _cut_spans, schema)
 
 
-def _shared_fragments(documents: DataFrame, length: int, crowded: int) -> DataFrame:
-    """The fragments whose anchor occurs more than once, each with the ``route`` that it takes."""
+def _later_copies(documents: DataFrame, length: int) -> DataFrame:
+    """A span over the whole of each document that is long enough and has the SHA-256 of an earlier one."""
+    digests = documents.selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest", "bigint(octet_length(text)) AS end")
+    digests = materialize(digests.where(F.col("end") >= length))
+    copies = digests.join(per_key(digests, "digest", F.min("doc_id").alias("first")), "digest")
+    return copies.where("doc_id > first").selectExpr("doc_id", "0L AS start", "end")
+
+
+def _mark_shared_fragments(documents: DataFrame, length: int, crowded: int) -> DataFrame:
+    """Mark the fragments whose anchor occurs in more than one document."""
     shared = materialize(count_occurrences(documents, partial(_anchors, length)).drop("is_repeat"))
     crowds = materialize(shared.where(F.col("total") > crowded).select("hash", F.lit(1).alias("crowded")).distinct())
     # A mark is twice the fragment's number within its text, plus one if its anchor is crowded.
     marks = lookup(shared, crowds, "hash", "left").selectExpr("doc_id", "2L * position + nvl(crowded, 0) AS position")
-    marked = documents.join(marks_by_document(marks), "doc_id")
-    schema = "route long, doc_id long, start long, size long, content binary"
-    return map_chunks(marked, partial(_cut_fragments, length), schema, _FRAGMENTED_AT_ONCE)
+    return marks_by_document(marks)
 
 
 def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -123,26 +136,35 @@ def _anchors(length: int, texts: Ragged) -> Occurrences:
     return Occurrences(found.row, ranges(0, np.bincount(found.row)), found.anchor, found.anchor)
 
 
-def _cut_fragments(length: int, chunk: pa.RecordBatch) -> list:
-    """The marked fragments. Copies of an earlier document's fragment are scattered, without content."""
+def _cut_fragments(length: int, chunk: pa.RecordBatch) -> Iterator[list]:
+    """The marked fragments and their routes. Copies of an earlier document's are scattered, without content."""
     texts = utf8_bytes(chunk["text"])
-    found = _find_fragments(texts, length)
-    row, mark = marked_positions(chunk["marks"])
-    chosen, is_crowded = np.searchsorted(found.row, row) + mark // 2, mark % 2 == 1
-
-    n_parts = np.where(is_crowded, found.n_strings[chosen], 1)
-    start = ranges(found.start[chosen], n_parts)
-    chosen, is_crowded = np.repeat(chosen, n_parts), np.repeat(is_crowded, n_parts)
-    size = np.where(is_crowded, length, found.n_strings[chosen] + length - 1)
-    route, row = found.anchor[chosen], found.row[chosen]
-    route[is_crowded] = hash_slices(texts.values, start[is_crowded], start[is_crowded] + length)
-
-    doc_id = np.asarray(chunk["doc_id"])[row]
-    content = Ragged(texts.values[ranges(start, size)], offsets_of(size)).to_binary()
-    is_copy = doc_id > _least_per_group(np.asarray(content.dictionary_encode().indices), doc_id)
-    route[is_copy] += mix(doc_id[is_copy].view(np.uint64))
-    content = pc.if_else(is_copy, pa.scalar(b"", content.type), content)
-    return [route.view(np.int64), doc_id, start - texts.offsets[row], size, content]
+    for parts, is_crowded in _marked_parts(_find_fragments(texts, length), chunk["marks"]):
+        start, size, route = parts.start, parts.n_strings + length - 1, parts.anchor
+        route[is_crowded] = hash_slices(texts.values, start[is_crowded], start[is_crowded] + length)
+        doc_id = np.asarray(chunk["doc_id"])[parts.row]
+        content = Ragged(texts.values[ranges(start, size)], offsets_of(size)).to_binary()
+        is_copy = doc_id > _least_per_group(np.asarray(content.dictionary_encode().indices), doc_id)
+        route[is_copy] += mix(doc_id[is_copy].view(np.uint64))
+        content = pc.if_else(is_copy, pa.scalar(b"", content.type), content)
+        yield [route.view(np.int64), doc_id, start - texts.offsets[parts.row], size, content]
+
+
+def _marked_parts(found: _Fragments, marks: pa.Array) -> Iterator[tuple[_Fragments, np.ndarray]]:
+    """Cut the marked fragments into the parts that travel together; yields some parts, and which are crowded."""
+    row, mark = marked_positions(marks)
+    chosen = np.searchsorted(found.row, row) + mark // 2
+    by_anchor = np.argsort(found.anchor[chosen])
+    chosen, is_crowded = chosen[by_anchor], mark[by_anchor] % 2 == 1
+    per_part = np.where(is_crowded, 1, _MOST_STRINGS_PER_ROW)
+    first_parts = offsets_of(-(-found.n_strings[chosen] // per_part))
+    for first in range(0, first_parts[-1], _ROWS_AT_ONCE):
+        part = np.arange(first, min(first + _ROWS_AT_ONCE, first_parts[-1]))
+        own = rows_at(first_parts, part)
+        whole = _Fragments(*(column[chosen[own]] for column in found))
+        skipped = (part - first_parts[own]) * per_part[own]
+        n_strings = np.minimum(whole.n_strings - skipped, per_part[own])
+        yield whole._replace(start=whole.start + skipped, n_strings=n_strings), is_crowded[own]
 
 
 def _least_per_group(group: np.ndarray, values: np.ndarray) -> np.ndarray:
