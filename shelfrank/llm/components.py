@@ -14,7 +14,7 @@ _EDGES_PER_FILE = 2**18
 def find_roots(links: DataFrame) -> DataFrame:
     """The ``root``, the least node of its component, of every linked ``node`` that isn't a root itself.
 
-    ``links`` has two columns of one ordered type. Each round hooks the neighbours of every node to
+    ``links`` has two columns of one ordered type. Each pass hooks the neighbours of every node to
     the least of them, which unites trees and halves their paths at once (the large-star and
     small-star steps of Kiveris et al., 2014), until every tree is flat. The least neighbour is a
     partial aggregate and is joined back, so no task gathers the links of a large component.
@@ -23,7 +23,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     def flatten() -> DataFrame:
         edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
         edges = materialize(edges.distinct())
-        # A round never adds edges.
+        # A pass never adds edges.
         n_files = 1 + edges.count() // _EDGES_PER_FILE
         while not _is_flat(edges):
             edges = materialize(_hook_smaller(_hook_larger(edges)).coalesce(n_files))

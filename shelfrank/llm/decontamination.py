@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import from_matrix
-from shelfrank.llm.documents import id_and_text, map_chunks, unique_documents
+from shelfrank.llm.documents import id_and_text, id_and_valid_text, map_chunks, unique_documents
 from shelfrank.llm.expressions import barrier
 from shelfrank.llm.hashing import GOLDEN_GAMMA, hash_slices, mix
 from shelfrank.llm.ragged import Ragged, find_words, rows_at, utf8_bytes
@@ -69,12 +69,12 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, matching: Matching
     document, and ``item_start``. Words are compared in lower case and without punctuation. A word
     beyond the end of either text counts as substituted, so null, empty and shorter texts match nothing.
     """
-    items = id_and_text(require_columns(benchmark, ["item_id", "text"]).selectExpr("item_id AS doc_id", "text"))
-    wanted = map_chunks(items, partial(_seeds, matching, None), _SEEDS)
+    items = require_columns(benchmark, ["item_id", "text"]).selectExpr("item_id AS doc_id", "text")
+    wanted = map_chunks(id_and_valid_text(items), partial(_seeds, matching, None), _SEEDS)
     wanted = materialize(wanted.toDF("item_id", "item_position", "seed", "item_context"))
     # Nearly all seeds of a corpus match nothing. A filter of bounded size keeps them out of the join.
     sieve = documents.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
-    offered = map_chunks(id_and_text(documents), lambda chunk: _seeds(matching, sieve.value, chunk), _SEEDS)
+    offered = map_chunks(id_and_valid_text(documents), lambda chunk: _seeds(matching, sieve.value, chunk), _SEEDS)
     hits = offered.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, "seed")
     return (
         _verify(hits, matching)

@@ -18,6 +18,8 @@ from shelfrank.schema import known, require_columns, require_integers, require_p
 from shelfrank.sources.scratch import materialize
 
 CHUNK_BYTES = 2**20
+# Even an empty text costs a task some memory, so each row counts this much more.
+_ROW_BYTES = 256
 
 
 def id_and_text(documents: DataFrame, *others: str) -> DataFrame:
@@ -27,6 +29,11 @@ def id_and_text(documents: DataFrame, *others: str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), text.alias("text"), *others)
 
 
+def id_and_valid_text(documents: DataFrame, *others: str) -> DataFrame:
+    """``id_and_text`` for code that decodes it. Bytes that aren't valid UTF-8 become U+FFFD."""
+    return id_and_text(documents, *others).withColumn("text", F.make_valid_utf8("text"))
+
+
 def unique_documents(documents: DataFrame) -> DataFrame:
     """One row per ``doc_id``, for the operators that compare documents with each other.
 
@@ -59,10 +66,12 @@ def bounded_sample(rows: DataFrame, max_rows: int, seed: int, *keys: str) -> Dat
     return rows.where(draw <= 2.0**64 * max_rows / max(1, rows.count())).orderBy(draw).limit(max_rows)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+def chunks(
+    batches: Iterable[pa.RecordBatch], size: int, column: str = "text", row_bytes: int = _ROW_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows, with at most ``size`` bytes in ``column`` before the last row."""
     for batch in batches:
-        lengths = np.asarray(pc.binary_length(batch[column]), dtype=np.int64)
+        lengths = np.asarray(pc.binary_length(batch[column]), dtype=np.int64) + row_bytes
         firsts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)

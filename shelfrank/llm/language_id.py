@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import from_matrix
-from shelfrank.llm.documents import id_and_text, map_chunks
+from shelfrank.llm.documents import id_and_valid_text, map_chunks
 from shelfrank.llm.hashing import mix
 from shelfrank.llm.ragged import Ragged, code_points
 from shelfrank.schema import known, require_positive
@@ -95,9 +95,9 @@ class LanguageModel:
 def learn_languages(documents: DataFrame, encoder: Encoder = Encoder(), max_languages: int = 1000) -> LanguageModel:
     """Bundle the whole text of every row with a ``lang`` into that language's prototype.
 
-    Only the prototypes reach the driver. More than ``max_languages`` labels are an error, which bounds them.
+    Only the prototypes are collected. More than ``max_languages`` labels are an error, which bounds them.
     """
-    labelled = known(id_and_text(documents, "lang"), "lang").select("text", F.col("lang").cast("string"))
+    labelled = known(id_and_valid_text(documents, "lang"), "lang").select("text", F.col("lang").cast("string"))
 
     def partial_sums(chunk: pa.RecordBatch) -> list:
         labels = chunk["lang"].dictionary_encode()
@@ -130,7 +130,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         best = np.where(profiles.any(axis=1), cosines.argmax(axis=1), -1)
         return [chunk["doc_id"], names[best], cosines.max(axis=1).clip(0, 1).round(6)]
 
-    return map_chunks(id_and_text(documents), each_text, "doc_id long, lang_pred string, score double", _PROFILED_BYTES)
+    schema = "doc_id long, lang_pred string, score double"
+    return map_chunks(id_and_valid_text(documents), each_text, schema, _PROFILED_BYTES)
 
 
 def _letters(texts: pa.Array) -> Ragged:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.documents import chunks, id_and_text, unique_documents
+from shelfrank.llm.documents import chunks, id_and_valid_text, unique_documents
 from shelfrank.llm.ragged import Ragged, offsets_of, ranges, row_numbers
 from shelfrank.llm.tokenization import TextEncoder, read_tokenizer
 from shelfrank.operators.numbering import number_rows
@@ -62,7 +62,7 @@ def cut_into_pieces(
             yield _pieces(chunk["doc_id"], encoder.encode(chunk["text"]), capacity, end_id)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return unique_documents(id_and_text(documents)).mapInArrow(cut, schema)
+    return unique_documents(id_and_valid_text(documents)).mapInArrow(cut, schema)
 
 
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfrank.llm import lstm_crf
-from shelfrank.llm.documents import bounded_sample, id_and_text, map_chunks
+from shelfrank.llm.documents import bounded_sample, id_and_valid_text, map_chunks
 from shelfrank.llm.pii_examples import Example
 from shelfrank.llm.pii_patterns import KINDS, Span, digits_of, pattern_spans
 from shelfrank.llm.ragged import Ragged, code_points
@@ -87,7 +87,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
         spans = list(map(_combine, texts, tagger.tag(chunk["text"])))
         return [chunk["doc_id"], spans, list(map(_redact, texts, spans))]
 
-    return map_chunks(id_and_text(documents), each_text, f"doc_id long, spans {_SPANS_TYPE}, redacted string")
+    return map_chunks(id_and_valid_text(documents), each_text, f"doc_id long, spans {_SPANS_TYPE}, redacted string")
 
 
 def _combine(text: str, tagged: list[Span]) -> list[tuple]:

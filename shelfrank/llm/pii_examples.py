@@ -13,7 +13,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.documents import bounded_sample, id_and_text
+from shelfrank.llm.documents import bounded_sample, id_and_valid_text
 from shelfrank.llm.pii_patterns import Span, pattern_spans
 
 Example = tuple[str, list[Span]]
@@ -33,7 +33,7 @@ _MARGIN = 70
 
 def label_excerpts(documents: DataFrame, max_excerpts: int = 2000, seed: int = 0) -> list[Example]:
     """Two examples each from ``max_excerpts`` excerpts. They lie around a digit or @ where a text has one."""
-    texts = bounded_sample(id_and_text(documents), max_excerpts, seed, "doc_id")
+    texts = bounded_sample(id_and_valid_text(documents), max_excerpts, seed, "doc_id")
     anywhere = F.pmod(F.xxhash64("doc_id"), F.length("text") + 1).cast("int")
     centre = F.coalesce(F.nullif(F.regexp_instr("text", F.lit("[0-9@]")), F.lit(0)), anywhere)
     padded = F.concat(F.lit(" " * (_EXCERPT // 2)), "text", F.lit(" " * _EXCERPT))

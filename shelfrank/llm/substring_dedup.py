@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfrank.llm.documents import id_and_text, map_chunks, unique_documents
+from shelfrank.llm.documents import id_and_valid_text, map_chunks, unique_documents
 from shelfrank.llm.hashing import hash_slices, mix, rabin_karp
 from shelfrank.llm.occurrences import Occurrences, count_occurrences, marked_positions, marks_by_document
 from shelfrank.llm.ragged import Ragged, covered, find_words, ranges, row_numbers, utf8_bytes
@@ -33,7 +33,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     agrees in all 64 bits, so a window is mistaken with a chance of its partition's size over 2^64.
     """
     require_positive(window=window)
-    documents = unique_documents(id_and_text(documents))
+    documents = unique_documents(id_and_valid_text(documents))
     with releasing_shuffles(documents.sparkSession):
         repeats = count_occurrences(documents, partial(_hash_windows, window)).where("is_repeat")
         marks = materialize(marks_by_document(repeats))

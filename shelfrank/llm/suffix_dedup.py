@@ -179,7 +179,7 @@ def _search_shards(length: int, shard_bytes: int, batches: Iterator[pa.RecordBat
     A route may go on in the next shard, so its distinct fragments are searched again with that one.
     """
     carried = []
-    for chunk in chunks(batches, shard_bytes, "content"):
+    for chunk in chunks(batches, shard_bytes, "content", row_bytes=0):
         shard = pa.concat_batches([*carried, chunk])
         yield _search_shard(shard, length)
         last = shard.filter(pc.equal(shard["route"], shard["route"][-1]))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.documents import id_and_text, map_chunks
+from shelfrank.llm.documents import id_and_valid_text, map_chunks
 from shelfrank.llm.viterbi import viterbi
 
 # The roles, and the markers by which transcripts commonly name them.
@@ -85,7 +85,7 @@ def learn_transcripts(labelled: DataFrame) -> TranscriptModel:
             _count_transcript(counts, _read_lines(text), roles)
         return [np.arange(counts.size), counts.ravel()]
 
-    cells = map_chunks(id_and_text(labelled, "openings"), count, "cell long, n long").groupBy("cell").sum("n")
+    cells = map_chunks(id_and_valid_text(labelled, "openings"), count, "cell long, n long").groupBy("cell").sum("n")
     totals = np.zeros(_COUNTS_SHAPE)
     for cell, total in cells.collect():
         totals.flat[cell] = total
@@ -109,7 +109,8 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel | None = No
         return [chunk["doc_id"], list(map(_turns, read, np.split(states, np.cumsum(lengths))))]
 
     schema = "doc_id long, turns array<struct<role: string, text: string>>"
-    return map_chunks(id_and_text(transcripts), parse, schema).withColumn("rendered", render_turns(F.col("turns")))
+    parsed = map_chunks(id_and_valid_text(transcripts), parse, schema)
+    return parsed.withColumn("rendered", render_turns(F.col("turns")))
 
 
 def render_turns(turns: Column) -> Column:

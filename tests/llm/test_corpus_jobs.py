@@ -9,7 +9,14 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfrank.llm import queries
+from shelfrank.llm.decontamination import find_overlaps
+from shelfrank.llm.language_id import identify_languages, learn_languages
+from shelfrank.llm.packing import cut_into_pieces
+from shelfrank.llm.pii import Tagger, find_personal_data
+from shelfrank.llm.pii_examples import label_excerpts
+from shelfrank.llm.substring_dedup import remove_repeated_passages
 from shelfrank.llm.tokenization import read_tokenizer
+from shelfrank.llm.transcripts import parse_transcripts
 from shelfrank.queries.catalog import table
 from shelfrank.sources.scratch import materialize
 from tests.llm import brute_force
@@ -80,6 +87,17 @@ def test_packed_pieces(spark, tiny_dir, texts):
     assert all(piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
 
 
+def test_texts_that_are_not_valid_utf8_stop_no_operator(spark):
+    # The stray byte is made up for the test.
+    broken = spark.range(2).selectExpr("id AS doc_id", "string(X'6162FF2063') AS text", "'xx' AS lang", "id AS item_id")
+    tagger = Tagger.train(label_excerpts(broken, 2), steps=1)
+    assert find_personal_data(broken, tagger).count() == cut_into_pieces(broken).count() == 2
+    assert identify_languages(broken, learn_languages(broken)).first().lang_pred == "xx"
+    assert parse_transcripts(broken).first().turns == [("user", "ab\ufffd c")]
+    assert sorted(row.text for row in remove_repeated_passages(broken, 2).collect()) == ["", "ab\ufffd c"]
+    assert find_overlaps(broken, broken).isEmpty()
+
+
 def test_each_stage_drops_its_planted_documents(spark, tmp_path):
     item, original, shared = prose(30, "item"), prose(300, "original"), prose(20, "shared")
     texts = {
