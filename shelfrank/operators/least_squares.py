@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import from_bytes, from_matrix, to_bytes, to_matrix
 from shelfrank.functions.regression import fit_nonnegative, sum_moments
 from shelfrank.operators.activity import rows_per_id
-from shelfrank.operators.skew import broadcast_limit, broadcast_value, fits_broadcast, lookup, row_bytes, spread
+from shelfrank.operators.skew import (
+    broadcast_limit,
+    broadcast_value,
+    fits_broadcast,
+    lookup,
+    row_bytes,
+    shuffle_partitions,
+    spread,
+)
 from shelfrank.schema import BOOKS, Roles, complete_ratings
 from shelfrank.sources.scratch import materialize
 
@@ -83,11 +91,12 @@ class SideSolver:
         if self._any_cut:
             pairs = lookup(pairs, sizes.where(F.col("n_rows") > partners_per_shard), "id", "left")
             shard = F.pmod(F.xxhash64("partner"), F.ceil(F.col("n_rows") / partners_per_shard))
-        to_fill_cores = min(self._spark.sparkContext.defaultParallelism, n_pairs * width // _FEWEST_VALUES_PER_BLOCK)
-        n_blocks = max(1 + n_pairs * width // _MOST_VALUES_PER_BLOCK, to_fill_cores)
+        cores, values = self._spark.sparkContext.defaultParallelism, n_pairs * width
+        n_blocks = max(1 + values // _MOST_VALUES_PER_BLOCK, min(cores, values // _FEWEST_VALUES_PER_BLOCK))
+        n_files = min(n_blocks, max(cores, shuffle_partitions(self._spark)))
         block = F.pmod(F.xxhash64("id", shard), n_blocks).cast("int")
         self._pairs = pairs.withColumns({"block": block, "cut": shard.isNotNull()}).drop("n_rows")
-        blocks = self._pairs.repartitionById(n_blocks, "block").groupBy("block", "cut")
+        blocks = self._pairs.repartitionById(n_files, "block").groupBy("block", "cut")
         self._packs = materialize(blocks.applyInArrow(_pack, "block int, cut boolean, pack binary"), wide_rows=True)
 
     def is_small(self, width: int) -> bool:

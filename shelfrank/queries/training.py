@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import constant
 from shelfrank.operators import baselines, selection
-from shelfrank.operators.activity import ids_by_side, keep_active
+from shelfrank.operators.activity import keep_active
 from shelfrank.operators.errors import top_k_errors
-from shelfrank.operators.factorization import AlsSettings
+from shelfrank.operators.factorization import AlsSettings, Fit, RatingMatrix
 from shelfrank.operators.ranking import ranking_metrics
 from shelfrank.operators.splitting import TEST_FOLD, HoldOut
 from shelfrank.operators.tuning import Tuning, learning_curve
 from shelfrank.plans import experiments, flows
 from shelfrank.plans.maintenance import log_runs
-from shelfrank.plans.models import train_model
+from shelfrank.plans.models import SavedModel
 from shelfrank.queries import sql_parts as sql
 from shelfrank.queries.catalog import csv_export_path, json_dumps_path, table, table_path
-from shelfrank.schema import complete_ratings
 from shelfrank.sources.scratch import scratch_folder
 
 _GRID = {"ranks": (5, 10, 15), "reg_params": (0.01, 0.1)}
@@ -33,10 +32,10 @@ def active_user_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame
 
 def fit_rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rank-5 model of all interactions, saved and loaded again: every user's and book's features."""
-    path = table_path(data_dir, "interactions")
-    model = train_model(spark, path, f"{scratch_folder(spark)}/model", _CHOSEN.rank, _CHOSEN.reg_param)
-    ids = ids_by_side(complete_ratings(table(spark, data_dir, "interactions")))
-    return ids.groupBy("side", "id").agg(F.count("*").alias("n_ratings")).join(model.by_side(), ["side", "id"])
+    fitted = RatingMatrix(table(spark, data_dir, "interactions")).fit([Fit(_CHOSEN)])
+    saved = SavedModel(spark, f"{scratch_folder(spark)}/model")
+    saved.save(fitted.model())
+    return fitted.rating_counts().join(saved.load().by_side(), ["side", "id"])
 
 
 def holdout_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ def parse_json_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     unreadable lines.
     """
     line = F.col("raw_line")
+    lines = lines if keep_blank else lines.where(~is_blank(line))
     # Behind a generator, the line is parsed once rather than again in every later filter.
-    parsed = lines.where(F.lit(keep_blank) | ~is_blank(line)).withColumn("_record", F.explode(F.array(json_record(line))))
+    parsed = lines.withColumn("_record", F.explode(F.array(json_record(line))))
     record = F.col("_record")
     unreadable = F.when(record.isNull(), line).alias("unreadable")
     return parsed.select(*lines.drop("raw_line").columns, *json_interaction(record, line), unreadable)
