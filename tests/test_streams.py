@@ -24,6 +24,7 @@ from tests.support import (
     CHANGES,
     INTERACTIONS,
     LINES,
+    RATINGS,
     assert_rows_close,
     assert_vectors_close,
     bag,
@@ -189,3 +190,20 @@ def test_refresh_of_the_supplied_model_changes_only_touched_ids(spark, tiny_dir)
     touched = {key for pair in pairs for key in zip(("user", "book"), pair)}
     assert before.keys() < after.keys()
     assert set() < {key for key in after if after[key] != before.get(key)} <= touched
+
+
+def test_a_refresh_batch_merges_only_the_ratings_of_the_ids_that_it_touches(spark, tmp_path, monkeypatch):
+    merged, replace_pairs = [], serving.replace_pairs
+
+    def watched(*both):
+        merged.append([sorted(rows.select("user_id", "book_id").collect()) for rows in both])
+        return replace_pairs(*both)
+
+    monkeypatch.setattr(serving, "replace_pairs", watched)
+    factors = (small_table(spark, [(1, [1.0])], f"{key} long, features array<float>") for key in schema.BOOKS.pair)
+    SavedModel(spark, f"{tmp_path}/model").save(FactorModel(*factors, 1))
+    tables.latest_table(spark, f"{tmp_path}/work").replace(small_table(spark, [(1, None, 8, 8, 1, 5, 0)], CHANGES))
+    stored = store(spark, tmp_path / "stored", [(1, 7, 3), (7, 1, 3), (7, 7, 3)], RATINGS)
+    changes = store(spark, tmp_path / "in", [(2, None, 1, 1, 1, 5, 0)], CHANGES)
+    serving.keep_model_fresh(spark, changes, stored, f"{tmp_path}/model", f"{tmp_path}/work").awaitTermination()
+    assert merged == [[[(1, 7), (7, 1)], [(1, 1)]]]
