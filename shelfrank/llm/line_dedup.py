@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from shelfrank.llm.components import find_roots
 from shelfrank.llm.documents import id_and_text, unique_documents
 from shelfrank.llm.expressions import HAS_WORD, barrier, let, per_key
+from shelfrank.operators.merging import stack_labelled
+from shelfrank.operators.skew import lookup
 from shelfrank.schema import require_positive
 from shelfrank.sources.scratch import materialize, materialize_scoped, releasing_shuffles
 
@@ -69,10 +71,7 @@ def remove_repeated_lines(documents: DataFrame, similarity: LineSimilarity = Lin
         signatures = materialize(_signatures(_distinct_lines(documents), similarity))
         stars = materialize_scoped(spark, lambda: _stars(signatures))
         matched = _matched_lines(stars, materialize(_texts_of(stars, documents)), similarity).select("node.*")
-        firsts = signatures.select("doc_id", "line_no", F.lit(True).alias("is_first"))
-        both = firsts.unionByName(matched.withColumn("is_first", F.lit(False))).repartition("doc_id")
-        numbers = (F.collect_list(F.when(F.col("is_first") == side, F.col("line_no"))) for side in (True, False))
-        return both.groupBy("doc_id").agg(F.array_except(*numbers).alias("kept"))
+        return _kept_by_document(signatures, matched)
 
     with releasing_shuffles(spark):
         kept_lines = materialize_scoped(spark, survivors)
@@ -132,7 +131,8 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         _with_shingle_rows(lines, similarity.shingle)
         .withColumn("value", F.shiftrightunsigned("hash", 32))
         .where(F.col("value") * F.length(characters) < contenders * _BYTES_PER_CHARACTER * 2**32)
-        .selectExpr("*", f"int(hash & 65535) % {n_parts} AS part", f"int(hash & 65535) DIV {n_parts} % {n_bins} AS bin")
+        .withColumn("part", F.expr(f"int(shiftright((hash & 65535) * {n_parts}, 16))"))
+        .withColumn("bin", F.expr(f"shiftright((shiftright(hash, 16) & 65535) * {n_bins}, 16)"))
     )
     # Multiplying by an odd number permutes the 32-bit values.
     draw = random.Random(0)
@@ -147,9 +147,9 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _stars(signatures: DataFrame) -> DataFrame:
     """One row per ``pivot`` and other ``node`` in its buckets, with a mask of the ``bands`` in which they meet."""
     entries = signatures.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    shared = per_key(entries, "bucket", F.count("*").alias("size")).where("size > 1")
+    shared = materialize(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
     members = materialize(
-        entries.join(shared.hint("shuffle_hash"), "bucket", "semi").selectExpr(
+        lookup(entries, shared, "bucket", "semi").selectExpr(
             "bucket",
             "struct(doc_id, line_no) AS node",
             "copies",
@@ -164,8 +164,8 @@ def _stars(signatures: DataFrame) -> DataFrame:
 def _texts_of(stars: DataFrame, documents: DataFrame) -> DataFrame:
     """The ``line`` of every ``node`` that occurs in a star."""
     places = stars.select(F.inline(F.array("pivot", "node")))
-    wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-    split = documents.join(wanted, "doc_id").select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
+    wanted = materialize(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")))
+    split = lookup(documents, wanted, "doc_id").select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
     chosen = split.selectExpr("doc_id", "inline(transform(wanted, at -> (at AS line_no, lines[at] AS line)))")
     return chosen.selectExpr("struct(doc_id, line_no) AS node", "line")
 
@@ -238,6 +238,17 @@ def _sketches(texts: DataFrame, shingle: int) -> DataFrame:
     return sketches.withColumn("node", F.struct("doc_id", "line_no")).drop("doc_id", "line_no")
 
 
+def _kept_by_document(distinct: DataFrame, matched: DataFrame) -> DataFrame:
+    """The numbers of each document's ``distinct`` lines that aren't ``matched``, shuffled 64 to a mask."""
+    places = stack_labelled({False: distinct.select("doc_id", "line_no"), True: matched}, "is_matched")
+    bit = "shiftleft(1L, line_no % 64)"
+    masks = places.groupBy("doc_id", F.expr("line_no - line_no % 64").alias("first")).agg(
+        F.expr(f"bit_or({bit}) & ~bit_or(if(is_matched, {bit}, 0)) AS bits")
+    )
+    numbers = F.expr("filter(sequence(first, first + 63), at -> getbit(bits, at - first) = 1)")
+    return masks.groupBy("doc_id").agg(F.flatten(F.collect_list(numbers)).alias("kept"))
+
+
 def _rebuild(documents: DataFrame) -> DataFrame:
     """Join each text again from its blank lines and those whose numbers are ``kept``."""
     lines = F.col("lines")
