@@ -11,6 +11,11 @@ HAS_WORD = r"[^\x20\x09-\x0D]"
 WORD = f"{HAS_WORD}+"
 
 
+def has_word(text: Column) -> Column:
+    """Whether a text holds anything but ASCII white space. Its first character mostly settles that."""
+    return (F.ascii(text) > ord(" ")) | text.rlike(HAS_WORD)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body, or a loop in it, uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.components import find_roots
 from shelfrank.llm.documents import id_and_text, unique_documents
-from shelfrank.llm.expressions import HAS_WORD, barrier, let, per_key
+from shelfrank.llm.expressions import barrier, has_word, let, per_key
 from shelfrank.operators.merging import stack_labelled
 from shelfrank.operators.skew import lookup
 from shelfrank.schema import require_positive
 from shelfrank.sources.scratch import materialize, materialize_scoped, releasing_shuffles
 
 _BYTES_PER_CHARACTER = 2
-_BANDS_PER_PART = 2
+_SIGNATURE_PARTS = 2
 # A bin's least hash is among its five smallest expected ones 99.3% of the time.
 _CONTENDERS_PER_BIN = 5
 _HASHED_AT_ONCE = 8
@@ -52,7 +52,7 @@ class LineSimilarity:
 
     def __post_init__(self) -> None:
         require_positive(shingle=self.shingle, bands=self.bands, rows=self.rows)
-        if not 0 < self.threshold <= 1 or self.bands % _BANDS_PER_PART or self.bands > 64:
+        if not 0 < self.threshold <= 1 or self.bands % _SIGNATURE_PARTS or self.bands > 64:
             raise ValueError(f"threshold must be in (0, 1] and bands an even number up to 64, not as in {self}")
 
 
@@ -83,7 +83,7 @@ def _distinct_lines(documents: DataFrame) -> DataFrame:
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     digest = F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low")
     return (
-        lines.where(F.col("line").rlike(HAS_WORD))
+        lines.where(has_word(F.col("line")))
         .groupBy(*digest)
         .agg(F.min(F.struct("doc_id", "line_no", "line")).alias("first"), F.count("*").alias("copies"))
         .select("high", "low", "first.*", "copies")
@@ -123,7 +123,7 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     its part under a permutation of its own. Hashes far too large to be a minimum aren't aggregated.
     The digest stays in the key, so the shingles are never shuffled.
     """
-    n_parts, n_bins = similarity.bands // _BANDS_PER_PART, _BANDS_PER_PART * similarity.rows
+    n_parts, n_bins = _SIGNATURE_PARTS, similarity.bands // _SIGNATURE_PARTS * similarity.rows
     carried, characters = ["doc_id", "line_no", "copies"], F.col("characters")
     contenders = _CONTENDERS_PER_BIN * n_parts * n_bins
     lines = lines.select("high", "low", *carried, barrier(_characters("line")).alias("characters"))
@@ -140,8 +140,7 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     minima = [F.expr(f"min(if(bin = {number}, value, {fallback}))") for number, fallback in enumerate(fallbacks)]
     bands = [minima[first : first + similarity.rows] for first in range(0, n_bins, similarity.rows)]
     buckets = F.array(*(F.xxhash64("part", F.lit(number), *band) for number, band in enumerate(bands)))
-    parts = shingles.groupBy("high", "low", "part")
-    return parts.agg(*(F.first(name).alias(name) for name in carried), buckets.alias("buckets")).drop("high", "low")
+    return shingles.groupBy("high", "low", *carried, "part").agg(buckets.alias("buckets")).drop("high", "low")
 
 
 def _stars(signatures: DataFrame) -> DataFrame:
@@ -153,7 +152,7 @@ def _stars(signatures: DataFrame) -> DataFrame:
             "bucket",
             "struct(doc_id, line_no) AS node",
             "copies",
-            f"shiftleft(1L, {_BANDS_PER_PART} * part + band) AS band",
+            f"shiftleft(1L, {_SIGNATURE_PARTS} * band + part) AS band",
         )
     )
     pivots = per_key(members, "bucket", F.expr("min(struct(-copies, node)).node").alias("pivot"))
@@ -179,13 +178,21 @@ def _shingles(line: str, shingle: int) -> Column:
     return let(_characters(line), of)
 
 
+def _with_shingle_set(texts: DataFrame, line: str, shingle: int) -> DataFrame:
+    """Replace a column of lines by their distinct shingles."""
+    shingled = texts.withColumn(line, barrier(_shingles(line, shingle)))
+    return shingled.withColumn(line, barrier(F.array_distinct(line)))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs of nodes whose whole sets of shingles are similar enough."""
-    both = pairs.toDF("a", "b").join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    for side in ("left", "right"):
-        both = both.withColumn(side, barrier(_shingles(side, similarity.shingle)))
-    jaccard = F.size(F.array_intersect("left", "right")) / F.size(F.array_union("left", "right"))
-    return both.where(jaccard >= similarity.threshold).select("a", "b")
+    """The stored pairs of nodes whose whole sets of shingles are similar enough. A left set is built only once."""
+    pairs = pairs.toDF("a", "b")
+    lefts = texts.toDF("a", "left").join(pairs.select("a").distinct(), "a")
+    # A fresh key column gives the sets a shuffle of their own, so that Spark can split a hot pivot's pairs.
+    lefts = _with_shingle_set(lefts, "left", similarity.shingle).withColumn("a", barrier(F.col("a")))
+    both = _with_shingle_set(pairs.join(texts.toDF("b", "right"), "b").join(lefts, "a"), "right", similarity.shingle)
+    both = both.withColumn("either", barrier(F.size(F.array_union("left", "right"))))
+    return both.where(F.expr("(size(left) + size(right) - either) / either") >= similarity.threshold).select("a", "b")
 
 
 def _matched_lines(stars: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -197,7 +204,7 @@ def _matched_lines(stars: DataFrame, texts: DataFrame, similarity: LineSimilarit
 
     members = with_root(with_root(stars, "pivot", "pivot_root"), "node", "root")
     members = materialize(members.withColumn("is_apart", F.expr("root != pivot_root")).drop("pivot_root"))
-    links = _verified(_open_pairs(members, texts, similarity), texts, similarity)
+    links = _verified(materialize(_open_pairs(members, texts, similarity)), texts, similarity)
     joined = find_roots(with_root(with_root(links, "a", "a_root"), "b", "b_root").select("a_root", "b_root"))
     return roots.unionByName(joined).select("node")
 
@@ -223,13 +230,13 @@ def _open_pairs(members: DataFrame, texts: DataFrame, similarity: LineSimilarity
         " AND (NOT b.is_apart OR a.root < b.root)"
     )
     may_match = F.greatest(differing, F.expr("abs(a.size - b.size)")) <= F.ceil(allowed)
-    return apart.alias("a").join(tiled.alias("b"), is_open & may_match).select("a.node", "b.node").distinct()
+    pairs = apart.alias("a").join(tiled.alias("b"), is_open & may_match)
+    return pairs.selectExpr("a.node AS a", "b.node AS b").distinct()
 
 
 def _sketches(texts: DataFrame, shingle: int) -> DataFrame:
     """The ``size`` of each line's set of shingles, and a bitmap in which every shingle flips one bit."""
-    shingled = texts.select("node", barrier(_shingles("line", shingle)).alias("shingles"))
-    hashes = shingled.select("node", F.explode_outer(F.array_distinct("shingles")).alias("hash"))
+    hashes = _with_shingle_set(texts, "line", shingle).select("node", F.explode_outer("line").alias("hash"))
     flips = hashes.selectExpr(
         "node.*", f"pmod(shiftright(hash, 6), {_SKETCH_WORDS}) AS word", "shiftleft(1L, int(hash & 63)) AS bit"
     )
@@ -252,7 +259,7 @@ def _kept_by_document(distinct: DataFrame, matched: DataFrame) -> DataFrame:
 def _rebuild(documents: DataFrame) -> DataFrame:
     """Join each text again from its blank lines and those whose numbers are ``kept``."""
     lines = F.col("lines")
-    blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(HAS_WORD), at)))
+    blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~has_word(line), at)))
     staying = F.sort_array(F.concat(F.coalesce("kept", F.array().cast("array<int>")), blank))
     split = documents.select("doc_id", "kept", F.split("text", "\n").alias("lines")).withColumn("kept", staying)
     return split.select(
