@@ -261,10 +261,10 @@ def _rebuild(documents: DataFrame) -> DataFrame:
     lines = F.col("lines")
     blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~has_word(line), at)))
     staying = F.sort_array(F.concat(F.coalesce("kept", F.array().cast("array<int>")), blank))
-    split = documents.select("doc_id", "kept", F.split("text", "\n").alias("lines")).withColumn("kept", staying)
-    return split.select(
+    split = documents.select("doc_id", "kept", barrier(F.split("text", "\n")).alias("lines"))
+    return split.withColumn("kept", staying).select(
         "doc_id",
-        F.array_join(F.transform("kept", lambda at: lines[at]), "\n").alias("text"),
+        barrier(F.array_join(F.transform("kept", lambda at: lines[at]), "\n")).alias("text"),
         F.size(lines).cast("long").alias("n_lines"),
         (F.size(lines) - F.size("kept")).cast("long").alias("n_removed"),
     )
