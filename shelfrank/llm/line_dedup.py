@@ -28,10 +28,9 @@ from shelfrank.schema import require_positive
 from shelfrank.sources.scratch import materialize, materialize_scoped, releasing_shuffles
 
 _BYTES_PER_CHARACTER = 2
-_SIGNATURE_PARTS = 2
+_BANDS_PER_PART = 2
 # A bin's least hash is among its five smallest expected ones 99.3% of the time.
 _CONTENDERS_PER_BIN = 5
-_HASHED_AT_ONCE = 8
 _SKETCH_WORDS = 16
 _MEMBERS_PER_TILE = 256
 
@@ -52,7 +51,7 @@ class LineSimilarity:
 
     def __post_init__(self) -> None:
         require_positive(shingle=self.shingle, bands=self.bands, rows=self.rows)
-        if not 0 < self.threshold <= 1 or self.bands % _SIGNATURE_PARTS or self.bands > 64:
+        if not 0 < self.threshold <= 1 or self.bands % _BANDS_PER_PART or self.bands > 64:
             raise ValueError(f"threshold must be in (0, 1] and bands an even number up to 64, not as in {self}")
 
 
@@ -75,7 +74,7 @@ def remove_repeated_lines(documents: DataFrame, similarity: LineSimilarity = Lin
 
     with releasing_shuffles(spark):
         kept_lines = materialize_scoped(spark, survivors)
-    return _rebuild(documents.join(kept_lines, "doc_id", "left"))
+    return _rebuild(lookup(documents, kept_lines, "doc_id", "left"))
 
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:
@@ -95,26 +94,15 @@ def _characters(line: str) -> Column:
     return F.encode(line, "UTF-16BE")
 
 
-def _last_start(characters: Column, shingle: int) -> Column:
-    return F.greatest(F.length(characters) - _BYTES_PER_CHARACTER * shingle + 1, F.lit(1))
-
-
-def _shingle_starts(characters: Column, shingle: int, step: int = 1) -> Column:
-    return F.sequence(F.lit(1), _last_start(characters, shingle), F.lit(_BYTES_PER_CHARACTER * step))
+def _shingle_starts(characters: Column, shingle: int) -> Column:
+    last = F.greatest(F.length(characters) - _BYTES_PER_CHARACTER * shingle + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(_BYTES_PER_CHARACTER))
 
 
 def _shingle_hash(characters: Column, start: Column, shingle: int) -> Column:
     return F.xxhash64(F.substring(characters, start, _BYTES_PER_CHARACTER * shingle))
 
 
-def _with_shingle_rows(lines: DataFrame, shingle: int) -> DataFrame:
-    """A row with the ``hash`` of each shingle of ``characters``, the last maybe repeated, all in generated code."""
-    characters, last = F.col("characters"), _last_start(F.col("characters"), shingle)
-    starts = (F.least(F.col("start") + _BYTES_PER_CHARACTER * n, last) for n in range(_HASHED_AT_ONCE))
-    blocks = lines.withColumn("start", F.explode(_shingle_starts(characters, shingle, _HASHED_AT_ONCE)))
-    return blocks.withColumn("hash", F.explode(F.array(*(_shingle_hash(characters, at, shingle) for at in starts))))
-
-
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The ``buckets`` of each distinct line, in one row per ``part`` of its signature.
 
@@ -123,12 +111,13 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     its part under a permutation of its own. Hashes far too large to be a minimum aren't aggregated.
     The digest stays in the key, so the shingles are never shuffled.
     """
-    n_parts, n_bins = _SIGNATURE_PARTS, similarity.bands // _SIGNATURE_PARTS * similarity.rows
+    n_parts, n_bins = similarity.bands // _BANDS_PER_PART, _BANDS_PER_PART * similarity.rows
     carried, characters = ["doc_id", "line_no", "copies"], F.col("characters")
     contenders = _CONTENDERS_PER_BIN * n_parts * n_bins
     lines = lines.select("high", "low", *carried, barrier(_characters("line")).alias("characters"))
     shingles = (
-        _with_shingle_rows(lines, similarity.shingle)
+        lines.withColumn("start", F.explode(_shingle_starts(characters, similarity.shingle)))
+        .withColumn("hash", _shingle_hash(characters, F.col("start"), similarity.shingle))
         .withColumn("value", F.shiftrightunsigned("hash", 32))
         .where(F.col("value") * F.length(characters) < contenders * _BYTES_PER_CHARACTER * 2**32)
         .withColumn("part", F.expr(f"int(shiftright((hash & 65535) * {n_parts}, 16))"))
@@ -140,7 +129,8 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     minima = [F.expr(f"min(if(bin = {number}, value, {fallback}))") for number, fallback in enumerate(fallbacks)]
     bands = [minima[first : first + similarity.rows] for first in range(0, n_bins, similarity.rows)]
     buckets = F.array(*(F.xxhash64("part", F.lit(number), *band) for number, band in enumerate(bands)))
-    return shingles.groupBy("high", "low", *carried, "part").agg(buckets.alias("buckets")).drop("high", "low")
+    parts = shingles.groupBy("high", "low", "part")
+    return parts.agg(*(F.max(name).alias(name) for name in carried), buckets.alias("buckets")).drop("high", "low")
 
 
 def _stars(signatures: DataFrame) -> DataFrame:
@@ -152,7 +142,7 @@ def _stars(signatures: DataFrame) -> DataFrame:
             "bucket",
             "struct(doc_id, line_no) AS node",
             "copies",
-            f"shiftleft(1L, {_SIGNATURE_PARTS} * band + part) AS band",
+            f"shiftleft(1L, {_BANDS_PER_PART} * part + band) AS band",
         )
     )
     pivots = per_key(members, "bucket", F.expr("min(struct(-copies, node)).node").alias("pivot"))
