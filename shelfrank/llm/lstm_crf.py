@@ -6,7 +6,7 @@ the same products: direction 0 reads forwards and direction 1 backwards.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -46,11 +46,14 @@ class Network(NamedTuple):
 
 
 class _Step(NamedTuple):
-    """The input, forget, output and candidate ``gates`` of one step, with what goes into and out of them."""
+    """The input, forget, output and candidate ``gates`` of one step, and what they made of the cell.
+
+    ``inputs`` holds the new ``state`` by now, in the rows where the step found the earlier one.
+    """
 
     inputs: np.ndarray
     gates: np.ndarray
-    earlier_cell: np.ndarray
+    retained_cell: np.ndarray
     squashed_cell: np.ndarray
     state: np.ndarray
 
@@ -74,9 +77,9 @@ def train(network: Network, symbols: np.ndarray, tags: np.ndarray, steps: int, s
 
 def loss_and_gradient(network: Network, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Network]:
     """The negative log-likelihood of the tags of a batch of windows, one per column, and its gradient."""
-    steps = list(_run(network, symbols))
+    steps = [_Step(*map(np.copy, step)) for step in _run(network, symbols)]
     states = np.stack([step.state for step in steps])
-    loss, by_score, by_transition = _crf_gradient(_scores(network, network.readout @ states), tags, network.transitions)
+    loss, by_score, by_transition = _crf_gradient(_scores(network, states, symbols.shape), tags, network.transitions)
 
     by_direction = np.stack([by_score, by_score[::-1]], axis=1)
     by_gates, by_embedded = _backpropagate(network, steps, network.readout.mT @ by_direction)
@@ -97,7 +100,7 @@ def decode(network: Network, sequences: Ragged, window: int, overlap: int) -> tu
     gain = (transitions - transitions[:, :1]).max(axis=0) + (transitions - transitions[:1]).max(axis=1)
     places, scores = [np.empty(0, np.int64)], [np.empty((0, len(gain)), np.float32)]
     for at, blended in blended_scores(network, sequences, window, overlap):
-        in_doubt = np.flatnonzero((at >= 0) & (blended[0] <= (blended[1:] + gain[1:, None]).max(axis=0)))
+        in_doubt = (at >= 0) & (blended[0] <= (blended[1:] + gain[1:, None, None]).max(axis=0))
         places.append(at[in_doubt])
         scores.append(blended[:, in_doubt].T)
 
@@ -114,7 +117,7 @@ def decode(network: Network, sequences: Ragged, window: int, overlap: int) -> tu
 def blended_scores(
     network: Network, sequences: Ragged, window: int, overlap: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yields the indexes of consecutive symbols (-1 for padding) and their tag scores, one column each.
+    """Yields the indexes of consecutive symbols (-1 for padding) as a matrix, and such a matrix of scores per tag.
 
     The network reads windows that overlap. Where two cover a symbol their scores are cross-faded,
     so that each counts least where it has the least context. No window sees two sequences.
@@ -130,51 +133,61 @@ def blended_scores(
     fade = np.linspace(0, 1, overlap, dtype=np.float32)[:, None, None]
     tail = np.zeros((overlap, len(network.transitions), 1), np.float32)
     for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-        steps = _run(network, windows[first : first + _WINDOWS_AT_ONCE].T)
-        scores = _scores(network, np.stack([network.readout @ step.state for step in steps]))
+        batch = windows[first : first + _WINDOWS_AT_ONCE].T
+        scores = _scores(network, (step.state for step in _run(network, batch)), batch.shape)
         tail = np.concatenate([tail[..., -1:], scores[stride:]], axis=2)
         scores[:overlap] += (1 - fade) * (tail[..., :-1] - scores[:overlap])
-        in_order = scores[:stride].transpose(1, 2, 0).reshape(scores.shape[1], -1)
-        yield index[first * stride :][: in_order.shape[1]], in_order
+        yield index.reshape(-1, stride)[first : first + _WINDOWS_AT_ONCE], scores[:stride].transpose(1, 2, 0)
 
 
 def _run(network: Network, symbols: np.ndarray) -> Iterator[_Step]:
-    """Read a batch of windows, one per column, in both directions."""
-    hidden, batch, dtype = network.readout.shape[2], symbols.shape[1], network.gates.dtype
-    embedded = np.ascontiguousarray(network.embedding.T).take(symbols, axis=0).mT
-    state = cell = np.zeros((2, hidden, batch), dtype)
+    """Read a batch of windows, one per column, in both directions. Each step overwrites the one before.
+
+    In memory the two directions lie side by side, so that every gate is one contiguous block.
+    """
+    hidden, embedded = network.readout.shape[2], network.embedding.take(symbols, axis=1).swapaxes(0, 1)
+    sizes = network.gates.shape[2], 4 * hidden, hidden, hidden, hidden
+    inputs, gates, cell, retained, squashed = (np.zeros((n, 2, symbols.shape[1]), embedded.dtype) for n in sizes)
+    state, sigmoids, (admit, forget, emit, candidate) = inputs[:hidden], gates[: 3 * hidden], np.split(gates, 4)
+    step = _Step(*(part.swapaxes(0, 1) for part in (inputs, gates, retained, squashed, state)))
+    inputs[-1] = 1
     for forwards, backwards in zip(embedded, embedded[::-1]):
-        inputs = np.empty((2, network.gates.shape[2], batch), dtype)
-        inputs[:, :hidden], inputs[0, hidden:-1], inputs[1, hidden:-1], inputs[:, -1] = state, forwards, backwards, 1
-        gates = (network.gates @ inputs).reshape(2, 4, hidden, batch)
+        inputs[hidden:-1, 0], inputs[hidden:-1, 1] = forwards, backwards
+        np.matmul(network.gates, step.inputs, out=step.gates)
         # One fast function serves all four gates, since (tanh + 1) / 2 is a sigmoid.
         np.tanh(gates, out=gates)
-        gates[:, :3] *= 0.5
-        gates[:, :3] += 0.5
-        earlier_cell, cell = cell, gates[:, 0] * gates[:, 3]
-        cell += gates[:, 1] * earlier_cell
-        squashed_cell = np.tanh(cell)
-        state = gates[:, 2] * squashed_cell
-        yield _Step(inputs, gates, earlier_cell, squashed_cell, state)
+        sigmoids *= 0.5
+        sigmoids += 0.5
+        np.multiply(forget, cell, out=retained)
+        np.multiply(admit, candidate, out=cell)
+        cell += retained
+        np.multiply(emit, np.tanh(cell, out=squashed), out=state)
+        yield step
 
 
-def _scores(network: Network, by_direction: np.ndarray) -> np.ndarray:
-    return by_direction[:, 0] + by_direction[::-1, 1] + network.tag_bias
+def _scores(network: Network, states: Iterable[np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """The tag scores of windows of that ``shape``, from the states of both directions at each step."""
+    scores = np.tile(network.tag_bias, (shape[0], 1, shape[1]))
+    for at, state in enumerate(states):
+        forwards, backwards = network.readout @ state
+        scores[at] += forwards
+        scores[-1 - at] += backwards
+    return scores
 
 
 def _backpropagate(network: Network, steps: list[_Step], by_state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The gradients by the gate weights and by each step's embedded symbols, given those by its state."""
     hidden = network.readout.shape[2]
     by_weights, by_embedded, by_later_state, by_cell = np.zeros_like(network.gates), [], 0, 0
-    for step, by_output in zip(reversed(steps), by_state[::-1]):
-        admit, forget, emit, candidate = step.gates.swapaxes(0, 1)
+    earlier_states = [np.zeros_like(steps[0].state), *(step.state for step in steps[:-1])]
+    for step, earlier_state, by_output in zip(steps[::-1], earlier_states[::-1], by_state[::-1]):
+        admit, forget, emit, candidate = step.gates.reshape(2, 4, hidden, -1).swapaxes(0, 1)
         by_output = by_output + by_later_state
         by_cell = by_cell + by_output * emit * (1 - step.squashed_cell**2)
-        parts = by_cell * candidate, by_cell * step.earlier_cell, by_output * step.squashed_cell, by_cell * admit
-        slopes = 2 * step.gates * (1 - step.gates)
-        slopes[:, 3] = 1 - candidate**2
-        by_gates = np.concatenate(parts, axis=1) * slopes.reshape(2, 4 * hidden, -1)
-        by_weights += by_gates @ step.inputs.mT
+        by_admit, by_candidate = 2 * by_cell * candidate * admit * (1 - admit), by_cell * admit * (1 - candidate**2)
+        by_forget, by_emit = 2 * by_cell * step.retained_cell * (1 - forget), 2 * by_output * step.state * (1 - emit)
+        by_gates = np.concatenate([by_admit, by_forget, by_emit, by_candidate], axis=1)
+        by_weights += by_gates @ np.concatenate([earlier_state, step.inputs[:, hidden:]], axis=1).mT
         by_inputs = network.gates.mT @ by_gates
         by_later_state, by_cell = by_inputs[:, :hidden], by_cell * forget
         by_embedded.append(by_inputs[:, hidden:-1])
