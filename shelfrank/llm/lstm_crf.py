@@ -2,6 +2,9 @@
 
 Tag 0 means "outside any span". Arrays keep the batch on their last axis, and both directions run in
 the same products: direction 0 reads forwards and direction 1 backwards.
+
+The gates are hard sigmoids, and cell values are squashed by the softsign x / (1 + |x|). Both are
+plain arithmetic, which costs a fraction of the logistic function and tanh.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ _WINDOWS_AT_ONCE = 384
 _TRAINING_WIDTH = 80
 _TRAINING_BATCH = 48
 _LEARNING_RATE = 0.03
+_GATE_SLOPE = 0.2
 # Small transition scores let the decoder prove most symbols to be outside without a search.
 _MAX_TRANSITION = 1.0
 
@@ -39,7 +43,7 @@ class Network(NamedTuple):
         """An untrained network whose forget gates start out open."""
         draw, inputs = np.random.default_rng(seed), hidden + embedded + 1
         gates = draw.normal(0, 0.5 / np.sqrt(inputs), (2, 4 * hidden, inputs))
-        gates[:, hidden : 2 * hidden, -1] = 0.7
+        gates[:, hidden : 2 * hidden, -1] = 0.3 / _GATE_SLOPE
         embedding, readout = draw.normal(0, 1, (embedded, n_symbols)), draw.normal(0, 0.2, (2, n_tags, hidden))
         parts = embedding, gates, readout, np.zeros((n_tags, 1)), np.zeros((n_tags, n_tags))
         return cls(*(part.astype(np.float32) for part in parts))
@@ -53,7 +57,7 @@ class _Step(NamedTuple):
 
     inputs: np.ndarray
     gates: np.ndarray
-    retained_cell: np.ndarray
+    cell: np.ndarray
     squashed_cell: np.ndarray
     state: np.ndarray
 
@@ -146,25 +150,39 @@ def _run(network: Network, symbols: np.ndarray) -> Iterator[_Step]:
     In memory the two directions lie side by side, so that every gate is one contiguous block.
     """
     hidden, embedded = network.readout.shape[2], network.embedding.take(symbols, axis=1).swapaxes(0, 1)
-    sizes = network.gates.shape[2], 4 * hidden, hidden, hidden, hidden
-    inputs, gates, cell, retained, squashed = (np.zeros((n, 2, symbols.shape[1]), embedded.dtype) for n in sizes)
+    sizes = network.gates.shape[2], 4 * hidden, hidden, hidden
+    inputs, gates, cell, squashed = (np.zeros((n, 2, symbols.shape[1]), embedded.dtype) for n in sizes)
     state, sigmoids, (admit, forget, emit, candidate) = inputs[:hidden], gates[: 3 * hidden], np.split(gates, 4)
-    step = _Step(*(part.swapaxes(0, 1) for part in (inputs, gates, retained, squashed, state)))
+    step = _Step(*(part.swapaxes(0, 1) for part in (inputs, gates, cell, squashed, state)))
     inputs[-1] = 1
+    # With the sigmoids' slope and offset in the weights, a step only has to clip them.
+    weights = network.gates.copy()
+    weights[:, : 3 * hidden] *= _GATE_SLOPE
+    weights[:, : 3 * hidden, -1] += 0.5
     for forwards, backwards in zip(embedded, embedded[::-1]):
         inputs[hidden:-1, 0], inputs[hidden:-1, 1] = forwards, backwards
-        np.matmul(network.gates, step.inputs, out=step.gates)
-        # One fast function serves all four gates, since (tanh + 1) / 2 is a sigmoid.
-        np.tanh(gates, out=gates)
-        sigmoids *= 0.5
-        sigmoids += 0.5
-        np.multiply(forget, cell, out=retained)
-        np.multiply(admit, candidate, out=cell)
-        cell += retained
-        np.multiply(emit, np.tanh(cell, out=squashed), out=state)
+        np.matmul(weights, step.inputs, out=step.gates)
+        sigmoids.clip(0, 1, out=sigmoids)
+        candidate /= _softsign_divisor(candidate, out=squashed)
+        cell *= forget
+        cell += np.multiply(admit, candidate, out=squashed)
+        np.divide(cell, _softsign_divisor(cell, out=squashed), out=squashed)
+        np.multiply(emit, squashed, out=state)
         yield step
 
 
+def _softsign_divisor(values: np.ndarray, out: np.ndarray) -> np.ndarray:
+    return np.add(np.abs(values, out=out), 1, out=out)
+
+
+def _softsign_slope(squashed: np.ndarray) -> np.ndarray:
+    return (1 - np.abs(squashed)) ** 2
+
+
+def _gate_slope(gate: np.ndarray) -> np.ndarray:
+    return ((0 < gate) & (gate < 1)).astype(gate.dtype) * _GATE_SLOPE
+
+
 def _scores(network: Network, states: Iterable[np.ndarray], shape: tuple[int, int]) -> np.ndarray:
     """The tag scores of windows of that ``shape``, from the states of both directions at each step."""
     scores = np.tile(network.tag_bias, (shape[0], 1, shape[1]))
@@ -179,15 +197,17 @@ def _backpropagate(network: Network, steps: list[_Step], by_state: np.ndarray) -
     """The gradients by the gate weights and by each step's embedded symbols, given those by its state."""
     hidden = network.readout.shape[2]
     by_weights, by_embedded, by_later_state, by_cell = np.zeros_like(network.gates), [], 0, 0
-    earlier_states = [np.zeros_like(steps[0].state), *(step.state for step in steps[:-1])]
-    for step, earlier_state, by_output in zip(steps[::-1], earlier_states[::-1], by_state[::-1]):
+    earlier_steps = [_Step(*map(np.zeros_like, steps[0])), *steps[:-1]]
+    for step, earlier, by_output in zip(steps[::-1], earlier_steps[::-1], by_state[::-1]):
         admit, forget, emit, candidate = step.gates.reshape(2, 4, hidden, -1).swapaxes(0, 1)
         by_output = by_output + by_later_state
-        by_cell = by_cell + by_output * emit * (1 - step.squashed_cell**2)
-        by_admit, by_candidate = 2 * by_cell * candidate * admit * (1 - admit), by_cell * admit * (1 - candidate**2)
-        by_forget, by_emit = 2 * by_cell * step.retained_cell * (1 - forget), 2 * by_output * step.state * (1 - emit)
+        by_cell = by_cell + by_output * emit * _softsign_slope(step.squashed_cell)
+        by_admit = by_cell * candidate * _gate_slope(admit)
+        by_forget = by_cell * earlier.cell * _gate_slope(forget)
+        by_emit = by_output * step.squashed_cell * _gate_slope(emit)
+        by_candidate = by_cell * admit * _softsign_slope(candidate)
         by_gates = np.concatenate([by_admit, by_forget, by_emit, by_candidate], axis=1)
-        by_weights += by_gates @ np.concatenate([earlier_state, step.inputs[:, hidden:]], axis=1).mT
+        by_weights += by_gates @ np.concatenate([earlier.state, step.inputs[:, hidden:]], axis=1).mT
         by_inputs = network.gates.mT @ by_gates
         by_later_state, by_cell = by_inputs[:, :hidden], by_cell * forget
         by_embedded.append(by_inputs[:, hidden:-1])
