@@ -150,6 +150,19 @@ def test_similar_books_of_the_supplied_model(spark, small_dir):
     assert neighbour_recall(vectors(factors), similar_items(factors, cell_size=40).collect(), 10) >= 0.9
 
 
+def test_similar_books_keep_their_recall_on_a_large_catalogue(spark):
+    books = np.random.default_rng(5).gamma(1, 1, (100_000, 10))
+    factors = spark.createDataFrame(pa.table({"book_id": np.arange(len(books)), "features": from_matrix(books)}))
+    found = similar_items(materialize(factors)).toArrow()
+    book, similarity = np.asarray(found["book_id"]), np.asarray(found["similarity"])
+    assert np.array_equal(np.bincount(book), np.full(len(books), 10))
+
+    # Brute force judges every 50th book. A book is nearest to itself, so its tenth neighbour comes eleventh.
+    units, judged = books / np.linalg.norm(books, axis=1, keepdims=True), book % 50 == 0
+    tenth = np.concatenate([np.partition(some @ units.T, -11)[:, -11].copy() for some in np.split(units[::50], 20)])
+    assert np.mean(similarity[judged] >= tenth[book[judged] // 50] - 1e-9) >= 0.9
+
+
 @pytest.mark.parametrize(("k", "cell_size"), [(5, 500), (200, 4)])
 def test_similar_books_with_copies_and_cells_too_small(spark, k, cell_size):
     users, books, _ = library()
