@@ -67,10 +67,11 @@ def remove_repeated_lines(documents: DataFrame, similarity: LineSimilarity = Lin
     documents = unique_documents(id_and_text(documents))
 
     def survivors() -> DataFrame:
-        signatures = materialize(_signatures(_distinct_lines(documents), similarity))
+        distinct = _distinct_lines(documents)
+        signatures = materialize(_signatures(distinct, similarity))
         stars = materialize_scoped(spark, lambda: _stars(signatures))
         matched = _matched_lines(stars, materialize(_texts_of(stars, documents)), similarity).select("node.*")
-        return _kept_by_document(signatures, matched)
+        return _kept_by_document(distinct, matched)
 
     with releasing_shuffles(spark):
         kept_lines = materialize_scoped(spark, survivors)
@@ -78,14 +79,18 @@ def remove_repeated_lines(documents: DataFrame, similarity: LineSimilarity = Lin
 
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:
-    """Each line that has a word, once, under a 128-bit digest, with its first place and its number of copies."""
+    """Each line that has a word, once, under a 128-bit digest, with its first place and its number of copies.
+
+    The text is an aggregate of its own, so that a reader of the places alone doesn't shuffle it.
+    """
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     digest = F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low")
+    first = F.min(F.struct("doc_id", "line_no")).alias("first")
     return (
         lines.where(has_word(F.col("line")))
         .groupBy(*digest)
-        .agg(F.min(F.struct("doc_id", "line_no", "line")).alias("first"), F.count("*").alias("copies"))
-        .select("high", "low", "first.*", "copies")
+        .agg(first, F.any_value("line").alias("line"), F.count("*").alias("copies"))
+        .select("high", "low", "first.*", "line", "copies")
     )
 
 
