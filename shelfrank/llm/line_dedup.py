@@ -29,8 +29,6 @@ from shelfrank.sources.scratch import materialize, materialize_scoped, releasing
 
 _BYTES_PER_CHARACTER = 2
 _BANDS_PER_PART = 2
-# A bin's least hash is among its five smallest expected ones 99.3% of the time.
-_CONTENDERS_PER_BIN = 5
 _SKETCH_WORDS = 16
 _MEMBERS_PER_TILE = 256
 
@@ -113,18 +111,16 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     This is MinHash with one permutation (Li, Owen and Zhang, 2012): a shingle's hash also picks the
     one bin, or row of a band, for whose minimum it competes. An empty bin takes the least shingle of
-    its part under a permutation of its own. Hashes far too large to be a minimum aren't aggregated.
-    The digest stays in the key, so the shingles are never shuffled.
+    its part under a permutation of its own. All shingles compete, so every line has a signature, which
+    depends on its set of shingles alone. The digest stays in the key, so the shingles are never shuffled.
     """
     n_parts, n_bins = similarity.bands // _BANDS_PER_PART, _BANDS_PER_PART * similarity.rows
     carried, characters = ["doc_id", "line_no", "copies"], F.col("characters")
-    contenders = _CONTENDERS_PER_BIN * n_parts * n_bins
     lines = lines.select("high", "low", *carried, barrier(_characters("line")).alias("characters"))
     shingles = (
         lines.withColumn("start", F.explode(_shingle_starts(characters, similarity.shingle)))
         .withColumn("hash", _shingle_hash(characters, F.col("start"), similarity.shingle))
         .withColumn("value", F.shiftrightunsigned("hash", 32))
-        .where(F.col("value") * F.length(characters) < contenders * _BYTES_PER_CHARACTER * 2**32)
         .withColumn("part", F.expr(f"int(shiftright((hash & 65535) * {n_parts}, 16))"))
         .withColumn("bin", F.expr(f"shiftright((shiftright(hash, 16) & 65535) * {n_bins}, 16)"))
     )
