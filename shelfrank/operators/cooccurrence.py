@@ -1,14 +1,16 @@
 """Items that the same users like, counted exactly and straight from the ratings.
 
 A user with n liked items has n² pairs of them, far too many to make a row each. Items are dealt
-into blocks instead, and a user's likes travel as one short list per block. Each two blocks form a
-tile, whose counts a task adds up in a matrix of a fixed size and cuts to the best k per item.
+into blocks of a few million likes instead, and each block travels as one compressed value. Each two
+blocks form a tile. A task counts only the pairs that occur in it, a bounded number at a time, and
+cuts them to the best k per item.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,98 +18,168 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.arrays import from_bytes, to_bytes, to_lists
 from shelfrank.operators.activity import rows_per_id
 from shelfrank.operators.numbering import number_rows
-from shelfrank.operators.skew import lookup, lookup_each, spread
-from shelfrank.operators.topk import first_k
+from shelfrank.operators.skew import lookup, lookup_each
 from shelfrank.schema import BOOKS, Roles, known, require_positive
-from shelfrank.sources.scratch import materialize, materialize_scoped
+from shelfrank.sources.scratch import materialize, materialize_scoped, releasing_shuffles
 
-_PAIRS_AT_ONCE = 2**20
-_NEIGHBOURS = "number long, other long, n_shared long, similarity double"
+_LIKES_PER_BLOCK = 2**22
+_FEWEST_LIKES_PER_BLOCK = 2**15
+_TILES_PER_CORE = 3
+_PAIRS_AT_ONCE = 2**17
+_MOST_SKIPPED_USERS = 8
+_PACKS = "block int, pack binary"
+_NEIGHBOURS = "number long, place int, other long, n_shared long, similarity double"
 
 
 def also_liked(
-    likes: DataFrame, k: int = 10, min_shared: int = 2, block_size: int = 2048, roles: Roles = BOOKS
+    likes: DataFrame, k: int = 10, min_shared: int = 2, block_size: int | None = None, roles: Roles = BOOKS
 ) -> DataFrame:
     """Each item's ``k`` most similar others among those with at least ``min_shared`` users in common.
 
     ``similarity`` is ``n_shared`` over the number of users who like either. Ties go to the lower id.
-    Repeated likes count once, and every user counts, however many items they like.
+    Repeated likes count once, and every user counts, however many items they like. Blocks are sized
+    by their likes and lists, and hold at most ``block_size`` items if that is given.
     """
-    require_positive(k=k, min_shared=min_shared, block_size=block_size)
+    require_positive(k=k, min_shared=min_shared, block_size=1 if block_size is None else block_size)
+    spark, cores = likes.sparkSession, likes.sparkSession.sparkContext.defaultParallelism
 
     def neighbours() -> DataFrame:
         pairs = materialize(known(likes, *roles.pair).select(*roles.pair).toDF("user", "item").distinct())
         items = number_rows(rows_per_id(pairs, "item").where(F.col("n_rows") >= min_shared), "number", ["item"])
-        n_items = items.count()
-        n_blocks = max(1, math.ceil(n_items / block_size))
-
-        def each_tile(users: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _best_of_tile(users, n_blocks, math.ceil(n_items / n_blocks), k, min_shared)
-
-        tiles = _lists_by_tile(lookup(pairs, items, "item"), n_blocks).groupBy("low", "high")
-        best = first_k(tiles.applyInArrow(each_tile, _NEIGHBOURS), ["number"], [F.desc("similarity"), "other"], k)
+        n_items, n_likes = items.selectExpr("count(*)", "nvl(sum(n_rows), 0)").collect()[0]
+        n_blocks = max(
+            1 + n_likes // _LIKES_PER_BLOCK,
+            math.ceil(n_items / (block_size or math.ceil(_LIKES_PER_BLOCK / k))),
+            min(math.isqrt(2 * _TILES_PER_CORE * cores), n_likes // _FEWEST_LIKES_PER_BLOCK),
+        )
+        busiest = rows_per_id(pairs, "user").orderBy(F.desc("n_rows")).take(min(min_shared - 1, _MOST_SKIPPED_USERS))
+
+        dealt = lookup(pairs, items.drop("n_rows"), "item").selectExpr(
+            "user", f"int(number % {n_blocks}) AS block", f"int(number DIV {n_blocks}) AS slot"
+        )
+        packs = dealt.repartitionById(n_blocks, "block").groupBy("block").applyInArrow(_pack, _PACKS)
+        tiles = _packs_by_tile(materialize(packs, wide_rows=True), n_blocks).groupBy("tile")
+
+        def each_tile(blocks: pa.Table) -> pa.Table:
+            return _best_of_tile(blocks, [row.user for row in busiest], n_blocks, k, min_shared)
+
+        def each_block(lists: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from _best_of_block(lists, n_blocks, k)
+
+        found = tiles.applyInArrow(each_tile, _PACKS).repartitionById(n_blocks, "block")
+        best = found.groupBy("block").applyInArrow(each_block, _NEIGHBOURS)
         ids = {"number": items.select("number", "item"), "other": items.select("number", "item").toDF("other", "id")}
         named = lookup_each(materialize(best), ids).select("item", "place", "id", "n_shared", "similarity")
         return named.withColumnsRenamed({"item": roles.item, "id": f"other_{roles.item}"})
 
-    return materialize_scoped(likes.sparkSession, neighbours)
+    with releasing_shuffles(spark):
+        return materialize_scoped(spark, neighbours)
+
 
+def _pack(likes: pa.Table) -> pa.Table:
+    """A block's likes as one value, with a list of ``slots`` per user."""
+    ordered = likes.select(["user", "slot"]).sort_by([("user", "ascending"), ("slot", "ascending")]).combine_chunks()
+    users, sizes = pc.value_counts(ordered["user"]).flatten()
+    lists = pa.table({"user": users, "slots": to_lists(ordered["slot"].chunk(0), np.asarray(sizes))})
+    return pa.table({"block": likes["block"][:1], "pack": [to_bytes(lists, "zstd")]})
 
-def _lists_by_tile(likes: DataFrame, n_blocks: int) -> DataFrame:
-    """For each tile, from block ``low`` to ``high``, a row per user with their ``left`` and ``right`` items."""
-    by_block = likes.groupBy("user", (F.col("number") % n_blocks).alias("block"))
-    lists = materialize(by_block.agg(F.collect_list(F.struct("number", "n_rows")).alias("items")))
-    blocks = materialize(lists.groupBy("user").agg(F.collect_list("block").alias("blocks")))
-    offers = lookup(lists, blocks, "user").select("user", "block", "items", F.explode("blocks").alias("other"))
+
+def _packs_by_tile(packs: DataFrame, n_blocks: int) -> DataFrame:
+    """Each block once for every ``tile`` that it is part of, with a partition per tile."""
+    offers = packs.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     offers = offers.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    sides = {"left": "low", "right": "high"}
-    both = (F.expr(f"first(items) FILTER (WHERE block = {end})").alias(side) for side, end in sides.items())
-    return spread(offers, "low", "high").groupBy("low", "high", "user").agg(*both)
-
-
-def _best_of_tile(
-    users: Iterator[pa.RecordBatch], n_blocks: int, size: int, k: int, min_shared: int
-) -> Iterator[pa.RecordBatch]:
-    shared, fans = np.zeros((size, size), np.int64), np.ones((2, size), np.int64)
-    for batch in users:
-        slots, lengths = [], []
-        for side_fans, lists in zip(fans, (batch["left"], batch["right"])):
-            numbers, n_fans = map(np.asarray, lists.flatten().flatten())
-            slots.append(numbers // n_blocks)
-            lengths.append(np.asarray(pc.list_value_length(lists), dtype=np.int64))
-            side_fans[slots[-1]] = n_fans
-        _count_pairs(shared, *slots, *lengths)
-
-    blocks = batch["low"][0].as_py(), batch["high"][0].as_py()
-    if blocks[0] == blocks[1]:
-        np.fill_diagonal(shared, 0)
-    for own in range(len(set(blocks))):
-        row, column, *figures = _best_per_row(shared.T if own else shared, fans[own], fans[1 - own], k, min_shared)
-        numbers = row * n_blocks + blocks[own], column * n_blocks + blocks[1 - own]
-        yield pa.record_batch([*numbers, *figures], ["number", "other", "n_shared", "similarity"])
-
-
-def _count_pairs(
-    shared: np.ndarray, left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray
-) -> None:
-    """Add one for each left and right slot of the same user, a bounded number at a time."""
-    counts, firsts = np.repeat(n_right, n_left), np.repeat(np.cumsum(n_right) - n_right, n_left)
-    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _PAIRS_AT_ONCE)) + 1
-    for rows, count, first in zip(*(np.split(values, cuts) for values in (left, counts, firsts))):
-        partners = right[np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)]
-        np.add.at(shared.ravel(), np.repeat(rows * len(shared), count) + partners, 1)
-
-
-def _best_per_row(shared: np.ndarray, own_fans: np.ndarray, other_fans: np.ndarray, k: int, min_shared: int) -> tuple:
-    """The row, column, count and similarity of each row's best ``k`` cells, lower column first on ties."""
-    rows = np.flatnonzero((shared >= min_shared).any(axis=1))
-    counts = shared[rows] * (shared[rows] >= min_shared)
-    similarity = counts / (own_fans[rows, None] + other_fans - counts)
-    k = min(k, len(other_fans))
-    kth = np.partition(similarity, -k, axis=1)[:, [-k]]
-    is_tied = similarity == kth
-    room = k - (similarity > kth).sum(axis=1, keepdims=True)
-    row, column = np.nonzero((counts > 0) & ((similarity > kth) | is_tied & (is_tied.cumsum(axis=1) <= room)))
-    return rows[row], column, counts[row, column], similarity[row, column]
+    tiles = offers.selectExpr("int(high * (high + 1L) DIV 2 + low) AS tile", "block", "pack")
+    return tiles.repartitionById(math.comb(n_blocks + 1, 2), "tile")
+
+
+class _Block:
+    """The likes of one block, by user.
+
+    Fewer than ``min_shared`` users can't make two items neighbours on their own. The pairs of so many
+    ``skipped`` users are therefore never listed: each is a bit in the ``marks`` of the items that they
+    like, and is added to the pairs that other users bring up.
+    """
+
+    def __init__(self, number: int, pack: pa.Table, skipped: Sequence):
+        lists = pack["slots"].combine_chunks()
+        self.number, self.users = number, pack["user"].combine_chunks()
+        self.slots, self.starts = np.asarray(lists.values), np.asarray(lists.offsets)
+        self.sizes, self.fans = np.diff(self.starts), np.bincount(self.slots).astype(np.int32)
+        self.marks, self.is_listed = np.zeros(len(self.fans), np.uint8), np.ones(len(pack), bool)
+        for bit, user in enumerate(skipped):
+            if (at := self.users.index(user).as_py()) >= 0:
+                self.marks[self.slots[self.starts[at] : self.starts[at + 1]]] |= 1 << bit
+                self.is_listed[at] = False
+
+    def shared_with(self, other: _Block, min_shared: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The own slot, other slot and count of all pairs with enough users, in order, for some own slots at a time."""
+        there = np.asarray(pc.index_in(self.users, other.users).fill_null(-1))
+        there = np.repeat(np.where(self.is_listed, there, -1), self.sizes)
+        rows, there = self.slots[there >= 0], there[there >= 0]
+        order = np.argsort(rows)
+        rows, there = rows[order], there[order]
+
+        # A pair is one 32-bit number, so a step also spans a limited number of own slots.
+        bits, work = len(other.fans).bit_length(), np.bincount(rows, other.sizes[there])
+        steps = (np.cumsum(work) - work) // _PAIRS_AT_ONCE + (np.arange(len(work)) >> (31 - bits))
+        firsts = np.searchsorted(rows, np.flatnonzero(np.diff(steps, prepend=-1)))
+        for first, end in pairwise(np.unique([*firsts, len(rows)])):
+            starts, sizes = other.starts[there[first:end]], other.sizes[there[first:end]]
+            cells = other.slots[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
+            cells |= np.repeat((rows[first:end] - rows[first]) << bits, sizes)
+            cells.sort()
+            edges = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1], [True]]))
+            cells = cells[edges[:-1]]
+            row, column = (cells >> bits) + rows[first], cells & (2**bits - 1)
+            shared = np.diff(edges) + np.bitwise_count(self.marks.take(row) & other.marks.take(column))
+            kept = np.flatnonzero((shared >= min_shared) & ((row != column) | (other is not self)))
+            yield row[kept], column[kept], shared[kept].astype(np.int32)
+
+
+def _best_of_tile(packs: pa.Table, skipped: Sequence, n_blocks: int, k: int, min_shared: int) -> pa.Table:
+    """For each of a tile's blocks, a pack with its items' best ``k`` neighbours in the other block."""
+    blocks = [_Block(block.as_py(), from_bytes(pack), skipped) for block, pack in zip(packs["block"], packs["pack"])]
+    found = []
+    for own, other in zip(blocks, blocks[::-1]):
+        lists = []
+        for row, column, shared in own.shared_with(other, min_shared):
+            either = own.fans.take(row) - shared + other.fans.take(column)
+            best, _ = _best_per_row(row, column, shared / either, k)
+            columns = [row[best], column[best].astype(np.int64) * n_blocks + other.number, shared[best], either[best]]
+            lists.append(pa.table(columns, ["slot", "other", "shared", "either"]))
+        if lists:
+            found.append({"block": own.number, "pack": to_bytes(pa.concat_tables(lists).combine_chunks(), "zstd")})
+    return pa.Table.from_pylist(found, pa.schema({"block": pa.int32(), "pack": pa.binary()}))
+
+
+def _best_of_block(lists: Iterator[pa.RecordBatch], n_blocks: int, k: int) -> Iterator[pa.RecordBatch]:
+    """Merge what the tiles found for one block, one tile at a time."""
+    held = []
+    for batch in lists:
+        for pack in batch["pack"]:
+            both = pa.concat_tables([*held, from_bytes(pack)])
+            order = np.argsort(both["slot"], kind="stable")
+            slot, other, shared, either = (np.asarray(column)[order] for column in both.columns)
+            best, place = _best_per_row(slot, other, shared / either, k)
+            held = [both.take(order[best])]
+    number, shared = slot[best].astype(np.int64) * n_blocks + batch["block"][0].as_py(), shared[best].astype(np.int64)
+    columns = [number, place.astype(np.int32), other[best], shared, shared / either[best]]
+    yield from pa.table(columns, ["number", "place", "other", "n_shared", "similarity"]).to_batches(_PAIRS_AT_ONCE)
+
+
+def _best_per_row(row: np.ndarray, other: np.ndarray, similarity: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of cells in order of ``row``, the position and place of each row's best ``k``, lower ``other`` first on ties."""
+    firsts = np.flatnonzero(np.diff(row, prepend=np.int32(-1)))
+    sizes = np.diff(firsts, append=len(row))
+    # The least of the maxima of k parts of a row is at most its k-th best, which spares sorting most cells.
+    floors = np.zeros(len(firsts))
+    if len(row) > 2 * k * len(firsts):
+        parts = firsts[:, None] + sizes[:, None] * np.arange(k) // k
+        floors = np.maximum.reduceat(similarity, parts.ravel()).reshape(-1, k).min(axis=1)
+    at = np.flatnonzero(similarity >= np.repeat(floors, sizes))
+    at = at[np.lexsort([other[at], -similarity[at], row[at]])]
+    place = np.arange(1, len(at) + 1) - np.searchsorted(row[at], row[at])
+    return at[place <= k], place[place <= k]
