@@ -19,17 +19,18 @@ SLACK = 1e-12
 _QUERIES_PER_STEP = 256
 _ITEMS_PER_STEP = 512
 
-_Pairs = tuple[np.ndarray, np.ndarray]
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 class ItemBlock:
     """Items, longest vector first. A query stops once |query| · |item| can't beat its k-th score."""
 
-    def __init__(self, items: pa.Table):
+    def __init__(self, items: pa.Table, groups: np.ndarray | None = None):
+        """``groups``, in id order, number the items that are to stay together."""
         items = items.sort_by("item")
         vectors = to_matrix(items["features"])
         norms = np.linalg.norm(vectors, axis=1)
-        self._id_rank = np.argsort(-norms, kind="stable")
+        self._id_rank = np.lexsort([-norms] if groups is None else [-norms, groups])
         self._in_id_order = np.argsort(self._id_rank)
         self._ids = items["item"].combine_chunks().take(self._id_rank)
         self._norms = norms[self._id_rank]
@@ -49,7 +50,7 @@ class ItemBlock:
         position = np.asarray(pc.index_in(excluded.flatten(), self._ids).fill_null(-1))
         barred_row, barred_item = np.asarray(pc.list_parent_indices(excluded))[position >= 0], position[position >= 0]
         first = 0
-        for batch in requests.to_batches(_QUERIES_PER_STEP):
+        for batch in requests.to_batches(self._queries_per_step(k)):
             span = slice(*np.searchsorted(barred_row, [first, first + len(batch)]))
             queries, barred = to_matrix(batch["features"]), (barred_row[span] - first, barred_item[span])
             found = self._candidates(queries, barred, np.asarray(batch["floor"]), k)
@@ -59,7 +60,10 @@ class ItemBlock:
             yield pa.record_batch([batch["query"], *lists], ["query", "items", "scores"])
             first += len(batch)
 
-    def _candidates(self, queries: np.ndarray, barred: _Pairs, floor: np.ndarray, k: int) -> _Pairs:
+    def _queries_per_step(self, k: int) -> int:
+        return _QUERIES_PER_STEP
+
+    def _candidates(self, queries: np.ndarray, barred: Pairs, floor: np.ndarray, k: int) -> Pairs:
         """Walk the items in steps, raising each query's ``floor`` to the k-th score that it has seen."""
         lengths = np.linalg.norm(queries, axis=1)
         error = SLACK * lengths * self._norms[0]
@@ -81,12 +85,17 @@ class ItemBlock:
             at, column = np.divmod(np.flatnonzero(scores >= floor[rows, None]), scores.shape[1])
             row, item = np.append(row, rows[at]), np.append(item, start + column)
             if len(row) > 3 * k * len(queries):
-                (row, item), score = self._first_k(queries, (row, item), k)
-                last = _count_within(row) == k - 1
-                floor[row[last]] = np.maximum(floor[row[last]], score[last] - error[row[last]])
+                row, item = self._raise_floors(queries, (row, item), floor, error, k)
+        return row, item
+
+    def _raise_floors(self, queries: np.ndarray, found: Pairs, floor: np.ndarray, error: np.ndarray, k: int) -> Pairs:
+        """Keep each query's first ``k`` candidates, and raise its ``floor`` to the last if it has so many."""
+        (row, item), score = self._first_k(queries, found, k)
+        last = _count_within(row) == k - 1
+        floor[row[last]] = np.maximum(floor[row[last]], score[last] - error[row[last]])
         return row, item
 
-    def _scores(self, queries: np.ndarray, rows: np.ndarray, items: slice, barred: _Pairs) -> np.ndarray:
+    def _scores(self, queries: np.ndarray, rows: np.ndarray, items: slice, barred: Pairs) -> np.ndarray:
         """The scores of some queries for a range of items, with minus infinity where an item is barred."""
         scores = queries[rows] @ self._columns[:, items]
         line = np.full(len(queries), -1)
@@ -97,7 +106,7 @@ class ItemBlock:
         scores[line[row[here]], item[here] - items.start] = -np.inf
         return scores
 
-    def _lowest_free_ids(self, depth: np.ndarray, barred: _Pairs) -> _Pairs:
+    def _lowest_free_ids(self, depth: np.ndarray, barred: Pairs) -> Pairs:
         """The unbarred among each query's ``depth`` lowest ids: all that a zero vector, which always ties, needs."""
         size = len(self._ids)
         row = np.repeat(np.arange(len(depth)), np.minimum(depth, size))
@@ -106,7 +115,7 @@ class ItemBlock:
         free = ~np.isin(row * size + item, barred[0][concerned] * size + barred[1][concerned])
         return row[free], item[free]
 
-    def _first_k(self, queries: np.ndarray, candidates: _Pairs, k: int) -> tuple[_Pairs, np.ndarray]:
+    def _first_k(self, queries: np.ndarray, candidates: Pairs, k: int) -> tuple[Pairs, np.ndarray]:
         """Each query's first ``k`` candidates, in order, and their scores.
 
         A matrix product may give equal vectors different last digits, so the scores are summed

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import to_matrix
+from shelfrank.functions.arrays import to_bytes, to_matrix
 from shelfrank.functions.boxes import Boxes, Tree, directions_and_lengths
 from shelfrank.operators.numbering import number_rows, number_within
 from shelfrank.operators.skew import broadcast_value
@@ -24,7 +24,7 @@ _BOUNDS_AT_ONCE = 2**16
 
 
 class Page(NamedTuple):
-    """Some cells: their numbers, called ``blocks`` and in ascending order, and their ``boxes``."""
+    """Some blocks or cells: their numbers, called ``blocks`` and in ascending order, and their ``boxes``."""
 
     blocks: np.ndarray
     boxes: Boxes
@@ -44,14 +44,17 @@ class Page(NamedTuple):
 
 
 class CellIndex:
-    """Stored ``members``, each an item with the ``block`` number of a cell that holds at most ``cell_size``.
+    """Stored ``members``, each an item with the number of a ``cell`` that holds at most ``cell_size``.
+
+    Up to ``cells_per_block`` neighbouring cells form a ``block``, which one task searches. It gets them
+    as ``packs``, one value per cell.
 
     A tree is fitted to a sample of at most 2^22 values, and every item is sorted into its leaves. A
     leaf that gets too many is cut by length, so there are as many cells as the items need. The
     sample affects how much a search can skip, never what an exact search finds.
     """
 
-    def __init__(self, items: DataFrame, n_items: int, rank: int, cell_size: int):
+    def __init__(self, items: DataFrame, n_items: int, rank: int, cell_size: int, cells_per_block: int = 1):
         n_leaves = 2 * math.ceil(n_items / cell_size)
         n_sampled = max(2, min(n_leaves * _SAMPLED_PER_LEAF, _SAMPLED_VALUES // rank))
         sample = to_matrix(bounded_sample(items, n_items, n_sampled).toArrow()["features"])
@@ -68,17 +71,27 @@ class CellIndex:
             sorted_in = materialize(items.mapInArrow(with_leaves, f"{items.schema.toDDL()}, leaf long, length double"))
 
         numbered = number_within(sorted_in, "place", "leaf", [F.desc("length"), "item"])
-        block = F.expr(f"shiftleft(leaf, 32) + (place - 1) DIV {cell_size}").alias("block")
-        self.members = materialize(numbered.select(block, "item", "features"))
-        schema = "block long, low array<double>, high array<double>, shortest double, longest double"
-        self._directory = number_rows(self.members.groupBy("block").applyInArrow(_box, schema), "number")
+        # Leaves that share a block have a common ancestor, and bring up to two of their cells to it.
+        pieces = min(2, cells_per_block)
+        levels = (cells_per_block // pieces).bit_length() - 1
+        cell = f"shiftleft(leaf, 32) + (place - 1) DIV {cell_size} AS cell"
+        block = f"shiftleft(shiftright(leaf, {levels}), 32) + (place - 1) DIV {pieces * cell_size} AS block"
+        self.members = materialize(numbered.selectExpr(block, cell, "item", "features"))
+        packs = self.members.groupBy("cell").applyInArrow(_pack, "block long, pack binary")
+        self.packs = materialize(packs, wide_rows=True)
+        self._directories: dict[str, DataFrame] = {}
         self._cells_per_page = max(1, _VALUES_PER_PAGE // rank)
 
-    def pages(self) -> Iterator[Page]:
-        """The directory of the cells, in parts that are small enough to broadcast."""
-        for first in range(0, self._directory.count(), self._cells_per_page):
+    def pages(self, unit: str = "block") -> Iterator[Page]:
+        """The directory of every ``block`` or every ``cell``, in parts that are small enough to broadcast."""
+        if unit not in self._directories:
+            schema = "block long, low array<double>, high array<double>, shortest double, longest double"
+            units = self.members.select(F.col(unit).alias("block"), "features").groupBy("block")
+            self._directories[unit] = number_rows(units.applyInArrow(_box, schema), "number")
+        directory = self._directories[unit]
+        for first in range(0, directory.count(), self._cells_per_page):
             in_page = F.col("number").between(first, first + self._cells_per_page - 1)
-            cells = self._directory.where(in_page).toArrow().sort_by("block")
+            cells = directory.where(in_page).toArrow().sort_by("block")
             lengths = (np.asarray(cells[name]) for name in ("shortest", "longest"))
             yield Page(np.asarray(cells["block"]), Boxes(to_matrix(cells["low"]), to_matrix(cells["high"]), *lengths))
 
@@ -89,6 +102,11 @@ def bounded_sample(rows: DataFrame, n_rows: int, size: int) -> DataFrame:
     return rows.where(draw <= 2.0**64 * (size + 32) / max(1, n_rows)).orderBy(draw).limit(size)
 
 
+def _pack(cell: pa.Table) -> pa.Table:
+    pack = to_bytes(cell.drop_columns("block").combine_chunks(), "zstd")
+    return pa.table({"block": cell["block"][:1], "pack": [pack]})
+
+
 def _box(cell: pa.Table) -> pa.Table:
     directions, lengths = directions_and_lengths(to_matrix(cell["features"]))
     corners = {"low": [directions.min(axis=0)], "high": [directions.max(axis=0)]}

@@ -7,6 +7,7 @@ An answer is a row with a ``query`` and its ordered lists of ``items`` and ``sco
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelfrank.functions.arrays import to_matrix
+from shelfrank.functions.arrays import from_bytes, to_matrix
 from shelfrank.functions.boxes import directions_and_lengths
+from shelfrank.functions.cell_products import CellBlock
 from shelfrank.functions.numbers import norm
 from shelfrank.functions.top_products import SLACK, ItemBlock
 from shelfrank.operators.cells import CellIndex, Page, bounded_sample
@@ -25,15 +27,19 @@ from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.skew import broadcast_value, lookup, lookup_each, spread
 from shelfrank.operators.topk import first_k
 from shelfrank.schema import require_positive
-from shelfrank.sources.scratch import RollingTable, materialize, materialize_scoped
+from shelfrank.sources.scratch import RollingTable, materialize, materialize_scoped, releasing_shuffles
 from shelfrank.sources.tables import small_table
 
 # A catalogue of up to about 4 MB of vectors is sent to the queries whole.
 _BROADCAST_VALUES = 2**19
 _ITEMS_PER_CELL = 2048
-_QUERY_VALUES_PER_TASK = 2**18
+_VALUES_PER_BLOCK = 2**24
+_MOST_CELLS_PER_BLOCK = 512
+_QUERY_VALUES_PER_TASK = 2**22
+_MOST_QUERIES_PER_TASK = 2**17
+_FEWEST_QUERIES_PER_TASK = 2**10
 _WAVE_GROWTH = 8
-_MOST_CELLS_PER_WAVE = 256
+_MOST_BLOCKS_PER_WAVE = 256
 _PANEL_QUERIES = 512
 _WORD_BITS = 64
 
@@ -49,8 +55,10 @@ def search(
 ) -> DataFrame:
     """Answer each query with its ``k`` best items, lower id first on ties.
 
-    A catalogue that is too large to broadcast is cut into cells by direction and length. Each query
-    visits its most promising cells first, in waves, until no cell can beat its k-th score.
+    A catalogue that is too large to broadcast is cut into cells by direction and length, and
+    neighbouring cells form blocks. Each query visits its most promising blocks first, in waves, until
+    none can beat its k-th score. It travels once per block, whose task skips cells in the same way.
+    With a ``cell_size``, a task holds one cell of at most so many items.
 
     With a ``recall`` below 1, cells are also skipped on an estimate. A panel of queries is searched
     exactly to learn how bold that may be while finding this share of the true answers. Lists stay
@@ -64,13 +72,16 @@ def search(
         return _search_whole(queries, items, k, barred)
 
     def by_cells() -> DataFrame:
-        cells = _CellSearch(CellIndex(items, n_items, rank, cell_size or _ITEMS_PER_CELL), rank, k, barred)
+        fitting = min(_MOST_CELLS_PER_BLOCK, math.ceil(_VALUES_PER_BLOCK / rank / _ITEMS_PER_CELL))
+        index = CellIndex(items, n_items, rank, cell_size or _ITEMS_PER_CELL, 1 if cell_size else fitting)
+        cells = _CellSearch(index, rank, k, barred)
         directed = queries.where(norm("features", rank) > 0)
         undirected = queries.where(norm("features", rank) == 0).select("query")
         answers = cells.answer(directed, 1 if recall == 1 else cells.boldest_stretch(directed, recall))
         return answers if undirected.isEmpty() else answers.unionByName(_lowest_ids(undirected, items, k, barred))
 
-    return materialize_scoped(queries.sparkSession, by_cells)
+    with releasing_shuffles(queries.sparkSession):
+        return materialize_scoped(queries.sparkSession, by_cells)
 
 
 class _CellSearch:
@@ -91,22 +102,22 @@ class _CellSearch:
                     requests = self._requests(queries, answers, page, wave, stretch, asked)
                     if requests.isEmpty():
                         break
-                    answers = best.advance(partial(self._improve, answers, requests))
-                    wave = slice(wave.stop, min(_WAVE_GROWTH * wave.stop, wave.stop + _MOST_CELLS_PER_WAVE))
+                    answers = best.advance(partial(self._improve, answers, requests, stretch))
+                    wave = slice(wave.stop, min(_WAVE_GROWTH * wave.stop, wave.stop + _MOST_BLOCKS_PER_WAVE))
             return materialize(answers)
 
     def boldest_stretch(self, queries: DataFrame, recall: float) -> float:
         """The largest stretch at which a panel of queries still visits that share of its true answers."""
         panel = materialize(bounded_sample(queries, queries.count(), _PANEL_QUERIES))
         found = self.answer(panel, 1).selectExpr("query", "explode(items) AS item", "array_min(scores) AS floor")
-        needs = found.join(self._index.members.select("item", "block"), "item").groupBy("query", "floor")
-        needs = needs.agg(F.collect_list("block").alias("blocks")).join(panel, "query").toArrow()
+        needs = found.join(self._index.members.select("item", "cell"), "item").groupBy("query", "floor")
+        needs = needs.agg(F.collect_list("cell").alias("cells")).join(panel, "query").toArrow()
         if not len(needs):
             return 1
         directions, lengths = directions_and_lengths(to_matrix(needs["features"]))
         floors, limits = np.asarray(needs["floor"]) / lengths, []
-        for blocks, boxes in self._index.pages():
-            for direction, floor, needed in zip(directions, floors, needs["blocks"].to_numpy()):
+        for blocks, boxes in self._index.pages("cell"):
+            for direction, floor, needed in zip(directions, floors, needs["cells"].to_numpy()):
                 cells = np.searchsorted(blocks, needed[np.isin(needed, blocks)])
                 leeway = 1 - max(floor, 0) / np.maximum(boxes.longest[cells], SLACK)
                 limits.append(leeway / np.maximum(boxes.gaps(direction[None])[0, cells], SLACK))
@@ -115,7 +126,7 @@ class _CellSearch:
     def _requests(
         self, queries: DataFrame, answers: DataFrame, page: Page, wave: slice, stretch: float, asked: RollingTable
     ) -> DataFrame:
-        """Store a request for each query and each cell of this wave that could improve its answer."""
+        """Store a request for each query and each block of this wave that could improve its answer."""
         floor = F.coalesce(F.get("scores", self._k - 1), F.lit(float("-inf"))).alias("floor")
         floors = spread(queries, "query").join(answers, "query", "left").select("query", "features", floor)
         with broadcast_value(self._spark, page) as shared:
@@ -126,8 +137,8 @@ class _CellSearch:
 
             return asked.store(floors.mapInArrow(visits, f"{floors.schema.toDDL()}, block long"))
 
-    def _improve(self, answers: DataFrame, requests: DataFrame) -> DataFrame:
-        found = search_blocks(requests, self._excluded, self._index.members, self._rank, self._k)
+    def _improve(self, answers: DataFrame, requests: DataFrame, stretch: float) -> DataFrame:
+        found = search_blocks(requests, self._excluded, self._index, self._rank, self._k, stretch)
         return merge_answers(answers.unionByName(found), self._k)
 
 
@@ -149,28 +160,34 @@ def _search_whole(queries: DataFrame, items: DataFrame, k: int, barred: DataFram
         return materialize(requests.mapInArrow(answer, _answer_schema(queries, items)))
 
 
-def search_blocks(requests: DataFrame, excluded: DataFrame, items: DataFrame, rank: int, k: int) -> DataFrame:
+def search_blocks(
+    requests: DataFrame, excluded: DataFrame, index: CellIndex, rank: int, k: int, stretch: float = 1
+) -> DataFrame:
     """Answer each stored request from the items that share its ``block`` and aren't ``excluded`` there.
 
     A block that many queries ask for is copied to as many tasks as they need.
     """
-    shards = F.ceil(F.count("*") * rank / _QUERY_VALUES_PER_TASK).alias("shards")
+    share = max(_FEWEST_QUERIES_PER_TASK, 1 + requests.count() // requests.sparkSession.sparkContext.defaultParallelism)
+    per_task = min(share, _MOST_QUERIES_PER_TASK, math.ceil(_QUERY_VALUES_PER_TASK / (rank + k)))
+    shards = F.ceil(F.count("*") / per_task).alias("shards")
     demand = materialize(requests.groupBy("block").agg(shards))
     asked = lookup(requests, demand, "block").withColumn("shard", F.pmod(F.xxhash64("query"), "shards"))
     asked = asked.join(excluded, ["query", "block"], "left")
-    offered = items.select("block", "item", "features").join(demand, "block")
-    offered = offered.selectExpr("block", "explode(sequence(0L, shards - 1)) AS shard", "item", "features")
+    offered = index.packs.join(demand, "block")
+    offered = offered.selectExpr("block", "explode(sequence(0L, shards - 1)) AS shard", "pack")
 
-    def answer(shard_requests: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard_requests) or not len(block):
+    def answer(shard_requests: pa.Table, cells: pa.Table) -> pa.Table:
+        if not len(shard_requests) or not len(cells):
             return pa.table({})
-        return pa.Table.from_batches(ItemBlock(block).answer(shard_requests, k))
+        block = pa.concat_tables(map(from_bytes, cells["pack"]))
+        searched = CellBlock(block, stretch) if len(cells) > 1 else ItemBlock(block)
+        return pa.Table.from_batches(searched.answer(shard_requests, k))
 
     def tiles(rows: DataFrame) -> GroupedData:
         return spread(rows, "block", "shard").groupBy("block", "shard")
 
-    both = tiles(_as_requests(asked, items, "block", "shard")).cogroup(tiles(offered))
-    return both.applyInArrow(answer, _answer_schema(requests, items)).where("size(items) > 0")
+    both = tiles(_as_requests(asked, index.members, "block", "shard")).cogroup(tiles(offered))
+    return both.applyInArrow(answer, _answer_schema(requests, index.members)).where("size(items) > 0")
 
 
 def places(answers: DataFrame) -> DataFrame:
