@@ -94,7 +94,8 @@ def catalogue_metrics(model: FactorModel, shelved: DataFrame, later: DataFrame,
     """Judge ``recommend`` by the items that users shelved ``later``; one row of mean ranking metrics.
 
     An item is relevant only if it could have been recommended: the model knows it and the user
-    hadn't shelved it before. Only users with a relevant item are searched for and counted.
+    hadn't shelved it before. Only users with a relevant item are searched for and counted. Once
+    ``k`` items beat all of a user's relevant ones, that user counts as having no hit and needs no list.
     """
     queries, items, barred = _search_tables(model, shelved)
     in_model = {"query": queries.select("query"), "item": items.select("item")}
@@ -102,9 +103,11 @@ def catalogue_metrics(model: FactorModel, shelved: DataFrame, later: DataFrame,
     repeated = lookup(barred, added, added.columns, "semi").distinct()
     relevant = materialize(added.join(repeated, added.columns, "anti"))
 
-    judged = queries.join(relevant.select("query").distinct(), "query")
+    roles = Roles("query", "item")
+    scored = FactorModel(queries, items, model.rank, roles).score(relevant, data_type="double")
+    judged = materialize(queries.join(scored.groupBy("query").agg(F.max(roles.prediction).alias("target")), "query"))
     recommended = places(search(judged, items, model.rank, k, barred))
-    return mean_metrics(list_metrics(recommended, relevant, k, Roles("query", "item")))
+    return mean_metrics(list_metrics(recommended, relevant, k, roles))
 
 
 def similar_items(

@@ -42,6 +42,8 @@ _WAVE_GROWTH = 8
 _MOST_BLOCKS_PER_WAVE = 256
 _PANEL_QUERIES = 512
 _WORD_BITS = 64
+# A query whose target is out of reach has one infinite score in place of its list, which wins every merge.
+_IS_BEATEN = "scores[0] = double('inf')"
 
 
 def search(
@@ -63,6 +65,9 @@ def search(
     With a ``recall`` below 1, cells are also skipped on an estimate. A panel of queries is searched
     exactly to learn how bold that may be while finding this share of the true answers. Lists stay
     whole and scores true either way.
+
+    Queries may have a ``target``, the score of the best item that the caller will look for in their
+    list. Once ``k`` items are known to beat it, the search for that query may end without an answer.
     """
     require_positive(k=k, cell_size=1 if cell_size is None else cell_size)
     if not 0 < recall <= 1:
@@ -104,7 +109,7 @@ class _CellSearch:
                         break
                     answers = best.advance(partial(self._improve, answers, requests, stretch))
                     wave = slice(wave.stop, min(_WAVE_GROWTH * wave.stop, wave.stop + _MOST_BLOCKS_PER_WAVE))
-            return materialize(answers)
+            return materialize(answers.where(f"NOT {_IS_BEATEN}"))
 
     def boldest_stretch(self, queries: DataFrame, recall: float) -> float:
         """The largest stretch at which a panel of queries still visits that share of its true answers."""
@@ -128,7 +133,8 @@ class _CellSearch:
     ) -> DataFrame:
         """Store a request for each query and each block of this wave that could improve its answer."""
         floor = F.coalesce(F.get("scores", self._k - 1), F.lit(float("-inf"))).alias("floor")
-        floors = spread(queries, "query").join(answers, "query", "left").select("query", "features", floor)
+        open_queries = spread(queries, "query").join(answers, "query", "left").where(f"({_IS_BEATEN}) IS NOT TRUE")
+        floors = open_queries.select("query", "features", floor, *_target_of(queries))
         with broadcast_value(self._spark, page) as shared:
 
             def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,19 +181,31 @@ def search_blocks(
     asked = asked.join(excluded, ["query", "block"], "left")
     offered = index.packs.join(demand, "block")
     offered = offered.selectExpr("block", "explode(sequence(0L, shards - 1)) AS shard", "pack")
+    target = _target_of(requests)
 
     def answer(shard_requests: pa.Table, cells: pa.Table) -> pa.Table:
         if not len(shard_requests) or not len(cells):
             return pa.table({})
         block = pa.concat_tables(map(from_bytes, cells["pack"]))
         searched = CellBlock(block, stretch) if len(cells) > 1 else ItemBlock(block)
-        return pa.Table.from_batches(searched.answer(shard_requests, k))
+        found = pa.Table.from_batches(searched.answer(shard_requests, k))
+        return found.append_column("target", shard_requests["target"]) if target else found
 
     def tiles(rows: DataFrame) -> GroupedData:
         return spread(rows, "block", "shard").groupBy("block", "shard")
 
-    both = tiles(_as_requests(asked, index.members, "block", "shard")).cogroup(tiles(offered))
-    return both.applyInArrow(answer, _answer_schema(requests, index.members)).where("size(items) > 0")
+    both = tiles(_as_requests(asked, index.members, "block", "shard", *target)).cogroup(tiles(offered))
+    schema = _answer_schema(requests, index.members) + (", target double" if target else "")
+    found = both.applyInArrow(answer, schema).where("size(items) > 0")
+    if not target:
+        return found
+    beaten = f"get(scores, {k - 1}) > target + abs(target) * {SLACK}"
+    lists = f"if({beaten}, slice(items, 1, 1), items) AS items", f"if({beaten}, array(double('inf')), scores) AS scores"
+    return found.selectExpr("query", *lists)
+
+
+def _target_of(queries: DataFrame) -> list[str]:
+    return ["target"] if "target" in queries.columns else []
 
 
 def places(answers: DataFrame) -> DataFrame:

@@ -40,3 +40,16 @@ def test_a_user_travels_once_per_block_and_not_once_per_cell(spark, small_blocks
     found = recommending.recommend(model_of(spark, users, books), shelves(spark, shelved), 60)
     assert_rows_close(found.collect(), best_books(users, books, shelved, 60))
     assert 0 < sum(sent) <= 6 * len(users)
+
+
+def test_lists_without_a_possible_hit_are_not_carried_along(spark, small_blocks, monkeypatch):
+    users, books, shelved = library()
+    ranked = {(user, place): book for user, place, book, _ in best_books(users, books, shelved, 120)}
+    last = {user: book for (user, _), book in ranked.items()}
+    later = [(user, ranked[user, 3]) for user in range(5, 10)] + [(user, last[user]) for user in range(10, 25)]
+    listed, places = [], recommending.places
+    monkeypatch.setattr(recommending, "places", lambda answers: listed.extend(answers.collect()) or places(answers))
+    tables = shelves(spark, shelved), shelves(spark, later)
+    found = recommending.catalogue_metrics(model_of(spark, users, books), *tables, k=3)
+    assert_rows_close(found.collect(), [(20, 1 / 12, 1 / 12, 1 / 8)])
+    assert sorted(row.query for row in listed) == list(range(5, 10))
