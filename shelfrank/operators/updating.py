@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import map_concurrently
-from shelfrank.operators.least_squares import SideSolver, pair_sums
+from shelfrank.operators.least_squares import SideSolver, rating_terms
 from shelfrank.operators.merging import stack_labelled
 from shelfrank.operators.model import FactorModel, overlay
 from shelfrank.operators.profiling import one_row_each
@@ -21,7 +21,7 @@ from shelfrank.sources.scratch import materialize
 
 def solve_users(model: FactorModel, ratings: DataFrame, reg_param: float) -> DataFrame:
     """The best features, given the model's items, of every user in ``ratings``."""
-    solver = SideSolver(pair_sums(ratings, model.roles), model.roles.user, model.roles.item, model.rank)
+    solver = SideSolver(rating_terms(ratings, model.roles), model.roles.user, model.roles.item, model.rank)
     return solver.solve(model.items, reg_param)
 
 
@@ -50,7 +50,7 @@ def resolve_touched(model: FactorModel, ratings: DataFrame, touched: Touched, re
 
     Other ratings are ignored, and are best left out. The returned model has only the new vectors.
     """
-    roles, pairs = model.roles, pair_sums(ratings, model.roles)
+    roles, pairs = model.roles, rating_terms(ratings, model.roles)
     user_solver, item_solver = map_concurrently(
         ratings.sparkSession,
         lambda keys: SideSolver(lookup(pairs, touched.ids[keys[0]], keys[0], "semi"), *keys, model.rank),
@@ -76,20 +76,21 @@ def continue_training(
     ``objective`` and ``train_rmse`` after each ``iteration``.
     """
     require_positive(rank=rank, iterations=iterations)
-    pairs = pair_sums(ratings, roles)
+    pairs = rating_terms(ratings, roles)
     user_solver, item_solver = map_concurrently(
         ratings.sparkSession, lambda keys: SideSolver(pairs, *keys, rank), [roles.pair, roles.pair[::-1]]
     )
     start = F.coalesce(F.col("features").cast("array<double>"), F.array_repeat(F.lit(new_user_value), rank))
-    users = pairs.select(roles.user).distinct().join(user_factors, roles.user, "left")
+    users = user_solver.ids.join(user_factors, roles.user, "left")
     users = materialize(users.withColumn("features", start))
 
     losses = {}
-    for iteration in range(1, iterations + 1):
-        items = item_solver.solve(users, reg_param)
-        users = user_solver.solve(items, reg_param)
-        user_losses = users.select("n_ratings", "squared_error", "penalty")
-        losses[iteration] = user_losses.unionByName(items.select("penalty"), allowMissingColumns=True)
+    with user_solver.iterating(), item_solver.iterating():
+        for iteration in range(1, iterations + 1):
+            items = item_solver.solve(users, reg_param)
+            users = user_solver.solve(items, reg_param)
+            user_losses = users.select("n_ratings", "squared_error", "penalty")
+            losses[iteration] = user_losses.unionByName(items.select("penalty"), allowMissingColumns=True)
 
     def figures(iteration: int) -> list[Column]:
         error, penalty, count = (
