@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.concurrency import map_concurrently
 from shelfrank.operators.errors import error_sums, pooled_errors
-from shelfrank.operators.least_squares import pair_sums
+from shelfrank.operators.least_squares import Problem, SideSolver, pair_sums
 from shelfrank.operators.merging import stack_labelled
-from shelfrank.operators.skew import Facts
 from shelfrank.schema import BOOKS, Roles, complete_ratings, require_positive
 from shelfrank.sources.scratch import materialize
 
@@ -32,22 +33,26 @@ def fit_biases(ratings: DataFrame, iterations: int = 5, damping: float = 1, role
     """Fit rating ≈ mean + user bias + item bias, setting items and users in turn from biases of 0.
 
     Returns ``side``, ``id``, ``n_ratings`` and ``bias``. Repeats of a user and item are merged once.
-    Each step then looks the other side's biases up and sums within tasks before it shuffles.
+    They then stay in the blocks of a ``SideSolver``, and each step sends only the other side's biases.
     """
     require_positive(iterations=iterations)
     pairs = pair_sums(ratings, roles)
     mean = pairs.agg(F.sum("stars") / F.sum("n")).collect()[0][0] or 0.0
-    facts = Facts(pairs, *roles.pair)
-
-    def solve(key: str, rows: DataFrame) -> DataFrame:
-        bias = F.sum(F.col("stars") - F.col("n") * (mean + F.col("bias"))) / (F.sum("n") + damping)
-        return materialize(rows.groupBy(key).agg(F.sum("n").alias("n_ratings"), bias.alias("bias")))
-
-    rows = pairs.withColumn("bias", F.lit(0.0))
-    for iteration in range(1, iterations + 1):
-        items = solve(roles.item, rows)
-        users = solve(roles.user, facts.lookup({roles.item: items.drop("n_ratings")}))
-        if iteration < iterations:
-            rows = facts.lookup({roles.user: users.drop("n_ratings")})
-    sides = zip(roles.sides.items(), (users, items))
-    return stack_labelled({side: table.withColumnRenamed(key, "id") for (side, key), table in sides}, "side")
+    user_solver, item_solver = map_concurrently(
+        ratings.sparkSession, lambda keys: SideSolver(pairs, *keys, 2), [roles.pair, roles.pair[::-1]]
+    )
+
+    def damped_residual(moments: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Vectors are 1 and the bias, so the first moments are the count, the partners' biases and the stars."""
+        n, biases, stars = moments[:, 0].T
+        return np.column_stack([np.ones(len(n)), (stars - n * mean - biases) / (n + damping)]), np.zeros(len(n))
+
+    problems = [Problem(2, 0, rule=damped_residual)]
+    users = user_solver.ids.withColumn("features", F.lit([1.0, 0.0]))
+    with user_solver.iterating(), item_solver.iterating():
+        for _ in range(iterations):
+            items = item_solver.solve_all(users, problems)
+            users = user_solver.solve_all(items, problems)
+    figures = F.col("n_ratings")[0].alias("n_ratings"), F.col("features")[1].alias("bias")
+    sides = (table.select(F.col(key).alias("id"), *figures) for key, table in zip(roles.pair, (users, items)))
+    return stack_labelled(dict(zip(roles.sides, sides)), "side")
