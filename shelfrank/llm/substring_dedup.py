@@ -13,6 +13,7 @@ from shelfrank.llm.hashing import hash_slices, mix, rabin_karp
 from shelfrank.llm.occurrences import Occurrences, count_occurrences, marked_positions, marks_by_document
 from shelfrank.llm.ragged import Ragged, covered, find_words, ranges, row_numbers, utf8_bytes
 from shelfrank.llm.spans import SPANS_TYPE, Spans
+from shelfrank.operators.skew import lookup
 from shelfrank.schema import require_positive
 from shelfrank.sources.scratch import materialize, releasing_shuffles
 
@@ -38,7 +39,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         repeats = count_occurrences(documents, partial(_hash_windows, window)).where("is_repeat")
         marks = materialize(marks_by_document(repeats))
     schema = f"doc_id long, text string, n_words long, n_removed long, removed {SPANS_TYPE}"
-    return map_chunks(documents.join(marks, "doc_id", "left"), partial(_cut_windows, window), schema)
+    return map_chunks(lookup(documents, marks, "doc_id", "left"), partial(_cut_windows, window), schema)
 
 
 def _hash_windows(window: int, texts: Ragged) -> Occurrences:

@@ -12,6 +12,7 @@ from shelfrank.llm.hashing import hash_slices, rabin_karp
 from shelfrank.llm.substring_dedup import remove_repeated_passages
 from shelfrank.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from shelfrank.llm.suffix_dedup import remove_repeated_bytes
+from tests import support
 from tests.llm.brute_force import removed_places
 from tests.llm.corpora import by_id, documents, prose, replace_words, standing, with_odd_rows
 
@@ -67,6 +68,15 @@ def test_removed_words_are_those_of_brute_force(spark, rows, window):
         assert tuple(row)[2:] == (len(words[doc_id]), len(expected[doc_id]), intervals(expected[doc_id]))
 
 
+def test_texts_stay_in_place_while_their_marks_are_small(spark):
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        cleaned = remove_repeated_passages(documents(spark, [(1, "b c d"), (2, "a b c d")]), window=3)
+        assert "hashpartitioning" not in support.plan_of(cleaned)
+        assert by_id(cleaned)[2].text == "a "
+    with support.settings(spark, support.LARGE_CLUSTER):
+        assert by_id(remove_repeated_passages(documents(spark, [(1, "b c d"), (2, "a b c d")]), 3)) == by_id(cleaned)
+
+
 def test_remaining_words_keep_their_white_space(spark):
     found = by_id(remove_repeated_passages(documents(spark, [(1, "b c d"), (2, " a\n\nb  c d\te\n")]), window=3))
     assert (found[1].text, found[2].text) == ("b c d", " a\n\ne\n")
