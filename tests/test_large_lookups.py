@@ -1,5 +1,7 @@
 """Lookups in tables that are too large to broadcast."""
 
+from shelfrank.operators import skew
+from shelfrank.operators.merging import replace_pairs
 from shelfrank.operators.skew import BROADCAST_BYTES_SETTING, lookup_each
 from tests.support import bag, plan_of, settings
 
@@ -14,3 +16,15 @@ def test_facts_are_shuffled_unsorted_and_before_broadcast_columns_are_added(spar
         assert "Sort" not in plan and plan.index("BroadcastHashJoin") < plan.index("ShuffledHashJoin")
         expected = [(n % 5, n, n % 5 + 1 if n % 5 < 4 else None, -n if n < 150 else None) for n in range(200)]
         assert bag(found) == dict.fromkeys(expected, 1)
+
+
+def test_only_rows_that_may_be_replaced_are_shuffled(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr("nullif(id % 50, 7) AS user_id", "id DIV 100 AS book_id", "1 AS rating")
+    changes = spark.range(100).selectExpr("id % 60 AS user_id", "id DIV 3 AS book_id", "5 AS rating")
+    changed = {row[:2] for row in bag(changes)}
+    expected = {row: n for row, n in bag(rows).items() if row[:2] not in changed} | bag(changes)
+    joined, facts = [], skew.Facts
+    monkeypatch.setattr(skew, "Facts", lambda own, *keys: joined.append(own.count()) or facts(own, *keys))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1", BROADCAST_BYTES_SETTING: "2048"}):
+        assert bag(replace_pairs(rows, changes)) == expected
+    assert 0 < sum(joined) < 600
