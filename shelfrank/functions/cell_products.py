@@ -32,6 +32,8 @@ class CellBlock(ItemBlock):
         sides = directions_and_lengths(self._columns.T)
         ends = (extreme.reduceat(side, self._offsets[:-1]) for side in sides for extreme in (np.minimum, np.maximum))
         self._boxes = Boxes(*map(np.asfortranarray, ends))
+        scales = np.where(self._boxes.longest > 0, self._boxes.longest, 1)[self._cells, None]
+        self._rough = np.divide(self._columns.T, scales, out=np.empty(self._columns.T.shape, np.float32))
 
     def _queries_per_step(self, k: int) -> int:
         return max(1, _VALUES_PER_STEP // (len(self._offsets) + 16 * k))
@@ -69,10 +71,22 @@ class CellBlock(ItemBlock):
         places = _WAVE_GROWTH ** np.arange(3)
         levels = [*np.sort(bounds, axis=1)[:, -places[places < n_cells]].T, np.full(len(queries), -np.inf)]
         bounds = np.ascontiguousarray(bounds.T)
+        directions, lengths = directions_and_lengths(queries)
+        directions = directions.astype(np.float32)
         for wave, level in enumerate(levels):
             for cell in np.argsort(-self._boxes.longest):
                 rows = np.flatnonzero((bounds[cell] >= level) & (bounds[cell] >= floor))
                 bounds[cell, rows] = -np.inf
                 step = max(1, _SCORES_AT_ONCE // (self._offsets[cell + 1] - self._offsets[cell]))
+                # Most cells that an exact search has to visit hold nothing for the query.
+                if wave and len(rows) and self._stretch == 1:
+                    rows = rows[lengths[rows] * self._ceilings(directions[rows], cell, step) >= floor[rows]]
                 for first in range(0, len(rows), step):
                     yield wave == 0, cell, rows[first : first + step]
+
+    def _ceilings(self, directions: np.ndarray, cell: int, step: int) -> np.ndarray:
+        """Each direction's best score in a cell, found in single precision and raised by more than its error."""
+        items = self._rough[slice(*self._offsets[cell : cell + 2])]
+        best = [(items @ directions[first : first + step].T).max(axis=0) for first in range(0, len(directions), step)]
+        error = (items.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        return (np.concatenate(best, dtype=float) + error) * self._boxes.longest[cell]

@@ -33,6 +33,20 @@ def test_skipping_cells_inside_a_task_changes_no_answer(k):
     assert found.equals(expected)
 
 
+@pytest.mark.parametrize("scale", [1e-60, 1, 1e60])
+def test_few_cells_are_scored_in_full_and_near_ties_stay_exact(scale, monkeypatch):
+    random = np.random.default_rng(0)
+    users, books = random.random((50, 10)), scale * random.random((8000, 10))
+    books[4000:] = books[:4000] * (1 + 1e-10)
+    items = pa.table({"item": range(8000), "cell": random.integers(200, size=8000), "features": from_matrix(books)})
+    requests = {"query": range(50), "features": from_matrix(users), "excluded": [[0]] * 50, "floor": [-np.inf] * 50}
+    block, scored = CellBlock(items), []
+    monkeypatch.setattr(block, "_scores", lambda *given: scored.extend(given[1]) or ItemBlock._scores(block, *given))
+    found, expected = (pa.Table.from_batches(own.answer(pa.table(requests), 3)) for own in (block, ItemBlock(items)))
+    assert found.equals(expected)
+    assert len(scored) < 50 * 40
+
+
 def test_a_user_travels_once_per_block_and_not_once_per_cell(spark, small_blocks, monkeypatch):
     sent, search_blocks = [], search.search_blocks
     monkeypatch.setattr(search, "search_blocks", lambda *given: sent.append(given[0].count()) or search_blocks(*given))
