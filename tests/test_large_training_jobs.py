@@ -1,8 +1,9 @@
 """What whole training jobs store and send once their vectors are too large to broadcast."""
 
-from shelfrank.operators import factorization
+from shelfrank.operators import factorization, least_squares
 from shelfrank.operators.factorization import AlsSettings
 from shelfrank.operators.tuning import learning_curve
+from shelfrank.queries import training
 from shelfrank.sources.tables import small_table
 from tests.support import RATINGS, assert_rows_close, planted_ratings
 
@@ -13,3 +14,16 @@ def test_a_learning_curve_never_joins_the_vectors_of_its_samples(spark, monkeypa
     monkeypatch.setattr(factorization, "_VALUES_PER_PASS", 1)
     monkeypatch.delattr(factorization, "_side_by_side")
     assert_rows_close(learning_curve(*given).collect(), expected)
+
+
+def test_a_fit_of_a_stored_table_does_not_copy_its_ratings(spark, tmp_path, monkeypatch):
+    rows, written, materialize = planted_ratings(6, 4), [], least_squares.materialize
+    small_table(spark, [*rows, (None, 1, 3), (0, 1, None)], RATINGS).write.parquet(f"{tmp_path}/interactions.parquet")
+
+    def watched(table, **options):
+        written.extend(table.columns)
+        return materialize(table, **options)
+
+    monkeypatch.setattr(least_squares, "materialize", watched)
+    assert sum(row.n_ratings for row in training.fit_rating_factors(spark, str(tmp_path)).collect()) == 2 * len(rows)
+    assert "pack" in written and "stars" not in written
