@@ -2,10 +2,11 @@
 
 from shelfrank.operators import factorization, least_squares
 from shelfrank.operators.factorization import AlsSettings
+from shelfrank.operators.skew import BROADCAST_BYTES_SETTING
 from shelfrank.operators.tuning import learning_curve
 from shelfrank.queries import training
 from shelfrank.sources.tables import small_table
-from tests.support import RATINGS, assert_rows_close, planted_ratings
+from tests.support import RATINGS, assert_rows_close, planted_ratings, settings
 
 
 def test_a_learning_curve_never_joins_the_vectors_of_its_samples(spark, monkeypatch):
@@ -27,3 +28,11 @@ def test_a_fit_of_a_stored_table_does_not_copy_its_ratings(spark, tmp_path, monk
     monkeypatch.setattr(least_squares, "materialize", watched)
     assert sum(row.n_ratings for row in training.fit_rating_factors(spark, str(tmp_path)).collect()) == 2 * len(rows)
     assert "pack" in written and "stars" not in written
+
+
+def test_active_users_are_ranked_alike_without_shuffling_vectors(spark, tmp_path, monkeypatch):
+    small_table(spark, planted_ratings(20, 30), RATINGS).write.parquet(f"{tmp_path}/interactions.parquet")
+    expected = training.active_user_ranking_quality(spark, str(tmp_path)).collect()
+    monkeypatch.delattr(least_squares.SideSolver, "_by_bundle")
+    with settings(spark, {BROADCAST_BYTES_SETTING: "8192"}):
+        assert_rows_close(training.active_user_ranking_quality(spark, str(tmp_path)).collect(), expected)
