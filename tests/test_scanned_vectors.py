@@ -8,6 +8,7 @@ from shelfrank.operators.least_squares import Problem, SideSolver, rating_terms
 from shelfrank.operators.skew import BROADCAST_BYTES_SETTING
 from shelfrank.operators.splitting import KFold
 from shelfrank.operators.tuning import Trial, Tuning
+from shelfrank.sources.scratch import RollingTable
 from shelfrank.sources.tables import small_table
 from tests.support import RATINGS, assert_vectors_close, plan_of, planted_ratings, settings, solve_side, vectors
 
@@ -53,3 +54,20 @@ def test_a_wide_grid_is_scored_pass_by_pass_without_joining_its_vectors(spark, m
     monkeypatch.delattr(factorization, "_side_by_side")
     assert list(map(len, split._matrix._groups([Fit(trial.settings) for trial in trials]))) == [3, 1]
     assert split._judge(trials) == pytest.approx(together, rel=1e-9)
+
+
+@pytest.mark.parametrize("id_type", ["long", "string"])
+def test_one_worker_both_solves_and_parcels_vectors(spark, monkeypatch, id_type):
+    rows = planted_ratings(12, 3)
+    ratings = small_table(spark, rows, RATINGS).selectExpr(f"user_id::{id_type}", f"book_id::{id_type}", "rating")
+    matrix, fits = RatingMatrix(ratings), [Fit(AlsSettings(rank=2, iterations=2))]
+    expected, workers, store = matrix.fit(fits), [], RollingTable.store
+
+    def watched(table, stored, **options):
+        workers.append(plan_of(stored).count("MapInArrow"))
+        return store(table, stored, **options)
+
+    monkeypatch.setattr(RollingTable, "store", watched)
+    with settings(spark, TOO_LARGE):
+        assert_vectors_close(vectors(matrix.fit(fits).users), vectors(expected.users))
+    assert set(workers) == {1}
