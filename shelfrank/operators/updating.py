@@ -18,6 +18,8 @@ from shelfrank.operators.skew import lookup, lookup_each
 from shelfrank.schema import BOOKS, Roles, require_positive
 from shelfrank.sources.scratch import materialize
 
+_TOUCHED_SIDES = "_touched_sides"
+
 
 def solve_users(model: FactorModel, ratings: DataFrame, reg_param: float) -> DataFrame:
     """The best features, given the model's items, of every user in ``ratings``."""
@@ -37,12 +39,19 @@ class Touched:
 
     def __init__(self, changes: DataFrame, roles: Roles = BOOKS):
         self.ids = {key: materialize(changes.select(key).distinct()) for key in roles.pair}
+        self.bits = {roles.user: 1, roles.item: 2}
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows whose user or item is among these."""
-        flags = {key: table.withColumn(f"_{key}_touched", F.lit(True)) for key, table in self.ids.items()}
-        flagged = lookup_each(rows, flags, "left")
-        return flagged.where(F.coalesce(*(f"_{key}_touched" for key in flags))).select(*rows.columns)
+        return self.marked(rows).drop(_TOUCHED_SIDES)
+
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """Like ``narrow``, with a mark that spares ``resolve_touched`` from looking the rows up again."""
+        if _TOUCHED_SIDES in rows.columns:
+            return rows
+        flags = {key: table.withColumn(f"_{key}_touched", F.lit(self.bits[key])) for key, table in self.ids.items()}
+        sides = sum(F.zeroifnull(f"_{key}_touched") for key in flags).alias(_TOUCHED_SIDES)
+        return lookup_each(rows, flags, "left").select(*rows.columns, sides).where(F.col(_TOUCHED_SIDES) > 0)
 
 
 def resolve_touched(model: FactorModel, ratings: DataFrame, touched: Touched, reg_param: float) -> FactorModel:
@@ -50,12 +59,13 @@ def resolve_touched(model: FactorModel, ratings: DataFrame, touched: Touched, re
 
     Other ratings are ignored, and are best left out. The returned model has only the new vectors.
     """
-    roles, pairs = model.roles, rating_terms(ratings, model.roles)
-    user_solver, item_solver = map_concurrently(
-        ratings.sparkSession,
-        lambda keys: SideSolver(lookup(pairs, touched.ids[keys[0]], keys[0], "semi"), *keys, model.rank),
-        [roles.pair, roles.pair[::-1]],
-    )
+    roles, pairs = model.roles, rating_terms(touched.marked(ratings), model.roles, _TOUCHED_SIDES)
+
+    def solver(keys: tuple[str, str]) -> SideSolver:
+        own = pairs.where(F.col("part").bitwiseAND(touched.bits[keys[0]]) > 0)
+        return SideSolver(own.withColumn("part", F.lit(0)), *keys, model.rank)
+
+    user_solver, item_solver = map_concurrently(ratings.sparkSession, solver, [roles.pair, roles.pair[::-1]])
     items = item_solver.solve(model.users, reg_param).select(roles.item, "features")
     users = user_solver.solve(materialize(overlay(model.items, items, roles.item)), reg_param)
     return FactorModel(users.select(roles.user, "features"), items, model.rank, roles)

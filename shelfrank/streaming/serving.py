@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators.errors import error
 from shelfrank.operators.merging import latest_changes, replace_pairs
+from shelfrank.operators.skew import fits_broadcast
 from shelfrank.operators.updating import Touched, resolve_touched
 from shelfrank.plans.models import SavedModel
 from shelfrank.schema import BOOKS, CHANGES, complete_ratings, known
@@ -88,7 +89,11 @@ def keep_model_fresh(
             return
         latest.upsert(latest_changes(changes), tag)
         touched = Touched(changes)
-        ratings = replace_pairs(touched.narrow(stored), materialize(latest.read(touched.narrow).select(*columns)))
+        earlier = touched.marked(stored)
+        # Replacing pairs reads its rows several times, and would repeat the shuffles that mark them.
+        if not all(map(fits_broadcast, touched.ids.values())):
+            earlier = materialize(earlier)
+        ratings = replace_pairs(earlier, materialize(touched.marked(latest.read(touched.narrow).select(*columns))))
         saved.update(resolve_touched(saved.load(), ratings, touched, reg_param), tag)
 
     return for_each_batch(known(read_stream(spark, changes_path, CHANGES, pace), *BOOKS.pair), refresh, work_path, pace)

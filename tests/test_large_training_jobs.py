@@ -1,12 +1,22 @@
 """What whole training jobs store and send once their vectors are too large to broadcast."""
 
-from shelfrank.operators import factorization, least_squares
+from shelfrank.operators import factorization, least_squares, updating
 from shelfrank.operators.factorization import AlsSettings
+from shelfrank.operators.model import FactorModel
 from shelfrank.operators.skew import BROADCAST_BYTES_SETTING
 from shelfrank.operators.tuning import learning_curve
 from shelfrank.queries import training
 from shelfrank.sources.tables import small_table
-from tests.support import RATINGS, assert_rows_close, planted_ratings, settings
+from tests.support import (
+    BOOK_FACTORS,
+    RATINGS,
+    USER_FACTORS,
+    assert_rows_close,
+    assert_vectors_close,
+    planted_ratings,
+    settings,
+    vectors,
+)
 
 
 def test_a_learning_curve_never_joins_the_vectors_of_its_samples(spark, monkeypatch):
@@ -36,3 +46,15 @@ def test_active_users_are_ranked_alike_without_shuffling_vectors(spark, tmp_path
     monkeypatch.delattr(least_squares.SideSolver, "_by_bundle")
     with settings(spark, {BROADCAST_BYTES_SETTING: "8192"}):
         assert_rows_close(training.active_user_ranking_quality(spark, str(tmp_path)).collect(), expected)
+
+
+def test_a_refresh_looks_up_the_touched_ids_of_a_rating_only_once(spark, monkeypatch):
+    ratings = small_table(spark, [(1, 1, 5), (1, 7, 3), (7, 1, 2), (7, 7, 4), (None, 1, 4)], RATINGS)
+    sides = (small_table(spark, [(1, [1.0]), (7, [1.0])], schema) for schema in (USER_FACTORS, BOOK_FACTORS))
+    touched = updating.Touched(ratings.where("rating = 5"))
+    marked = touched.marked(ratings)
+    for name in ("lookup", "lookup_each"):
+        monkeypatch.delattr(updating, name)
+    found, book = updating.resolve_touched(FactorModel(*sides, 1), marked, touched, 0.1), 7 / 2.2
+    assert_vectors_close(vectors(found.items), {1: [book]})
+    assert_vectors_close(vectors(found.users), {1: [(5 * book + 3) / (book**2 + 1.2)]}, 1e-6)
