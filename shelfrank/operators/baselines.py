@@ -11,7 +11,7 @@ from shelfrank.operators.errors import error_sums, pooled_errors
 from shelfrank.operators.least_squares import Problem, SideSolver, pair_sums
 from shelfrank.operators.merging import stack_labelled
 from shelfrank.schema import BOOKS, Roles, complete_ratings, require_positive
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import RollingTable, materialize
 
 
 def damped_mean_errors(labelled: DataFrame, damping: float = 1, roles: Roles = BOOKS) -> DataFrame:
@@ -49,10 +49,12 @@ def fit_biases(ratings: DataFrame, iterations: int = 5, damping: float = 1, role
 
     problems = [Problem(2, 0, rule=damped_residual)]
     users = user_solver.ids.withColumn("features", F.lit([1.0, 0.0]))
-    with user_solver.iterating(), item_solver.iterating():
-        for _ in range(iterations):
-            items = item_solver.solve_all(users, problems)
-            users = user_solver.solve_all(items, problems)
+    with user_solver.iterating(), item_solver.iterating(), RollingTable(ratings.sparkSession) as rolling:
+        for _ in range(iterations - 1):
+            items = item_solver.pass_on(users, problems, user_solver, rolling)
+            users = user_solver.pass_on(items, problems, item_solver, rolling)
+        items = item_solver.solve_all(users, problems)
+        users = user_solver.solve_all(items, problems)
     figures = F.col("n_ratings")[0].alias("n_ratings"), F.col("features")[1].alias("bias")
     sides = (table.select(F.col(key).alias("id"), *figures) for key, table in zip(roles.pair, (users, items)))
     return stack_labelled(dict(zip(roles.sides, sides)), "side")

@@ -1,6 +1,7 @@
 """What whole training jobs store and send once their vectors are too large to broadcast."""
 
 from shelfrank.operators import factorization, least_squares, updating
+from shelfrank.operators.baselines import fit_biases
 from shelfrank.operators.factorization import AlsSettings
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.skew import BROADCAST_BYTES_SETTING
@@ -58,3 +59,12 @@ def test_a_refresh_looks_up_the_touched_ids_of_a_rating_only_once(spark, monkeyp
     found, book = updating.resolve_touched(FactorModel(*sides, 1), marked, touched, 0.1), 7 / 2.2
     assert_vectors_close(vectors(found.items), {1: [book]})
     assert_vectors_close(vectors(found.users), {1: [(5 * book + 3) / (book**2 + 1.2)]}, 1e-6)
+
+
+def test_large_biases_need_no_broadcast_of_themselves_or_of_their_routes(spark, monkeypatch):
+    ratings = small_table(spark, planted_ratings(12, 8), RATINGS)
+    expected = fit_biases(ratings, iterations=2).collect()
+    monkeypatch.delattr(least_squares, "broadcast_value")
+    monkeypatch.delattr(least_squares.SideSolver, "_routes")
+    with settings(spark, {BROADCAST_BYTES_SETTING: "1024"}):
+        assert_rows_close(fit_biases(ratings, iterations=2).collect(), expected)
