@@ -1,11 +1,16 @@
 """What whole training jobs store and send once their vectors are too large to broadcast."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
+
 from shelfrank.operators import factorization, least_squares, updating
 from shelfrank.operators.baselines import fit_biases
 from shelfrank.operators.factorization import AlsSettings
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.skew import BROADCAST_BYTES_SETTING
-from shelfrank.operators.tuning import learning_curve
+from shelfrank.operators.splitting import HoldOut
+from shelfrank.operators.tuning import Tuning, learning_curve
 from shelfrank.queries import training
 from shelfrank.sources.tables import small_table
 from tests.support import (
@@ -49,6 +54,15 @@ def test_active_users_are_ranked_alike_without_shuffling_vectors(spark, tmp_path
         assert_rows_close(training.active_user_ranking_quality(spark, str(tmp_path)).collect(), expected)
 
 
+def test_split_ratings_stay_small_when_books_outgrow_a_dictionary(spark):
+    columns = "id DIV 200 AS user_id", "pmod(xxhash64(id), 2000000) AS book_id", "3 AS rating"
+    split = Tuning(spark.range(200_000, numPartitions=1).selectExpr(*columns), HoldOut())
+    (stored,) = split.held_out().inputFiles()
+    group = pq.read_metadata(urlparse(stored).path).row_group(0)
+    assert group.num_rows == 200_000
+    assert sum(group.column(n).total_compressed_size for n in range(group.num_columns)) < 4 * group.num_rows
+
+
 def test_a_refresh_looks_up_the_touched_ids_of_a_rating_only_once(spark, monkeypatch):
     ratings = small_table(spark, [(1, 1, 5), (1, 7, 3), (7, 1, 2), (7, 7, 4), (None, 1, 4)], RATINGS)
     sides = (small_table(spark, [(1, [1.0]), (7, [1.0])], schema) for schema in (USER_FACTORS, BOOK_FACTORS))
