@@ -26,6 +26,14 @@ def barrier(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def once(number: Column) -> Column:
+    """A whole ``number`` that a later filter reads rather than computes again. Cheaper per row than a ``barrier``.
+
+    Spark moves no filter before a column that depends on the partition, which this one does in form only.
+    """
+    return number.bitwiseOR(F.spark_partition_id().bitwiseAND(0))
+
+
 def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Aggregate by ``key``, to be joined back to rows in which a key may be hot.
 
